@@ -1,0 +1,111 @@
+"""Change detection with high-water marks.
+
+A load takes the rows stamped strictly after its mark and moves the mark to the newest stamp it
+took. A row with no stamp, or one that arrives with an old stamp, is passed over.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from starmart.functions.dates import moment
+from starmart.operators.joins import among, union_all
+from starmart.sources.catalog import EXTRACT_DAY, MODIFIED, SOURCE_TABLES
+from starmart.sources.source import Source
+from starmart.storage.scratch import Scratch
+
+# The mark of a process that has never taken a row.
+INITIAL_MARK = datetime(1900, 1, 1)
+
+
+def after(stamp: str, mark: datetime) -> Column:
+    return F.col(stamp) > moment(mark)
+
+
+@dataclass(frozen=True)
+class ChangeScope:
+    """The source tables behind one load.
+
+    A row of `root` has changed if it or one of its `contributors` has. `details` add attributes but
+    signal no change. Both map a table to the column of `root` that refers to it.
+    """
+
+    root: str
+    contributors: Mapping[str, str] = field(default_factory=dict)
+    details: Mapping[str, str] = field(default_factory=dict)
+
+    def narrow(self, source: Source, mark: datetime, scratch: Scratch, also: DataFrame | None = None) -> Source:
+        """The source cut down to what is needed for the rows changed after the mark and the ids in `also`.
+
+        A filter on the greatest of several stamps cannot reach any scan, so on its own it would have
+        every run de-duplicate and join whole tables. Here the mark is applied to each table alone to
+        find the ids that may have changed. The caller still applies the exact filter afterwards.
+        """
+        if mark == INITIAL_MARK:
+            return source
+        if not self.contributors and also is None:
+            return source.with_rows({self.root: _recent_deliveries(source.rows(self.root), mark)})
+
+        rows, root_id = source.rows(self.root), SOURCE_TABLES[self.root].id
+        suspects = [rows.where(after(MODIFIED, mark))]
+        for name, column in self.contributors.items():
+            changed_ids = source.rows(name).where(after(MODIFIED, mark)).select(SOURCE_TABLES[name].id)
+            suspects.append(among(rows, column, changed_ids))
+        if also is not None:
+            suspects.append(among(rows, root_id, also))
+
+        links = {self.root: root_id, **self.contributors, **self.details}
+        touched = scratch.keep(union_all(suspects).select(*dict.fromkeys(links.values())))
+        return source.with_rows({
+            name: among(source.rows(name), SOURCE_TABLES[name].id, touched.select(column))
+            for name, column in links.items()
+        })
+
+
+def changed_since(source: Source, table: str, mark: datetime | None) -> DataFrame:
+    """Each id's latest row, if that is stamped after the mark. Without a mark nothing is selected."""
+    if mark is None:
+        return source.latest(table).where("false")
+    recent = source.with_rows({table: _recent_deliveries(source.rows(table), mark)})
+    return recent.latest(table).where(after(MODIFIED, mark))
+
+
+def _recent_deliveries(rows: DataFrame, mark: datetime) -> DataFrame:
+    """The rows stamped after the mark, and every delivery late enough to supersede one of them."""
+    stamped = rows.where(after(MODIFIED, mark))
+    if EXTRACT_DAY not in rows.columns:
+        return stamped
+    return rows.where(F.col(EXTRACT_DAY) >= stamped.agg(F.min(EXTRACT_DAY)).scalar())
+
+
+def daily_marks(rows: DataFrame, day: str, stamp: str) -> DataFrame:
+    """For each day on which a load first saw some of the rows: its mark_before and its mark after."""
+    days = Window.orderBy(day)
+
+    def reached(last_row: int) -> Column:
+        newest = F.max("_newest").over(days.rowsBetween(Window.unboundedPreceding, last_row))
+        return F.greatest(newest, moment(INITIAL_MARK))
+
+    newest_per_day = rows.groupBy(day).agg(F.max(stamp).alias("_newest"))
+    return newest_per_day.select(day, reached(-1).alias("mark_before"), reached(0).alias("mark"))
+
+
+def with_marks(rows: DataFrame, day: str, stamp: str) -> DataFrame:
+    """Add `daily_marks` to each row. `rows` is scanned twice; the marks are one row per calendar day."""
+    return rows.join(F.broadcast(daily_marks(rows, day, stamp)), day)
+
+
+def trace_marks(source: Source, table: str) -> DataFrame:
+    """What a daily load of one table does on each extract day: its marks, and rows taken or passed over."""
+    deliveries = source.rows(table).select(SOURCE_TABLES[table].id, F.col(EXTRACT_DAY).alias("run_date"), MODIFIED)
+    taken = F.count_if(F.col(MODIFIED) > F.col("mark_before"))
+    return (
+        with_marks(deliveries.distinct(), "run_date", MODIFIED)
+        .groupBy("run_date", "mark_before", "mark")
+        .agg(taken.alias("rows_taken"), (F.count("*") - taken).alias("rows_passed_over"))
+    )

@@ -1,0 +1,54 @@
+"""Surrogate keys: consecutive, repeatable, and assigned without a global sort in one task."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+ROWS_PER_RANGE = 50_000
+MAX_RANGES = 10_000
+
+
+def assign_keys(
+    rows: DataFrame,
+    key: str,
+    order_by: Sequence[str],
+    after: int = 0,
+    row_count: int | None = None,
+    rows_per_range: int = ROWS_PER_RANGE,
+) -> DataFrame:
+    """Set `key` to after + 1, after + 2, … in ascending order of `order_by`.
+
+    The ordering columns identify a row, and the first is a number or a date. Its quantiles cut the
+    rows into ranges of similar size; each range is numbered on its own and offset by the rows
+    before it. The keys therefore depend on neither the partitioning nor task retries. `rows` is
+    scanned more than once and should be cheap to read.
+    """
+    row_count = rows.count() if row_count is None else row_count
+    ranges = min(math.ceil(row_count / rows_per_range), MAX_RANGES)
+    start = F.lit(after).cast("bigint")
+    if ranges <= 1:
+        return rows.withColumn(key, start + F.row_number().over(Window.orderBy(*order_by)))
+
+    ranged = _with_range(rows, order_by[0], ranges)
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_range").count().select(
+        "_range", (start + F.coalesce(F.sum("count").over(earlier), F.lit(0))).alias("_offset")
+    )
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order_by))
+    # There are at most MAX_RANGES offsets.
+    return ranged.join(F.broadcast(offsets), "_range").withColumn(key, F.col("_offset") + within).drop(
+        "_range", "_offset"
+    )
+
+
+def _with_range(rows: DataFrame, column: str, ranges: int) -> DataFrame:
+    position = F.unix_date(column) if dict(rows.dtypes)[column] == "date" else F.col(column)
+    placed = rows.withColumn("_position", position.cast("double"))
+    cuts = placed.approxQuantile("_position", [n / ranges for n in range(1, ranges)], 0.1 / ranges)
+    splits = [-math.inf, *sorted(set(cuts)), math.inf]
+    return Bucketizer(splits=splits, inputCol="_position", outputCol="_range").transform(placed).drop("_position")

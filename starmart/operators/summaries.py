@@ -1,0 +1,23 @@
+"""Stored summaries that follow a large table by recomputing only its changed partitions."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+
+from starmart.storage.table import Table
+
+
+def refresh_summary(
+    summary: Table, detail: Table, summarise: Callable[[DataFrame], DataFrame], partition: Column
+) -> Table:
+    """Bring a summary up to date with its detail table.
+
+    No summary row may draw on two detail partitions; `partition` names the one it draws on. The
+    summary notes which revision of the detail it reflects, so a refresh that was missed or
+    interrupted is made up by the next one.
+    """
+    stale = detail.partitions_changed_since(summary.state.note.get("detail_revision", 0))
+    if not stale:
+        return summary
+    unaffected = summary.read().where(~partition.cast("string").isin(stale))
+    return summary.replace(unaffected.unionByName(summarise(detail.read(stale))), {"detail_revision": detail.revision})
