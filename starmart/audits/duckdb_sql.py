@@ -1,7 +1,7 @@
 """What the audit queries return, in DuckDB's SQL."""
 
 from starmart.duckdb_sql import IDS, LATEST, NET, NO_MARK, SALES, percent, share
-from starmart.plans.duckdb_sql import FIRST_LOAD, VERSIONED, VIOLATIONS, WAREHOUSE
+from starmart.plans.duckdb_sql import FIRST_LOAD, LOADS, VERSIONED, VIOLATIONS, WAREHOUSE
 
 
 def _stacked(template: str, *cases: tuple[str, ...]) -> str:
@@ -132,9 +132,14 @@ VERSION_VALIDITY = f"WITH {WAREHOUSE} " + _stacked(
     ("salesperson", "run_date"),
 )
 
-CUSTOMER_DRIFT = f"WITH {WAREHOUSE} " + _stacked(
+# A fourth run at the end of time sees the source's latest state.
+CUSTOMER_DRIFT = f"""
+WITH runs(run_date) AS (VALUES (DATE '2025-05-01'), (DATE '2025-06-01'), (DATE '2025-07-01'), (DATE '9999-12-31')),
+{LOADS},
+stored AS (FROM dim_customer_writes WHERE year(run_date) < 9999 AND coalesce(year(valid_to) = 9999, true))
+""" + _stacked(
     """SELECT customer_id, '{0}' AS attribute, d.{0} AS stored_value, s.{0} AS source_value
-    FROM dim_customer_writes d JOIN dim_customer_seen s USING (customer_id)
-    WHERE is_current AND s.run_date = DATE '2025-07-01' AND d.{0} IS DISTINCT FROM s.{0}""",
+    FROM stored d JOIN dim_customer_seen s USING (customer_id)
+    WHERE year(s.run_date) = 9999 AND d.{0} IS DISTINCT FROM s.{0}""",
     *zip("full_name customer_type store_name email phone territory region country state city postal_code".split()),
 )

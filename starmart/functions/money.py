@@ -49,10 +49,16 @@ def percentage(part: Column, whole: Column) -> Column:
     return quotient(part.cast(TOTAL) * 100, whole, 2)
 
 
-def pro_rata(amount: Column, part_cents: Column, whole: Column) -> Column:
-    """amount × part ÷ whole to four places; null if the whole is 0 or amount × part reaches 10²⁶."""
-    ten_thousandths = (amount * 10_000).cast("decimal(19,0)")
-    return quotient(F.try_multiply(ten_thousandths, part_cents), whole * 1_000_000, 4)
+def pro_rata(amount: Column, gross: Column, discount: Column, whole: Column) -> Column:
+    """amount × gross × (1 − discount) ÷ whole to four places; null if the whole is 0.
+
+    The dividend has twelve places, which fit up to 10²⁶. Beyond that it is cut to its 34 leading
+    digits or more, multiplying in whichever order does not overflow on the way.
+    """
+    net_cents, amount_cents = discounted_cents(gross, discount), (amount * 100).cast("decimal(19,2)")
+    exact = F.try_multiply((amount * 10_000).cast("decimal(19,0)"), net_cents)
+    huge = F.coalesce(F.try_multiply(amount, net_cents), F.try_multiply(F.try_multiply(amount_cents, gross), 1 - discount))
+    return F.coalesce(quotient(exact, whole * 1_000_000, 4), quotient(huge, whole * 100, 4))
 
 
 def total(amount: Column | str) -> Column:

@@ -24,7 +24,7 @@ def identity_groups(source: Source, max_holders: int = 10) -> DataFrame:
     traits = scratch.keep(
         union_all([
             accounts.selectExpr("customer_id", "stack(2, 'person', string(personid), 'store', string(storeid)) as (kind, value)"),
-            _shared_contacts(source, max_holders).join(one_per_person, "personid").drop("personid"),
+            lookup(_shared_contacts(source, max_holders), one_per_person, "personid").drop("personid"),
         ]).dropna()
     )
     # Tying everyone who shares a trait to the lowest of them connects them with one edge each.

@@ -23,18 +23,19 @@ _AXES = {
 def rfm_clusters(sales: DataFrame, as_of: date, clusters: int = 3, seed: int = 1) -> DataFrame:
     """Each buying customer's recency, orders and revenue, and its k-means cluster in those three."""
     activity = Scratch(sales.sparkSession).keep(customer_activity(sales, "customer_id", as_of))
-    points = _standardised(activity.withColumns({axis: F.expr(formula) for axis, formula in _AXES.items()}))
-    cluster = F.lit(0) if activity.isEmpty() else _nearest(_centres(points, clusters, seed))["cluster"]
+    points = activity.withColumns({axis: F.expr(formula) for axis, formula in _AXES.items()})
+    scaled = _standardised_axes(points)
+    points = points.withColumns({axis: scaled.get(axis, F.lit(0.0)) for axis in _AXES})
+    cluster = _nearest(_centres(points, clusters, seed))["cluster"] if scaled else F.lit(0)
     return points.select("customer_id", "recency_days", "orders", "revenue", cluster.alias("cluster"))
 
 
-def _standardised(points: DataFrame) -> DataFrame:
-    """Each axis with mean 0 and variance 1, or all 0 if it is constant."""
-    moments = points.agg(*[F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for axis in _AXES]).first()
-    return points.withColumns({
-        axis: (F.col(axis) - mean) / deviation if varies else F.lit(0.0)
-        for axis, (mean, deviation, varies) in zip(_AXES, moments)
-    })
+def _standardised_axes(points: DataFrame) -> dict[str, Column]:
+    """The axes along which customers differ at all, each with mean 0 and variance 1."""
+    moments = points.agg(*[F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for axis in _AXES])
+    return {
+        axis: (F.col(axis) - mean) / deviation for axis, (mean, deviation, varies) in zip(_AXES, moments.first()) if varies
+    }
 
 
 def _centres(points: DataFrame, clusters: int, seed: int) -> list[list[float]]:

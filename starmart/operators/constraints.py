@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import union_all
@@ -30,10 +30,10 @@ def _rules(spec: TableSpec, columns: Collection[str]) -> list[tuple[str, str, st
     return rules
 
 
-def breaks_a_rule(spec: TableSpec, columns: Collection[str]) -> Column:
-    """Whether a row breaks any of the table's rules on the given columns; never null."""
+def breaks_a_rule(spec: TableSpec, columns: Collection[str]) -> str:
+    """The SQL condition, never null, that a row breaks one of the table's rules on the given columns."""
     tests = [f"({test})" for _, _, test in _rules(spec, columns)]
-    return F.expr(f"({' or '.join(tests) or 'false'}) <=> true")
+    return f"(({' or '.join(tests) or 'false'}) <=> true)"
 
 
 def column_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -53,7 +53,7 @@ def column_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
 def split_by_fit(rows: DataFrame, spec: TableSpec, run_at: datetime) -> tuple[DataFrame, DataFrame]:
     """The rows that keep the table's rules, conformed to it, and the others as they came."""
     misfit = breaks_a_rule(spec, rows.columns)
-    return conform(rows.where(~misfit), spec, run_at), rows.where(misfit)
+    return conform(rows.where(f"not {misfit}"), spec, run_at), rows.where(misfit)
 
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -86,3 +86,9 @@ def require_none(findings: DataFrame, problem: str) -> None:
     """Raise, showing a few findings, if there are any."""
     if examples := findings.take(5):
         raise ConstraintError(f"{problem}, for example {[row.asDict() for row in examples]}")
+
+
+def require_unique(rows: DataFrame, id_column: str, table: str) -> None:
+    """Raise if an id is null or held by several rows."""
+    counted = rows.groupBy(id_column).count()
+    require_none(counted.where(f"count > 1 or `{id_column}` is null"), f"{table} would hold a repeated or null id")

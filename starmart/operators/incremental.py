@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import moment
-from starmart.operators.joins import among, union_all
+from starmart.operators.joins import among, lookup, union_all
 from starmart.sources.catalog import EXTRACT_DAY, MODIFIED, SOURCE_TABLES
 from starmart.sources.source import Source
 from starmart.storage.scratch import Scratch
@@ -60,11 +60,14 @@ class ChangeScope:
             suspects.append(among(rows, root_id, also))
 
         links = {self.root: root_id, **self.contributors, **self.details}
-        touched = scratch.keep(union_all(suspects).select(*dict.fromkeys(links.values())))
-        return source.with_rows({
-            name: among(source.rows(name), SOURCE_TABLES[name].id, touched.select(column))
-            for name, column in links.items()
-        })
+        needed = scratch.keep(union_all(suspects).unpivot([], sorted(set(links.values())), "link", "id").distinct())
+
+        def cut_down(table: str) -> DataFrame:
+            id_column = SOURCE_TABLES[table].id
+            ids = needed.where(f"link = '{links[table]}'").selectExpr(f"id as {id_column}")
+            return lookup(source.rows(table), ids, id_column, "left_semi")
+
+        return source.with_rows({table: cut_down(table) for table in links})
 
 
 def changed_since(source: Source, table: str, mark: datetime | None) -> DataFrame:

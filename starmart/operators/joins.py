@@ -5,25 +5,29 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Ways to say a = b, by key type. Whole numbers stay whole numbers, which Spark hashes fastest.
+_EQUALITY = {"bigint": "~{0} = ~{1}", "int": "~{0} = ~{1}", "date": "unix_date({0}) = unix_date({1})"}
+_ANY_EQUALITY = "{0} <=> {1} and {1} is not null"
+
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", where: Column | None = None
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", where: str | None = None
 ) -> DataFrame:
-    """Join many rows to a table with few rows per key. A null key matches nothing.
+    """Join many rows to a table with few rows per key, on equal keys and any further SQL condition.
 
     Spark broadcasts the table if its size allows. Otherwise adaptive execution spreads a hot key
     over many tasks, but only if the join has shuffles of its own: next to an aggregate on the same
-    key it shares the aggregate's shuffle and stays skewed. A null-safe comparison partitions by
-    other expressions than the bare key, which rules that sharing out.
+    key it shares the aggregate's shuffle and stays skewed. So keys are compared in an equivalent
+    form that partitions differently from the bare key, which rules that sharing out.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys, types = [on] if isinstance(on, str) else list(on), dict(table.dtypes)
     renamed = {key: f"_lookup_{key}" for key in keys}
-    table = table.where(" and ".join(f"`{key}` is not null" for key in keys)).withColumnsRenamed(renamed)
-    condition = F.expr(" and ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
-    return rows.join(table, condition if where is None else condition & where, how).drop(*renamed.values())
+    tests = [_EQUALITY.get(types[key], _ANY_EQUALITY).format(f"`{key}`", f"`{renamed[key]}`") for key in keys]
+    condition = F.expr(" and ".join([*tests, f"({where})"] if where else tests))
+    return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
 def among(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:

@@ -1,84 +1,129 @@
-"""Merges of a batch into a stored table.
+"""Merges of a batch into a stored table that holds each id once.
 
-Each function returns the `Change` to commit. New rows are appended, and only the partitions that
-hold a matched id are read in full and rewritten. The batch is scanned several times, so stage it
-first if it is costly to compute or comes from a live database.
+`stage_batch` looks the ids up in the table, a merge function turns that into a `Change`, and
+`commit_unique` writes, audits and publishes it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
-from starmart.operators.constraints import ConstraintError
-from starmart.operators.joins import union_all
+from starmart.operators.constraints import require_unique
+from starmart.operators.joins import among, union_all
 from starmart.operators.keys import assign_keys
-from starmart.storage.schema import RUN_TIME, Field
-from starmart.storage.table import Change, Table
+from starmart.storage.schema import RUN_TIME, Field, overlay
+from starmart.storage.scratch import Scratch
+from starmart.storage.table import Change, Table, TableState
 
 # Both default to the run time. An upsert keeps the first and overwrites the second.
-AUDIT_FIELDS = (
-    Field("loaded_at", "timestamp_ntz", default=RUN_TIME),
-    Field("updated_at", "timestamp_ntz", default=RUN_TIME),
-)
+LOADED_AT = Field("loaded_at", "timestamp_ntz", default=RUN_TIME)
+UPDATED_AT = Field("updated_at", "timestamp_ntz", default=RUN_TIME)
 
+# Set on a staged row whose id the table already holds.
+STORED = "_stored"
 
-def insert_absent(table: Table, batch: DataFrame) -> Change:
-    """Append the rows whose id is not stored yet. Stored rows are not rewritten."""
-    match = _match(table, batch)
-    if not match.new:
-        return Change()
-    return Change(_new_rows(table, batch, table.read(match.partitions), match.new), inserted=match.new)
+
+@dataclass(frozen=True)
+class Batch:
+    """Rows that were computed once and looked up in their table.
+
+    `staged` holds all of them and `rows` those to be merged, of which `new` are not in the table
+    and `stored` are, in `partitions`. `totals` holds the aggregates the caller asked for.
+    """
+
+    staged: DataFrame
+    rows: DataFrame
+    new: int
+    stored: int
+    partitions: list[str]
+    totals: Row
+
+
+def stage_batch(
+    table: Table,
+    rows: DataFrame,
+    scratch: Scratch,
+    accept: str = "true",
+    totals: Sequence[str] = (),
+    against: DataFrame | None = None,
+    remember: Sequence[str] = (),
+) -> Batch:
+    """Write rows to scratch space, each marked with whether and where its id is stored.
+
+    This is the only step that looks at all stored ids, and it reads no other column but those to
+    `remember`. `accept` is a SQL condition on the rows to merge, `totals` are SQL aggregates over
+    all rows, and `against` limits the lookup to some of the table's rows.
+    """
+    spec = table.spec
+    stored = table.read(corrected=False) if against is None else against
+    details = ", ".join([f"string({spec.partitioning.expression}) as partition", *remember])
+    staged = scratch.keep(rows.join(stored.selectExpr(spec.id, f"struct({details}) as {STORED}"), spec.id, "left"))
+    found = staged.selectExpr(
+        f"count_if(({accept}) and {STORED} is null)",
+        f"count_if(({accept}) and {STORED} is not null)",
+        f"collect_set({STORED}.partition) filter (where {accept})",
+        *totals,
+    ).first()
+    return Batch(staged, staged.where(accept), *found[:3], found)
+
+
+def insert_absent(table: Table, batch: Batch) -> Change:
+    """Append the rows whose id is not stored yet, leaving stored rows alone."""
+    return Change(_new_rows(table, batch), inserted=batch.new)
 
 
 def upsert(
     table: Table,
-    batch: DataFrame,
+    batch: Batch,
     columns: Sequence[str] | None = None,
-    computed: Mapping[str, Column] | None = None,
+    computed: Mapping[str, str] | None = None,
     delete: DataFrame | None = None,
 ) -> Change:
     """Insert new ids in full and overwrite `columns` of stored ones, also with nulls.
 
     By default every column is overwritten except the keys and `loaded_at`. `computed` sets further
-    columns of a matched row from its stored values. `delete` lists other ids, to be removed.
+    columns of a matched row by SQL over its stored values. `delete` lists other ids, to be removed.
+
+    New rows are appended. Updates rewrite the partitions that hold them, but a few edits scattered
+    over all of history would then rewrite everything on every run. A table with `max_corrections`
+    therefore keeps updates beside its rows until they outgrow that share of it.
     """
-    spec = table.spec
-    match = _match(table, batch)
-    touched = sorted({*match.partitions, *(() if delete is None else partitions_holding(table, delete))})
-    stored = table.read(touched)
-    parts = [_new_rows(table, batch, stored, match.new)] if match.new else []
-    if touched:
-        if columns is None:
-            columns = [name for name in spec.columns if name not in (spec.id, spec.key, "loaded_at")]
-        incoming = batch.select(spec.id, F.struct(*columns).alias("_incoming"))
-        updates = {name: F.col("_incoming")[name] for name in columns} | dict(computed or {})
-        matched = F.col("_incoming").isNotNull()
-        surviving = stored if delete is None else stored.join(delete, spec.id, "left_anti")
-        parts.append(
-            surviving.join(incoming, spec.id, "left")
-            .withColumns({name: F.when(matched, value).otherwise(F.col(name)) for name, value in updates.items()})
-            .drop("_incoming")
-        )
-    return Change(union_all(parts) if parts else None, touched, match.new, match.stored)
-
-
-def fold_in(
-    table: Table, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], ids: DataFrame | None = None
-) -> Change:
-    """Replace the stored rows of each id in the batch by `combine` of those rows and the batch's.
+    spec, new_rows = table.spec, _new_rows(table, batch)
+    if not batch.stored and delete is None:
+        return Change(new_rows, inserted=batch.new)
+
+    if columns is None:
+        columns = [name for name in spec.columns if name not in (spec.id, spec.key, LOADED_AT.name)]
+    updates = batch.rows.where(f"{STORED} is not null").selectExpr(spec.id, *columns)
+    waiting = table.corrections()
+    if not computed and delete is None and table.can_correct(columns):
+        corrections = updates if waiting is None else updates.union(waiting.join(updates, spec.id, "left_anti"))
+        return Change(new_rows, (), batch.new, batch.stored, corrections)
+
+    rewritten = batch.partitions if waiting is None and delete is None else table.partitions
+    stored = table.read(rewritten)
+    kept = overlay(stored if delete is None else stored.join(delete, spec.id, "left_anti"), updates, spec.id, computed)
+    return Change(kept if new_rows is None else union_all([kept, new_rows]), rewritten, batch.new, batch.stored)
+
 
-    If `combine` ignores order and repeats, as "keep the latest" does, then so does the table. `ids`
-    may name the batch's ids, or more, where that is cheaper than computing the batch.
+def fold_in(table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], scratch: Scratch) -> Change:
+    """Upsert what `combine` makes of some rows together with the stored rows of their ids.
+
+    The rows may repeat ids, and `combine` reduces them to one per id. If it ignores their order and
+    repeats, as "keep the latest" does, then so does the table.
     """
-    id_column = table.spec.id
-    ids = (batch if ids is None else ids).select(id_column).distinct()
-    touched = partitions_holding(table, ids)
-    stored = table.read(touched)
-    combined = combine(union_all([stored.join(ids, id_column, "left_semi"), batch]))
-    return Change(union_all([stored.join(ids, id_column, "left_anti"), combined]), touched)
+    if not table.partitions:
+        return Change(combine(rows))
+    rows = scratch.keep(rows)
+    return upsert(table, stage_batch(table, combine(union_all([stored_rows(table, rows), rows])), scratch))
+
+
+def stored_rows(table: Table, rows: DataFrame) -> DataFrame:
+    """What the table holds for the ids of the given rows."""
+    return among(table.read(), table.spec.id, rows.select(table.spec.id))
 
 
 def with_new_keys(table: Table, rows: DataFrame, row_count: int) -> DataFrame:
@@ -87,42 +132,22 @@ def with_new_keys(table: Table, rows: DataFrame, row_count: int) -> DataFrame:
     return assign_keys(rows, spec.key, [spec.id], table.state.last_key, row_count) if spec.key else rows
 
 
-def partitions_holding(table: Table, ids: DataFrame) -> list[str]:
-    """The partitions with a row for any of the ids."""
-    if not table.partitions:
-        return []
-    return _locate(table, ids).agg(F.collect_set("_partition")).first()[0]
-
-
-def _locate(table: Table, ids: DataFrame) -> DataFrame:
-    """Where the ids are stored. Only the id and partitioning columns of the table are read."""
-    id_column = table.spec.id
-    stored = table.read().select(id_column, table.spec.partitioning.column.alias("_partition"))
-    return stored.join(ids.select(id_column), id_column, "left_semi")
-
-
-def _match(table: Table, batch: DataFrame) -> Row:
-    """Count the batch's new and stored ids, find the partitions of the latter, and refuse repeats."""
-    id_column = table.spec.id
-    match = (
-        union_all([batch.select(id_column), _locate(table, batch)])
-        .groupBy(id_column)
-        .agg(F.count_if(F.isnull("_partition")).alias("copies"), F.max("_partition").alias("partition"))
-        .selectExpr(
-            "count_if(partition is null) as new",
-            "count(partition) as stored",
-            "collect_set(partition) as partitions",
-            f"min(`{id_column}`) filter (where copies > 1) as repeated",
-            f"count_if(`{id_column}` is null) as unnamed",
-        )
-        .first()
-    )
-    if match.repeated is not None:
-        raise ConstraintError(f"the batch for {table.spec.name} holds {id_column} {match.repeated} more than once")
-    if match.unnamed:
-        raise ConstraintError(f"the batch for {table.spec.name} holds a row without {id_column}")
-    return match
-
-
-def _new_rows(table: Table, batch: DataFrame, stored: DataFrame, row_count: int) -> DataFrame:
-    return with_new_keys(table, batch.join(stored, table.spec.id, "left_anti"), row_count)
+def audit_ids(table: Table, draft: TableState) -> None:
+    """Raise if what was written for a draft holds an id twice or not at all. Closed versions do not count."""
+    spec, written = table.spec, table.rows_added_by(draft)
+    if written is not None and "is_current" in spec.columns:
+        written = written.where("is_current")
+    corrections = table.preview(draft).corrections() if draft.corrections != table.state.corrections else None
+    if ids := [rows.select(spec.id) for rows in (written, corrections) if rows is not None]:
+        require_unique(union_all(ids), spec.id, spec.name)
+
+
+def commit_unique(table: Table, change: Change) -> Table:
+    """Apply a change unless it would leave the table with a repeated id."""
+    draft = table.write(change)
+    audit_ids(table, draft)
+    return table.publish(draft)
+
+
+def _new_rows(table: Table, batch: Batch) -> DataFrame | None:
+    return with_new_keys(table, batch.rows.where(f"{STORED} is null"), batch.new) if batch.new else None

@@ -14,17 +14,22 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import MONEY
 from starmart.operators.constraints import split_by_fit
-from starmart.operators.merge import AUDIT_FIELDS, insert_absent, upsert
-from starmart.operators.versions import STAMP, add_versions, compact_versions, versioned_table
+from starmart.operators.merge import LOADED_AT, UPDATED_AT, Batch, commit_unique, insert_absent, stage_batch, upsert
+from starmart.operators.versions import (
+    STAMP,
+    add_versions,
+    compact_versions,
+    is_versioned,
+    stage_versions,
+    versioned_table,
+)
 from starmart.schedule import LAST_RUN, RUN_TIMES
 from starmart.sources.catalog import EXTRACT_DAY
 from starmart.sources.source import parquet_source
-from starmart.storage.schema import RUN_TIME, Field, TableSpec, by_id_range, conform, fields, text
+from starmart.storage.schema import Field, TableSpec, conform, fields, text
 from starmart.storage.scratch import Scratch
 from starmart.storage.table import Change, Table
 
-_LOADED_AT = Field("loaded_at", "timestamp_ntz", default=RUN_TIME)
-
 CATALOGUE = TableSpec(
     "catalogue",
     (
@@ -34,7 +39,7 @@ CATALOGUE = TableSpec(
         Field("weight", "decimal(10,4)", range_checked=True),
         *fields(list_price=MONEY, valid_from="date", valid_to="date"),
         Field("is_current", "boolean", default="true"),
-        _LOADED_AT,
+        LOADED_AT,
     ),
     id="product_id",
 )
@@ -44,15 +49,14 @@ CATALOGUE_MISFITS = TableSpec(
 )
 ORDERS = TableSpec(
     "orders",
-    (*fields(salesorderid="bigint", orderdate="timestamp_ntz", customerid="bigint", subtotal=MONEY, freight=MONEY), _LOADED_AT),
+    (*fields(salesorderid="bigint", orderdate="timestamp_ntz", customerid="bigint", subtotal=MONEY, freight=MONEY), LOADED_AT),
     id="salesorderid",
-    partitioning=by_id_range("salesorderid"),
 )
 ORDER_AUDIT = TableSpec(
     "order_audit",
-    (*fields(salesorderid="bigint", subtotal=MONEY, modifieddate="timestamp_ntz"), *AUDIT_FIELDS),
+    (*fields(salesorderid="bigint", subtotal=MONEY, modifieddate="timestamp_ntz"), LOADED_AT, UPDATED_AT),
     id="salesorderid",
-    partitioning=by_id_range("salesorderid"),
+    max_corrections=0.1,
 )
 ACCOUNTS = TableSpec(
     "accounts",
@@ -63,17 +67,17 @@ ACCOUNTS = TableSpec(
     ),
     id="customerid",
     key="customer_key",
-    partitioning=by_id_range("customerid"),
 )
 ORDER_LINES = TableSpec(
     "order_lines",
     (
         *fields(salesorderdetailid="bigint", salesorderid="bigint", productid="bigint"),
         *fields(orderqty="int", unitprice=MONEY, unitpricediscount=MONEY),
-        *AUDIT_FIELDS,
+        LOADED_AT,
+        UPDATED_AT,
     ),
     id="salesorderdetailid",
-    partitioning=by_id_range("salesorderdetailid"),
+    max_corrections=0.1,
 )
 PEOPLE = versioned_table(
     "people",
@@ -93,7 +97,6 @@ LINE_KEYS = TableSpec(
     fields(line_id="bigint", sale_key="bigint", batch="int"),
     id="line_id",
     key="sale_key",
-    partitioning=by_id_range("line_id"),
 )
 
 
@@ -113,7 +116,7 @@ def insert_if_absent(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Orders as they were first delivered: later batches add new orders and change no stored one."""
     table = _empty_table(spark, ORDERS)
     for _, batch in _batches(table, sf_dir, "salesorderheader"):
-        table.commit(insert_absent(table, batch))
+        commit_unique(table, insert_absent(table, batch))
     return table.read()
 
 
@@ -121,7 +124,7 @@ def upsert_all(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Customer accounts, overwritten in full by each batch that holds them, under a key that never changes."""
     table = _empty_table(spark, ACCOUNTS)
     for _, batch in _batches(table, sf_dir, "salescustomer"):
-        table.commit(upsert(table, batch, computed={"writes": F.col("writes") + 1}))
+        commit_unique(table, upsert(table, batch, computed={"writes": "writes + 1"}))
     return table.read()
 
 
@@ -129,7 +132,7 @@ def upsert_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Order lines of which later batches update only quantity, price and the update time."""
     table = _empty_table(spark, ORDER_LINES)
     for _, batch in _batches(table, sf_dir, "salesorderdetail"):
-        table.commit(upsert(table, batch, ["orderqty", "unitprice", "updated_at"]))
+        commit_unique(table, upsert(table, batch, ["orderqty", "unitprice", "updated_at"]))
     return table.read()
 
 
@@ -137,7 +140,7 @@ def audit_stamps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Orders with the time of the load that inserted them and of the last load that wrote them."""
     table = _empty_table(spark, ORDER_AUDIT)
     for _, batch in _batches(table, sf_dir, "salesorderheader"):
-        table.commit(upsert(table, batch))
+        commit_unique(table, upsert(table, batch))
     return table.read()
 
 
@@ -145,8 +148,8 @@ def scd2_apply(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every version of every person's name. A change counts only if it is newer than the current version."""
     table = _empty_table(spark, PEOPLE)
     for run_at, batch in _batches(table, sf_dir, "person", {"modifieddate": STAMP}):
-        table.commit(add_versions(table, batch, run_at.date()))
-    return table.read().drop("version")
+        commit_unique(table, add_versions(table, batch, run_at.date()))
+    return table.read().drop("version", "loaded_on")
 
 
 def scd2_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -159,8 +162,8 @@ def scd2_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
 def surrogate_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Gapless keys for order lines, given in id order by the batch that first holds each line."""
     table = _empty_table(spark, LINE_KEYS)
-    for number, (_, batch) in enumerate(_batches(table, sf_dir, "salesorderdetail", {"salesorderdetailid": "line_id"}), 1):
-        table.commit(insert_absent(table, batch.withColumn("batch", F.lit(number))))
+    for _, batch in _batches(table, sf_dir, "salesorderdetail", {"salesorderdetailid": "line_id"}):
+        commit_unique(table, insert_absent(table, batch))
     return table.read()
 
 
@@ -170,13 +173,14 @@ def _empty_table(spark: SparkSession, spec: TableSpec) -> Table:
 
 def _batches(
     table: Table, sf_dir: str, source_table: str, renamed: dict[str, str] | None = None
-) -> Iterator[tuple[datetime, DataFrame]]:
+) -> Iterator[tuple[datetime, Batch]]:
     """Per run, each id's latest row among those extracted since the run before. The last run takes the rest."""
     source = parquet_source(table.spark, sf_dir)
-    remaining = source.rows(source_table)
+    remaining, stage = source.rows(source_table), stage_versions if is_versioned(table.spec) else stage_batch
     with Scratch(table.spark) as scratch:
-        for run_at in RUN_TIMES:
+        for number, run_at in enumerate(RUN_TIMES, start=1):
             due = F.lit(True) if run_at == LAST_RUN else F.col(EXTRACT_DAY) <= run_at.date()
             rows = source.with_rows({source_table: remaining.where(due)}).latest(source_table)
-            yield run_at, scratch.keep(conform(rows.withColumnsRenamed(renamed or {}), table.spec, run_at))
+            rows = rows.withColumnsRenamed(renamed or {}).withColumn("batch", F.lit(number))
+            yield run_at, stage(table, conform(rows, table.spec, run_at), scratch)
             remaining = remaining.where(~due)

@@ -47,7 +47,7 @@ def join_spans(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -
         right = union_all([right, before_arrival])
     right = right.withColumnsRenamed({"seen_from": "_from", "seen_until": "_until"})
     return (
-        lookup(left, right, on, how, where=F.expr("_from < seen_until and seen_from < _until"))
+        lookup(left, right, on, how, where="_from < seen_until and seen_from < _until")
         .withColumns({"seen_from": F.greatest("seen_from", "_from"), "seen_until": F.least("seen_until", "_until")})
         .drop("_from", "_until")
     )

@@ -8,10 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.constraints import ConstraintError
 from starmart.operators.joins import union_all
-from starmart.operators.merge import with_new_keys
-from starmart.storage.schema import RUN_TIME, Field, Partitioning, TableSpec
+from starmart.operators.merge import STORED, Batch, stage_batch, with_new_keys
+from starmart.storage.schema import RUN_TIME, Field, Partitioning, TableSpec, overlay
+from starmart.storage.scratch import Scratch
 from starmart.storage.table import Change, Table
 
 CURRENT = "current"
@@ -22,6 +22,7 @@ _BY_CURRENCY = Partitioning("versions", f"if(is_current, '{CURRENT}', 'closed')"
 _VERSION_FIELDS = (
     Field("version", "int"),
     Field(STAMP, "timestamp_ntz"),
+    Field("loaded_on", "date", default=RUN_TIME),
     Field("valid_from", "date", default=RUN_TIME),
     Field("valid_to", "date"),
     Field("is_current", "boolean", default="true"),
@@ -37,35 +38,32 @@ def is_versioned(spec: TableSpec) -> bool:
     return spec.partitioning == _BY_CURRENCY
 
 
-def add_versions(table: Table, batch: DataFrame, day: date) -> Change:
-    """Make each batch row its id's current version and close the one it replaces on `day`.
+def stage_versions(
+    table: Table, rows: DataFrame, scratch: Scratch, accept: str = "true", totals: Sequence[str] = ()
+) -> Batch:
+    """`stage_batch` for a versioned table.
 
-    A row is ignored unless its stamp is later than that of the current version, so replayed and
-    outdated changes do no harm. Attributes are not compared: a newer stamp alone is a new version.
+    A row is accepted only if its stamp is later than that of its id's current version, so replayed
+    and outdated changes do no harm. Attributes are not compared: a newer stamp is a new version.
     """
-    id_column = table.spec.id
-    current = table.read([CURRENT])
-    prior = current.select(id_column, F.col("version").alias("_prior"), F.col(STAMP).alias("_prior_stamp"))
-    newer = batch.join(prior, id_column, "left").where(
-        f"{STAMP} is not null and (_prior is null or {STAMP} > _prior_stamp)"
-    )
-    added, ids, closed = newer.agg(F.count("*"), F.count_distinct(id_column), F.count("_prior")).first()
-    if ids != added:
-        raise ConstraintError(f"the batch for {table.spec.name} has a repeated or null {id_column}")
+    newer = f"({accept}) and {STAMP} is not null and ({STORED} is null or {STAMP} > {STORED}.{STAMP})"
+    return stage_batch(table, rows, scratch, newer, totals, against=table.read([CURRENT]), remember=["version", STAMP])
+
+
+def add_versions(table: Table, batch: Batch, day: date) -> Change:
+    """Make each accepted row its id's current version and close the one it replaces on `day`."""
+    id_column, added = table.spec.id, batch.new + batch.stored
     if not added:
         return Change()
-
-    opened = newer.withColumns({
-        "version": F.coalesce("_prior", F.lit(0)) + 1,
-        "valid_to": F.lit(None).cast("date"),
-        "is_current": F.lit(True),
-    })
-    opened = with_new_keys(table, opened.drop("_prior", "_prior_stamp"), added)
-    if not closed:
+    opened = batch.rows.drop("version", "valid_to", "is_current").selectExpr(
+        "*", f"coalesce({STORED}.version, 0) + 1 as version", "true as is_current"
+    )
+    opened = with_new_keys(table, opened, added)
+    if not batch.stored:
         return Change(opened, inserted=added)
-    closing = newer.select(id_column, F.lit(day).alias("valid_to"))
-    earlier = current.drop("valid_to").join(closing, id_column, "left").withColumn("is_current", F.isnull("valid_to"))
-    return Change(union_all([earlier, opened]), [CURRENT], added, closed)
+    replaced = batch.rows.where(f"{STORED} is not null").select(id_column)
+    earlier = overlay(table.read([CURRENT]), replaced, id_column, {"valid_to": f"date'{day}'", "is_current": "false"})
+    return Change(union_all([earlier, opened]), [CURRENT], added, batch.stored)
 
 
 def chain_versions(rows: DataFrame, id_column: str, start: str) -> DataFrame:

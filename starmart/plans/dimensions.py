@@ -35,12 +35,12 @@ def calendar(source: Source) -> DataFrame:
 
 
 def territories(source: Source) -> DataFrame:
-    return source.latest("salesterritory").selectExpr(
-        "territoryid as territory_id",
-        "name as territory",
-        "countryregioncode as country",
-        "territorygroup as region",
-        f"modifieddate as {STAMP}",
+    return name_territories(source.latest("salesterritory"), f"modifieddate as {STAMP}")
+
+
+def name_territories(rows: DataFrame, *keep: str) -> DataFrame:
+    return rows.selectExpr(
+        "territoryid as territory_id", "name as territory", "countryregioncode as country", "territorygroup as region", *keep
     )
 
 
@@ -160,11 +160,7 @@ def describe_customers(rows: DataFrame) -> DataFrame:
 def salespeople(source: Source) -> DataFrame:
     """Sales staff who have a person row. Those who are not employees move the mark but are not stored."""
     staff = source.latest("salesperson").withColumnsRenamed({"businessentityid": "personid", "territoryid": "territory_id"})
-    return describe_salespeople(_with_territory(staff.join(name_people(source.latest("person")), "personid"), source))
-
-
-def describe_salespeople(rows: DataFrame, *keep: str) -> DataFrame:
-    return rows.selectExpr(
+    return _with_territory(staff.join(name_people(source.latest("person")), "personid"), source).selectExpr(
         "personid as salesperson_id",
         "person_name as full_name",
         "jobtitle as job_title",
@@ -176,7 +172,6 @@ def describe_salespeople(rows: DataFrame, *keep: str) -> DataFrame:
         "commissionpct as commission_rate",
         f"greatest(modifieddate, person_modified_at) as {STAMP}",
         f"if(isemployee, null, 'not_employee') as {DROP_REASON}",
-        *keep,
     )
 
 
@@ -186,4 +181,4 @@ def storable(rows: DataFrame) -> DataFrame:
 
 
 def _with_territory(rows: DataFrame, source: Source) -> DataFrame:
-    return lookup(rows, territories(source).drop(STAMP), "territory_id", "left")
+    return lookup(rows, name_territories(source.latest("salesterritory")), "territory_id", "left")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import money
@@ -97,35 +97,33 @@ def with_measures(rows: DataFrame) -> DataFrame:
 
     Margin is a fraction of net revenue, and 0 where that is not positive.
     """
-    net, profit = F.col("_net_cents"), F.col("_profit_cents")
+    net = F.col("_net_cents")
     return (
         rows.withColumns({"gross_revenue": F.expr("quantity * unit_price"), "cost": F.expr("quantity * unit_cost")})
         .withColumn("_net_cents", money.discounted_cents(F.col("gross_revenue"), F.col("line_discount")))
-        .withColumn("_profit_cents", F.try_subtract(net, F.col("cost") * 100))
         .withColumns({
             "net_revenue": money.from_cents(net),
-            "profit": money.from_cents(profit),
-            "margin": F.when(net > 0, money.quotient(profit, net, 4)).otherwise(0),
+            "profit": money.from_cents(F.try_subtract(net, F.col("cost") * 100)),
+            "margin": F.when(F.expr("sign(gross_revenue) * sign(1 - line_discount) > 0"), _unit_margin()).otherwise(0),
         })
-        .drop("_net_cents", "_profit_cents")
+        .drop("_net_cents")
     )
 
 
+def _unit_margin() -> Column:
+    """The margin on one unit, which is the line's. Next to a net price too large to divide by, any cost vanishes."""
+    net, cost = money.discounted_cents(F.col("unit_price"), F.col("line_discount")), F.col("unit_cost")
+    return F.coalesce(money.quotient(F.try_subtract(net, cost * 100), net, 4), F.when(cost.isNotNull(), 1))
+
+
 def with_allocations(rows: DataFrame) -> DataFrame:
     """Add each line's share of its order's freight and tax, in proportion to unrounded net revenue.
 
     The divisor is the subtotal stored on the order and no remainder is corrected, so no line needs
     to see its siblings, and the shares need not add up to the order's amounts.
     """
-    net, subtotal = F.col("_net_cents"), F.col("subtotal")
-    return (
-        rows.withColumn("_net_cents", money.discounted_cents(F.expr("quantity * unit_price"), F.col("line_discount")))
-        .withColumns({
-            "freight": money.pro_rata(F.col("order_freight"), net, subtotal),
-            "tax": money.pro_rata(F.col("order_tax"), net, subtotal),
-        })
-        .drop("_net_cents")
-    )
+    line = F.expr("quantity * unit_price"), F.col("line_discount"), F.col("subtotal")
+    return rows.withColumns({name: money.pro_rata(F.col(f"order_{name}"), *line) for name in ("freight", "tax")})
 
 
 def with_keys(rows: DataFrame, star: Star, *dimensions: TableSpec) -> DataFrame:

@@ -4,22 +4,16 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.constraints import (
-    breaks_a_rule,
-    broken_references,
-    column_violations,
-    duplicate_keys,
-    require_none,
-)
+from starmart.operators.constraints import breaks_a_rule, broken_references, column_violations, require_none
 from starmart.operators.incremental import ChangeScope, after
-from starmart.operators.merge import insert_absent, upsert
-from starmart.operators.versions import STAMP, add_versions, is_versioned
+from starmart.operators.merge import STORED, Batch, audit_ids, insert_absent, stage_batch, upsert
+from starmart.operators.versions import STAMP, add_versions, is_versioned, stage_versions
 from starmart.plans import dimensions, facts, model, parking
 from starmart.plans.control import FAILED, ProcessState
 from starmart.plans.dimensions import DROP_REASON, storable
@@ -28,10 +22,13 @@ from starmart.session import concurrently
 from starmart.sources.source import Source
 from starmart.storage.schema import TableSpec, conform
 from starmart.storage.scratch import Scratch
-from starmart.storage.table import Change, Table
+from starmart.storage.table import Change, Table, TableState
 
 DROPPED_LINES = run_log("fact_sales_dropped", line_id="bigint", order_id="bigint", reason="string")
 
+# The taken rows that column rules apply to. A missing measure breaks a rule as well as dropping the line.
+_CHECKED = f"({DROP_REASON} is null or {DROP_REASON} = '{facts.NO_MEASURE}')"
+
 
 @dataclass(frozen=True)
 class Run:
@@ -53,59 +50,63 @@ class Load(ABC):
         """The rows this run picks up, with `source_modified_at` and, if some may be dropped, `drop_reason`."""
 
     @abstractmethod
-    def merge(self, table: Table, rows: DataFrame, run_at: datetime) -> Change:
-        """How conformed rows enter the table."""
+    def merge(self, table: Table, batch: Batch, run_at: datetime) -> Change:
+        """How the batch enters the table."""
 
-    def set_aside(self, run: Run, state: ProcessState, batch: DataFrame) -> None:
+    def set_aside(self, run: Run, state: ProcessState, taken: DataFrame) -> None:
         """Keep track of taken rows that are not stored."""
 
-    def audit(self, warehouse: Warehouse, written: DataFrame) -> None:
-        """Raise unless the written rows may be published."""
-        current = written.where("is_current") if is_versioned(self.spec) else written
-        repeated = duplicate_keys(current.select(self.spec.id), [self.spec.id])
-        require_none(repeated, f"{self.spec.name} would hold an id twice")
+    def audit(self, warehouse: Warehouse, table: Table, draft: TableState) -> None:
+        """Raise unless what was written may be published."""
+        audit_ids(table, draft)
+
+    def stage(self, table: Table, taken: DataFrame, run_at: datetime, scratch: Scratch) -> Batch:
+        """Stage taken rows as they are, and find their newest_stamp and bad_rows. The rows to merge are conformed."""
+        present, bookkeeping = set(taken.columns), {STAMP: "timestamp_ntz", DROP_REASON: "string"}
+        rows = taken.selectExpr(
+            *[name for name in self.spec.columns if name in present and name not in bookkeeping],
+            *[name if name in present else f"cast(null as {type_}) as {name}" for name, type_ in bookkeeping.items()],
+        )
+        totals = [
+            f"max({STAMP}) as newest_stamp",
+            f"count_if({_CHECKED} and {breaks_a_rule(self.spec, present)}) as bad_rows",
+        ]
+        stage = stage_versions if is_versioned(self.spec) else stage_batch
+        batch = stage(table, rows, scratch, f"{DROP_REASON} is null", totals)
+        return replace(batch, rows=conform(batch.rows, self.spec, run_at, keep=[STORED]))
 
     def write(self, table: Table, run: Run, state: ProcessState) -> ProcessState:
         """Load the table and return the control row to record.
 
         The batch is staged once, so its rows and the new mark come from the same reading of the
-        source. The table is committed last and carries the control row as its note: a run that
+        source. The table is published last and carries the control row as its note: a run that
         stops earlier is simply repeated, and one that stops later is completed from the note.
         """
         with Scratch(table.spark) as scratch:
-            batch = scratch.keep(self._batch_columns(self.take(run, state, scratch)))
-            # A missing measure is a broken column rule as well as a reason to drop the line.
-            checked = F.isnull(DROP_REASON) | (F.col(DROP_REASON) == facts.NO_MEASURE)
-            newest, bad_rows = batch.agg(
-                F.max(STAMP), F.count_if(checked & breaks_a_rule(self.spec, batch.columns))
-            ).first()
+            batch = self.stage(table, self.take(run, state, scratch), run.at, scratch)
+            bad_rows, log = batch.totals.bad_rows, violations_log(self.spec)
 
-            def report_violations() -> None:
-                violations = column_violations(batch.where(checked), self.spec) if bad_rows else None
-                run.warehouse.log(violations_log(self.spec), run.at, violations)
+            def log_violations() -> None:
+                found = column_violations(batch.staged.where(_CHECKED), self.spec) if bad_rows else None
+                run.warehouse.log(log, run.at, found)
+
+            def write_and_audit() -> tuple[Change, TableState]:
+                change = self.merge(table, batch, run.at)
+                draft = table.write(change)
+                self.audit(run.warehouse, table, draft)
+                return change, draft
 
             if bad_rows and run.strict:
-                report_violations()
-                return state.held_back(FAILED, f"see {violations_log(self.spec).name}", bad_rows)
-
-            change, *_ = concurrently(table.spark, [
-                lambda: self.merge(table, conform(storable(batch), self.spec, run.at), run.at),
-                lambda: self.set_aside(run, state, batch),
-                report_violations,
-            ])
-            mark = max(state.mark, newest or state.mark)
-            done = ProcessState(state.process, run.at, mark, change.inserted, change.updated, bad_rows)
-            table.commit(change, note=done.to_json(), audit=lambda written: self.audit(run.warehouse, written))
+                log_violations()
+                return state.held_back(FAILED, f"see {log.name}", bad_rows)
+            steps = [write_and_audit, log_violations, lambda: self.set_aside(run, state, batch.staged)]
+            (change, draft), *_ = concurrently(table.spark, steps)
+
+        mark = max(state.mark, batch.totals.newest_stamp or state.mark)
+        done = ProcessState(state.process, run.at, mark, change.inserted, change.updated, bad_rows)
+        table.publish(draft, note=done.to_json())
         return done
 
-    def _batch_columns(self, taken: DataFrame) -> DataFrame:
-        present = set(taken.columns)
-        bookkeeping = {STAMP: "timestamp_ntz", DROP_REASON: "string"}
-        return taken.select(
-            *[name for name in self.spec.columns if name in present and name not in bookkeeping],
-            *[name if name in present else F.lit(None).cast(type_).alias(name) for name, type_ in bookkeeping.items()],
-        )
-
 
 @dataclass(frozen=True)
 class DimensionLoad(Load):
@@ -119,10 +120,10 @@ class DimensionLoad(Load):
     def take(self, run: Run, state: ProcessState, scratch: Scratch) -> DataFrame:
         return self.members(self.scope.narrow(run.source, state.mark, scratch)).where(after(STAMP, state.mark))
 
-    def merge(self, table: Table, rows: DataFrame, run_at: datetime) -> Change:
+    def merge(self, table: Table, batch: Batch, run_at: datetime) -> Change:
         if is_versioned(self.spec):
-            return add_versions(table, rows, run_at.date())
-        return upsert(table, rows, self.overwritten)
+            return add_versions(table, batch, run_at.date())
+        return upsert(table, batch, self.overwritten)
 
 
 class CalendarLoad(DimensionLoad):
@@ -131,8 +132,8 @@ class CalendarLoad(DimensionLoad):
     def take(self, run: Run, state: ProcessState, scratch: Scratch) -> DataFrame:
         return self.members(run.source)
 
-    def merge(self, table: Table, rows: DataFrame, run_at: datetime) -> Change:
-        return insert_absent(table, rows)
+    def merge(self, table: Table, batch: Batch, run_at: datetime) -> Change:
+        return insert_absent(table, batch)
 
 
 class SalesLoad(Load):
@@ -144,19 +145,20 @@ class SalesLoad(Load):
         source = facts.LINE_SCOPE.narrow(run.source, state.mark, scratch)
         return facts.keyed_lines(source, run.warehouse).where(after(STAMP, state.mark))
 
-    def merge(self, table: Table, rows: DataFrame, run_at: datetime) -> Change:
-        return upsert(table, rows, [*facts.REFRESHED_MEASURES, "updated_at"])
+    def merge(self, table: Table, batch: Batch, run_at: datetime) -> Change:
+        return upsert(table, batch, [*facts.REFRESHED_MEASURES, "updated_at"])
 
-    def set_aside(self, run: Run, state: ProcessState, batch: DataFrame) -> None:
-        dropped = batch.where(F.isnotnull(DROP_REASON)).withColumnRenamed(DROP_REASON, "reason")
+    def set_aside(self, run: Run, state: ProcessState, taken: DataFrame) -> None:
+        dropped = taken.where(F.isnotnull(DROP_REASON)).withColumnRenamed(DROP_REASON, "reason")
         run.warehouse.log(DROPPED_LINES, run.at, dropped)
 
-    def audit(self, warehouse: Warehouse, written: DataFrame) -> None:
+    def audit(self, warehouse: Warehouse, table: Table, draft: TableState) -> None:
         def audit_ties() -> None:
-            keys = {dimension.key: warehouse.read(dimension).select(dimension.key) for dimension in model.DIMENSIONS}
-            require_none(broken_references(written, keys), "fact_sales would refer to missing dimension rows")
+            if (written := table.rows_added_by(draft)) is not None:
+                keys = {spec.key: warehouse.read(spec).select(spec.key) for spec in model.DIMENSIONS}
+                require_none(broken_references(written, keys), "fact_sales would refer to missing dimension rows")
 
-        concurrently(warehouse.spark, [audit_ties, lambda: Load.audit(self, warehouse, written)])
+        concurrently(warehouse.spark, [audit_ties, lambda: audit_ids(table, draft)])
 
 
 class RetryingSalesLoad(SalesLoad):
@@ -171,8 +173,8 @@ class RetryingSalesLoad(SalesLoad):
             .where(after(STAMP, state.mark) | F.col("is_parked"))
         )
 
-    def set_aside(self, run: Run, state: ProcessState, batch: DataFrame) -> None:
-        parking.park_and_release(run.warehouse, batch, run.at, state.last_run_at)
+    def set_aside(self, run: Run, state: ProcessState, taken: DataFrame) -> None:
+        parking.park_and_release(run.warehouse, taken, run.at, state.last_run_at)
 
 
 CALENDAR = CalendarLoad(model.DIM_DATE, dimensions.calendar)

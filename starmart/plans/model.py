@@ -1,9 +1,9 @@
 """The star schema: one fact with a row per order line, and six dimensions."""
 
 from starmart.functions.money import MONEY
-from starmart.operators.merge import AUDIT_FIELDS
+from starmart.operators.merge import LOADED_AT, UPDATED_AT
 from starmart.operators.versions import versioned_table
-from starmart.storage.schema import Field, TableSpec, by_month, fields, text
+from starmart.storage.schema import Field, Partitioning, TableSpec, fields, text
 
 RATE = "decimal(5,4)"
 RATIO = "decimal(10,4)"
@@ -72,6 +72,7 @@ DIM_CUSTOMER = versioned_table(
         text("store_name"),
         text("email"),
         text("phone", 25),
+        Field("territory_id", "bigint"),
         text("territory"),
         text("region"),
         text("country", 10),
@@ -118,11 +119,13 @@ FACT_SALES = TableSpec(
         *(Field(dimension.key, "bigint") for dimension in DIMENSIONS),
         *LINE_MEASURES,
         *ALLOCATIONS,
-        *AUDIT_FIELDS,
+        LOADED_AT,
+        UPDATED_AT,
     ),
     id="line_id",
     key="sale_key",
-    partitioning=by_month("order_month", "order_date"),
+    partitioning=Partitioning("order_year", "year(order_date)"),
+    max_corrections=0.1,
 )
 
 

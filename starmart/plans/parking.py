@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import moment
 from starmart.functions.money import MONEY
 from starmart.operators.joins import union_all
-from starmart.operators.merge import fold_in
 from starmart.plans.dimensions import DROP_REASON, storable
 from starmart.plans.warehouse import Warehouse
-from starmart.storage.schema import TableSpec, by_id_range, fields
+from starmart.storage.schema import TableSpec, fields
 
 # A line can be parked again after it has loaded. Reason and revenue tell of its first stay; the last
 # two times tell whether it is waiting now.
@@ -22,7 +21,6 @@ PARKED_LINES = TableSpec(
         net_revenue=MONEY, last_parked_at="timestamp_ntz", last_loaded_at="timestamp_ntz",
     ),
     id="line_id",
-    partitioning=by_id_range("line_id"),
 )
 
 
@@ -44,7 +42,7 @@ def park_and_release(warehouse: Warehouse, batch: DataFrame, run_at: datetime, l
         .select("line_id", now.alias("first_loaded_at"), "net_revenue", now.alias("last_loaded_at"))
     )
     table = warehouse.table(PARKED_LINES)
-    table.commit(fold_in(table, union_all([parked, released]), _one_row_per_line))
+    table.replace(_one_row_per_line(union_all([table.read(), parked, released])))
 
 
 def _one_row_per_line(events: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from starmart.plans.refresh import refresh
 from starmart.plans.warehouse import Warehouse
 from starmart.schedule import FIRST_RUN, LAST_RUN, RUN_TIMES
 from starmart.sources.source import Source, parquet_source
-from starmart.storage.schema import TableSpec, conform, fields
+from starmart.storage.schema import TableSpec, conform
 from starmart.storage.scratch import Scratch
 
 
@@ -33,11 +33,16 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, Scratch(spark).folder())
 
 
+def scheduled_run(source: Source, location: str, run_at: datetime, **options) -> Warehouse:
+    """A refresh that sees only what had been extracted by its day."""
+    return refresh(source.seen_on(run_at.date()), location, run_at, **options)
+
+
 def replay(source: Source, processes: Sequence[loads.Load] = loads.ALL_LOADS) -> Warehouse:
     """A new warehouse after all scheduled runs of the given processes."""
     warehouse = empty_warehouse(source.spark)
     for run_at in RUN_TIMES:
-        refresh(source, warehouse.location, run_at, processes)
+        scheduled_run(source, warehouse.location, run_at, loads=processes)
     return warehouse
 
 
@@ -51,7 +56,7 @@ def warehouse_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What every process inserts and updates in each scheduled run, and in one more a day after the last."""
     source, location = parquet_source(spark, sf_dir), Scratch(spark).folder()
     return union_all(
-        refresh(source, location, run_at).status().withColumn("run_date", F.lit(run_at.date()))
+        scheduled_run(source, location, run_at).status().withColumn("run_date", F.lit(run_at.date()))
         for run_at in (*RUN_TIMES, LAST_RUN + timedelta(days=1))
     ).select("run_date", "process", "rows_inserted", "rows_updated", "row_count", "mark")
 
@@ -62,8 +67,8 @@ def warehouse_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     for run_at, stop_after in zip(RUN_TIMES, (None, model.DIM_PRODUCT, model.FACT_SALES)):
         if stop_after:
             with suppress(_Stopped):
-                refresh(source, location, run_at, on_written=partial(_stop_after, stop_after))
-        warehouse = refresh(source, location, run_at)
+                scheduled_run(source, location, run_at, on_written=partial(_stop_after, stop_after))
+        warehouse = scheduled_run(source, location, run_at)
     contents = union_all(_contents(warehouse, load.spec) for load in loads.ALL_LOADS)
     return contents.join(warehouse.control.read(), "process").select(
         "process", "row_count", "id_count", "current_rows", "mark", "net_revenue"
@@ -100,7 +105,7 @@ def dim_product(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def dim_customer(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every version of every customer, with name, contact, territory and address."""
-    return _dimension(spark, sf_dir, loads.CUSTOMERS).drop("version")
+    return _dimension(spark, sf_dir, loads.CUSTOMERS).drop("version", "territory_id")
 
 
 def dim_salesperson(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -147,14 +152,15 @@ def fact_measures(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exact revenue, cost, profit and margin of every complete order line of an existing product."""
     source = parquet_source(spark, sf_dir)
     lines = lookup(facts.lines(source).where(facts.HAS_MEASURES), facts.product_costs(source), "product_id")
-    return conform(facts.with_measures(lines), TableSpec("measures", fields(line_id="bigint") + model.LINE_MEASURES))
+    shown = ["line_id", *(field.name for field in model.LINE_MEASURES)]
+    return conform(facts.with_measures(lines), model.FACT_SALES.only(shown))
 
 
 def fact_allocation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each order line's share of its order's freight and tax."""
     source = parquet_source(spark, sf_dir)
     lines = facts.with_allocations(facts.with_order(facts.lines(source), facts.orders(source)))
-    return conform(lines, TableSpec("shares", fields(line_id="bigint", order_id="bigint") + model.ALLOCATIONS))
+    return conform(lines, model.FACT_SALES.only(["line_id", "order_id", "freight", "tax"]))
 
 
 def fact_dropped_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -184,12 +190,17 @@ def fact_rekey_current(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def product_history_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The product versions that a load on every day of the archive would have made."""
-    return backfill.backfill_products(parquet_source(spark, sf_dir), empty_warehouse(spark))
+    return backfill.backfill_products(parquet_source(spark, sf_dir), empty_warehouse(spark)).select(
+        "product_id", "version", "loaded_on", "valid_from", "valid_to", "is_current",
+        "product_name", "list_price", "standard_cost",
+    )
 
 
 def customer_history_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The customer versions that a load on every day of the archive would have made."""
-    return backfill.backfill_customers(parquet_source(spark, sf_dir), empty_warehouse(spark)).drop("version")
+    return backfill.backfill_customers(parquet_source(spark, sf_dir), empty_warehouse(spark)).select(
+        "customer_id", "valid_from", "valid_to", "is_current", "full_name", "customer_type", "territory_id"
+    )
 
 
 def fact_history_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -198,7 +209,7 @@ def fact_history_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _dimension(spark: SparkSession, sf_dir: str, load: loads.DimensionLoad) -> DataFrame:
-    return replay(parquet_source(spark, sf_dir), [load]).read(load.spec).drop(STAMP)
+    return replay(parquet_source(spark, sf_dir), [load]).read(load.spec).drop(STAMP, "loaded_on")
 
 
 class _Stopped(Exception):

@@ -21,7 +21,7 @@ def refresh(
     strict: bool = False,
     on_written: Callable[[ProcessState], None] | None = None,
 ) -> Warehouse:
-    """Load what changed in the source, as seen at `run_at`, into the warehouse at `location`.
+    """Load what changed in the source into the warehouse at `location`, as the run of `run_at`.
 
     Missing tables and control rows are created first, so the first call is a full load. Dimensions
     load side by side and the fact follows once all of them are done. A process that has completed
@@ -36,7 +36,7 @@ def refresh(
         warehouse.table(load.spec).create()
     warehouse.control.seed(load.spec.name for load in loads)
 
-    perform = partial(_perform, Run(source.seen_on(run_at.date()), warehouse, run_at, strict), on_written)
+    perform = partial(_perform, Run(source, warehouse, run_at, strict), on_written)
     first = [load for load in loads if isinstance(load, DimensionLoad)]
     outcomes = concurrently(source.spark, [partial(perform, load) for load in first])
     failed = [state.process for state in outcomes if state.status != OK]

@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import or_zero
 from starmart.operators.joins import union_all
-from starmart.plans.model import FACT_SALES
-from starmart.plans.queries import empty_warehouse, replay
-from starmart.plans.refresh import refresh
+from starmart.plans.queries import replay, scheduled_run
 from starmart.plans.source_star import SourceStar
 from starmart.reports import breakdowns, customers, kpis, publishing
 from starmart.schedule import REPORT_DAY, RUN_TIMES
@@ -106,12 +104,11 @@ def top_products_by_territory(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def monthly_summary_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep a monthly summary in step with the scheduled loads; shows the months each run adds or restates."""
-    source, warehouse = parquet_source(spark, sf_dir), empty_warehouse(spark)
-    summary, after_each_run = warehouse.table(breakdowns.MONTHLY_SUMMARY), []
+    source, location = parquet_source(spark, sf_dir), Scratch(spark).folder()
+    after_each_run = []
     for run_at in RUN_TIMES:
-        refresh(source, warehouse.location, run_at)
-        breakdowns.refresh_monthly_summary(summary, warehouse.table(FACT_SALES))
-        after_each_run.append(summary.read().select(F.lit(run_at.date()).alias("run_date"), "*"))
+        summary = breakdowns.refresh_monthly_summary(scheduled_run(source, location, run_at))
+        after_each_run.append(summary.select(F.lit(run_at.date()).alias("run_date"), "*"))
 
     figures = F.struct("line_count", "orders", "revenue")
     return (

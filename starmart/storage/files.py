@@ -20,11 +20,22 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def as_pattern(path: str) -> str:
+    """The pattern that matches just this path, for readers that expand wildcards."""
+    return re.sub(r"[*?\[\]{}]", r"\\\g<0>", path)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes stored in a file, or anywhere under a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names directly inside a folder; none if it does not exist."""
     file_system, location = locate(spark, folder)
@@ -42,8 +53,7 @@ class Revisions:
 
     def newest(self) -> int:
         """The number of the newest revision, 0 if there is none."""
-        literal_folder = re.sub(r"[*?\[\]{}]", r"\\\g<0>", self._folder)
-        file_system, pattern = locate(self._spark, f"{literal_folder}/*.json")
+        file_system, pattern = locate(self._spark, f"{as_pattern(self._folder)}/*.json")
         in_name_order = file_system.globStatus(pattern)
         return int(in_name_order[-1].getPath().getName().removesuffix(".json")) if in_name_order else 0
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -37,40 +38,29 @@ def fields(**types: str) -> tuple[Field, ...]:
 
 @dataclass(frozen=True)
 class Partitioning:
-    """How rows are divided into the folders that a merge can replace one by one.
-
-    `expression` is SQL giving a short word or number, never null. With `gather`, rows are shuffled
-    by it before writing, so that a table with many partitions does not get a file from every task.
-    """
+    """How rows are divided into folders. `expression` is SQL giving a short word or number, never null."""
 
     name: str = "part"
-    expression: str = "'all'"
-    gather: bool = False
+    expression: str = "0"
 
     @property
     def column(self) -> Column:
-        return F.expr(f"cast({self.expression} as string)")
-
-
-def by_month(name: str, day: str) -> Partitioning:
-    """One partition per month of a date, as in 202505, and partition 0 for rows without one."""
-    return Partitioning(name, f"coalesce(year({day}) * 100 + month({day}), 0)", gather=True)
-
-
-def by_id_range(id_column: str, width: int = 2**26, partitions: int = 4096) -> Partitioning:
-    """Ranges of an id that grows over time, so that changes to recent rows touch few partitions."""
-    return Partitioning("id_range", f"pmod({id_column} div {width}, {partitions})")
+        return F.expr(self.expression)
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's declaration. `id` is its natural key, `key` its generated surrogate key."""
+    """A table's declaration. `id` is its natural key, `key` its generated surrogate key.
+
+    `max_corrections` is the share of its rows whose updates may wait beside it before it is rewritten.
+    """
 
     name: str
     fields: tuple[Field, ...]
     id: str | None = None
     key: str | None = None
     partitioning: Partitioning = Partitioning()
+    max_corrections: float = 0
 
     @property
     def columns(self) -> list[str]:
@@ -80,9 +70,13 @@ class TableSpec:
     def ddl(self) -> str:
         return ", ".join(f"`{field.name}` {field.type}" for field in self.fields)
 
+    def only(self, columns: Collection[str]) -> TableSpec:
+        """The declaration of just these columns."""
+        return replace(self, fields=tuple(field for field in self.fields if field.name in columns))
+
 
-def conform(rows: DataFrame, spec: TableSpec, run_at: datetime | None = None) -> DataFrame:
-    """Give rows exactly the table's columns and types.
+def conform(rows: DataFrame, spec: TableSpec, run_at: datetime | None = None, keep: Collection[str] = ()) -> DataFrame:
+    """Give rows the table's columns and types, and no other columns but those to `keep`.
 
     An omitted column takes its default, while a supplied null stays null. A number too large for
     its column becomes null. Text is never cut.
@@ -94,4 +88,14 @@ def conform(rows: DataFrame, spec: TableSpec, run_at: datetime | None = None) ->
         cast = "try_cast" if field.type.startswith("decimal") else "cast"
         return f"{cast}({origin} as {field.type}) as `{field.name}`"
 
-    return rows.selectExpr(*map(value, spec.fields))
+    return rows.selectExpr(*map(value, spec.fields), *keep)
+
+
+def overlay(rows: DataFrame, updates: DataFrame, id_column: str, computed: Mapping[str, str] | None = None) -> DataFrame:
+    """Where `updates` holds a row's id, take its columns from there, nulls included, and `computed` from SQL."""
+    new = {name: f"`_new_{name}`" for name in updates.columns if name != id_column}
+    updates = updates.selectExpr(f"`{id_column}`", "true as _updated", *[f"`{name}` as {new[name]}" for name in new])
+    new.update(computed or {})
+    return rows.join(updates, id_column, "left").selectExpr(*[
+        f"if(_updated, {new[name]}, `{name}`) as `{name}`" if name in new else f"`{name}`" for name in rows.columns
+    ])

@@ -7,45 +7,58 @@ change and never in between. Nothing is deleted, and a table has one writer at a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Sequence
+from copy import copy
+from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.storage.files import Revisions, child_names
-from starmart.storage.schema import TableSpec, conform
+from starmart.session import concurrently
+from starmart.storage.files import Revisions, as_pattern, child_names, size_of
+from starmart.storage.schema import TableSpec, conform, overlay
 
 
 @dataclass(frozen=True)
 class Change:
-    """Rows to add to a table, the partitions they supersede, and what that amounts to."""
+    """Rows to add to a table, the partitions they supersede, and what that amounts to.
+
+    `corrections` are ids with new values for some columns. They take the place of the table's
+    earlier corrections, and all corrections lapse when every partition is replaced.
+    """
 
     rows: DataFrame | None = None
     replaces: Collection[str] = ()
     inserted: int = 0
     updated: int = 0
+    corrections: DataFrame | None = None
 
 
 @dataclass(frozen=True)
 class TableState:
-    """The folders of each partition, the greatest surrogate key ever given, and the writer's note."""
+    """What a table consists of, the greatest surrogate key it ever gave, and its writer's note."""
 
     folders: dict[str, list[str]] = field(default_factory=dict)
+    corrections: str | None = None
+    corrected_columns: list[str] = field(default_factory=list)
     last_key: int = 0
     note: dict = field(default_factory=dict)
 
 
 class Table:
-    """A stored table as it was when opened, plus the changes committed through this object."""
+    """A stored table as it was when opened, plus the changes published through this object."""
 
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
         self.path = f"{location}/{spec.name}"
         self._revisions = Revisions(spark, f"{self.path}/state")
-        self.revision = self._revisions.newest()
-        self.state = self._state_at(self.revision)
+        self._revision = self._revisions.newest()
+        stored = self._revisions.read(self._revision) if self._revision else {"schema": spec.ddl}
+        if (schema := stored.pop("schema")) != spec.ddl:
+            raise ValueError(f"{self.path} holds ({schema}), not the declared ({spec.ddl})")
+        self.state = TableState(**stored)
 
     @property
     def partitions(self) -> list[str]:
@@ -53,70 +66,96 @@ class Table:
 
     def create(self) -> Table:
         """Create the table, empty, unless it exists."""
-        if not self.revision:
-            self._publish(self.state)
-        return self
+        return self if self._revision else self.publish(self.state)
 
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
-        """The plain Parquet folders that hold the table, or some of its partitions."""
+        """The plain Parquet folders that hold the table's rows, or those of some partitions."""
         wanted = self.partitions if partitions is None else partitions
         return [f"{self.path}/{folder}" for name in wanted for folder in self.state.folders.get(name, ())]
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        return self._scan(self.folders(partitions))
-
-    def commit(
-        self, change: Change, note: dict | None = None, audit: Callable[[DataFrame], None] | None = None
-    ) -> Table:
-        """Apply a change, all or nothing. `audit` sees the written rows and raises to refuse them."""
-        written = {} if change.rows is None else self._write(change.rows)
-        if audit and written:
-            audit(self._scan([f"{self.path}/{folder}" for folder in written.values()]))
+    def read(self, partitions: Collection[str] | None = None, corrected: bool = True) -> DataFrame:
+        rows = self._scan(self.folders(partitions))
+        return overlay(rows, self.corrections(), self.spec.id) if corrected and self.state.corrections else rows
+
+    def corrections(self) -> DataFrame | None:
+        """The updates that wait beside the rows and are applied on reading."""
+        if not self.state.corrections:
+            return None
+        return self._scan([f"{self.path}/{self.state.corrections}"]).selectExpr(*self.state.corrected_columns)
+
+    def can_correct(self, columns: Sequence[str]) -> bool:
+        """Whether updates of these columns may wait: they move no row, and the waiting ones are alike and few."""
+        spec, waiting = self.spec, self.state.corrections
+        if not spec.max_corrections or any(name in spec.partitioning.expression for name in columns):
+            return False
+        if not waiting:
+            return True
+        allowed = spec.max_corrections * sum(size_of(self.spark, folder) for folder in self.folders())
+        alike = self.state.corrected_columns == [spec.id, *columns]
+        return alike and size_of(self.spark, f"{self.path}/{waiting}") <= allowed
+
+    def write(self, change: Change) -> TableState:
+        """Write a change's files and return the draft state that `publish` makes visible."""
+        folder = f"data/{self._revision + 1:08d}-{uuid4().hex[:8]}"
+        written, corrections = concurrently(
+            self.spark, [partial(self._write_rows, change, folder), partial(self._write_corrections, change, folder)]
+        )
         folders = {name: held for name, held in self.state.folders.items() if name not in change.replaces}
-        for name, folder in written.items():
-            folders[name] = [*folders.get(name, ()), folder]
-        last_key = self.state.last_key + change.inserted
-        self._publish(TableState(folders, last_key, self.state.note if note is None else note))
+        for name, path in written.items():
+            folders[name] = [*folders.get(name, ()), path]
+        return TableState(folders, *corrections, self.state.last_key + change.inserted, self.state.note)
+
+    def preview(self, draft: TableState) -> Table:
+        """The table as it will read once the draft is published."""
+        table = copy(self)
+        table.state = draft
+        return table
+
+    def rows_added_by(self, draft: TableState) -> DataFrame | None:
+        """The rows of a draft as they were written, to be audited."""
+        added = set(self.preview(draft).folders()) - set(self.folders())
+        return self._scan(sorted(added)) if added else None
+
+    def publish(self, draft: TableState, note: dict | None = None) -> Table:
+        state = draft if note is None else replace(draft, note=note)
+        self._revisions.write(self._revision + 1, {"schema": self.spec.ddl, **asdict(state)})
+        self._revision += 1
+        self.state = state
         return self
 
+    def commit(self, change: Change, note: dict | None = None) -> Table:
+        """Apply a change, all or nothing."""
+        return self.publish(self.write(change), note)
+
     def replace(self, rows: DataFrame, note: dict | None = None) -> Table:
         """Make `rows` the whole content of the table."""
         return self.commit(Change(rows, replaces=self.partitions), note)
 
-    def partitions_changed_since(self, revision: int) -> list[str]:
-        before, now = self._state_at(revision).folders, self.state.folders
-        return sorted(name for name in before.keys() | now.keys() if before.get(name) != now.get(name))
-
     def superseded_folders(self) -> list[str]:
         """Folders the table no longer uses, for a retention job to expire between loads."""
         writes = [f"{self.path}/data/{name}" for name in child_names(self.spark, f"{self.path}/data")]
         present = {f"{write}/{name}" for write in writes for name in child_names(self.spark, write) if "=" in name}
-        return sorted(present - set(self.folders()))
+        return sorted(present - {*self.folders(), f"{self.path}/{self.state.corrections}"})
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        rows = self.spark.read.schema(self.spec.ddl).option("recursiveFileLookup", True).parquet(*folders)
+        rows = self.spark.read.schema(self.spec.ddl).parquet(*map(as_pattern, folders), recursiveFileLookup=True)
         return rows if folders else rows.where("false")
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write_rows(self, change: Change, folder: str) -> dict[str, str]:
+        if change.rows is None:
+            return {}
         layout = self.spec.partitioning
-        rows = conform(rows, self.spec).withColumn(layout.name, layout.column)
-        if layout.gather:
-            # Unlike a repartition, a rebalance splits a partition that is too large for one task.
-            rows = rows.hint("rebalance", layout.name)
-        folder = f"data/{self.revision + 1:08d}-{uuid4().hex[:8]}"
+        rows = conform(change.rows, self.spec).withColumn(layout.name, layout.column)
         rows.write.partitionBy(layout.name).parquet(f"{self.path}/{folder}")
         names = child_names(self.spark, f"{self.path}/{folder}")
         return {name.partition("=")[2]: f"{folder}/{name}" for name in sorted(names) if "=" in name}
 
-    def _state_at(self, revision: int) -> TableState:
-        if not revision:
-            return TableState()
-        stored = self._revisions.read(revision)
-        if (schema := stored.pop("schema")) != self.spec.ddl:
-            raise ValueError(f"{self.path} holds ({schema}), not the declared ({self.spec.ddl})")
-        return TableState(**stored)
-
-    def _publish(self, state: TableState) -> None:
-        self._revisions.write(self.revision + 1, {"schema": self.spec.ddl, **asdict(state)})
-        self.revision += 1
-        self.state = state
+    def _write_corrections(self, change: Change, folder: str) -> tuple[str | None, list[str]]:
+        if change.corrections is not None:
+            path = f"{folder}-corrections/part=all"
+            columns = change.corrections.columns
+            conform(change.corrections, self.spec.only(columns)).write.parquet(f"{self.path}/{path}")
+            return path, columns
+        if set(change.replaces) >= set(self.partitions):
+            return None, []
+        return self.state.corrections, self.state.corrected_columns

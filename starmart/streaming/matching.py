@@ -8,7 +8,7 @@ from starmart.operators.merge import fold_in
 from starmart.operators.temporal import latest_rows
 from starmart.plans import facts
 from starmart.sources.catalog import EXTRACT_DAY
-from starmart.storage.schema import TableSpec, by_id_range, fields
+from starmart.storage.schema import TableSpec, fields
 from starmart.storage.scratch import Scratch
 from starmart.storage.table import Table
 from starmart.streaming.feed import ChangeFeed, drain
@@ -20,7 +20,7 @@ HEADERS = TableSpec(
         **{EXTRACT_DAY: "date"},
     ),
     id="order_id",
-    partitioning=by_id_range("order_id"),
+    max_corrections=0.1,
 )
 _LINE_FIELDS = fields(
     line_id="bigint", order_id="bigint", quantity="int", line_modified_at="timestamp_ntz", **{EXTRACT_DAY: "date"}
@@ -30,7 +30,7 @@ MATCHES = TableSpec(
     "streamed_order_lines",
     (*_LINE_FIELDS, *fields(matched="boolean", order_date="date", customer_id="bigint", changed_at="timestamp_ntz")),
     id="line_id",
-    partitioning=by_id_range("line_id"),
+    max_corrections=0.1,
 )
 
 
@@ -54,9 +54,9 @@ def match_order_lines(feed: ChangeFeed, location: str) -> DataFrame:
             batch = scratch.keep(batch)
             new_headers = batch.where("line_id is null").select(HEADERS.columns)
             new_lines = batch.where("line_id is not null").select(_LINE_COLUMNS)
-            headers.commit(fold_in(headers, new_headers, lambda rows: latest_rows(rows, ["order_id"], EXTRACT_DAY)))
-            affected = union_all([new_lines, among(matches.read(), "order_id", new_headers.select("order_id"))])
-            matches.commit(fold_in(matches, new_lines, match, ids=affected))
+            headers.commit(fold_in(headers, new_headers, _latest_per_order, scratch))
+            affected = among(matches.read(), "order_id", new_headers.select("order_id")).select(_LINE_COLUMNS)
+            matches.commit(fold_in(matches, new_lines.union(affected), match, scratch))
 
     both = union_all([
         facts.as_orders(feed.stream("salesorderheader"), EXTRACT_DAY).select(HEADERS.columns),
@@ -64,3 +64,7 @@ def match_order_lines(feed: ChangeFeed, location: str) -> DataFrame:
     ])
     drain(both, f"{matches.path}/checkpoint", apply)
     return matches.read().select("line_id", "order_id", "matched", "order_date", "customer_id", "quantity", "changed_at")
+
+
+def _latest_per_order(rows: DataFrame) -> DataFrame:
+    return latest_rows(rows, ["order_id"], EXTRACT_DAY)

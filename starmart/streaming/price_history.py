@@ -1,14 +1,15 @@
 """Product prices and costs over time, ordered by the source's stamps and not by arrival."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart.functions.money import MONEY
-from starmart.operators.merge import fold_in
+from starmart.operators.joins import union_all
 from starmart.operators.temporal import latest_rows
 from starmart.operators.versions import chain_versions
 from starmart.sources.catalog import EXTRACT_DAY
-from starmart.storage.schema import TableSpec, by_id_range, fields
-from starmart.storage.table import Table
+from starmart.storage.schema import Partitioning, TableSpec, fields
+from starmart.storage.table import Change, Table
 from starmart.streaming.feed import ChangeFeed, drain
 
 PRICE_HISTORY = TableSpec(
@@ -18,7 +19,7 @@ PRICE_HISTORY = TableSpec(
         product_name="string", list_price=MONEY, standard_cost=MONEY, **{EXTRACT_DAY: "date"},
     ),
     id="product_id",
-    partitioning=by_id_range("product_id", width=2**20),
+    partitioning=Partitioning("bucket", "pmod(hash(product_id), 16)"),
 )
 
 
@@ -39,7 +40,10 @@ def follow_price_history(feed: ChangeFeed, location: str) -> DataFrame:
     )
 
     def apply(batch: DataFrame, _: int) -> None:
-        table.commit(fold_in(table, batch, _in_stamp_order))
+        buckets = batch.agg(F.collect_set(PRICE_HISTORY.partitioning.column.cast("string"))).first()[0]
+        stored, changed = table.read(buckets), batch.select("product_id").distinct()
+        rebuilt = _in_stamp_order(union_all([stored.join(changed, "product_id", "left_semi"), batch]))
+        table.commit(Change(union_all([stored.join(changed, "product_id", "left_anti"), rebuilt]), replaces=buckets))
 
     drain(changes, f"{table.path}/checkpoint", apply)
     return table.read().drop(EXTRACT_DAY)

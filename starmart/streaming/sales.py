@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.money import TOTAL, net_revenue, quotient
-from starmart.operators.merge import fold_in
+from starmart.operators.joins import among, union_all
+from starmart.operators.merge import fold_in, stored_rows
 from starmart.operators.temporal import latest_rows
 from starmart.plans import facts, model
 from starmart.plans.source_star import SourceStar
-from starmart.reports.breakdowns import MONTHLY_SUMMARY, refresh_monthly_summary
+from starmart.reports.breakdowns import MONTHLY_SUMMARY, restate_months
 from starmart.sources.catalog import EXTRACT_DAY
 from starmart.sources.source import Source
-from starmart.storage.schema import TableSpec, by_id_range, by_month, conform, fields
+from starmart.storage.schema import TableSpec, conform, fields
+from starmart.storage.scratch import Scratch
 from starmart.storage.table import Table
 from starmart.streaming.feed import ChangeFeed, drain
 
@@ -25,7 +27,7 @@ STREAMED_SALES = TableSpec(
         *fields(first_extract="date", last_extract="date"),
     ),
     id="line_id",
-    partitioning=by_id_range("line_id"),
+    max_corrections=0.1,
 )
 
 # A line that is not a sale has no order date here. It is kept so that an older delivery cannot revive it.
@@ -33,7 +35,7 @@ LINE_REVENUE = TableSpec(
     "streamed_line_revenue",
     fields(line_id="bigint", order_id="bigint", order_date="date", net_revenue=TOTAL, **{EXTRACT_DAY: "date"}),
     id="line_id",
-    partitioning=by_month("order_month", "order_date"),
+    max_corrections=0.1,
 )
 MONTHLY_REVENUE = TableSpec("streamed_monthly_revenue", MONTHLY_SUMMARY.fields)
 
@@ -48,9 +50,10 @@ def catch_up_sales(feed: ChangeFeed, location: str) -> DataFrame:
     """
     table = Table(feed.spark, location, STREAMED_SALES).create()
 
-    def apply(batch: DataFrame, _: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
         lines = facts.as_lines(batch, f"{EXTRACT_DAY} as first_extract", f"{EXTRACT_DAY} as last_extract")
-        table.commit(fold_in(table, _as_facts(lines, feed.static()), _first_ties_last_measures, ids=lines))
+        with Scratch(feed.spark) as scratch:
+            table.commit(fold_in(table, _as_facts(lines, _lookups(feed, lines, batch_id)), _first_ties_last_measures, scratch))
 
     drain(feed.stream("salesorderdetail"), f"{table.path}/checkpoint", apply)
     return table.read().drop("first_extract", "last_extract")
@@ -65,18 +68,31 @@ def follow_monthly_revenue(feed: ChangeFeed, location: str) -> DataFrame:
     lines_table = Table(feed.spark, location, LINE_REVENUE).create()
     totals = Table(feed.spark, location, MONTHLY_REVENUE).create()
 
-    def apply(batch: DataFrame, _: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
         lines = facts.as_lines(batch, EXTRACT_DAY)
-        contributions = facts.with_sale_details(lines, feed.static(), "left").withColumns(
+        contributions = facts.with_sale_details(lines, _lookups(feed, lines, batch_id), "left").withColumns(
             {"order_date": F.when(F.col("is_sale"), F.col("order_date")), "net_revenue": net_revenue()}
         )
-        lines_table.commit(fold_in(lines_table, conform(contributions, LINE_REVENUE), _latest_per_line, ids=lines))
-        refresh_monthly_summary(totals, lines_table)
+        with Scratch(feed.spark) as scratch:
+            draft = lines_table.write(fold_in(lines_table, conform(contributions, LINE_REVENUE), _latest_per_line, scratch))
+        # The totals are published first: a repeated batch must still see the months its lines have left.
+        updated = lines_table.preview(draft)
+        old_and_new = [stored_rows(lines_table, lines), lines_table.rows_added_by(draft), updated.corrections()]
+        restate_months(totals, updated.read(), union_all(rows for rows in old_and_new if rows is not None))
+        lines_table.publish(draft)
 
     drain(feed.stream("salesorderdetail"), f"{lines_table.path}/checkpoint", apply)
     return totals.read().drop("line_count").withColumn("avg_ticket", quotient(F.col("revenue"), F.col("orders"), 2))
 
 
+def _lookups(feed: ChangeFeed, lines: DataFrame, batch_id: int) -> Source:
+    """The other tables as they are now. After the initial backlog, only the orders a batch names are resolved."""
+    source = feed.static()
+    if not batch_id:
+        return source
+    return source.with_rows({"salesorderheader": among(source.rows("salesorderheader"), "salesorderid", lines.select("order_id"))})
+
+
 def _as_facts(lines: DataFrame, source: Source) -> DataFrame:
     sales = facts.with_keys(facts.sales(source, lines), SourceStar(source), *_OPTIONAL_DIMENSIONS)
     known_ids = sales.withColumns({dimension.id: F.col(dimension.key) for dimension in _OPTIONAL_DIMENSIONS})

@@ -41,3 +41,9 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
         types = [_SPARK_TYPES.get(name, name) for name in (str(type_).lower() for type_ in expected.types)]
         assert result.dtypes == list(zip(expected.columns, types))
         assert_same_rows(rows_of(result), Counter(expected.fetchall()))
+
+
+def tuples(result: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns of a result, or all, as sorted tuples with nulls first."""
+    rows = (result.select(*columns) if columns else result).collect()
+    return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
