@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,27 +14,30 @@ from starmart.operators.versions import audit_validity
 from starmart.plans import dimensions, facts, model
 from starmart.plans.warehouse import Warehouse
 from starmart.sources.source import Source
-from starmart.storage.schema import TableSpec
 
 
-def monthly_reconciliation(source: Source, warehouse: Warehouse) -> DataFrame:
-    """Lines and revenue per month in the source and in the fact, and whether they agree."""
-    both = union_all([
-        facts.sales(source).select("order_date", net_revenue().alias("net_revenue"), F.lit(True).alias("in_source")),
-        warehouse.read(model.FACT_SALES).select("order_date", "net_revenue", F.lit(False).alias("in_source")),
-    ])
-    sides = {"source": F.col("in_source"), "fact": ~F.col("in_source")}
+def compare_months(sides: Mapping[str, DataFrame]) -> DataFrame:
+    """Lines and revenue per month of two named sets of sales, the first's revenue_gap, and whether they agree."""
+    first, second = sides
+    both = union_all(rows.selectExpr("order_date", "net_revenue", f"'{name}' as side") for name, rows in sides.items())
+    lines = [F.count_if(F.col("side") == name).alias(f"{name}_lines") for name in sides]
+    revenues = [
+        or_zero(F.sum(F.when(F.col("side") == name, F.col("net_revenue")))).alias(f"{name}_revenue") for name in sides
+    ]
     return (
         both.groupBy(*year_and_month())
-        .agg(
-            *[F.count_if(side).alias(f"{name}_lines") for name, side in sides.items()],
-            *[or_zero(F.sum(F.when(side, F.col("net_revenue")))).alias(f"{name}_revenue") for name, side in sides.items()],
-        )
-        .withColumn("revenue_gap", F.expr("source_revenue - fact_revenue"))
-        .withColumn("agrees", F.expr("source_lines = fact_lines and revenue_gap = 0"))
+        .agg(*lines, *revenues)
+        .withColumn("revenue_gap", F.expr(f"{first}_revenue - {second}_revenue"))
+        .withColumn("agrees", F.expr(f"{first}_lines = {second}_lines and revenue_gap = 0"))
     )
 
 
+def monthly_reconciliation(source: Source, warehouse: Warehouse) -> DataFrame:
+    """Lines and revenue per month in the source and in the fact, and whether they agree."""
+    sales = facts.sales(source).withColumn("net_revenue", net_revenue())
+    return compare_months({"source": sales, "fact": warehouse.read(model.FACT_SALES)})
+
+
 def self_contradicting_facts(warehouse: Warehouse) -> DataFrame:
     """Facts whose revenue or cost does not follow from their own columns.
 
@@ -53,17 +58,20 @@ def self_contradicting_facts(warehouse: Warehouse) -> DataFrame:
 
 def revenue_on_closed_versions(warehouse: Warehouse) -> DataFrame:
     """Per versioned dimension and year, the revenue that reports of current versions leave out."""
-    sales, closed = warehouse.read(model.FACT_SALES), ~F.col("is_current")
-
-    def per_version(dimension: TableSpec) -> DataFrame:
-        sold = sales.groupBy(dimension.key, F.year("order_date").alias("year")).agg(
-            F.count("*").alias("lines"), F.sum("net_revenue").alias("revenue")
-        )
-        tied = sold.join(warehouse.read(dimension), dimension.key)
-        return tied.select(F.lit(dimension.name).alias("dimension"), "year", "lines", "revenue", "is_current")
-
+    ties = ", ".join(f"'{spec.name}', {spec.key}" for spec in model.VERSIONED_DIMENSIONS)
+    per_version = (
+        warehouse.read(model.FACT_SALES)
+        .selectExpr("order_date", "net_revenue", f"stack(3, {ties}) as (dimension, key)")
+        .groupBy("dimension", "key", F.year("order_date").alias("year"))
+        .agg(F.count("*").alias("lines"), F.sum("net_revenue").alias("revenue"))
+    )
+    versions = union_all(
+        warehouse.read(spec).selectExpr(f"'{spec.name}' as dimension", f"{spec.key} as key", "is_current")
+        for spec in model.VERSIONED_DIMENSIONS
+    )
+    closed = ~F.col("is_current")
     return (
-        union_all(map(per_version, model.VERSIONED_DIMENSIONS))
+        per_version.join(versions, ["dimension", "key"])
         .groupBy("dimension", "year")
         .agg(
             F.sum("lines").alias("line_count"),

@@ -1,6 +1,6 @@
 """What the audit queries return, in DuckDB's SQL."""
 
-from starmart.duckdb_sql import IDS, LATEST, NET, NO_MARK, SALES, percent, share
+from starmart.duckdb_sql import IDS, LATEST, NET, NO_MARK, SALES, SEEN, percent, share
 from starmart.plans.duckdb_sql import FIRST_LOAD, LOADS, VERSIONED, VIOLATIONS, WAREHOUSE
 
 
@@ -43,7 +43,8 @@ PROMOTION_MISUSE = f"""
 WITH {SALES}
 SELECT promotion_id, count(*) AS line_count, count(*) FILTER (wrong_day) AS outside_period,
     count(*) FILTER (wrong_quantity) AS outside_quantity, count(*) FILTER (wrong_rate) AS other_rate,
-    coalesce(sum(gross_revenue - net_revenue) FILTER (wrong_day OR wrong_quantity OR wrong_rate), 0) AS discount_at_issue
+    coalesce(sum(gross_revenue - net_revenue) FILTER (wrong_day OR wrong_quantity OR wrong_rate), 0)
+        AS discount_at_issue
 FROM (
     SELECT sales.*, order_date < startdate::DATE OR order_date > enddate::DATE AS wrong_day,
         quantity < minqty OR quantity > maxqty AS wrong_quantity, line_discount != discountpct AS wrong_rate
@@ -52,11 +53,13 @@ FROM (
 """
 
 DAILY_MARKS = _stacked(
-    f"""SELECT '{{0}}' AS process, extractdate AS run_date, mark_before, greatest(mark_before, max(modifieddate)) AS mark,
+    f"""SELECT '{{0}}' AS process, extractdate AS run_date, mark_before,
+        greatest(mark_before, max(modifieddate)) AS mark,
         count(*) FILTER (modifieddate > mark_before) AS rows_taken, count(*) - rows_taken AS rows_passed_over
     FROM (
         SELECT DISTINCT *,
-            greatest({NO_MARK}, (SELECT max(modifieddate) FROM {{1}} e WHERE e.extractdate < t.extractdate)) AS mark_before
+            greatest({NO_MARK}, (SELECT max(modifieddate) FROM {{1}} e WHERE e.extractdate < t.extractdate))
+                AS mark_before
         FROM {{1}} t
     ) GROUP BY extractdate, mark_before""",
     ("dim_product", "product"),
@@ -73,6 +76,24 @@ WHERE coalesce(extractdate > (SELECT max(run_date) FROM runs r WHERE r.run_date
     AND coalesce(stamp <= mark_before, true)
 """
 
+RESTATED_SINCE_CLOSE = f"""
+WITH {SALES},
+runs AS (SELECT DISTINCT last_day(orderdate) + 1 AS run_date FROM salesorderheader), {SEEN},
+closing AS (
+    SELECT year(orderdate)::INT AS year, month(orderdate)::INT AS month, count(*) AS lines, sum({NET}) AS revenue
+    FROM seen_salesorderdetail
+    JOIN seen_salesorderheader USING (run_date, salesorderid)
+    JOIN seen_product USING (run_date, productid)
+    JOIN seen_salescustomer USING (run_date, customerid)
+    WHERE last_day(orderdate) + 1 = run_date AND {NET} IS NOT NULL GROUP BY ALL
+)
+SELECT year, month, coalesce(n.lines, 0) AS current_lines, coalesce(c.lines, 0) AS closing_lines,
+    coalesce(n.revenue, 0) AS current_revenue, coalesce(c.revenue, 0) AS closing_revenue,
+    current_revenue - closing_revenue AS revenue_gap, current_lines = closing_lines AND revenue_gap = 0 AS agrees
+FROM (SELECT year, month, count(*) AS lines, sum(net_revenue) AS revenue FROM sales GROUP BY ALL) n
+FULL JOIN closing c USING (year, month)
+"""
+
 PROFIT_AT_ORDER_COST = f"""
 WITH {SALES},
 costs AS (
@@ -95,7 +116,8 @@ SELECT year, month, coalesce(s.lines, 0) AS source_lines, coalesce(f.lines, 0) A
     source_revenue - fact_revenue AS revenue_gap, source_lines = fact_lines AND revenue_gap = 0 AS agrees
 FROM (SELECT year, month, count(*) AS lines, sum(net_revenue) AS revenue FROM sales GROUP BY ALL) s
 FULL JOIN (
-    SELECT year(order_date)::INT AS year, month(order_date)::INT AS month, count(*) AS lines, sum(net_revenue) AS revenue
+    SELECT year(order_date)::INT AS year, month(order_date)::INT AS month,
+        count(*) AS lines, sum(net_revenue) AS revenue
     FROM fact GROUP BY ALL
 ) f USING (year, month)
 """
@@ -110,7 +132,8 @@ WHERE net_revenue IS DISTINCT FROM implied_net OR cost IS DISTINCT FROM implied_
 
 REVENUE_ON_CLOSED_VERSIONS = f"WITH {WAREHOUSE} " + _stacked(
     f"""SELECT *, {percent("closed_revenue", "revenue")} AS closed_pct FROM (
-        SELECT 'dim_{{0}}' AS dimension, year(order_date)::INT AS year, count(*) AS line_count, sum(net_revenue) AS revenue,
+        SELECT 'dim_{{0}}' AS dimension, year(order_date)::INT AS year,
+            count(*) AS line_count, sum(net_revenue) AS revenue,
             count(*) FILTER (NOT is_current) AS closed_lines,
             coalesce(sum(net_revenue) FILTER (NOT is_current), 0) AS closed_revenue
         FROM fact f JOIN dim_{{0}}_writes d ON d.{{0}}_id = f.{{0}}_id AND version = {{0}}_version GROUP BY 2

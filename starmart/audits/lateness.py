@@ -8,15 +8,28 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.audits.drift import compare_months
 from starmart.functions.money import TOTAL, net_revenue, total
-from starmart.operators.incremental import with_marks
+from starmart.operators.joins import lookup
+from starmart.operators.marks import with_marks
 from starmart.operators.temporal import daily_as_of, join_spans, latest_rows, spans
 from starmart.plans import facts
-from starmart.sources.catalog import EXTRACT_DAY
+from starmart.sources.catalog import EXTRACT_DAY, MODIFIED, SOURCE_TABLES
 from starmart.sources.source import Source
 from starmart.storage.scratch import Scratch
 
 
+def trace_marks(source: Source, table: str) -> DataFrame:
+    """What a daily load of one table does on each extract day: its marks, and rows taken or passed over."""
+    deliveries = source.rows(table).select(SOURCE_TABLES[table].id, F.col(EXTRACT_DAY).alias("run_date"), MODIFIED)
+    taken = F.count_if(F.col(MODIFIED) > F.col("mark_before"))
+    return (
+        with_marks(deliveries.distinct(), "run_date", MODIFIED)
+        .groupBy("run_date", "mark_before", "mark")
+        .agg(taken.alias("rows_taken"), (F.count("*") - taken).alias("rows_passed_over"))
+    )
+
+
 def missed_changes(source: Source, run_days: Sequence[date]) -> DataFrame:
     """Order lines that reach a run new or changed but are passed over, their stamp not being after the mark.
 
@@ -51,6 +64,35 @@ def missed_changes(source: Source, run_days: Sequence[date]) -> DataFrame:
     )
 
 
+def restated_since_close(source: Source) -> DataFrame:
+    """Each month's sales now, beside those the source showed on the first day of the next month.
+
+    The gap is how far a report made at the month's close has since been overtaken by late orders and edits.
+    """
+    sides = {"current": facts.sales(source), "closing": _sales_at_close(source)}
+    return compare_months({name: sales.withColumn("net_revenue", net_revenue()) for name, sales in sides.items()})
+
+
+def _sales_at_close(source: Source) -> DataFrame:
+    """The sales of each month as seen on its closing day. An order that was redated may count in several."""
+    in_force, known = "seen_from <= closed_on and closed_on < seen_until", "arrived_on <= closed_on"
+    customers = source.arrivals("salescustomer").withColumnRenamed("customerid", "customer_id")
+    products = source.arrivals("product").withColumnRenamed("productid", "product_id")
+
+    headers = facts.as_orders(source.rows("salesorderheader"), EXTRACT_DAY)
+    orders = (
+        spans(headers.select("order_id", "order_date", "customer_id", EXTRACT_DAY), "order_id", EXTRACT_DAY)
+        .withColumn("closed_on", F.last_day("order_date") + 1)
+        .where(in_force)
+        .drop("seen_from", "seen_until")
+    )
+    orders = lookup(orders, customers, "customer_id", "left_semi", where=known)
+
+    details = facts.as_lines(source.rows("salesorderdetail"), EXTRACT_DAY).drop("promotion_id", "line_modified_at")
+    lines = spans(details, "line_id", EXTRACT_DAY).where(facts.HAS_MEASURES)
+    return lookup(lookup(lines, orders, "order_id", where=in_force), products, "product_id", "left_semi", where=known)
+
+
 def margin_at_order_cost(source: Source) -> DataFrame:
     """Profit per product and year at the cost known on each order's day, beside that at today's cost.
 

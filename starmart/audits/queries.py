@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.audits import drift, lateness, source_quality
-from starmart.operators.incremental import trace_marks
 from starmart.operators.joins import union_all
 from starmart.plans import loads
-from starmart.plans.queries import empty_warehouse, replay
+from starmart.plans.replay import empty_warehouse, replay
 from starmart.schedule import RUN_TIMES
 from starmart.sources.source import parquet_source
 from starmart.storage.scratch import Scratch
 
+# The processes whose changes come from a single source table.
+_SINGLE_TABLE_LOADS = {"dim_product": "product", "dim_territory": "salesterritory", "dim_promotion": "specialoffer"}
+
 
 def check_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Missing required values, over-long text and oversized numbers that a full load would meet."""
@@ -47,11 +49,12 @@ def promotion_terms_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 def advance_marks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Day by day, the marks of the three single-table loads; their final marks go to a control table."""
     source, control = parquet_source(spark, sf_dir), empty_warehouse(spark).control
-    tables = {load.spec.name: load.scope.root for load in (loads.PRODUCTS, loads.TERRITORIES, loads.PROMOTIONS)}
-    control.seed(tables)
-    trace = Scratch(spark).keep(
-        union_all(trace_marks(source, table).select(F.lit(process).alias("process"), "*") for process, table in tables.items())
+    control.seed(_SINGLE_TABLE_LOADS)
+    traces = (
+        lateness.trace_marks(source, table).select(F.lit(process).alias("process"), "*")
+        for process, table in _SINGLE_TABLE_LOADS.items()
     )
+    trace = Scratch(spark).keep(union_all(traces))
     for process, last_day, mark in trace.groupBy("process").agg(F.max("run_date"), F.max("mark")).collect():
         control.record(replace(control.state(process), last_run_at=datetime.combine(last_day, time()), mark=mark))
     return trace
@@ -62,6 +65,11 @@ def missed_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lateness.missed_changes(parquet_source(spark, sf_dir), [run_at.date() for run_at in RUN_TIMES])
 
 
+def month_close_restatements(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per month, how far late orders and edits have moved its revenue since the day it closed."""
+    return lateness.restated_since_close(parquet_source(spark, sf_dir))
+
+
 def margin_at_order_cost(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Product profit restated at the cost known on each order's day."""
     return lateness.margin_at_order_cost(parquet_source(spark, sf_dir))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import net_revenue, or_zero
 from starmart.operators.constraints import broken_references, column_violations, duplicate_keys
-from starmart.operators.incremental import INITIAL_MARK, after
 from starmart.operators.joins import lookup, union_all
+from starmart.operators.marks import INITIAL_MARK, after
 from starmart.operators.versions import STAMP
 from starmart.plans import dimensions, facts, model
 from starmart.plans.source_star import SourceStar
@@ -15,16 +15,28 @@ from starmart.sources.source import Source
 
 # Referring table → referring column → the table it should lead to.
 FOREIGN_KEYS = {
-    "salesorderdetail": {"salesorderid": "salesorderheader", "productid": "product", "specialofferid": "specialoffer"},
-    "salesorderheader": {"customerid": "salescustomer", "salespersonid": "salesperson", "territoryid": "salesterritory"},
+    "salesorderdetail": {
+        "salesorderid": "salesorderheader",
+        "productid": "product",
+        "specialofferid": "specialoffer",
+    },
+    "salesorderheader": {
+        "customerid": "salescustomer",
+        "salespersonid": "salesperson",
+        "territoryid": "salesterritory",
+    },
 }
 
 
 def first_load_violations(source: Source) -> DataFrame:
     """The values that would break a column rule in a full load: table_name, id, column_name, rule."""
     star = SourceStar(source, stamped_after=INITIAL_MARK)
-    lines = facts.keyed_lines(source, star).where(after(STAMP, INITIAL_MARK))
-    resolved = lines.dropna(subset=["order_date", "product_key", "customer_key"])
+    orders = facts.with_keys(facts.orders(source), star, model.DIM_CUSTOMER)
+    products = star.read(model.DIM_PRODUCT).selectExpr("product_id", "standard_cost as unit_cost")
+    lines = facts.with_order(
+        lookup(facts.lines(source), products, "product_id"), orders.dropna(subset=["order_date", "customer_key"])
+    )
+    resolved = facts.with_measures(lines.where(after(STAMP, INITIAL_MARK)))
     described = [dimension for dimension in model.DIMENSIONS if dimension is not model.DIM_DATE]
     return union_all([
         *(column_violations(star.read(dimension), dimension) for dimension in described),

@@ -4,23 +4,37 @@ from __future__ import annotations
 
 import argparse
 import json
-from collections.abc import Callable, Sequence
-from datetime import datetime
+import logging
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+
 from starmart.audits import drift, source_quality
+from starmart.models import regressions, repeat_purchase, segments, sketches
 from starmart.plans import backfill, loads, maintenance, model
 from starmart.plans.control import OK
 from starmart.plans.refresh import refresh
-from starmart.plans.warehouse import Warehouse
-from starmart.reports import breakdowns, publishing
+from starmart.plans.warehouse import Star, Warehouse
+from starmart.reports import breakdowns, customers, products, publishing, summary
 from starmart.session import build_session
 from starmart.sources.database import Database, database_source
+from starmart.sources.dump import dump_source
 from starmart.sources.source import Source, parquet_source
+from starmart.sources.staging import stage_source
+from starmart.storage.scratch import Scratch
 from starmart.streaming import matching, monitor, price_history, sales
 from starmart.streaming.feed import ChangeFeed
 
-_STREAMS = {
+FACT_LOADS = {
+    "standard": loads.SALES,
+    "retry-dropped": loads.SALES_WITH_RETRY,
+    "late-changes": loads.SALES_WITH_LATE_CHANGES,
+}
+
+STREAMS = {
     "facts": sales.catch_up_sales,
     "monthly-revenue": sales.follow_monthly_revenue,
     "order-lines": matching.match_order_lines,
@@ -28,16 +42,35 @@ _STREAMS = {
     "feed-health": monitor.monitor_feed,
 }
 
+# Each takes the star and the day on which it is run.
+ANALYSES: dict[str, Callable[[Star, date], DataFrame]] = {
+    "cube": lambda star, _: breakdowns.sales_cube(star),
+    "daily-sales": lambda star, _: breakdowns.daily_sales(star),
+    "territory-top-products": lambda star, _: breakdowns.top_products_by_territory(star),
+    "abc-classes": lambda star, _: products.abc_classes(star),
+    "revenue-bridge": lambda star, _: products.revenue_bridge(star),
+    "cohorts": lambda star, _: customers.cohort_retention(star),
+    "segment-migration": lambda star, day: customers.segment_migration(star, day - timedelta(days=365), day),
+    "ticket-percentiles": lambda star, _: sketches.ticket_percentiles(star),
+    "forecast": lambda star, _: regressions.territory_forecast(star),
+    "clusters": lambda star, day: segments.rfm_clusters(customers.customer_sales(star), day),
+    "repeat-purchase": lambda star, day: repeat_purchase.repeat_purchase_scores(customers.customer_sales(star), day),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("starmart").setLevel(logging.INFO)
     arguments.job(Warehouse(build_session(), arguments.warehouse), arguments)
 
 
 def _refresh(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
     """Load what changed since the last run, or finish a run that was interrupted."""
-    processes = (*loads.DIMENSION_LOADS, loads.SALES_WITH_RETRY if arguments.retry_dropped else loads.SALES)
-    refresh(_source(warehouse, arguments), warehouse.location, arguments.at, processes, arguments.strict)
+    processes = (*loads.DIMENSION_LOADS, FACT_LOADS[arguments.facts])
+    with _source(warehouse, arguments) as source:
+        refresh(source, warehouse.location, arguments.at, processes, arguments.strict)
     warehouse.control.read().show(truncate=False)
     if any(warehouse.control.state(load.spec.name).status != OK for load in processes):
         raise SystemExit("not all tables were loaded")
@@ -53,34 +86,48 @@ def _report(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
     publishing.run_reports(warehouse, arguments.output, arguments.at.date())
 
 
+def _analyse(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
+    """Write one further breakdown, estimate or model result."""
+    ANALYSES[arguments.analysis](warehouse.snapshot(), arguments.at.date()).write.parquet(arguments.output)
+
+
+def _sql(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
+    """Show the result of a Spark SQL query over the star and the control table."""
+    warehouse.create_views()
+    warehouse.spark.sql(arguments.query).show(arguments.rows, truncate=False)
+
+
 def _summarise(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
     """Bring the stored monthly summary up to the last load."""
-    breakdowns.refresh_monthly_summary(warehouse, arguments.rebuild)
+    summary.refresh_monthly_summary(warehouse, arguments.rebuild)
 
 
 def _export(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
     """Write all sales as one wide table and list its folders."""
-    print(*publishing.export_wide_sales(warehouse, arguments.output).folders(), sep="\n")
+    print(*publishing.export_wide_sales(warehouse.snapshot(), arguments.output).folders(), sep="\n")
 
 
 def _audit(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
     """Write findings on the source and on how far the warehouse has drifted from it."""
-    source = _source(warehouse, arguments)
-    findings = {
-        "dangling_ids": source_quality.dangling_ids(source),
-        "monthly_reconciliation": drift.monthly_reconciliation(source, warehouse),
-        "customer_drift": drift.customer_drift(source, warehouse),
-        "self_contradicting_facts": drift.self_contradicting_facts(warehouse),
-        "revenue_on_closed_versions": drift.revenue_on_closed_versions(warehouse),
-        "version_validity": drift.version_validity(warehouse),
-    }
-    for name, rows in findings.items():
-        rows.write.parquet(f"{arguments.output}/{name}")
+    with _source(warehouse, arguments) as source:
+        findings = {
+            "column_violations": source_quality.first_load_violations(source),
+            "dangling_ids": source_quality.dangling_ids(source),
+            "promotion_misuse": source_quality.promotion_misuse(source),
+            "monthly_reconciliation": drift.monthly_reconciliation(source, warehouse),
+            "customer_drift": drift.customer_drift(source, warehouse),
+            "self_contradicting_facts": drift.self_contradicting_facts(warehouse),
+            "revenue_on_closed_versions": drift.revenue_on_closed_versions(warehouse),
+            "version_validity": drift.version_validity(warehouse),
+        }
+        for name, rows in findings.items():
+            rows.write.parquet(f"{arguments.output}/{name}")
 
 
 def _repair(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
     """Insert, correct and delete facts until they match the source."""
-    maintenance.repair_sales(_source(warehouse, arguments), warehouse, arguments.at).groupBy("action").count().show()
+    with _source(warehouse, arguments) as source:
+        maintenance.repair_sales(source, warehouse, arguments.at).groupBy("action").count().show()
 
 
 def _rekey(warehouse: Warehouse, _: argparse.Namespace) -> None:
@@ -90,7 +137,7 @@ def _rekey(warehouse: Warehouse, _: argparse.Namespace) -> None:
 
 def _compact(warehouse: Warehouse, _: argparse.Namespace) -> None:
     """Rewrite the tables for faster reading and list the folders that are no longer used."""
-    for spec in (*model.DIMENSIONS, model.FACT_SALES):
+    for spec in model.STAR_TABLES:
         print(*maintenance.compact(warehouse.table(spec)).superseded_folders(), sep="\n")
 
 
@@ -101,49 +148,79 @@ def _backfill(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
 
 def _follow(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
     """Apply the extract files that arrived since the last call to a streamed table, then stop."""
-    _STREAMS[arguments.stream](ChangeFeed(warehouse.spark, arguments.extracts, arguments.files_per_batch), warehouse.location)
+    feed = ChangeFeed(warehouse.spark, arguments.extracts, arguments.files_per_batch)
+    STREAMS[arguments.stream](feed, warehouse.location)
+
+
+@contextmanager
+def _source(warehouse: Warehouse, arguments: argparse.Namespace) -> Iterator[Source]:
+    """The source that the arguments name. A database or dump is read once, into scratch space."""
+    spark = warehouse.spark
+    with Scratch(spark) as scratch:
+        if arguments.extracts:
+            yield parquet_source(spark, arguments.extracts).seen_on(arguments.at.date())
+        elif arguments.dumps:
+            yield dump_source(spark, arguments.dumps, scratch.folder()).seen_on(arguments.at.date())
+        else:
+            options = json.loads(arguments.database.read_text())
+            yield stage_source(database_source(Database(spark, options.pop("url"), options)), scratch.folder())
+
+
+def _source_options(command: argparse.ArgumentParser) -> None:
+    origin = command.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--extracts", help="folder of archived Parquet extracts")
+    origin.add_argument("--dumps", help="folder with a subfolder of text dump files per table")
+    origin.add_argument("--database", type=Path, help="JSON file with a JDBC url and further reader options")
+
+
+def _extracts_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--extracts", required=True, help="folder of archived Parquet extracts")
+
+
+def _time_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--at", type=_local_time, default=datetime.now(), help="run time (default: now)")
+
+
+def _output_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--output", required=True, help="folder to write to")
 
 
-def _source(warehouse: Warehouse, arguments: argparse.Namespace) -> Source:
-    if arguments.extracts:
-        return parquet_source(warehouse.spark, arguments.extracts).seen_on(arguments.at.date())
-    options = json.loads(arguments.database.read_text())
-    return database_source(Database(warehouse.spark, options.pop("url"), options))
+def _local_time(text: str) -> datetime:
+    value = datetime.fromisoformat(text)
+    if value.tzinfo:
+        raise argparse.ArgumentTypeError("give the time without a zone, as the source's stamps have none")
+    return value
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starmart", description="Load, report on and maintain a sales warehouse.")
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(job: Callable, *options: str) -> argparse.ArgumentParser:
+    def command(job: Callable, *options: Callable[[argparse.ArgumentParser], None]) -> argparse.ArgumentParser:
         added = commands.add_parser(job.__name__.lstrip("_"), help=job.__doc__, description=job.__doc__)
         added.set_defaults(job=job)
         added.add_argument("--warehouse", required=True, help="folder of the warehouse")
-        if "source" in options:
-            origin = added.add_mutually_exclusive_group(required=True)
-            origin.add_argument("--extracts", help="folder of archived Parquet extracts")
-            origin.add_argument("--database", type=Path, help="JSON file with a JDBC url and further reader options")
-        if "extracts" in options:
-            added.add_argument("--extracts", required=True, help="folder of archived Parquet extracts")
-        if "time" in options:
-            added.add_argument("--at", type=datetime.fromisoformat, default=datetime.now(), help="run time (default: now)")
-        if "output" in options:
-            added.add_argument("--output", required=True, help="folder to write to")
+        for add_option in options:
+            add_option(added)
         return added
 
-    refreshing = command(_refresh, "source", "time")
+    refreshing = command(_refresh, _source_options, _time_option)
     refreshing.add_argument("--strict", action="store_true", help="fail a table's load on any bad row")
-    refreshing.add_argument("--retry-dropped", action="store_true", help="park dropped lines and try them again")
+    refreshing.add_argument("--facts", choices=FACT_LOADS, default="standard", help="which lines the fact load takes")
     command(_status)
-    command(_report, "time", "output")
-    command(_summarise).add_argument("--rebuild", action="store_true", help="recompute all months, as after a repair")
-    command(_export, "output")
-    command(_audit, "source", "time", "output")
-    command(_repair, "source", "time")
+    command(_report, _time_option, _output_option)
+    command(_analyse, _time_option, _output_option).add_argument("analysis", choices=ANALYSES)
+    querying = command(_sql)
+    querying.add_argument("query")
+    querying.add_argument("--rows", type=int, default=100, help="most rows to show")
+    command(_summarise).add_argument("--rebuild", action="store_true", help="recompute all months")
+    command(_export, _output_option)
+    command(_audit, _source_options, _time_option, _output_option)
+    command(_repair, _source_options, _time_option)
     command(_rekey)
     command(_compact)
-    command(_backfill, "extracts")
-    following = command(_follow, "extracts")
-    following.add_argument("stream", choices=_STREAMS)
+    command(_backfill, _extracts_option)
+    following = command(_follow, _extracts_option)
+    following.add_argument("stream", choices=STREAMS)
     following.add_argument("--files-per-batch", type=int, help="most files in one micro-batch")
     return parser

@@ -24,10 +24,12 @@ def month_name(month: Column) -> Column:
 
 
 def day_name(day: Column) -> Column:
+    """The label of a date's day of the week."""
     return F.element_at(F.lit(list(DAY_NAMES)), F.weekday(day) + 1)
 
 
 def is_weekend(day: Column) -> Column:
+    """Whether a date is a Saturday or a Sunday."""
     return F.weekday(day) >= 5
 
 

@@ -25,6 +25,7 @@ def customer_name(person: Column | str, store: Column | str) -> Column:
 
 
 def customer_type(person_id: Column) -> Column:
+    """An account that names a person is an individual, whether or not that person exists."""
     return F.when(person_id.isNotNull(), INDIVIDUAL).otherwise(STORE)
 
 

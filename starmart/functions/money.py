@@ -57,7 +57,9 @@ def pro_rata(amount: Column, gross: Column, discount: Column, whole: Column) ->
     """
     net_cents, amount_cents = discounted_cents(gross, discount), (amount * 100).cast("decimal(19,2)")
     exact = F.try_multiply((amount * 10_000).cast("decimal(19,0)"), net_cents)
-    huge = F.coalesce(F.try_multiply(amount, net_cents), F.try_multiply(F.try_multiply(amount_cents, gross), 1 - discount))
+    huge = F.coalesce(
+        F.try_multiply(amount, net_cents), F.try_multiply(F.try_multiply(amount_cents, gross), 1 - discount)
+    )
     return F.coalesce(quotient(exact, whole * 1_000_000, 4), quotient(huge, whole * 100, 4))
 
 

@@ -21,12 +21,11 @@ def identity_groups(source: Source, max_holders: int = 10) -> DataFrame:
     accounts = source.latest("salescustomer").selectExpr("customerid as customer_id", "personid", "storeid")
     # A person's accounts are linked anyway, so one of them can stand for all in the contact links.
     one_per_person = accounts.groupBy("personid").agg(F.min("customer_id").alias("customer_id"))
-    traits = scratch.keep(
-        union_all([
-            accounts.selectExpr("customer_id", "stack(2, 'person', string(personid), 'store', string(storeid)) as (kind, value)"),
-            lookup(_shared_contacts(source, max_holders), one_per_person, "personid").drop("personid"),
-        ]).dropna()
+    contacts = lookup(_shared_contacts(source, max_holders), one_per_person, "personid").drop("personid")
+    owners = accounts.selectExpr(
+        "customer_id", "stack(2, 'person', string(personid), 'store', string(storeid)) as (kind, value)"
     )
+    traits = scratch.keep(union_all([owners, contacts]).dropna())
     # Tying everyone who shares a trait to the lowest of them connects them with one edge each.
     lowest = traits.groupBy("kind", "value").agg(F.min("customer_id").alias("lowest"))
     roots = connected_components(lookup(traits, lowest, ["kind", "value"]).select("customer_id", "lowest"), scratch)

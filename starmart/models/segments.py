@@ -34,7 +34,9 @@ def _standardised_axes(points: DataFrame) -> dict[str, Column]:
     """The axes along which customers differ at all, each with mean 0 and variance 1."""
     moments = points.agg(*[F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for axis in _AXES])
     return {
-        axis: (F.col(axis) - mean) / deviation for axis, (mean, deviation, varies) in zip(_AXES, moments.first()) if varies
+        axis: (F.col(axis) - mean) / deviation
+        for axis, (mean, deviation, varies) in zip(_AXES, moments.first())
+        if varies
     }
 
 
@@ -57,6 +59,8 @@ def _nearest(centres: list[list[float]]) -> Column:
     def distance(centre: list[float]) -> Column:
         return sum((F.col(axis) - position) ** 2 for axis, position in zip(_AXES, centre))
 
-    return F.array_min(
-        F.array([F.struct(distance(centre).alias("distance"), F.lit(n).alias("cluster")) for n, centre in enumerate(centres)])
-    )
+    choices = [
+        F.struct(distance(centre).alias("distance"), F.lit(number).alias("cluster"))
+        for number, centre in enumerate(centres)
+    ]
+    return F.array_min(F.array(choices))

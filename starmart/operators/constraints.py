@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,25 +11,13 @@ from pyspark.sql import functions as F
 from starmart.operators.joins import union_all
 from starmart.storage.schema import TableSpec, conform
 
+_EXAMPLES_SHOWN = 5
+
 
 class ConstraintError(ValueError):
     """Rows break a key constraint, so nothing was published."""
 
 
-def _rules(spec: TableSpec, columns: Collection[str]) -> list[tuple[str, str, str]]:
-    """Column, rule name and the SQL test for breaking it, for the rules on the given columns."""
-    rules = []
-    for field in (field for field in spec.fields if field.name in columns):
-        value = f"`{field.name}`"
-        if field.required:
-            rules.append((field.name, "required", f"{value} is null"))
-        if field.max_length is not None:
-            rules.append((field.name, "too_long", f"length({value}) > {field.max_length}"))
-        if field.range_checked:
-            rules.append((field.name, "too_large", f"{value} is not null and try_cast({value} as {field.type}) is null"))
-    return rules
-
-
 def breaks_a_rule(spec: TableSpec, columns: Collection[str]) -> str:
     """The SQL condition, never null, that a row breaks one of the table's rules on the given columns."""
     tests = [f"({test})" for _, _, test in _rules(spec, columns)]
@@ -38,13 +26,14 @@ def breaks_a_rule(spec: TableSpec, columns: Collection[str]) -> str:
 
 def column_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per value that is missing, too long or too large: table_name, id, column_name, rule."""
-    verdicts = ", ".join(
-        f"named_struct('column_name', '{column}', 'rule', '{rule}', 'broken', {test})"
-        for column, rule, test in _rules(spec, rows.columns) or [("", "", "false")]
-    )
+    verdicts = ", ".join(f"('{column}', '{rule}', {test})" for column, rule, test in _rules(spec, rows.columns))
     return (
         rows.where(breaks_a_rule(spec, rows.columns))
-        .selectExpr(f"'{spec.name}' as table_name", f"`{spec.id}` as id", f"inline(array({verdicts}))")
+        .selectExpr(
+            f"'{spec.name}' as table_name",
+            f"`{spec.id}` as id",
+            f"inline(cast(array({verdicts}) as array<struct<column_name string, rule string, broken boolean>>))",
+        )
         .where("broken")
         .drop("broken")
     )
@@ -66,29 +55,46 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def not_unique(rows: DataFrame, column: str, counted: str = "true") -> DataFrame:
+    """Values of a column that are null or not held by exactly one of the rows where `counted` holds."""
+    holders = rows.groupBy(column).agg(F.expr(f"count_if({counted}) as row_count"))
+    return holders.where(f"row_count != 1 or `{column}` is null")
+
+
 def broken_references(rows: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
     """Non-null values that their target lacks: column_name, missing_id, row_count.
 
     `targets` gives the valid ids of each referring column. All columns are checked in one scan, and
     values are counted before the join, so a popular id arrives there as a single row.
     """
+    columns = list(targets)
     used = (
-        rows.unpivot([], list(targets), "column_name", "missing_id")
+        rows.select(F.posexplode(F.array(*columns)).alias("position", "missing_id"))
         .where("missing_id is not null")
-        .groupBy("column_name", "missing_id")
+        .groupBy("position", "missing_id")
         .agg(F.count("*").alias("row_count"))
     )
-    valid = union_all(ids.toDF("missing_id").withColumn("column_name", F.lit(name)) for name, ids in targets.items())
-    return used.join(valid, ["column_name", "missing_id"], "left_anti")
+    valid = union_all(
+        ids.selectExpr(f"{position} as position", f"`{ids.columns[0]}` as missing_id")
+        for position, ids in enumerate(targets.values())
+    )
+    missing = used.join(valid, ["position", "missing_id"], "left_anti")
+    return missing.select(F.get(F.lit(columns), "position").alias("column_name"), "missing_id", "row_count")
 
 
 def require_none(findings: DataFrame, problem: str) -> None:
-    """Raise, showing a few findings, if there are any."""
-    if examples := findings.take(5):
+    """Raise, showing the first few findings, if there are any."""
+    if examples := findings.orderBy(*findings.columns).take(_EXAMPLES_SHOWN):
         raise ConstraintError(f"{problem}, for example {[row.asDict() for row in examples]}")
 
 
-def require_unique(rows: DataFrame, id_column: str, table: str) -> None:
-    """Raise if an id is null or held by several rows."""
-    counted = rows.groupBy(id_column).count()
-    require_none(counted.where(f"count > 1 or `{id_column}` is null"), f"{table} would hold a repeated or null id")
+def _rules(spec: TableSpec, columns: Collection[str]) -> Iterator[tuple[str, str, str]]:
+    """Column, rule name and the SQL test for breaking it, for the rules on the given columns."""
+    for field in spec.only(columns).fields:
+        value = f"`{field.name}`"
+        if field.required:
+            yield field.name, "required", f"{value} is null"
+        if field.max_length is not None:
+            yield field.name, "too_long", f"length({value}) > {field.max_length}"
+        if field.range_checked:
+            yield field.name, "too_large", f"{value} is not null and try_cast({value} as {field.type}) is null"

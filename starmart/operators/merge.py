@@ -11,12 +11,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
-from starmart.operators.constraints import require_unique
-from starmart.operators.joins import among, union_all
-from starmart.operators.keys import assign_keys
-from starmart.storage.schema import RUN_TIME, Field, overlay
+from starmart.operators.constraints import not_unique, require_none
+from starmart.operators.joins import among, lookup, union_all
+from starmart.operators.ordering import assign_keys
+from starmart.storage.schema import RUN_TIME, Field
 from starmart.storage.scratch import Scratch
-from starmart.storage.table import Change, Table, TableState
+from starmart.storage.table import Change, Table, TableState, overlay
 
 # Both default to the run time. An upsert keeps the first and overwrites the second.
 LOADED_AT = Field("loaded_at", "timestamp_ntz", default=RUN_TIME)
@@ -46,28 +46,31 @@ def stage_batch(
     table: Table,
     rows: DataFrame,
     scratch: Scratch,
+    *,
     accept: str = "true",
     totals: Sequence[str] = (),
-    against: DataFrame | None = None,
+    ids: DataFrame | None = None,
+    partitions: Sequence[str] | None = None,
     remember: Sequence[str] = (),
 ) -> Batch:
     """Write rows to scratch space, each marked with whether and where its id is stored.
 
-    This is the only step that looks at all stored ids, and it reads no other column but those to
-    `remember`. `accept` is a SQL condition on the rows to merge, `totals` are SQL aggregates over
-    all rows, and `against` limits the lookup to some of the table's rows.
+    `accept` is a SQL condition on the rows to merge and `totals` are SQL aggregates over all rows.
+    The lookup reads the table's id column and those to `remember`, in all or the given `partitions`.
+    If `ids` lists at least the ids of the rows, the other stored ids are discarded before the join.
     """
-    spec = table.spec
-    stored = table.read(corrected=False) if against is None else against
+    spec, stored = table.spec, table.read(partitions, corrected=False)
+    if ids is not None:
+        stored = lookup(stored, ids.toDF(spec.id), spec.id, "left_semi")
     details = ", ".join([f"string({spec.partitioning.expression}) as partition", *remember])
     staged = scratch.keep(rows.join(stored.selectExpr(spec.id, f"struct({details}) as {STORED}"), spec.id, "left"))
     found = staged.selectExpr(
-        f"count_if(({accept}) and {STORED} is null)",
-        f"count_if(({accept}) and {STORED} is not null)",
-        f"collect_set({STORED}.partition) filter (where {accept})",
+        f"count_if(({accept}) and {STORED} is null) as new",
+        f"count_if(({accept}) and {STORED} is not null) as stored",
+        f"collect_set({STORED}.partition) filter (where {accept}) as partitions",
         *totals,
     ).first()
-    return Batch(staged, staged.where(accept), *found[:3], found)
+    return Batch(staged, staged.where(accept), found.new, found.stored, found.partitions, found)
 
 
 def insert_absent(table: Table, batch: Batch) -> Change:
@@ -91,22 +94,23 @@ def upsert(
     over all of history would then rewrite everything on every run. A table with `max_corrections`
     therefore keeps updates beside its rows until they outgrow that share of it.
     """
-    spec, new_rows = table.spec, _new_rows(table, batch)
     if not batch.stored and delete is None:
-        return Change(new_rows, inserted=batch.new)
+        return insert_absent(table, batch)
 
+    spec, new_rows = table.spec, _new_rows(table, batch)
     if columns is None:
         columns = [name for name in spec.columns if name not in (spec.id, spec.key, LOADED_AT.name)]
     updates = batch.rows.where(f"{STORED} is not null").selectExpr(spec.id, *columns)
     waiting = table.corrections()
     if not computed and delete is None and table.can_correct(columns):
         corrections = updates if waiting is None else updates.union(waiting.join(updates, spec.id, "left_anti"))
-        return Change(new_rows, (), batch.new, batch.stored, corrections)
+        return Change(new_rows, inserted=batch.new, updated=batch.stored, corrections=corrections)
 
     rewritten = batch.partitions if waiting is None and delete is None else table.partitions
     stored = table.read(rewritten)
     kept = overlay(stored if delete is None else stored.join(delete, spec.id, "left_anti"), updates, spec.id, computed)
-    return Change(kept if new_rows is None else union_all([kept, new_rows]), rewritten, batch.new, batch.stored)
+    rows = kept if new_rows is None else union_all([kept, new_rows])
+    return Change(rows, replaces=rewritten, inserted=batch.new, updated=batch.stored)
 
 
 def fold_in(table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], scratch: Scratch) -> Change:
@@ -118,7 +122,8 @@ def fold_in(table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFr
     if not table.partitions:
         return Change(combine(rows))
     rows = scratch.keep(rows)
-    return upsert(table, stage_batch(table, combine(union_all([stored_rows(table, rows), rows])), scratch))
+    combined = combine(union_all([stored_rows(table, rows), rows]))
+    return upsert(table, stage_batch(table, combined, scratch, ids=rows.select(table.spec.id).distinct()))
 
 
 def stored_rows(table: Table, rows: DataFrame) -> DataFrame:
@@ -132,20 +137,26 @@ def with_new_keys(table: Table, rows: DataFrame, row_count: int) -> DataFrame:
     return assign_keys(rows, spec.key, [spec.id], table.state.last_key, row_count) if spec.key else rows
 
 
-def audit_ids(table: Table, draft: TableState) -> None:
-    """Raise if what was written for a draft holds an id twice or not at all. Closed versions do not count."""
-    spec, written = table.spec, table.rows_added_by(draft)
-    if written is not None and "is_current" in spec.columns:
-        written = written.where("is_current")
-    corrections = table.preview(draft).corrections() if draft.corrections != table.state.corrections else None
-    if ids := [rows.select(spec.id) for rows in (written, corrections) if rows is not None]:
-        require_unique(union_all(ids), spec.id, spec.name)
+def audit_keys(table: Table, draft: TableState) -> None:
+    """Raise unless what was written for a draft holds each id and each surrogate key exactly once.
+
+    In a table that keeps versions, every written id must have exactly one current version. Rows
+    that the draft leaves alone are not read again.
+    """
+    spec, written, corrected = table.spec, table.rows_added_by(draft), table.corrections_added_by(draft)
+    touched = [rows for rows in (written, corrected) if rows is not None]
+    if not touched:
+        return
+    findings = [not_unique(union_all(touched), spec.id, "is_current" if "is_current" in spec.columns else "true")]
+    if spec.key and written is not None:
+        findings.append(not_unique(written, spec.key))
+    require_none(union_all(findings), f"{spec.name} would hold a repeated or null key")
 
 
 def commit_unique(table: Table, change: Change) -> Table:
-    """Apply a change unless it would leave the table with a repeated id."""
+    """Apply a change unless it would leave the table with a repeated id or key."""
     draft = table.write(change)
-    audit_ids(table, draft)
+    audit_keys(table, draft)
     return table.publish(draft)
 
 

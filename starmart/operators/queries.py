@@ -45,11 +45,16 @@ CATALOGUE = TableSpec(
 )
 CATALOGUE_MISFITS = TableSpec(
     "catalogue_misfits",
-    fields(product_id="bigint", product_name="string", size="string", weight=MONEY, list_price=MONEY, valid_from="date"),
+    fields(
+        product_id="bigint", product_name="string", size="string", weight=MONEY, list_price=MONEY, valid_from="date"
+    ),
 )
 ORDERS = TableSpec(
     "orders",
-    (*fields(salesorderid="bigint", orderdate="timestamp_ntz", customerid="bigint", subtotal=MONEY, freight=MONEY), LOADED_AT),
+    (
+        *fields(salesorderid="bigint", orderdate="timestamp_ntz", customerid="bigint", subtotal=MONEY, freight=MONEY),
+        LOADED_AT,
+    ),
     id="salesorderid",
 )
 ORDER_AUDIT = TableSpec(

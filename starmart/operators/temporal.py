@@ -43,8 +43,8 @@ def join_spans(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -
     A left join also keeps the days on which that row had not arrived, with its columns null.
     """
     if how == "left":
-        before_arrival = right.groupBy(on).agg(F.lit(_ALWAYS).alias("seen_from"), F.min("seen_from").alias("seen_until"))
-        right = union_all([right, before_arrival])
+        before_arrival = right.groupBy(on).agg(F.min("seen_from").alias("seen_until"))
+        right = union_all([right, before_arrival.withColumn("seen_from", F.lit(_ALWAYS))])
     right = right.withColumnsRenamed({"seen_from": "_from", "seen_until": "_until"})
     return (
         lookup(left, right, on, how, where="_from < seen_until and seen_from < _until")

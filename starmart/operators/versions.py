@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import union_all
 from starmart.operators.merge import STORED, Batch, stage_batch, with_new_keys
-from starmart.storage.schema import RUN_TIME, Field, Partitioning, TableSpec, overlay
+from starmart.storage.schema import RUN_TIME, Field, Partitioning, TableSpec
 from starmart.storage.scratch import Scratch
-from starmart.storage.table import Change, Table
+from starmart.storage.table import Change, Table, overlay
 
 CURRENT = "current"
 STAMP = "source_modified_at"
@@ -39,7 +39,13 @@ def is_versioned(spec: TableSpec) -> bool:
 
 
 def stage_versions(
-    table: Table, rows: DataFrame, scratch: Scratch, accept: str = "true", totals: Sequence[str] = ()
+    table: Table,
+    rows: DataFrame,
+    scratch: Scratch,
+    *,
+    accept: str = "true",
+    totals: Sequence[str] = (),
+    ids: DataFrame | None = None,
 ) -> Batch:
     """`stage_batch` for a versioned table.
 
@@ -47,7 +53,9 @@ def stage_versions(
     and outdated changes do no harm. Attributes are not compared: a newer stamp is a new version.
     """
     newer = f"({accept}) and {STAMP} is not null and ({STORED} is null or {STAMP} > {STORED}.{STAMP})"
-    return stage_batch(table, rows, scratch, newer, totals, against=table.read([CURRENT]), remember=["version", STAMP])
+    return stage_batch(
+        table, rows, scratch, accept=newer, totals=totals, ids=ids, partitions=[CURRENT], remember=["version", STAMP]
+    )
 
 
 def add_versions(table: Table, batch: Batch, day: date) -> Change:

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.incremental import INITIAL_MARK
+from starmart.operators.marks import INITIAL_MARK
 from starmart.storage.files import Revisions
 
+CONTROL_TABLE = "load_control"
 OK, FAILED, SKIPPED = "OK", "FAILED", "SKIPPED"
 
 _TIMES = ("last_run_at", "mark")
@@ -38,7 +39,7 @@ class ProcessState:
 
     def held_back(self, status: str, message: str, bad_rows: int | None = None) -> ProcessState:
         """The state after a load that wrote nothing."""
-        return ProcessState(self.process, self.last_run_at, self.mark, bad_rows=bad_rows, status=status, message=message)
+        return replace(self, rows_inserted=0, rows_updated=0, bad_rows=bad_rows, status=status, message=message)
 
     def to_json(self) -> dict:
         return asdict(self) | {name: getattr(self, name).isoformat() for name in _TIMES}
@@ -53,10 +54,11 @@ class LoadControl:
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
-        self._revisions = Revisions(spark, f"{location}/load_control")
+        self._revisions = Revisions(spark, f"{location}/{CONTROL_TABLE}")
         self._writing = Lock()
 
     def state(self, process: str) -> ProcessState | None:
+        """The process's row, or None if it has none."""
         return self._load()[1].get(process)
 
     def mark(self, process: str) -> datetime | None:
@@ -72,11 +74,13 @@ class LoadControl:
                 self._store(revision + 1, states | absent)
 
     def record(self, state: ProcessState) -> None:
+        """Insert or replace a process's row. Loads that run side by side may share one `LoadControl`."""
         with self._writing:
             revision, states = self._load()
             self._store(revision + 1, states | {state.process: state})
 
     def read(self) -> DataFrame:
+        """All rows as they are now."""
         rows = json.dumps([state.to_json() for state in self._load()[1].values()])
         return self._spark.tvf.inline(F.from_json(F.lit(rows), f"array<struct<{_COLUMNS}>>"))
 

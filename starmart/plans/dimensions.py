@@ -35,16 +35,23 @@ def calendar(source: Source) -> DataFrame:
 
 
 def territories(source: Source) -> DataFrame:
+    """Sales territories with their country and region."""
     return name_territories(source.latest("salesterritory"), f"modifieddate as {STAMP}")
 
 
 def name_territories(rows: DataFrame, *keep: str) -> DataFrame:
+    """Territory rows under the warehouse's column names."""
     return rows.selectExpr(
-        "territoryid as territory_id", "name as territory", "countryregioncode as country", "territorygroup as region", *keep
+        "territoryid as territory_id",
+        "name as territory",
+        "countryregioncode as country",
+        "territorygroup as region",
+        *keep,
     )
 
 
 def promotions(source: Source) -> DataFrame:
+    """Special offers with their terms."""
     return source.latest("specialoffer").selectExpr(
         "specialofferid as promotion_id",
         "description",
@@ -60,6 +67,7 @@ def promotions(source: Source) -> DataFrame:
 
 
 def products(source: Source) -> DataFrame:
+    """Each product as it is now, flattened."""
     return flatten_products(source.latest("product"), source)
 
 
@@ -70,7 +78,10 @@ def flatten_products(rows: DataFrame, source: Source, *keep: str) -> DataFrame:
     versions overlaps and must not be used to pick a version by date.
     """
     subcategories = source.rows("productsubcategory").selectExpr(
-        "productsubcategoryid", "productsubcategoryid as subcategory_id", "name as subcategory", "categoryname as category"
+        "productsubcategoryid",
+        "productsubcategoryid as subcategory_id",
+        "name as subcategory",
+        "categoryname as category",
     )
     flat = lookup(rows, subcategories, "productsubcategoryid", "left").selectExpr(
         "productid as product_id",
@@ -108,6 +119,7 @@ def customers(source: Source) -> DataFrame:
 
 
 def name_people(rows: DataFrame, *keep: str) -> DataFrame:
+    """Person rows as an account sees them: id, full name and stamp."""
     return rows.select(
         F.col("businessentityid").alias("personid"),
         labels.person_name().alias("person_name"),
@@ -117,7 +129,10 @@ def name_people(rows: DataFrame, *keep: str) -> DataFrame:
 
 
 def name_stores(rows: DataFrame, *keep: str) -> DataFrame:
-    return rows.selectExpr("businessentityid as storeid", "name as store_name", "modifieddate as store_modified_at", *keep)
+    """Store rows as an account sees them: id, name and stamp."""
+    return rows.selectExpr(
+        "businessentityid as storeid", "name as store_name", "modifieddate as store_modified_at", *keep
+    )
 
 
 def with_contacts(people: DataFrame, source: Source) -> DataFrame:
@@ -148,19 +163,24 @@ def with_address(accounts: DataFrame, source: Source) -> DataFrame:
 
 def describe_customers(rows: DataFrame) -> DataFrame:
     """Name, type and stamp of accounts that are joined to their person and store."""
+    stamps = ("modifieddate", "person_modified_at", "store_modified_at")
     return rows.withColumns({
         "customer_id": F.col("customerid"),
         "full_name": labels.customer_name("person_name", "store_name"),
         "customer_type": labels.customer_type(F.col("personid")),
         "store_name": F.coalesce("store_name", F.lit("")),
-        STAMP: F.greatest("modifieddate", "person_modified_at", "store_modified_at"),
-    }).drop("customerid", "personid", "storeid", "person_name", "modifieddate", "person_modified_at", "store_modified_at")
+        STAMP: F.greatest(*stamps),
+    }).drop("customerid", "personid", "storeid", "person_name", *stamps)
 
 
 def salespeople(source: Source) -> DataFrame:
     """Sales staff who have a person row. Those who are not employees move the mark but are not stored."""
-    staff = source.latest("salesperson").withColumnsRenamed({"businessentityid": "personid", "territoryid": "territory_id"})
-    return _with_territory(staff.join(name_people(source.latest("person")), "personid"), source).selectExpr(
+    staff = (
+        source.latest("salesperson")
+        .withColumnsRenamed({"businessentityid": "personid", "territoryid": "territory_id"})
+        .join(name_people(source.latest("person")), "personid")
+    )
+    return _with_territory(staff, source).selectExpr(
         "personid as salesperson_id",
         "person_name as full_name",
         "jobtitle as job_title",

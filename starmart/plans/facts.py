@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import money
-from starmart.operators.incremental import ChangeScope
 from starmart.operators.joins import lookup
 from starmart.operators.versions import STAMP, is_versioned
 from starmart.plans import model
 from starmart.plans.dimensions import DROP_REASON
 from starmart.plans.warehouse import Star
+from starmart.sources.catalog import EXTRACT_DAY
+from starmart.sources.changes import ChangeScope
 from starmart.sources.source import Source
 from starmart.storage.schema import TableSpec
 
@@ -57,11 +58,19 @@ def as_lines(details: DataFrame, *keep: str) -> DataFrame:
 
 
 def orders(source: Source) -> DataFrame:
-    return as_orders(source.latest("salesorderheader"))
+    """Each order as it is now. From an archive it also has the day it was `order_extracted_on`."""
+    headers = source.latest("salesorderheader")
+    return as_orders(headers, *_extract_day(headers, "order_extracted_on"))
 
 
 def lines(source: Source) -> DataFrame:
-    return as_lines(source.latest("salesorderdetail"))
+    """Each order line as it is now. From an archive it also has the day it was `line_extracted_on`."""
+    details = source.latest("salesorderdetail")
+    return as_lines(details, *_extract_day(details, "line_extracted_on"))
+
+
+def _extract_day(rows: DataFrame, name: str) -> list[str]:
+    return [f"{EXTRACT_DAY} as {name}"] if EXTRACT_DAY in rows.columns else []
 
 
 def product_costs(source: Source) -> DataFrame:
@@ -71,7 +80,8 @@ def product_costs(source: Source) -> DataFrame:
 
 def with_order(line_rows: DataFrame, order_rows: DataFrame) -> DataFrame:
     """Lines that have an order, stamped with the later change of the two."""
-    return lookup(line_rows, order_rows, "order_id").withColumn(STAMP, F.greatest("line_modified_at", "order_modified_at"))
+    later_change = F.greatest("line_modified_at", "order_modified_at")
+    return lookup(line_rows, order_rows, "order_id").withColumn(STAMP, later_change)
 
 
 def with_sale_details(line_rows: DataFrame, source: Source, how: str) -> DataFrame:

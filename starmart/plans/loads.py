@@ -1,4 +1,4 @@
-"""The seven load processes. Each takes what changed after its mark and merges it into one table."""
+"""The load processes. Each takes what changed after its mark and merges it into one table."""
 
 from __future__ import annotations
 
@@ -6,19 +6,22 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.constraints import breaks_a_rule, broken_references, column_violations, require_none
-from starmart.operators.incremental import ChangeScope, after
-from starmart.operators.merge import STORED, Batch, audit_ids, insert_absent, stage_batch, upsert
+from starmart.operators.marks import INITIAL_MARK, after
+from starmart.operators.merge import STORED, Batch, audit_keys, insert_absent, stage_batch, upsert
 from starmart.operators.versions import STAMP, add_versions, is_versioned, stage_versions
 from starmart.plans import dimensions, facts, model, parking
 from starmart.plans.control import FAILED, ProcessState
-from starmart.plans.dimensions import DROP_REASON, storable
+from starmart.plans.dimensions import DROP_REASON
 from starmart.plans.warehouse import Warehouse, run_log, violations_log
 from starmart.session import concurrently
+from starmart.sources.catalog import EXTRACT_DAY, MODIFIED
+from starmart.sources.changes import Candidates, ChangeScope
 from starmart.sources.source import Source
 from starmart.storage.schema import TableSpec, conform
 from starmart.storage.scratch import Scratch
@@ -26,6 +29,8 @@ from starmart.storage.table import Change, Table, TableState
 
 DROPPED_LINES = run_log("fact_sales_dropped", line_id="bigint", order_id="bigint", reason="string")
 
+# What a load needs to know about a taken row besides the table's columns.
+_BOOKKEEPING = {STAMP: "timestamp_ntz", DROP_REASON: "string"}
 # The taken rows that column rules apply to. A missing measure breaks a rule as well as dropping the line.
 _CHECKED = f"({DROP_REASON} is null or {DROP_REASON} = '{facts.NO_MEASURE}')"
 
@@ -41,71 +46,87 @@ class Run:
 
 
 class Load(ABC):
-    """The steps that all processes share."""
+    """The steps that all processes share. `perform` runs them; subclasses say what to take and how to merge it."""
 
     spec: TableSpec
+    scope: ChangeScope | None
 
-    @abstractmethod
-    def take(self, run: Run, state: ProcessState, scratch: Scratch) -> DataFrame:
-        """The rows this run picks up, with `source_modified_at` and, if some may be dropped, `drop_reason`."""
+    def perform(self, table: Table, run: Run, state: ProcessState) -> ProcessState:
+        """Load the table and return the control row to record.
 
-    @abstractmethod
-    def merge(self, table: Table, batch: Batch, run_at: datetime) -> Change:
-        """How the batch enters the table."""
+        The batch is staged once, so its rows and the new mark come from the same reading of the
+        source. The table is published last and carries the control row as its note: a run that
+        stops earlier is simply repeated, and one that stops later is completed from the note.
+        """
+        with Scratch(table.spark) as scratch:
+            candidates = self.candidates(run, state, scratch)
+            batch = self.stage(table, self.take(candidates.source, run, state), run.at, scratch, candidates.ids)
+            if run.strict and batch.totals.bad_rows:
+                self.log_violations(run, batch)
+                return state.held_back(FAILED, f"see {violations_log(self.spec).name}", batch.totals.bad_rows)
+
+            change = self.merge(table, batch, run.at)
+            steps = [
+                partial(self.write_and_audit, run.warehouse, table, change),
+                partial(self.log_violations, run, batch),
+                partial(self.set_aside, run, state, batch.staged),
+            ]
+            draft, *_ = concurrently(table.spark, steps)
 
-    def set_aside(self, run: Run, state: ProcessState, taken: DataFrame) -> None:
-        """Keep track of taken rows that are not stored."""
+        mark = max(state.mark, batch.totals.newest_stamp or state.mark)
+        done = ProcessState(state.process, run.at, mark, change.inserted, change.updated, batch.totals.bad_rows)
+        table.publish(draft, note=done.to_json())
+        return done
 
-    def audit(self, warehouse: Warehouse, table: Table, draft: TableState) -> None:
-        """Raise unless what was written may be published."""
-        audit_ids(table, draft)
+    def candidates(self, run: Run, state: ProcessState, scratch: Scratch) -> Candidates:
+        """The part of the source this run has to look at. Without a scope that is all of it."""
+        return self.scope.since(run.source, state.mark, scratch) if self.scope else Candidates(run.source)
+
+    @abstractmethod
+    def take(self, source: Source, run: Run, state: ProcessState) -> DataFrame:
+        """The rows this run picks up, with `source_modified_at` and, if some may be dropped, `drop_reason`."""
 
-    def stage(self, table: Table, taken: DataFrame, run_at: datetime, scratch: Scratch) -> Batch:
-        """Stage taken rows as they are, and find their newest_stamp and bad_rows. The rows to merge are conformed."""
-        present, bookkeeping = set(taken.columns), {STAMP: "timestamp_ntz", DROP_REASON: "string"}
+    def stage(
+        self, table: Table, taken: DataFrame, run_at: datetime, scratch: Scratch, ids: DataFrame | None = None
+    ) -> Batch:
+        """Stage taken rows and find their newest_stamp and bad_rows.
+
+        They are staged as they are, so that oversized values can be reported. The rows to merge are conformed.
+        """
+        present = set(taken.columns)
         rows = taken.selectExpr(
-            *[name for name in self.spec.columns if name in present and name not in bookkeeping],
-            *[name if name in present else f"cast(null as {type_}) as {name}" for name, type_ in bookkeeping.items()],
+            *[name for name in self.spec.columns if name in present and name not in _BOOKKEEPING],
+            *[name if name in present else f"cast(null as {type_}) as {name}" for name, type_ in _BOOKKEEPING.items()],
         )
         totals = [
             f"max({STAMP}) as newest_stamp",
             f"count_if({_CHECKED} and {breaks_a_rule(self.spec, present)}) as bad_rows",
         ]
         stage = stage_versions if is_versioned(self.spec) else stage_batch
-        batch = stage(table, rows, scratch, f"{DROP_REASON} is null", totals)
+        batch = stage(table, rows, scratch, accept=f"{DROP_REASON} is null", totals=totals, ids=ids)
         return replace(batch, rows=conform(batch.rows, self.spec, run_at, keep=[STORED]))
 
-    def write(self, table: Table, run: Run, state: ProcessState) -> ProcessState:
-        """Load the table and return the control row to record.
-
-        The batch is staged once, so its rows and the new mark come from the same reading of the
-        source. The table is published last and carries the control row as its note: a run that
-        stops earlier is simply repeated, and one that stops later is completed from the note.
-        """
-        with Scratch(table.spark) as scratch:
-            batch = self.stage(table, self.take(run, state, scratch), run.at, scratch)
-            bad_rows, log = batch.totals.bad_rows, violations_log(self.spec)
+    @abstractmethod
+    def merge(self, table: Table, batch: Batch, run_at: datetime) -> Change:
+        """How the batch enters the table."""
 
-            def log_violations() -> None:
-                found = column_violations(batch.staged.where(_CHECKED), self.spec) if bad_rows else None
-                run.warehouse.log(log, run.at, found)
+    def write_and_audit(self, warehouse: Warehouse, table: Table, change: Change) -> TableState:
+        """Write a change and return its draft, checked but not yet published."""
+        draft = table.write(change)
+        self.audit(warehouse, table, draft)
+        return draft
 
-            def write_and_audit() -> tuple[Change, TableState]:
-                change = self.merge(table, batch, run.at)
-                draft = table.write(change)
-                self.audit(run.warehouse, table, draft)
-                return change, draft
+    def audit(self, warehouse: Warehouse, table: Table, draft: TableState) -> None:
+        """Raise unless what was written may be published."""
+        audit_keys(table, draft)
 
-            if bad_rows and run.strict:
-                log_violations()
-                return state.held_back(FAILED, f"see {log.name}", bad_rows)
-            steps = [write_and_audit, log_violations, lambda: self.set_aside(run, state, batch.staged)]
-            (change, draft), *_ = concurrently(table.spark, steps)
+    def log_violations(self, run: Run, batch: Batch) -> None:
+        """Report the batch's values that break a column rule."""
+        found = column_violations(batch.staged.where(_CHECKED), self.spec) if batch.totals.bad_rows else None
+        run.warehouse.log(violations_log(self.spec), run.at, found)
 
-        mark = max(state.mark, batch.totals.newest_stamp or state.mark)
-        done = ProcessState(state.process, run.at, mark, change.inserted, change.updated, bad_rows)
-        table.publish(draft, note=done.to_json())
-        return done
+    def set_aside(self, run: Run, state: ProcessState, taken: DataFrame) -> None:
+        """Keep track of taken rows that are not stored."""
 
 
 @dataclass(frozen=True)
@@ -117,8 +138,8 @@ class DimensionLoad(Load):
     scope: ChangeScope | None = None
     overwritten: Sequence[str] | None = None
 
-    def take(self, run: Run, state: ProcessState, scratch: Scratch) -> DataFrame:
-        return self.members(self.scope.narrow(run.source, state.mark, scratch)).where(after(STAMP, state.mark))
+    def take(self, source: Source, run: Run, state: ProcessState) -> DataFrame:
+        return self.members(source).where(after(STAMP, state.mark))
 
     def merge(self, table: Table, batch: Batch, run_at: datetime) -> Change:
         if is_versioned(self.spec):
@@ -129,8 +150,8 @@ class DimensionLoad(Load):
 class CalendarLoad(DimensionLoad):
     """The calendar has no mark: every run adds the days that its orders need and the table lacks."""
 
-    def take(self, run: Run, state: ProcessState, scratch: Scratch) -> DataFrame:
-        return self.members(run.source)
+    def take(self, source: Source, run: Run, state: ProcessState) -> DataFrame:
+        return self.members(source)
 
     def merge(self, table: Table, batch: Batch, run_at: datetime) -> Change:
         return insert_absent(table, batch)
@@ -140,33 +161,36 @@ class SalesLoad(Load):
     """The fact. A line that cannot be loaded is logged and still moves the mark, so it is not tried again."""
 
     spec = model.FACT_SALES
+    scope = facts.LINE_SCOPE
 
-    def take(self, run: Run, state: ProcessState, scratch: Scratch) -> DataFrame:
-        source = facts.LINE_SCOPE.narrow(run.source, state.mark, scratch)
+    def take(self, source: Source, run: Run, state: ProcessState) -> DataFrame:
         return facts.keyed_lines(source, run.warehouse).where(after(STAMP, state.mark))
 
     def merge(self, table: Table, batch: Batch, run_at: datetime) -> Change:
         return upsert(table, batch, [*facts.REFRESHED_MEASURES, "updated_at"])
 
-    def set_aside(self, run: Run, state: ProcessState, taken: DataFrame) -> None:
-        dropped = taken.where(F.isnotnull(DROP_REASON)).withColumnRenamed(DROP_REASON, "reason")
-        run.warehouse.log(DROPPED_LINES, run.at, dropped)
-
     def audit(self, warehouse: Warehouse, table: Table, draft: TableState) -> None:
         def audit_ties() -> None:
             if (written := table.rows_added_by(draft)) is not None:
                 keys = {spec.key: warehouse.read(spec).select(spec.key) for spec in model.DIMENSIONS}
                 require_none(broken_references(written, keys), "fact_sales would refer to missing dimension rows")
 
-        concurrently(warehouse.spark, [audit_ties, lambda: audit_ids(table, draft)])
+        concurrently(warehouse.spark, [audit_ties, partial(audit_keys, table, draft)])
+
+    def set_aside(self, run: Run, state: ProcessState, taken: DataFrame) -> None:
+        dropped = taken.where(F.isnotnull(DROP_REASON)).withColumnRenamed(DROP_REASON, "reason")
+        run.warehouse.log(DROPPED_LINES, run.at, dropped)
 
 
 class RetryingSalesLoad(SalesLoad):
     """The fact, with dropped lines parked and taken again by every later run until they load."""
 
-    def take(self, run: Run, state: ProcessState, scratch: Scratch) -> DataFrame:
+    def candidates(self, run: Run, state: ProcessState, scratch: Scratch) -> Candidates:
+        waiting = parking.waiting_lines(run.warehouse, state.last_run_at)
+        return self.scope.since(run.source, state.mark, scratch, also=waiting)
+
+    def take(self, source: Source, run: Run, state: ProcessState) -> DataFrame:
         waiting = parking.waiting_lines(run.warehouse, state.last_run_at)
-        source = facts.LINE_SCOPE.narrow(run.source, state.mark, scratch, also=waiting)
         return (
             facts.keyed_lines(source, run.warehouse)
             .join(waiting.withColumn("is_parked", F.lit(True)), "line_id", "left")
@@ -177,11 +201,27 @@ class RetryingSalesLoad(SalesLoad):
         parking.park_and_release(run.warehouse, taken, run.at, state.last_run_at)
 
 
+class LateTolerantSalesLoad(SalesLoad):
+    """The fact, also taking every line or order extracted since the last run, however old or missing its stamp.
+
+    This needs an archive of extracts: a live source does not tell when a row arrived.
+    """
+
+    def candidates(self, run: Run, state: ProcessState, scratch: Scratch) -> Candidates:
+        if state.last_run_at == INITIAL_MARK:
+            return Candidates(run.source)
+        arrived = F.col(EXTRACT_DAY) > state.last_run_at.date()
+        return self.scope.matching(run.source, after(MODIFIED, state.mark) | arrived, scratch)
+
+    def take(self, source: Source, run: Run, state: ProcessState) -> DataFrame:
+        arrived = F.greatest("line_extracted_on", "order_extracted_on") > state.last_run_at.date()
+        return facts.keyed_lines(source, run.warehouse).where(after(STAMP, state.mark) | arrived)
+
+
 CALENDAR = CalendarLoad(model.DIM_DATE, dimensions.calendar)
-TERRITORIES = DimensionLoad(model.DIM_TERRITORY, dimensions.territories, ChangeScope("salesterritory"))
-PROMOTIONS = DimensionLoad(
-    model.DIM_PROMOTION, dimensions.promotions, ChangeScope("specialoffer"), overwritten=("description", "discount_rate")
-)
+# Territories and offers are so few that looking for the changed ones would cost more than reading them all.
+TERRITORIES = DimensionLoad(model.DIM_TERRITORY, dimensions.territories)
+PROMOTIONS = DimensionLoad(model.DIM_PROMOTION, dimensions.promotions, overwritten=("description", "discount_rate"))
 PRODUCTS = DimensionLoad(model.DIM_PRODUCT, dimensions.products, ChangeScope("product"))
 CUSTOMERS = DimensionLoad(
     model.DIM_CUSTOMER,
@@ -197,6 +237,7 @@ SALESPEOPLE = DimensionLoad(
 )
 SALES = SalesLoad()
 SALES_WITH_RETRY = RetryingSalesLoad()
+SALES_WITH_LATE_CHANGES = LateTolerantSalesLoad()
 
 DIMENSION_LOADS = (CALENDAR, TERRITORIES, PROMOTIONS, PRODUCTS, CUSTOMERS, SALESPEOPLE)
 ALL_LOADS = (*DIMENSION_LOADS, SALES)

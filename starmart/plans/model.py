@@ -128,6 +128,8 @@ FACT_SALES = TableSpec(
     max_corrections=0.1,
 )
 
+STAR_TABLES = (FACT_SALES, *DIMENSIONS)
+
 
 def natural_id(dimension: TableSpec) -> str:
     """The column by which an order line names its member of a dimension."""

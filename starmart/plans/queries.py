@@ -6,7 +6,6 @@ what it stored.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from contextlib import suppress
 from datetime import timedelta
 from functools import partial
@@ -15,37 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.money import TOTAL, total
-from starmart.operators.incremental import after
 from starmart.operators.joins import lookup, union_all
+from starmart.operators.marks import after
 from starmart.operators.versions import STAMP, is_versioned
 from starmart.plans import backfill, facts, loads, maintenance, model
 from starmart.plans.control import ProcessState
 from starmart.plans.parking import PARKED_LINES
 from starmart.plans.refresh import refresh
+from starmart.plans.replay import empty_warehouse, replay, scheduled_run
 from starmart.plans.warehouse import Warehouse
 from starmart.schedule import FIRST_RUN, LAST_RUN, RUN_TIMES
-from starmart.sources.source import Source, parquet_source
+from starmart.sources.source import parquet_source
 from starmart.storage.schema import TableSpec, conform
 from starmart.storage.scratch import Scratch
 
 
-def empty_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, Scratch(spark).folder())
-
-
-def scheduled_run(source: Source, location: str, run_at: datetime, **options) -> Warehouse:
-    """A refresh that sees only what had been extracted by its day."""
-    return refresh(source.seen_on(run_at.date()), location, run_at, **options)
-
-
-def replay(source: Source, processes: Sequence[loads.Load] = loads.ALL_LOADS) -> Warehouse:
-    """A new warehouse after all scheduled runs of the given processes."""
-    warehouse = empty_warehouse(source.spark)
-    for run_at in RUN_TIMES:
-        scheduled_run(source, warehouse.location, run_at, loads=processes)
-    return warehouse
-
-
 def warehouse_first_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fill an empty warehouse in one run; shows each table's size, mark and run time."""
     warehouse = refresh(parquet_source(spark, sf_dir), Scratch(spark).folder(), LAST_RUN)
@@ -125,7 +108,7 @@ def fact_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def changed_any(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The order lines to reload because the line, its header or both changed after the first run's time."""
-    source = facts.LINE_SCOPE.narrow(parquet_source(spark, sf_dir), FIRST_RUN, Scratch(spark))
+    source = facts.LINE_SCOPE.since(parquet_source(spark, sf_dir), FIRST_RUN, Scratch(spark)).source
     line, header = after("line_modified_at", FIRST_RUN), after("order_modified_at", FIRST_RUN)
     return facts.with_order(facts.lines(source), facts.orders(source)).where(after(STAMP, FIRST_RUN)).select(
         "line_id",
@@ -177,6 +160,14 @@ def fact_retry_dropped(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def fact_late_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The facts of a load that also takes what arrives with an old stamp or none, and so misses no change."""
+    warehouse = replay(parquet_source(spark, sf_dir), (*loads.DIMENSION_LOADS, loads.SALES_WITH_LATE_CHANGES))
+    return warehouse.read(model.FACT_SALES).select(
+        "line_id", "order_id", "order_date", "quantity", "net_revenue", "loaded_at", "updated_at"
+    )
+
+
 def fact_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bring the loaded fact in line with the source; shows each line inserted, corrected or deleted."""
     source = parquet_source(spark, sf_dir)

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
-from starmart.plans.control import OK, SKIPPED, ProcessState
+from starmart.plans.control import FAILED, OK, SKIPPED, LoadControl, ProcessState
 from starmart.plans.loads import ALL_LOADS, DimensionLoad, Load, Run
 from starmart.plans.warehouse import Warehouse
 from starmart.session import concurrently
 from starmart.sources.source import Source
+from starmart.storage.table import Table
+
+_log = logging.getLogger(__name__)
 
 
 def refresh(
@@ -28,20 +32,24 @@ def refresh(
     this run or a later one is skipped, so an interrupted run is finished by calling again.
 
     Values that break a column rule are logged. With `strict` they also fail their table's load,
-    which leaves its rows and mark untouched and, for a dimension, holds back the fact.
+    which leaves its rows and mark untouched and, for a dimension, holds back the fact. Any other
+    error is recorded in the control table and raised.
+
     `on_written` is called after each table's write and before its mark is recorded.
     """
     warehouse = Warehouse(source.spark, location)
-    for load in loads:
-        warehouse.table(load.spec).create()
-    warehouse.control.seed(load.spec.name for load in loads)
+    tables = {load.spec: warehouse.table(load.spec).create() for load in loads}
+    warehouse.control.seed(spec.name for spec in tables)
+    run = Run(source, warehouse, run_at, strict)
 
-    perform = partial(_perform, Run(source, warehouse, run_at, strict), on_written)
-    first = [load for load in loads if isinstance(load, DimensionLoad)]
-    outcomes = concurrently(source.spark, [partial(perform, load) for load in first])
-    failed = [state.process for state in outcomes if state.status != OK]
+    def perform(load: Load) -> ProcessState:
+        return _perform_once(load, tables[load.spec], run, on_written)
 
-    for load in (load for load in loads if load not in first):
+    dimension_loads = [load for load in loads if isinstance(load, DimensionLoad)]
+    fact_loads = [load for load in loads if not isinstance(load, DimensionLoad)]
+    outcomes = concurrently(source.spark, [partial(perform, load) for load in dimension_loads])
+    failed = [state.process for state in outcomes if state.status != OK]
+    for load in fact_loads:
         if failed:
             state = warehouse.control.state(load.spec.name)
             warehouse.control.record(state.held_back(SKIPPED, f"waiting for {', '.join(failed)}"))
@@ -50,17 +58,31 @@ def refresh(
     return warehouse
 
 
-def _perform(run: Run, on_written: Callable[[ProcessState], None] | None, load: Load) -> ProcessState:
-    control, table = run.warehouse.control, run.warehouse.table(load.spec)
-    state = control.state(load.spec.name)
-    if table.state.note and (written := ProcessState.from_json(table.state.note)).last_run_at > state.last_run_at:
-        state = written
-        control.record(state)
+def _perform_once(
+    load: Load, table: Table, run: Run, on_written: Callable[[ProcessState], None] | None
+) -> ProcessState:
+    control = run.warehouse.control
+    state = _recovered_state(control, table)
     if state.last_run_at >= run.at:
+        _log.info("%s has already completed the run of %s", state.process, state.last_run_at)
         return state
 
-    state = load.write(table, run, state)
-    if on_written and state.status == OK:
-        on_written(state)
-    control.record(state)
+    try:
+        done = load.perform(table, run, state)
+    except Exception as error:
+        control.record(state.held_back(FAILED, f"{type(error).__name__}: {error}".splitlines()[0]))
+        raise
+    if on_written and done.status == OK:
+        on_written(done)
+    control.record(done)
+    _log.info("%s %s: %d rows inserted, %d updated", done.process, done.status, done.rows_inserted, done.rows_updated)
+    return done
+
+
+def _recovered_state(control: LoadControl, table: Table) -> ProcessState:
+    """The table's control row, caught up with the table if a run stopped between writing the one and the other."""
+    state = control.state(table.spec.name)
+    if table.state.note and (written := ProcessState.from_json(table.state.note)).last_run_at > state.last_run_at:
+        control.record(written)
+        return written
     return state

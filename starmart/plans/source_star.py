@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.incremental import after
+from starmart.operators.marks import after
 from starmart.operators.versions import STAMP
 from starmart.plans import facts, model
 from starmart.plans.dimensions import storable

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from typing import Protocol
 
@@ -10,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import union_all
-from starmart.plans.control import LoadControl
-from starmart.plans.model import DIMENSIONS, FACT_SALES
+from starmart.plans.control import CONTROL_TABLE, LoadControl
+from starmart.plans.model import STAR_TABLES
 from starmart.storage.schema import RUN_TIME, Field, Partitioning, TableSpec, conform, fields
 from starmart.storage.table import Change, Table
 
+# The run time as twenty digits, from the year down to the microsecond, in SQL and for `strftime`.
 _BY_RUN = Partitioning("run", "rpad(regexp_replace(string(run_at), '[^0-9]', ''), 20, '0')")
+_RUN_FORMAT = "%Y%m%d%H%M%S%f"
 
 
 class Star(Protocol):
@@ -24,9 +27,20 @@ class Star(Protocol):
     def read(self, spec: TableSpec) -> DataFrame: ...
 
 
+@dataclass(frozen=True)
+class Snapshot:
+    """The star's tables as they were at one moment. Later loads do not change what it returns."""
+
+    tables: Mapping[TableSpec, DataFrame]
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        return self.tables[spec]
+
+
 def run_log(table: str, /, **types: str) -> TableSpec:
     """Declare a table of findings with one partition per run."""
-    return TableSpec(table, (Field("run_at", "timestamp_ntz", default=RUN_TIME), *fields(**types)), partitioning=_BY_RUN)
+    run_at = Field("run_at", "timestamp_ntz", default=RUN_TIME)
+    return TableSpec(table, (run_at, *fields(**types)), partitioning=_BY_RUN)
 
 
 def violations_log(spec: TableSpec) -> TableSpec:
@@ -43,26 +57,40 @@ class Warehouse:
         self.control = LoadControl(spark, location)
 
     def table(self, spec: TableSpec) -> Table:
+        """Open a table for reading and changing."""
         return Table(self.spark, self.location, spec)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The table as it is now; later loads do not change the returned rows."""
         return self.table(spec).read()
 
+    def snapshot(self) -> Snapshot:
+        """The whole star as it is now.
+
+        The fact is opened first. Loads write it last, so it refers to no dimension row that the
+        snapshot lacks even while one of them is running.
+        """
+        return Snapshot({spec: self.read(spec) for spec in STAR_TABLES})
+
+    def create_views(self) -> None:
+        """Let Spark SQL query a snapshot of the star, and the control table, under their own names."""
+        for spec, rows in self.snapshot().tables.items():
+            rows.createOrReplaceTempView(spec.name)
+        self.control.read().createOrReplaceTempView(CONTROL_TABLE)
+
     def log(self, spec: TableSpec, run_at: datetime, findings: DataFrame | None) -> None:
         """Record a run's findings in a `run_log`, replacing those of an earlier attempt at that run."""
-        table, run = self.table(spec), f"{run_at:%Y%m%d%H%M%S%f}"
+        table, run = self.table(spec), run_at.strftime(_RUN_FORMAT)
         if findings is not None:
             table.commit(Change(conform(findings, spec, run_at), replaces=[run]))
         elif run in table.partitions:
             table.commit(Change(replaces=[run]))
 
-    def status(self, specs: Sequence[TableSpec] = (*DIMENSIONS, FACT_SALES)) -> DataFrame:
+    def status(self, specs: Sequence[TableSpec] = STAR_TABLES) -> DataFrame:
         """The control rows of these tables, each with the table's row_count."""
-        sizes = (
-            union_all(self.read(spec).select(F.lit(spec.name).alias("process")) for spec in specs)
-            .groupBy("process")
-            .agg(F.count("*").alias("row_count"))
+        rows = union_all(
+            self.table(spec).read(corrected=False).selectExpr(f"'{spec.name}' as process") for spec in specs
         )
+        sizes = rows.groupBy("process").agg(F.count("*").alias("row_count"))
         states = self.control.read().where(F.col("process").isin([spec.name for spec in specs]))
         return states.join(sizes, "process", "left").fillna({"row_count": 0})

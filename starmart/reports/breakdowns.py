@@ -1,25 +1,14 @@
 """Further cuts of the sales by period, territory, category and product."""
 
-from __future__ import annotations
-
-from datetime import datetime
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import is_weekend, year_and_month
-from starmart.functions.money import TOTAL, or_zero, percentage, total
-from starmart.operators.incremental import after
+from starmart.functions.dates import is_weekend
+from starmart.functions.money import or_zero, percentage, total
 from starmart.operators.joins import lookup
 from starmart.plans.model import DIM_DATE, DIM_PRODUCT, DIM_TERRITORY, FACT_SALES
-from starmart.plans.warehouse import Star, Warehouse
+from starmart.plans.warehouse import Star
 from starmart.reports.kpis import order_year, orders, revenue, units
-from starmart.storage.schema import TableSpec, fields
-from starmart.storage.table import Table
-
-MONTHLY_SUMMARY = TableSpec(
-    "monthly_summary", fields(year="int", month="int", line_count="bigint", orders="bigint", revenue=TOTAL)
-)
 
 
 def sales_cube(star: Star) -> DataFrame:
@@ -86,29 +75,3 @@ def top_products_by_territory(star: Star, count: int = 10) -> DataFrame:
         .withColumn("rank", F.rank().over(in_group.orderBy(F.desc("revenue"))))
         .select(*group, "product_id", "rank", "quantity", "revenue", "share_pct")
     )
-
-
-def monthly_totals(sales: DataFrame) -> DataFrame:
-    return sales.groupBy(*year_and_month()).agg(F.count("*").alias("line_count"), orders(), revenue())
-
-
-def restate_months(summary: Table, sales: DataFrame, changed: DataFrame, note: dict | None = None) -> Table:
-    """Recompute a monthly summary from the sales, but only for the months of the `changed` rows."""
-    month = F.trunc("order_date", "month")
-    months = changed.agg(F.collect_set(month)).first()[0]
-    restated = monthly_totals(sales.where(month.isin(months)))
-    unaffected = summary.read().where(~F.make_date("year", "month", F.lit(1)).isin(months))
-    return summary.replace(unaffected.unionByName(restated), note)
-
-
-def refresh_monthly_summary(warehouse: Warehouse, rebuild: bool = False) -> DataFrame:
-    """Bring the stored monthly summary up to the last fact load, however many loads it has missed.
-
-    Loads never move or remove a fact, but a repair does; after one, ask for a `rebuild`.
-    """
-    summary, sales = warehouse.table(MONTHLY_SUMMARY), warehouse.read(FACT_SALES)
-    note = {"as_of": warehouse.control.state(FACT_SALES.name).last_run_at.isoformat()}
-    if rebuild or not summary.state.note:
-        return summary.replace(monthly_totals(sales), note).read()
-    changed = sales.where(after("updated_at", datetime.fromisoformat(summary.state.note["as_of"])))
-    return restate_months(summary, sales, changed, note).read()

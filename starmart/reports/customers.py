@@ -28,9 +28,9 @@ def segment_migration(star: Star, start: date, end: date) -> DataFrame:
         return F.when(F.col("order_date") < day, F.col(value))
 
     def segment(day: date, suffix: str) -> Column:
-        last_order = F.max(f"day_{suffix}")
-        banded = customer_segment(F.datediff(F.lit(day), last_order), F.count(f"day_{suffix}"), F.sum(f"value_{suffix}"))
-        return F.when(last_order.isNotNull(), banded).alias(f"segment_{suffix}")
+        recency_days = F.datediff(F.lit(day), F.max(f"day_{suffix}"))
+        banded = customer_segment(recency_days, F.count(f"day_{suffix}"), F.sum(f"value_{suffix}"))
+        return F.when(recency_days.isNotNull(), banded).alias(f"segment_{suffix}")
 
     per_order = customer_sales(star).where(F.col("order_date") < end).groupBy("customer_id", "order_id").agg(
         F.max(before(start, "order_date")).alias("day_before"),

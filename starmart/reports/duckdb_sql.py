@@ -1,6 +1,6 @@
 """What the report queries return, in DuckDB's SQL."""
 
-from starmart.duckdb_sql import MONTH_NAME, SALES, percent, ratio
+from starmart.duckdb_sql import MONTH_NAME, SALES, divide, percent, ratio, units
 from starmart.plans.duckdb_sql import WAREHOUSE
 
 _FIGURES = "count(DISTINCT order_id) AS orders, sum(quantity)::BIGINT AS quantity, sum(net_revenue) AS revenue"
@@ -13,7 +13,8 @@ def _segment(recency: str, orders: str, value: str) -> str:
 
 def _segment_on(day: str) -> str:
     before = f"FILTER (order_date < DATE '{day}')"
-    return _segment(f"DATE '{day}' - max(order_date) {before}", f"count(DISTINCT order_id) {before}", f"sum(net_revenue) {before}")
+    recency = f"DATE '{day}' - max(order_date) {before}"
+    return _segment(recency, f"count(DISTINCT order_id) {before}", f"sum(net_revenue) {before}")
 
 
 MONTHLY_REVENUE = f"""
@@ -84,7 +85,10 @@ GROUP BY description, type, o.category ORDER BY discount_given DESC
 YEARLY_GROWTH = f"""
 WITH {SALES}
 SELECT *, revenue - prior_revenue AS change, {percent("revenue - prior_revenue", "prior_revenue")} AS growth_pct
-FROM (SELECT year, sum(net_revenue) AS revenue, lag(revenue) OVER (ORDER BY year) AS prior_revenue FROM sales GROUP BY year)
+FROM (
+    SELECT year, sum(net_revenue) AS revenue, lag(revenue) OVER (ORDER BY year) AS prior_revenue
+    FROM sales GROUP BY year
+)
 ORDER BY year
 """
 
@@ -124,16 +128,21 @@ _REPORT_ROWS = {
     "kpi_category_margin": f"{_SUMMED} JOIN {_CURRENT.format('product')} GROUP BY category, subcategory",
     "kpi_top_products": f"""{_SUMMED} JOIN {_CURRENT.format('product')}
         GROUP BY product_name, category, subcategory ORDER BY revenue DESC LIMIT 10""",
-    "kpi_quota_attainment": f"{_SUMMED} JOIN {_CURRENT.format('salesperson')} GROUP BY full_name, territory, year(order_date)",
-    "kpi_territory_share": f"{_SUMMED} JOIN dim_territory USING (territory_id) GROUP BY region, country, territory, year(order_date)",
-    "kpi_discount_impact": f"{_SUMMED} JOIN dim_promotion USING (promotion_id) GROUP BY description, discount_type, category",
+    "kpi_quota_attainment": f"""{_SUMMED} JOIN {_CURRENT.format("salesperson")}
+        GROUP BY full_name, territory, year(order_date)""",
+    "kpi_territory_share": f"""{_SUMMED} JOIN dim_territory USING (territory_id)
+        GROUP BY region, country, territory, year(order_date)""",
+    "kpi_discount_impact": f"""{_SUMMED} JOIN dim_promotion USING (promotion_id)
+        GROUP BY description, discount_type, category""",
     "kpi_yoy_growth": f"{_SUMMED} GROUP BY year(order_date)",
-    "kpi_customer_rfm": f"SELECT round(revenue, 2) AS revenue FROM ({_SUMMED} JOIN {_CURRENT.format('customer')} GROUP BY d.customer_id)",
+    "kpi_customer_rfm": f"""SELECT round(revenue, 2) AS revenue
+        FROM ({_SUMMED} JOIN {_CURRENT.format("customer")} GROUP BY d.customer_id)""",
     "kpi_seasonality": f"{_SUMMED} GROUP BY date_trunc('quarter', order_date)",
 }
 
 REPORT_TOTALS = f"WITH {WAREHOUSE} " + " UNION ALL ".join(
-    f"SELECT '{name}' AS report, count(*) AS row_count, coalesce(sum(revenue), 0)::DECIMAL(38,4) AS revenue_total FROM ({rows})"
+    f"""SELECT '{name}' AS report, count(*) AS row_count, coalesce(sum(revenue), 0)::DECIMAL(38,4) AS revenue_total
+    FROM ({rows})"""
     for name, rows in _REPORT_ROWS.items()
 )
 
@@ -150,7 +159,8 @@ LEFT JOIN last_specialoffer ON specialofferid = promotion_id
 
 SALES_CUBE = f"""
 WITH {SALES}
-SELECT grouping(year, territorygroup, category)::INT AS total_level, year, territorygroup AS region, category, {_FIGURES}
+SELECT grouping(year, territorygroup, category)::INT AS total_level,
+    year, territorygroup AS region, category, {_FIGURES}
 FROM sales LEFT JOIN last_salesterritory ON territoryid = territory_id
 GROUP BY CUBE (year, territorygroup, category) HAVING count(*) > 0
 """
@@ -159,7 +169,8 @@ DAILY_SALES = f"""
 WITH {SALES},
 days AS (
     SELECT territoryid AS territory_id, unnest((
-        SELECT generate_series(date_trunc('year', min(orderdate)), max(orderdate), INTERVAL 1 DAY) FROM last_salesorderheader
+        SELECT generate_series(date_trunc('year', min(orderdate)), max(orderdate), INTERVAL 1 DAY)
+        FROM last_salesorderheader
     ))::DATE AS order_date
     FROM last_salesterritory
 )
@@ -182,6 +193,37 @@ WINDOW there AS (PARTITION BY territory_id, year)
 QUALIFY row_number() OVER (there ORDER BY revenue DESC, product_id) <= 10
 """
 
+ABC_CLASSES = f"""
+WITH {SALES},
+ranked AS (
+    SELECT *, greatest(revenue, 0) AS earned, sum(earned) OVER () AS whole,
+        sum(earned) OVER (ORDER BY revenue DESC) AS reached, reached - sum(earned) OVER (PARTITION BY revenue) AS above
+    FROM (SELECT product_id, sum(net_revenue) AS revenue FROM sales GROUP BY product_id)
+)
+SELECT product_id, revenue, {percent("reached", "whole")} AS cumulative_pct,
+    CASE WHEN 100 * above < 80 * whole THEN 'A' WHEN 100 * above < 95 * whole THEN 'B' ELSE 'C' END AS abc_class
+FROM ranked
+"""
+
+_VOLUME_EFFECT = divide(f"((n.quantity - p.quantity) * {units('p.gross')})", "(p.quantity * 10000)", 4)
+
+REVENUE_BRIDGE = f"""
+WITH {SALES},
+yearly AS (
+    SELECT category, year, product_id, sum(gross_revenue) AS gross, {_FIGURES} FROM sales GROUP BY ALL
+),
+effects AS (
+    SELECT category, year, p.revenue AS before, n.revenue AS after, coalesce({_VOLUME_EFFECT}, 0) AS volume,
+        n.gross - p.gross - volume AS price, (n.revenue - n.gross) - (p.revenue - p.gross) AS discount
+    FROM yearly n FULL JOIN (SELECT * REPLACE (year + 1 AS year) FROM yearly) p USING (category, year, product_id)
+)
+SELECT category, year, coalesce(sum(before), 0) AS prior_revenue, sum(volume) AS volume_effect,
+    coalesce(sum(price), 0) AS price_effect, coalesce(sum(discount), 0) AS discount_effect,
+    coalesce(sum(after) FILTER (before IS NULL), 0) AS new_products,
+    coalesce(-sum(before) FILTER (after IS NULL), 0) AS lost_products, coalesce(sum(after), 0) AS revenue
+FROM effects WHERE year IN (SELECT year FROM sales) GROUP BY ALL
+"""
+
 RESTATED_MONTHS = f"""
 WITH {WAREHOUSE},
 summaries AS (
@@ -209,10 +251,12 @@ FROM (
 COHORT_RETENTION = f"""
 WITH {SALES},
 cohorts AS (
-    SELECT customer_id, date_trunc('quarter', min(order_date))::DATE AS cohort, count(*) OVER (PARTITION BY cohort) AS size
+    SELECT customer_id, date_trunc('quarter', min(order_date))::DATE AS cohort,
+        count(*) OVER (PARTITION BY cohort) AS size
     FROM sales GROUP BY customer_id
 )
-SELECT cohort, date_diff('quarter', cohort, order_date)::INT AS quarters_since, count(DISTINCT customer_id) AS customers,
+SELECT cohort, date_diff('quarter', cohort, order_date)::INT AS quarters_since,
+    count(DISTINCT customer_id) AS customers,
     sum(net_revenue) AS revenue, {percent("count(DISTINCT customer_id)", "max(size)")} AS retention_pct
 FROM sales JOIN cohorts USING (customer_id) GROUP BY cohort, quarters_since
 """

@@ -25,18 +25,22 @@ from starmart.plans.warehouse import Star
 
 
 def revenue() -> Column:
+    """The sum of net revenue."""
     return total("net_revenue").alias("revenue")
 
 
 def orders() -> Column:
+    """The exact number of distinct orders."""
     return F.count_distinct("order_id").alias("orders")
 
 
 def units() -> Column:
+    """The sum of quantities."""
     return F.sum("quantity").alias("quantity")
 
 
 def order_year() -> Column:
+    """The year of the order, for grouping."""
     return F.year("order_date").alias("year")
 
 
@@ -162,6 +166,7 @@ def customer_rfm(star: Star, as_of: date) -> DataFrame:
 def seasonality(star: Star) -> DataFrame:
     """Sales per quarter, its share of the year, and an index against that quarter's mean over all years."""
     amount, same_quarter = F.col("revenue"), Window.partitionBy("quarter")
+    index = percentage(amount * F.count("*").over(same_quarter), F.sum(amount).over(same_quarter))
     quarters = (
         star.read(FACT_SALES)
         .groupBy(order_year(), F.quarter("order_date").alias("quarter"))
@@ -176,7 +181,7 @@ def seasonality(star: Star) -> DataFrame:
         "revenue",
         quotient(amount, F.col("lines"), 2).alias("avg_line_revenue"),
         _share_of_year().alias("year_share_pct"),
-        percentage(amount * F.count("*").over(same_quarter), F.sum(amount).over(same_quarter)).alias("seasonality_index"),
+        index.alias("seasonality_index"),
     ).orderBy("year", "quarter")
 
 

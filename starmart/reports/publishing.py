@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from starmart.functions.money import MONEY
 from starmart.operators.joins import lookup
 from starmart.plans import model
-from starmart.plans.warehouse import Star, Warehouse
+from starmart.plans.warehouse import Snapshot, Star, Warehouse
 from starmart.reports.kpis import order_year, standard_reports
 from starmart.session import concurrently
+from starmart.storage.files import as_pattern
 from starmart.storage.schema import Partitioning, TableSpec, fields
+from starmart.storage.scratch import Scratch
 from starmart.storage.table import Table
 
 WIDE_SALES = TableSpec(
@@ -34,29 +36,31 @@ _LABELS = {
     model.DIM_PROMOTION: ("description as promotion",),
 }
 
-
-class _Pinned:
-    """A warehouse whose tables are opened once, so that all reports show the same moment."""
-
-    def __init__(self, warehouse: Warehouse):
-        self.read = cache(warehouse.read)
-        for spec in (model.FACT_SALES, *model.DIMENSIONS):
-            self.read(spec)
+# The fact columns that the standard reports use.
+_REPORTED = (
+    "order_id", "order_date", "product_key", "customer_key", "salesperson_key", "territory_key", "promotion_key",
+    "quantity", "gross_revenue", "net_revenue", "cost", "profit",
+)
 
 
 def run_reports(warehouse: Warehouse, folder: str, as_of: date) -> dict[str, DataFrame]:
     """Write the ten standard reports to new subfolders and return their written rows by name.
 
-    Each report's part files, taken in name order, hold its rows in the report's order.
+    All reports show the same moment. Each one's part files, in name order, hold its rows in its order.
     """
-    spark, star, reports = warehouse.spark, _Pinned(warehouse), standard_reports(as_of)
+    spark, star, reports = warehouse.spark, warehouse.snapshot(), standard_reports(as_of)
 
     def deliver(name: str) -> DataFrame:
         rows = reports[name](star)
         rows.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
-
-    return dict(zip(reports, concurrently(spark, [partial(deliver, name) for name in reports])))
+        return spark.read.schema(rows.schema).parquet(as_pattern(f"{folder}/{name}"))
+
+    with Scratch(spark) as scratch:
+        if warehouse.table(model.FACT_SALES).state.corrections:
+            # Applying waiting corrections is a join of the whole fact, so it is done once and not ten times.
+            corrected = scratch.keep(star.read(model.FACT_SALES).select(*_REPORTED))
+            star = Snapshot({**star.tables, model.FACT_SALES: corrected})
+        return dict(zip(reports, concurrently(spark, [partial(deliver, name) for name in reports])))
 
 
 def export_wide_sales(star: Star, location: str) -> Table:

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import or_zero
 from starmart.operators.joins import union_all
-from starmart.plans.queries import replay, scheduled_run
+from starmart.plans.replay import replay, scheduled_run
 from starmart.plans.source_star import SourceStar
-from starmart.reports import breakdowns, customers, kpis, publishing
+from starmart.reports import breakdowns, customers, kpis, products, publishing, summary
 from starmart.schedule import REPORT_DAY, RUN_TIMES
 from starmart.sources.source import parquet_source
 from starmart.storage.scratch import Scratch
@@ -16,6 +16,7 @@ _REVENUE_COLUMNS = {"kpi_discount_impact": "net_revenue", "kpi_customer_rfm": "m
 
 
 def latest_star(spark: SparkSession, sf_dir: str) -> SourceStar:
+    """The star schema as a view of the extracts."""
     return SourceStar(parquet_source(spark, sf_dir))
 
 
@@ -102,13 +103,23 @@ def top_products_by_territory(spark: SparkSession, sf_dir: str) -> DataFrame:
     return breakdowns.top_products_by_territory(latest_star(spark, sf_dir))
 
 
+def product_abc_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every sold product in class A, B or C by its place in the running total of revenue."""
+    return products.abc_classes(latest_star(spark, sf_dir))
+
+
+def revenue_bridge(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each category's yearly change in revenue, split into volume, price, discount, and new and lost products."""
+    return products.revenue_bridge(latest_star(spark, sf_dir))
+
+
 def monthly_summary_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep a monthly summary in step with the scheduled loads; shows the months each run adds or restates."""
     source, location = parquet_source(spark, sf_dir), Scratch(spark).folder()
     after_each_run = []
     for run_at in RUN_TIMES:
-        summary = breakdowns.refresh_monthly_summary(scheduled_run(source, location, run_at))
-        after_each_run.append(summary.select(F.lit(run_at.date()).alias("run_date"), "*"))
+        months = summary.refresh_monthly_summary(scheduled_run(source, location, run_at))
+        after_each_run.append(months.select(F.lit(run_at.date()).alias("run_date"), "*"))
 
     figures = F.struct("line_count", "orders", "revenue")
     return (

@@ -7,8 +7,12 @@ _STAGED = {table: f"count(*), max(modifieddate) FROM last_{table}" for table in
     for table in ("productsubcategory", "personcontact", "entityaddress")
 }
 _PER_TABLE = " UNION ALL ".join(
-    f"SELECT '{table}', (SELECT count(*) FROM {table}), (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})), {staged}"
+    f"""SELECT '{table}', (SELECT count(*) FROM {table}),
+        (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})), {staged}"""
     for table, staged in _STAGED.items()
 )
 
-STAGING_SUMMARY = f"WITH {LATEST} FROM ({_PER_TABLE}) t(table_name, rows_read, distinct_rows, staged_rows, newest_stamp)"
+STAGING_SUMMARY = f"""
+WITH {LATEST}
+FROM ({_PER_TABLE}) t(table_name, rows_read, distinct_rows, staged_rows, newest_stamp)
+"""

@@ -7,12 +7,15 @@ is read by a single task, so a large table should be dumped into many files.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.session import concurrently
+from starmart.sources.catalog import SOURCE_TABLES
+from starmart.sources.source import Source, SourceError
 from starmart.storage.schema import Field, Partitioning, TableSpec
 from starmart.storage.table import Table
 
@@ -43,6 +46,22 @@ def ingest_dump(spark: SparkSession, dump: str, spec: TableSpec, location: str)
     return table.read(["typed"]).drop("malformed_line"), table.read(["malformed"]).select("malformed_line")
 
 
+def dump_source(spark: SparkSession, folder: str, location: str) -> Source:
+    """Ingest an archive that has a subfolder of dump files per table, and return it as a source.
+
+    A load would never notice a row that was set aside, so here a malformed line is an error.
+    """
+
+    def ingest(spec: TableSpec) -> DataFrame:
+        typed, malformed = ingest_dump(spark, f"{folder}/{spec.name}", spec, location)
+        if count := malformed.count():
+            raise SourceError(f"the dump of {spec.name} has {count} malformed lines; `ingest_dump` lists them")
+        return typed
+
+    tables = dict(zip(SOURCE_TABLES, concurrently(spark, [partial(ingest, spec) for spec in SOURCE_TABLES.values()])))
+    return Source(spark, lambda table: tables[table])
+
+
 def _typed(value: Column, field: Field) -> Column:
     """The value in its declared type, or null if it cannot be read."""
     if field.type != "string":

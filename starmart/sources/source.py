@@ -40,6 +40,10 @@ class Source:
             return latest_rows(rows, [SOURCE_TABLES[table].id], EXTRACT_DAY)
         return rows if table in HISTORY_TABLES else rows.distinct()
 
+    def arrivals(self, table: str) -> DataFrame:
+        """Each id of an archived table and the day it was first extracted, `arrived_on`."""
+        return self.rows(table).groupBy(SOURCE_TABLES[table].id).agg(F.min(EXTRACT_DAY).alias("arrived_on"))
+
     def seen_on(self, day: date) -> Source:
         """The source without anything extracted after `day`."""
 
@@ -60,6 +64,7 @@ def table_path(folder: str, table: str) -> str:
 
 
 def require_columns(found: list[str], declared: list[str], where: str) -> None:
+    """Raise unless the table at `where` has every declared column, in any case."""
     present = {name.lower() for name in found}
     if missing := [name for name in declared if name not in present]:
         raise SourceError(f"source table {where} lacks the columns {', '.join(missing)}")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The default of a column that records when its row was written.
 RUN_TIME = "timestamp_ntz'{run_at}'"
 
 
@@ -28,6 +29,7 @@ class Field:
 
 
 def text(name: str, max_length: int = 100, required: bool = False) -> Field:
+    """A text column with a limit on its length in code points."""
     return Field(name, "string", required=required, max_length=max_length)
 
 
@@ -89,13 +91,3 @@ def conform(rows: DataFrame, spec: TableSpec, run_at: datetime | None = None, ke
         return f"{cast}({origin} as {field.type}) as `{field.name}`"
 
     return rows.selectExpr(*map(value, spec.fields), *keep)
-
-
-def overlay(rows: DataFrame, updates: DataFrame, id_column: str, computed: Mapping[str, str] | None = None) -> DataFrame:
-    """Where `updates` holds a row's id, take its columns from there, nulls included, and `computed` from SQL."""
-    new = {name: f"`_new_{name}`" for name in updates.columns if name != id_column}
-    updates = updates.selectExpr(f"`{id_column}`", "true as _updated", *[f"`{name}` as {new[name]}" for name in new])
-    new.update(computed or {})
-    return rows.join(updates, id_column, "left").selectExpr(*[
-        f"if(_updated, {new[name]}, `{name}`) as `{name}`" if name in new else f"`{name}`" for name in rows.columns
-    ])

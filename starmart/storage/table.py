@@ -7,7 +7,7 @@ change and never in between. Nothing is deleted, and a table has one writer at a
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from copy import copy
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.session import concurrently
 from starmart.storage.files import Revisions, as_pattern, child_names, size_of
-from starmart.storage.schema import TableSpec, conform, overlay
+from starmart.storage.schema import TableSpec, conform
 
 
 @dataclass(frozen=True)
@@ -46,6 +46,18 @@ class TableState:
     note: dict = field(default_factory=dict)
 
 
+def overlay(
+    rows: DataFrame, updates: DataFrame, id_column: str, computed: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Where `updates` holds a row's id, take its columns from there, nulls included, and `computed` from SQL."""
+    new = {name: f"`_new_{name}`" for name in updates.columns if name != id_column}
+    updates = updates.selectExpr(f"`{id_column}`", "true as _updated", *[f"`{name}` as {new[name]}" for name in new])
+    new.update(computed or {})
+    return rows.join(updates, id_column, "left").selectExpr(
+        *[f"if(_updated, {new[name]}, `{name}`) as `{name}`" if name in new else f"`{name}`" for name in rows.columns]
+    )
+
+
 class Table:
     """A stored table as it was when opened, plus the changes published through this object."""
 
@@ -74,6 +86,7 @@ class Table:
         return [f"{self.path}/{folder}" for name in wanted for folder in self.state.folders.get(name, ())]
 
     def read(self, partitions: Collection[str] | None = None, corrected: bool = True) -> DataFrame:
+        """The rows of all or some partitions. Without `corrected`, updates that still wait are left out."""
         rows = self._scan(self.folders(partitions))
         return overlay(rows, self.corrections(), self.spec.id) if corrected and self.state.corrections else rows
 
@@ -116,7 +129,12 @@ class Table:
         added = set(self.preview(draft).folders()) - set(self.folders())
         return self._scan(sorted(added)) if added else None
 
+    def corrections_added_by(self, draft: TableState) -> DataFrame | None:
+        """The corrections of a draft, if it wrote any."""
+        return self.preview(draft).corrections() if draft.corrections != self.state.corrections else None
+
     def publish(self, draft: TableState, note: dict | None = None) -> Table:
+        """Make a draft visible, together with a note that its writer will find again after a crash."""
         state = draft if note is None else replace(draft, note=note)
         self._revisions.write(self._revision + 1, {"schema": self.spec.ddl, **asdict(state)})
         self._revision += 1

@@ -5,7 +5,8 @@ from starmart.duckdb_sql import LATEST, MEASURES, SALES, ratio, share
 CAUGHT_UP_FACTS = f"""
 WITH {LATEST},
 loadable AS (
-    SELECT DISTINCT salesorderdetailid AS line_id, d.extractdate, salesorderid AS order_id, orderdate::DATE AS order_date,
+    SELECT DISTINCT salesorderdetailid AS line_id, d.extractdate, salesorderid AS order_id,
+        orderdate::DATE AS order_date,
         productid AS product_id, customerid AS customer_id, s.businessentityid AS salesperson_id,
         t.territoryid AS territory_id, o.specialofferid AS promotion_id, {MEASURES},
         {share("h.freight")} AS freight, {share("taxamt")} AS tax

@@ -45,9 +45,10 @@ def match_order_lines(feed: ChangeFeed, location: str) -> DataFrame:
     def match(rows: DataFrame) -> DataFrame:
         lines = latest_rows(rows.select(_LINE_COLUMNS), ["line_id"], EXTRACT_DAY)
         arrived = headers.read().withColumnRenamed(EXTRACT_DAY, "header_extract")
-        return lookup(lines, arrived, "order_id", "left").withColumns(
-            {"matched": F.isnotnull("header_extract"), "changed_at": F.greatest("line_modified_at", "order_modified_at")}
-        )
+        return lookup(lines, arrived, "order_id", "left").withColumns({
+            "matched": F.isnotnull("header_extract"),
+            "changed_at": F.greatest("line_modified_at", "order_modified_at"),
+        })
 
     def apply(batch: DataFrame, _: int) -> None:
         with Scratch(feed.spark) as scratch:
@@ -63,7 +64,9 @@ def match_order_lines(feed: ChangeFeed, location: str) -> DataFrame:
         facts.as_lines(feed.stream("salesorderdetail"), EXTRACT_DAY).select(_LINE_COLUMNS),
     ])
     drain(both, f"{matches.path}/checkpoint", apply)
-    return matches.read().select("line_id", "order_id", "matched", "order_date", "customer_id", "quantity", "changed_at")
+    return matches.read().select(
+        "line_id", "order_id", "matched", "order_date", "customer_id", "quantity", "changed_at"
+    )
 
 
 def _latest_per_order(rows: DataFrame) -> DataFrame:

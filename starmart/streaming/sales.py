@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.money import TOTAL, net_revenue, quotient
-from starmart.operators.joins import among, union_all
+from starmart.operators.joins import among
 from starmart.operators.merge import fold_in, stored_rows
 from starmart.operators.temporal import latest_rows
 from starmart.plans import facts, model
 from starmart.plans.source_star import SourceStar
-from starmart.reports.breakdowns import MONTHLY_SUMMARY, restate_months
+from starmart.reports.summary import MONTHLY_SUMMARY, restate_months
 from starmart.sources.catalog import EXTRACT_DAY
 from starmart.sources.source import Source
 from starmart.storage.schema import TableSpec, conform, fields
@@ -52,8 +52,9 @@ def catch_up_sales(feed: ChangeFeed, location: str) -> DataFrame:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         lines = facts.as_lines(batch, f"{EXTRACT_DAY} as first_extract", f"{EXTRACT_DAY} as last_extract")
+        loadable = _as_facts(lines, _lookups(feed, lines, batch_id))
         with Scratch(feed.spark) as scratch:
-            table.commit(fold_in(table, _as_facts(lines, _lookups(feed, lines, batch_id)), _first_ties_last_measures, scratch))
+            table.commit(fold_in(table, loadable, _first_ties_last_measures, scratch))
 
     drain(feed.stream("salesorderdetail"), f"{table.path}/checkpoint", apply)
     return table.read().drop("first_extract", "last_extract")
@@ -74,11 +75,12 @@ def follow_monthly_revenue(feed: ChangeFeed, location: str) -> DataFrame:
             {"order_date": F.when(F.col("is_sale"), F.col("order_date")), "net_revenue": net_revenue()}
         )
         with Scratch(feed.spark) as scratch:
-            draft = lines_table.write(fold_in(lines_table, conform(contributions, LINE_REVENUE), _latest_per_line, scratch))
+            change = fold_in(lines_table, conform(contributions, LINE_REVENUE), _latest_per_line, scratch)
+            draft = lines_table.write(change)
         # The totals are published first: a repeated batch must still see the months its lines have left.
         updated = lines_table.preview(draft)
-        old_and_new = [stored_rows(lines_table, lines), lines_table.rows_added_by(draft), updated.corrections()]
-        restate_months(totals, updated.read(), union_all(rows for rows in old_and_new if rows is not None))
+        changed = stored_rows(lines_table, lines).union(stored_rows(updated, lines)) if batch_id else None
+        restate_months(totals, updated.read().where("order_date is not null"), changed)
         lines_table.publish(draft)
 
     drain(feed.stream("salesorderdetail"), f"{lines_table.path}/checkpoint", apply)
@@ -90,21 +92,27 @@ def _lookups(feed: ChangeFeed, lines: DataFrame, batch_id: int) -> Source:
     source = feed.static()
     if not batch_id:
         return source
-    return source.with_rows({"salesorderheader": among(source.rows("salesorderheader"), "salesorderid", lines.select("order_id"))})
+    named = among(source.rows("salesorderheader"), "salesorderid", lines.select("order_id"))
+    return source.with_rows({"salesorderheader": named})
 
 
 def _as_facts(lines: DataFrame, source: Source) -> DataFrame:
+    """The loadable rows as facts. The id of a salesperson, territory or offer that does not exist becomes null."""
     sales = facts.with_keys(facts.sales(source, lines), SourceStar(source), *_OPTIONAL_DIMENSIONS)
     known_ids = sales.withColumns({dimension.id: F.col(dimension.key) for dimension in _OPTIONAL_DIMENSIONS})
     return conform(facts.with_allocations(facts.with_measures(known_ids)), STREAMED_SALES)
 
 
 def _first_ties_last_measures(rows: DataFrame) -> DataFrame:
-    from_last = (*facts.REFRESHED_MEASURES, "last_extract")
-    return rows.groupBy("line_id").agg(*[
-        (F.max_by(name, "last_extract") if name in from_last else F.min_by(name, "first_extract")).alias(name)
-        for name in rows.drop("line_id").columns
-    ])
+    """One row per line: the refreshed measures of its last row and everything else from its first."""
+    from_last = [*facts.REFRESHED_MEASURES, "last_extract"]
+    from_first = [name for name in rows.columns if name not in ("line_id", *from_last)]
+    return (
+        rows.select("line_id", F.struct(*from_first).alias("first"), F.struct(*from_last).alias("last"))
+        .groupBy("line_id")
+        .agg(F.expr("min_by(first, first.first_extract) as first"), F.expr("max_by(last, last.last_extract) as last"))
+        .select("line_id", "first.*", "last.*")
+    )
 
 
 def _latest_per_line(rows: DataFrame) -> DataFrame:

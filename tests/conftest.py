@@ -3,7 +3,7 @@ import shutil
 
 import pytest
 
-from starmart.plans.queries import replay
+from starmart.plans.replay import replay
 from starmart.plans.warehouse import Warehouse
 from starmart.session import build_session
 from starmart.sources.source import parquet_source

@@ -71,7 +71,8 @@ def awkward_tables(seed):
 
     def stamp(day):
         age = rng.choice([1, 1, 1, 2, 2, 3, 12, 24, 24, 24 * 45, -5])
-        return rng.choices([datetime.combine(day, time()) - timedelta(hours=age), None, datetime(1900, 1, 1)], [45, 3, 1])[0]
+        usual = datetime.combine(day, time()) - timedelta(hours=age)
+        return rng.choices([usual, None, datetime(1900, 1, 1)], [45, 3, 1])[0]
 
     def history(table, ids, early=False, **columns):
         rows = []
@@ -126,17 +127,24 @@ def awkward_tables(seed):
             "specialoffer", range(1, 8), early=True, description=words, discountpct=one_of("0", "0.05", "0.0333", "10"),
             type=words, category=short, startdate=moment, enddate=moment, minqty=one_of(0, 2), maxqty=one_of(3, None),
         ),
-        "productsubcategory": [{"productsubcategoryid": n, "name": words(), "categoryname": short()} for n in range(1, 12)],
+        "productsubcategory": [
+            {"productsubcategoryid": n, "name": words(), "categoryname": short()} for n in range(1, 12)
+        ],
         "personcontact": [
             {
                 "businessentityid": rng.randrange(1, 45),
-                "emailaddress": rng.choice([None, "", f" M{n % 50}@example.com", f"m{n % 50}@example.com", "É@x", "é@x"]),
+                "emailaddress": rng.choice(
+                    [None, "", f" M{n % 50}@example.com", f"m{n % 50}@example.com", "É@x", "é@x"]
+                ),
                 "phonenumber": rng.choice([None, None, " ", "000", f"555-{n % 70}", "5" * 26]),
             }
             for n in range(80)
         ],
         "entityaddress": [
-            {"businessentityid": rng.randrange(1, 60), "addressid": n, "city": words(), "postalcode": short(), "statename": words()}
+            {
+                "businessentityid": rng.randrange(1, 60), "addressid": n,
+                "city": words(), "postalcode": short(), "statename": words(),
+            }
             for n in range(70)
         ] * 2,
     }

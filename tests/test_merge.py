@@ -5,8 +5,8 @@ from datetime import date, datetime
 import pytest
 
 from starmart.operators.constraints import ConstraintError
-from starmart.operators.keys import assign_keys
 from starmart.operators.merge import commit_unique, insert_absent, stage_batch, upsert
+from starmart.operators.ordering import assign_keys
 from starmart.operators.versions import STAMP, add_versions, audit_validity, stage_versions, versioned_table
 from starmart.plans.maintenance import compact
 from starmart.storage.schema import Partitioning, TableSpec, conform, fields
@@ -72,7 +72,8 @@ def test_scattered_updates_wait_beside_the_table_until_it_is_compacted(items, me
 @pytest.mark.parametrize("max_corrections", [0, 0.01, 10])
 def test_random_merges_equal_a_dictionary(spark, items, merge, max_corrections):
     rng, table, expected, keys_given = random.Random(3), items(max_corrections), {}, 0
-    for columns, deletes in [(["a"], 0), (["a"], 0), (["a"], 0), (["b"], 0), (["b"], 0), (["shelf"], 0), (["a"], 0), (["a"], 3)]:
+    merges = [(["a"], 0), (["a"], 0), (["a"], 0), (["b"], 0), (["b"], 0), (["shelf"], 0), (["a"], 0), (["a"], 3)]
+    for columns, deletes in merges:
         ids = rng.sample(range(25), 12 + deletes)
         rows = [(id_, rng.randrange(4), rng.choice([None, "p", "q"]), rng.choice([None, "r", "s"])) for id_ in ids[:12]]
         delete = frame(spark, "id bigint", zip(ids[12:])) if deletes else None

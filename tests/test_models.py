@@ -72,7 +72,8 @@ def test_distinct_estimates_are_close_at_every_level(spark, folder):
 
 def test_percentiles_are_order_values_of_nearly_the_right_rank(spark, folder):
     exact = fetch(folder, """SELECT year, customer_type, list(value)
-        FROM (SELECT year, customer_type, order_id, sum(net_revenue) AS value FROM sales GROUP BY ALL) GROUP BY ALL ORDER BY 1, 2""")
+        FROM (SELECT year, customer_type, order_id, sum(net_revenue) AS value FROM sales GROUP BY ALL)
+        GROUP BY ALL ORDER BY 1, 2""")
     for row, (*group, values) in zip(tuples(queries.approx_ticket_percentiles(spark, folder)), exact, strict=True):
         assert row[:3] == (*group, len(values))
         for estimate, quantile in zip(row[3:], (0.5, 0.9, 0.99)):
@@ -87,7 +88,8 @@ def test_best_sellers_hold_their_bounds_with_more_products_than_counters(spark):
     lines = frame(spark, "product_id bigint", zip(random.Random(1).sample(ids, len(ids)))).repartition(5)
     found = {product: (estimate, lines) for product, estimate, lines in sketches.best_sellers(lines).collect()}
     assert {1, 2} <= found.keys() <= {1, 2, 3, 4}
-    assert all(lines == total and abs(estimate - frequent[id_]) <= total / 1000 for id_, (estimate, lines) in found.items())
+    for id_, (estimate, counted) in found.items():
+        assert counted == total and abs(estimate - frequent[id_]) <= total / 1000
 
 
 def test_components_of_long_chains_a_hub_and_random_edges(spark, scratch):
@@ -120,7 +122,8 @@ def test_identity_groups(spark, folder):
     edges = [(group[0], other) for (_, value), group in sharers.items() if value is not None for other in group]
     groups = lowest_connected([account for account, *_ in accounts], edges)
     sizes = Counter(groups.values())
-    assert tuples(queries.customer_identity_groups(spark, folder)) == sorted((id_, group, sizes[group]) for id_, group in groups.items())
+    expected = sorted((id_, group, sizes[group]) for id_, group in groups.items())
+    assert tuples(queries.customer_identity_groups(spark, folder)) == expected
 
 
 def test_a_contact_with_too_many_holders_links_nobody(source_of):
@@ -131,19 +134,22 @@ def test_a_contact_with_too_many_holders_links_nobody(source_of):
 
 
 def test_itemsets(spark, folder):
-    orders = [set(items) for (items,) in fetch(folder, "SELECT list(subcategory_id) FROM sales WHERE subcategory_id IS NOT NULL GROUP BY order_id")]
+    sold = fetch(folder, "SELECT list(subcategory_id) FROM sales WHERE subcategory_id IS NOT NULL GROUP BY order_id")
+    orders = [set(items) for (items,) in sold]
     expected, candidates = [], [(item,) for item in sorted(set().union(*orders))]
     while candidates:
         counts = {items: sum(basket.issuperset(items) for basket in orders) for items in candidates}
         frequent = [items for items in candidates if 100 * counts[items] >= len(orders)]
-        expected += [(",".join(map(str, items)), len(items), counts[items], counts[items] / len(orders)) for items in frequent]
+        for items in frequent:
+            expected.append((",".join(map(str, items)), len(items), counts[items], counts[items] / len(orders)))
         candidates = [(*a, b[-1]) for a, b in combinations(frequent, 2) if a[:-1] == b[:-1]]
     assert tuples(queries.basket_itemsets(spark, folder)) == sorted(expected)
 
 
 def test_a_set_exactly_at_the_support_threshold_counts(spark):
     sales = frame(spark, "order_id bigint, item bigint", enumerate([1] * 7 + [2] * 6 + [3] * 687))
-    assert tuples(baskets.frequent_itemsets(sales, "item", Fraction(1, 100)), "itemset", "orders") == [("1", 7), ("3", 687)]
+    itemsets = baskets.frequent_itemsets(sales, "item", Fraction(1, 100))
+    assert tuples(itemsets, "itemset", "orders") == [("1", 7), ("3", 687)]
 
 
 def test_customers_lie_nearest_to_their_own_cluster(spark, folder):
@@ -158,7 +164,9 @@ def test_customers_lie_nearest_to_their_own_cluster(spark, folder):
     assert np.mean(np.argmin(distances, axis=0) == cluster) >= 0.95
 
 
-@pytest.mark.parametrize("revenues, clusters", [([5], 1), ([-1, 0, 0], 1), ([5] * 9 + [7], 2), ([5] * 500 + [6, 10**12], 3)])
+@pytest.mark.parametrize(
+    "revenues, clusters", [([5], 1), ([-1, 0, 0], 1), ([5] * 9 + [7], 2), ([5] * 500 + [6, 10**12], 3)]
+)
 def test_few_different_customers_use_as_many_clusters_as_they_can(spark, revenues, clusters):
     sales = frame(spark, SALE_COLUMNS, [(n, n, NEW_YEAR, revenue) for n, revenue in enumerate(revenues)])
     found = {(max(row.revenue, 0), row.cluster) for row in segments.rfm_clusters(sales, TODAY).collect()}
@@ -168,7 +176,8 @@ def test_few_different_customers_use_as_many_clusters_as_they_can(spark, revenue
 def test_repeat_purchase_model_beats_its_baselines_on_the_held_out_period(spark, larger_folder):
     rows = tuples(queries.repeat_purchase_model(spark, larger_folder))
     past = f"FILTER (order_date < DATE '{NEW_YEAR}')"
-    assert [row[:4] for row in rows] == fetch(larger_folder, f"""SELECT customer_id, DATE '{NEW_YEAR}' - max(order_date) {past},
+    assert [row[:4] for row in rows] == fetch(larger_folder, f"""
+        SELECT customer_id, DATE '{NEW_YEAR}' - max(order_date) {past},
         count(DISTINCT order_id) {past} AS orders, bool_or(order_date BETWEEN DATE '{NEW_YEAR}' AND DATE '2025-06-29')
         FROM sales GROUP BY ALL HAVING orders > 0 ORDER BY 1""")
     _, recency, _, outcome, probability = np.array(rows, dtype=float).T
@@ -202,14 +211,17 @@ def test_forecast_is_the_least_squares_fit(spark, folder):
     expected = {}
     for territory in {territory for territory, _ in history}:
         fit, *_ = np.linalg.lstsq(design[:-6], [history.get((territory, period), 0) for period in periods[:-6]])
-        expected |= {(territory, period // 12, period % 12 + 1): value for period, value in zip(periods[-6:], design[-6:] @ fit)}
-    assert {row[:3]: row[3] for row in tuples(queries.territory_revenue_forecast(spark, folder))} == pytest.approx(expected)
+        for period, value in zip(periods[-6:], design[-6:] @ fit):
+            expected[territory, period // 12, period % 12 + 1] = value
+    forecasts = {row[:3]: row[3] for row in tuples(queries.territory_revenue_forecast(spark, folder))}
+    assert forecasts == pytest.approx(expected)
 
 
 def test_discount_response_is_the_least_squares_line(spark, folder):
     groups = fetch(folder, """SELECT subcategory_id, customer_type, list(line_discount::DOUBLE), list(quantity)
         FROM sales WHERE quantity > 0 AND subcategory_id IS NOT NULL GROUP BY ALL ORDER BY 1, 2""")
-    for row, (*group, discounts, quantities) in zip(tuples(queries.discount_response(spark, folder)), groups, strict=True):
+    rows = tuples(queries.discount_response(spark, folder))
+    for row, (*group, discounts, quantities) in zip(rows, groups, strict=True):
         line = tuple(np.polyfit(discounts, quantities, 1)[::-1]) if len(set(discounts)) > 1 else (None, None)
         assert row[:3] == (*group, len(discounts))
         assert row[3:] == pytest.approx(line, abs=1e-8)

@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.audits import queries as audits
-from starmart.operators.incremental import changed_since
 from starmart.operators.joins import lookup
 from starmart.operators.temporal import latest_rows
 from starmart.plans import queries as plans
 from starmart.reports import queries as reports
 from starmart.schedule import FIRST_RUN
+from starmart.sources.changes import changed_since
 from starmart.sources.source import parquet_source
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}

@@ -6,15 +6,16 @@ import pytest
 
 from starmart.audits import drift
 from starmart.operators.constraints import ConstraintError
-from starmart.operators.incremental import INITIAL_MARK, changed_since
+from starmart.operators.marks import INITIAL_MARK
 from starmart.plans import facts, loads, maintenance, model
 from starmart.plans.parking import PARKED_LINES
-from starmart.plans.queries import scheduled_run
 from starmart.plans.refresh import refresh
+from starmart.plans.replay import scheduled_run
 from starmart.plans.source_star import SourceStar
 from starmart.plans.warehouse import Warehouse, violations_log
-from starmart.reports import breakdowns, kpis
+from starmart.reports import kpis, summary
 from starmart.schedule import LAST_RUN
+from starmart.sources.changes import changed_since
 from starmart.sources.source import parquet_source
 from starmart.storage.table import Change, Table
 from tests.compare import rows_of, tuples
@@ -118,7 +119,8 @@ def test_only_a_stamp_after_the_mark_on_the_latest_row_is_a_change(source_of):
         line(4, day=SECOND),
         line(4, day=THIRD, modifieddate="2024-01-01"),
     ])
-    assert tuples(changed_since(source, "salesorderdetail", datetime.fromisoformat(mark)), "salesorderdetailid") == [(2,)]
+    changed = changed_since(source, "salesorderdetail", datetime.fromisoformat(mark))
+    assert tuples(changed, "salesorderdetailid") == [(2,)]
     assert changed_since(source, "salesorderdetail", None).isEmpty()
 
 
@@ -183,13 +185,13 @@ def test_facts_that_refer_to_no_dimension_row_are_refused(loaded):
 def test_after_repair_and_rekeying_the_warehouse_agrees_with_the_source(spark, awkward_folder, awkward_warehouse):
     source, warehouse = parquet_source(spark, awkward_folder), awkward_warehouse
     keys_before = dict(tuples(warehouse.read(model.FACT_SALES), "line_id", "sale_key"))
-    breakdowns.refresh_monthly_summary(warehouse)
+    summary.refresh_monthly_summary(warehouse)
 
     maintenance.repair_sales(source, warehouse, LAST_RUN)
     assert maintenance.repair_actions(source, warehouse).isEmpty()
     assert drift.monthly_reconciliation(source, warehouse).where("not agrees").isEmpty()
-    expected_summary = breakdowns.monthly_totals(SourceStar(source).read(model.FACT_SALES))
-    assert rows_of(breakdowns.refresh_monthly_summary(warehouse, rebuild=True)) == rows_of(expected_summary)
+    expected_summary = summary.monthly_totals(SourceStar(source).read(model.FACT_SALES))
+    assert rows_of(summary.refresh_monthly_summary(warehouse)) == rows_of(expected_summary)
 
     assert not maintenance.rekey_to_current(warehouse).isEmpty()
     assert maintenance.rekey_to_current(warehouse).isEmpty()
@@ -205,5 +207,6 @@ def test_the_calendar_starts_on_new_year_and_uses_iso_weeks(source_of):
     source = source_of(salesorderheader=[order(1, orderdate="2011-05-31"), order(2, orderdate="2014-06-30 23:59")])
     days = {row.date: row for row in SourceStar(source).read(model.DIM_DATE).collect()}
     assert (len(days), min(days)) == (1277, date(2011, 1, 1))
-    described = [(days[day].iso_week, days[day].day_name, days[day].is_weekend) for day in (date(2012, 1, 1), date(2013, 12, 30))]
+    turns_of_year = days[date(2012, 1, 1)], days[date(2013, 12, 30)]
+    described = [(day.iso_week, day.day_name, day.is_weekend) for day in turns_of_year]
     assert described == [(52, "Domingo", True), (1, "Segunda", False)]

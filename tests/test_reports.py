@@ -32,7 +32,8 @@ def column(report, name):
 
 
 def test_monthly_change_spans_gaps_and_has_no_percentage_after_zero(star_of):
-    star = star_of([(50, {"orderdate": "2025-04-01"}), (100, {"orderdate": "2025-01-31"}), (0, {"orderdate": "2025-03-01"})])
+    amounts = {"2025-04-01": 50, "2025-01-31": 100, "2025-03-01": 0}
+    star = star_of([(amount, {"orderdate": day}) for day, amount in amounts.items()])
     assert [tuple(row)[2:] for row in kpis.monthly_revenue(star).collect()] == [
         ("Janeiro", 100, None, None), ("Março", 0, -100, -100), ("Abril", 50, 50, None),
     ]
@@ -50,7 +51,9 @@ def test_quota_bands_use_unrounded_revenue_and_missing_attainment_sorts_first(st
     cases = [(10, None), (10, 0), (100, 100), (80, 100), ("79.9999", 100)]
     star = star_of(
         [(amount, {"salespersonid": n}) for n, (amount, _) in enumerate(cases)],
-        salesperson=[delivered(businessentityid=n, salesquota=quota, isemployee=True) for n, (_, quota) in enumerate(cases)],
+        salesperson=[
+            delivered(businessentityid=n, salesquota=quota, isemployee=True) for n, (_, quota) in enumerate(cases)
+        ],
         person=[delivered(businessentityid=n, firstname="No.", lastname=str(n)) for n in range(len(cases))],
     )
     assert [(row.attainment_pct, row.status) for row in kpis.quota_attainment(star).collect()] == [
@@ -77,7 +80,8 @@ def test_customer_segments_at_their_edges(star_of):
 
 def test_seasonality_compares_a_quarter_with_the_same_quarter_of_other_years(star_of):
     sales = [(100, {"orderdate": "2023-02-01"}), (300, {"orderdate": "2023-05-01"}), (300, {"orderdate": "2024-03-31"})]
-    assert [(row.period, row.year_share_pct, row.seasonality_index) for row in kpis.seasonality(star_of(sales)).collect()] == [
+    report = kpis.seasonality(star_of(sales))
+    assert [(row.period, row.year_share_pct, row.seasonality_index) for row in report.collect()] == [
         ("Q1/2023", 25, 50), ("Q2/2023", 75, 100), ("Q1/2024", 100, 150),
     ]
 
@@ -108,7 +112,8 @@ def test_delivered_files_hold_each_report_in_its_order(awkward_warehouse, tmp_pa
 
 def test_a_repeated_export_replaces_the_earlier_one(star_of, tmp_path):
     def export(*years):
-        table = publishing.export_wide_sales(star_of([(1, {"orderdate": f"{year}-06-01"}) for year in years]), str(tmp_path))
+        star = star_of([(1, {"orderdate": f"{year}-06-01"}) for year in years])
+        table = publishing.export_wide_sales(star, str(tmp_path))
         return [Path(folder).name for folder in table.folders()], table.read().count()
 
     assert export(2023, 2024, 2024) == (["order_year=2023", "order_year=2024"], 3)

@@ -65,9 +65,10 @@ def copy_to_database(source):
     source.spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     subcategories, staff = source.latest("productsubcategory"), source.latest("salesperson")
     contacts, addresses = source.latest("personcontact"), source.latest("entityaddress")
-    tables = {remote: source.latest(table).withColumnsRenamed(REMOTE_COLUMNS) for table, remote in REMOTE_TABLES.items()} | {
-        "production.productsubcategory": subcategories.selectExpr("productsubcategoryid", "productsubcategoryid as productcategoryid", "name"),
-        "production.productcategory": subcategories.selectExpr("productsubcategoryid as productcategoryid", "categoryname as name"),
+    subcategories = subcategories.withColumn("productcategoryid", subcategories.productsubcategoryid)
+    tables = {remote: source.latest(table) for table, remote in REMOTE_TABLES.items()} | {
+        "production.productsubcategory": subcategories.drop("categoryname"),
+        "production.productcategory": subcategories.selectExpr("productcategoryid", "categoryname as name"),
         "sales.salesperson": staff.drop("isemployee", "jobtitle"),
         "humanresources.employee": staff.where("isemployee").select("businessentityid", "jobtitle"),
         "person.emailaddress": contacts.drop("phonenumber"),
@@ -78,7 +79,8 @@ def copy_to_database(source):
     }
     url = f"jdbc:derby:memory:{uuid4().hex}"
     for name, rows in tables.items():
-        rows.drop(EXTRACT_DAY).write.jdbc(f"{url};create=true", '"{}"."{}"'.format(*name.split(".")))
+        live = rows.drop(EXTRACT_DAY).withColumnsRenamed(REMOTE_COLUMNS)
+        live.write.jdbc(f"{url};create=true", '"{}"."{}"'.format(*name.split(".")))
     return Database(source.spark, url, connections=3)
 
 

@@ -65,7 +65,8 @@ def test_conform_fills_omitted_columns_but_keeps_supplied_nulls(spark):
     ))
     rows = frame(spark, "rate decimal(19,4), other int", [(None, 1), (Decimal(12), 1), (Decimal("0.5"), 1)])
     skipped_hour = datetime(2024, 9, 29, 2, 30, 0, 7)
-    assert tuples(conform(rows, spec, skipped_hour)) == [(rate, True, skipped_hour) for rate in (None, None, Decimal("0.5"))]
+    expected = [(rate, True, skipped_hour) for rate in (None, None, Decimal("0.5"))]
+    assert tuples(conform(rows, spec, skipped_hour)) == expected
 
 
 def test_scratch_space_removes_only_its_own_folder(spark):
@@ -79,8 +80,10 @@ def test_scratch_space_removes_only_its_own_folder(spark):
 
 def test_scratch_space_on_a_cluster_is_the_configured_shared_folder():
     def cluster_session(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
-    assert Scratch(cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})).folder().startswith("hdfs:///shared/starmart-")
+    configured = cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert Scratch(configured).folder().startswith("hdfs:///shared/starmart-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         Scratch(cluster_session({}))

@@ -81,12 +81,14 @@ def test_shuffled_repeated_and_interrupted_deliveries(spark, tmp_path, monkeypat
 
 def test_a_month_disappears_when_its_last_sale_moves_or_is_withdrawn(spark, tmp_path):
     orders = [order(month, orderdate=f"2025-0{month}-01") for month in (1, 2, 3)]
-    archive = Archive(tmp_path / "extracts", {HEADERS: orders, "product": [product()], "salescustomer": [customer()]}, [LINES])
+    tables = {HEADERS: orders, "product": [product()], "salescustomer": [customer()]}
+    archive = Archive(tmp_path / "extracts", tables, [LINES])
+    feed = ChangeFeed(spark, archive.folder, files_per_batch=1)
 
     def months_after(*files):
         for rows in files:
             archive.deliver(LINES, rows)
-        totals = sales.follow_monthly_revenue(ChangeFeed(spark, archive.folder, files_per_batch=1), str(tmp_path / "tables"))
+        totals = sales.follow_monthly_revenue(feed, str(tmp_path / "tables"))
         return tuples(totals, "month", "revenue")
 
     assert months_after([line(1, 1), line(2, 2)]) == [(1, 100), (2, 100)]
