@@ -33,8 +33,8 @@ ALLOCATION_GAPS = f"""
 WITH {LATEST}
 SELECT salesorderid AS order_id, count(salesorderdetailid) AS line_count,
     subtotal - coalesce(sum({NET}), 0) AS subtotal_gap,
-    freight - coalesce(sum({share("freight")}), 0) AS freight_gap,
-    taxamt - coalesce(sum({share("taxamt")}), 0) AS tax_gap
+    freight - coalesce(sum({share("freight", 38)}), 0) AS freight_gap,
+    taxamt - coalesce(sum({share("taxamt", 38)}), 0) AS tax_gap
 FROM last_salesorderheader LEFT JOIN last_salesorderdetail USING (salesorderid)
 GROUP BY salesorderid, subtotal, freight, taxamt
 """

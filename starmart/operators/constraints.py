@@ -55,10 +55,20 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def not_unique(rows: DataFrame, column: str, counted: str = "true") -> DataFrame:
-    """Values of a column that are null or not held by exactly one of the rows where `counted` holds."""
-    holders = rows.groupBy(column).agg(F.expr(f"count_if({counted}) as row_count"))
-    return holders.where(f"row_count != 1 or `{column}` is null")
+def not_unique(keys: Sequence[DataFrame]) -> DataFrame:
+    """Key values that are null or not held exactly once, with their row_count.
+
+    Each DataFrame has a key column and a second column that tells whether the row counts as holding
+    it. The keys are checked independently of each other, but in one aggregation.
+    """
+    columns = list(dict.fromkeys(rows.columns[0] for rows in keys))
+    is_null = " and ".join(f"`{name}` is null" for name in columns)
+    return (
+        union_all(rows.toDF(rows.columns[0], "_holds") for rows in keys)
+        .groupBy(*columns)
+        .agg(F.count_if("_holds").alias("row_count"))
+        .where(f"row_count != 1 or ({is_null})")
+    )
 
 
 def broken_references(rows: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:

@@ -7,7 +7,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
 
@@ -97,38 +97,39 @@ def upsert(
     if not batch.stored and delete is None:
         return insert_absent(table, batch)
 
-    spec, new_rows = table.spec, _new_rows(table, batch)
+    spec, computed = table.spec, computed or {}
     if columns is None:
-        columns = [name for name in spec.columns if name not in (spec.id, spec.key, LOADED_AT.name)]
+        columns = [name for name in spec.columns if name not in (spec.id, spec.key, LOADED_AT.name, *computed)]
     updates = batch.rows.where(f"{STORED} is not null").selectExpr(spec.id, *columns)
-    waiting = table.corrections()
-    if not computed and delete is None and table.can_correct(columns):
-        corrections = updates if waiting is None else updates.union(waiting.join(updates, spec.id, "left_anti"))
-        return Change(new_rows, inserted=batch.new, updated=batch.stored, corrections=corrections)
+    change = Change(_new_rows(table, batch), inserted=batch.new, updated=batch.stored)
+    if delete is None and table.can_correct([*columns, *computed]):
+        return replace(change, corrections=_merged_corrections(table, updates, computed))
 
-    rewritten = batch.partitions if waiting is None and delete is None else table.partitions
+    rewritten = table.partitions if table.state.corrections or delete is not None else batch.partitions
     stored = table.read(rewritten)
     kept = overlay(stored if delete is None else stored.join(delete, spec.id, "left_anti"), updates, spec.id, computed)
-    rows = kept if new_rows is None else union_all([kept, new_rows])
-    return Change(rows, replaces=rewritten, inserted=batch.new, updated=batch.stored)
+    return replace(change, rows=kept if change.rows is None else union_all([kept, change.rows]), replaces=rewritten)
 
 
-def fold_in(table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], scratch: Scratch) -> Change:
-    """Upsert what `combine` makes of some rows together with the stored rows of their ids.
+def fold_in(
+    table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], scratch: Scratch, by: str | None = None
+) -> Change:
+    """Upsert what `combine` makes of some rows together with the stored rows that share their id, or column `by`.
 
-    The rows may repeat ids, and `combine` reduces them to one per id. If it ignores their order and
-    repeats, as "keep the latest" does, then so does the table.
+    The rows hold each id once, and so does what `combine` returns. If it ignores order and repeats,
+    as "keep the latest" does, then so does the table.
     """
     if not table.partitions:
-        return Change(combine(rows))
+        return Change(rows)
     rows = scratch.keep(rows)
-    combined = combine(union_all([stored_rows(table, rows), rows]))
-    return upsert(table, stage_batch(table, combined, scratch, ids=rows.select(table.spec.id).distinct()))
+    combined = scratch.keep(combine(union_all([stored_rows(table, rows, by), rows])))
+    return upsert(table, stage_batch(table, combined, scratch, ids=combined.select(table.spec.id)))
 
 
-def stored_rows(table: Table, rows: DataFrame) -> DataFrame:
-    """What the table holds for the ids of the given rows."""
-    return among(table.read(), table.spec.id, rows.select(table.spec.id))
+def stored_rows(table: Table, rows: DataFrame, by: str | None = None) -> DataFrame:
+    """The table's rows that share their id, or the column `by`, with one of the given rows."""
+    column = by or table.spec.id
+    return among(table.read(), column, rows.select(column))
 
 
 def with_new_keys(table: Table, rows: DataFrame, row_count: int) -> DataFrame:
@@ -144,13 +145,13 @@ def audit_keys(table: Table, draft: TableState) -> None:
     that the draft leaves alone are not read again.
     """
     spec, written, corrected = table.spec, table.rows_added_by(draft), table.corrections_added_by(draft)
-    touched = [rows for rows in (written, corrected) if rows is not None]
-    if not touched:
-        return
-    findings = [not_unique(union_all(touched), spec.id, "is_current" if "is_current" in spec.columns else "true")]
-    if spec.key and written is not None:
-        findings.append(not_unique(written, spec.key))
-    require_none(union_all(findings), f"{spec.name} would hold a repeated or null key")
+    keys = [] if corrected is None else [corrected.selectExpr(spec.id, "true")]
+    if written is not None:
+        keys.append(written.selectExpr(spec.id, "is_current" if "is_current" in spec.columns else "true"))
+        if spec.key:
+            keys.append(written.selectExpr(spec.key, "true"))
+    if keys:
+        require_none(not_unique(keys), f"{spec.name} would hold a repeated or null key")
 
 
 def commit_unique(table: Table, change: Change) -> Table:
@@ -160,5 +161,13 @@ def commit_unique(table: Table, change: Change) -> Table:
     return table.publish(draft)
 
 
+def _merged_corrections(table: Table, updates: DataFrame, computed: Mapping[str, str]) -> DataFrame:
+    """The updates, and the waiting corrections that they do not supersede."""
+    id_column, waiting = table.spec.id, table.corrections()
+    if computed:
+        updates = overlay(stored_rows(table, updates), updates, id_column, computed).select(*updates.columns, *computed)
+    return updates if waiting is None else updates.union(waiting.join(updates, id_column, "left_anti"))
+
+
 def _new_rows(table: Table, batch: Batch) -> DataFrame | None:
     return with_new_keys(table, batch.rows.where(f"{STORED} is null"), batch.new) if batch.new else None

@@ -6,15 +6,14 @@ A span is a row with the days it was its id's latest: from `seen_from` up to but
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup, union_all
 
-FOREVER = date.max
-_ALWAYS = date(1600, 1, 1)
+# The open ends of a span, as SQL. They lie outside the years 1 to 9999, so no real day equals them.
+FOREVER = "date'+99999-01-01'"
+_ALWAYS = "date'-99999-01-01'"
 
 
 def latest_rows(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
@@ -33,7 +32,7 @@ def spans(rows: DataFrame, id_column: str, day: str) -> DataFrame:
     return (
         rows.distinct()
         .withColumnRenamed(day, "seen_from")
-        .withColumn("seen_until", F.coalesce(following, F.lit(FOREVER)))
+        .withColumn("seen_until", F.coalesce(following, F.expr(FOREVER)))
     )
 
 
@@ -44,7 +43,7 @@ def join_spans(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -
     """
     if how == "left":
         before_arrival = right.groupBy(on).agg(F.min("seen_from").alias("seen_until"))
-        right = union_all([right, before_arrival.withColumn("seen_from", F.lit(_ALWAYS))])
+        right = union_all([right, before_arrival.withColumn("seen_from", F.expr(_ALWAYS))])
     right = right.withColumnsRenamed({"seen_from": "_from", "seen_until": "_until"})
     return (
         lookup(left, right, on, how, where="_from < seen_until and seen_from < _until")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -49,6 +50,10 @@ class Partitioning:
     def column(self) -> Column:
         return F.expr(self.expression)
 
+    def depends_on(self, columns: Collection[str]) -> bool:
+        """Whether a change of these columns may move a row to another partition."""
+        return any(word in columns for word in re.findall(r"\w+", self.expression))
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -84,6 +89,9 @@ def conform(rows: DataFrame, spec: TableSpec, run_at: datetime | None = None, ke
     its column becomes null. Text is never cut.
     """
     supplied = set(rows.columns)
+    timed = [field.name for field in spec.fields if field.default == RUN_TIME and field.name not in supplied]
+    if timed and run_at is None:
+        raise ValueError(f"{spec.name} needs a run time to fill {', '.join(timed)}")
 
     def value(field: Field) -> str:
         origin = f"`{field.name}`" if field.name in supplied else field.default.format(run_at=run_at)

@@ -99,7 +99,7 @@ class Table:
     def can_correct(self, columns: Sequence[str]) -> bool:
         """Whether updates of these columns may wait: they move no row, and the waiting ones are alike and few."""
         spec, waiting = self.spec, self.state.corrections
-        if not spec.max_corrections or any(name in spec.partitioning.expression for name in columns):
+        if not spec.max_corrections or spec.partitioning.depends_on(columns):
             return False
         if not waiting:
             return True

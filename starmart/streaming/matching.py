@@ -53,11 +53,11 @@ def match_order_lines(feed: ChangeFeed, location: str) -> DataFrame:
     def apply(batch: DataFrame, _: int) -> None:
         with Scratch(feed.spark) as scratch:
             batch = scratch.keep(batch)
-            new_headers = batch.where("line_id is null").select(HEADERS.columns)
+            new_headers = _latest_per_order(batch.where("line_id is null").select(HEADERS.columns))
             new_lines = batch.where("line_id is not null").select(_LINE_COLUMNS)
             headers.commit(fold_in(headers, new_headers, _latest_per_order, scratch))
             affected = among(matches.read(), "order_id", new_headers.select("order_id")).select(_LINE_COLUMNS)
-            matches.commit(fold_in(matches, new_lines.union(affected), match, scratch))
+            matches.commit(fold_in(matches, match(new_lines.union(affected)), match, scratch))
 
     both = union_all([
         facts.as_orders(feed.stream("salesorderheader"), EXTRACT_DAY).select(HEADERS.columns),

@@ -1,25 +1,25 @@
 """Product prices and costs over time, ordered by the source's stamps and not by arrival."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starmart.functions.money import MONEY
-from starmart.operators.joins import union_all
+from starmart.operators.merge import fold_in
 from starmart.operators.temporal import latest_rows
 from starmart.operators.versions import chain_versions
 from starmart.sources.catalog import EXTRACT_DAY
-from starmart.storage.schema import Partitioning, TableSpec, fields
-from starmart.storage.table import Change, Table
+from starmart.storage.schema import TableSpec, fields
+from starmart.storage.scratch import Scratch
+from starmart.storage.table import Table
 from starmart.streaming.feed import ChangeFeed, drain
 
 PRICE_HISTORY = TableSpec(
     "streamed_price_history",
     fields(
-        product_id="bigint", valid_from="timestamp_ntz", valid_to="timestamp_ntz", is_current="boolean",
-        product_name="string", list_price=MONEY, standard_cost=MONEY, **{EXTRACT_DAY: "date"},
+        version_id="string", product_id="bigint", valid_from="timestamp_ntz", valid_to="timestamp_ntz",
+        is_current="boolean", product_name="string", list_price=MONEY, standard_cost=MONEY, **{EXTRACT_DAY: "date"},
     ),
-    id="product_id",
-    partitioning=Partitioning("bucket", "pmod(hash(product_id), 16)"),
+    id="version_id",
+    max_corrections=0.1,
 )
 
 
@@ -27,10 +27,12 @@ def follow_price_history(feed: ChangeFeed, location: str) -> DataFrame:
     """Fit the delivered product rows into the stored history, and return it.
 
     Each stamp starts a version. A late row splits the version it falls into, and of two rows with
-    the same stamp the later extract wins. Rows without a stamp have no place in time.
+    the same stamp the later extract wins. Rows without a stamp have no place in time. A batch
+    rewrites the versions of its own products only.
     """
     table = Table(feed.spark, location, PRICE_HISTORY).create()
     changes = feed.stream("product").where("modifieddate is not null").selectExpr(
+        "concat(productid, '@', modifieddate) as version_id",
         "productid as product_id",
         "modifieddate as valid_from",
         "name as product_name",
@@ -40,14 +42,12 @@ def follow_price_history(feed: ChangeFeed, location: str) -> DataFrame:
     )
 
     def apply(batch: DataFrame, _: int) -> None:
-        buckets = batch.agg(F.collect_set(PRICE_HISTORY.partitioning.column.cast("string"))).first()[0]
-        stored, changed = table.read(buckets), batch.select("product_id").distinct()
-        rebuilt = _in_stamp_order(union_all([stored.join(changed, "product_id", "left_semi"), batch]))
-        table.commit(Change(union_all([stored.join(changed, "product_id", "left_anti"), rebuilt]), replaces=buckets))
+        with Scratch(feed.spark) as scratch:
+            table.commit(fold_in(table, _in_stamp_order(batch), _in_stamp_order, scratch, by="product_id"))
 
     drain(changes, f"{table.path}/checkpoint", apply)
-    return table.read().drop(EXTRACT_DAY)
+    return table.read().drop("version_id", EXTRACT_DAY)
 
 
 def _in_stamp_order(rows: DataFrame) -> DataFrame:
-    return chain_versions(latest_rows(rows, ["product_id", "valid_from"], EXTRACT_DAY), "product_id", "valid_from")
+    return chain_versions(latest_rows(rows, ["version_id"], EXTRACT_DAY), "product_id", "valid_from")

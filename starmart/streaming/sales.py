@@ -40,6 +40,10 @@ LINE_REVENUE = TableSpec(
 MONTHLY_REVENUE = TableSpec("streamed_monthly_revenue", MONTHLY_SUMMARY.fields)
 
 _OPTIONAL_DIMENSIONS = (model.DIM_SALESPERSON, model.DIM_TERRITORY, model.DIM_PROMOTION)
+_PRICING = (EXTRACT_DAY, "quantity", "unit_price", "line_discount", "unit_cost")
+_TIES = ("order_id", *map(model.natural_id, model.DIMENSIONS))
+_ORDER_AMOUNTS = ("subtotal", "order_freight", "order_tax")
+_FROM_LAST = (*facts.REFRESHED_MEASURES, "last_extract")
 
 
 def catch_up_sales(feed: ChangeFeed, location: str) -> DataFrame:
@@ -51,7 +55,7 @@ def catch_up_sales(feed: ChangeFeed, location: str) -> DataFrame:
     table = Table(feed.spark, location, STREAMED_SALES).create()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        lines = facts.as_lines(batch, f"{EXTRACT_DAY} as first_extract", f"{EXTRACT_DAY} as last_extract")
+        lines = facts.as_lines(batch, EXTRACT_DAY)
         loadable = _as_facts(lines, _lookups(feed, lines, batch_id))
         with Scratch(feed.spark) as scratch:
             table.commit(fold_in(table, loadable, _first_ties_last_measures, scratch))
@@ -66,25 +70,22 @@ def follow_monthly_revenue(feed: ChangeFeed, location: str) -> DataFrame:
     A line's later row replaces its contribution or withdraws it. Only the months in which some
     line changed are added up again, which keeps the count of distinct orders exact.
     """
-    lines_table = Table(feed.spark, location, LINE_REVENUE).create()
-    totals = Table(feed.spark, location, MONTHLY_REVENUE).create()
+    per_line = Table(feed.spark, location, LINE_REVENUE).create()
+    per_month = Table(feed.spark, location, MONTHLY_REVENUE).create()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         lines = facts.as_lines(batch, EXTRACT_DAY)
-        contributions = facts.with_sale_details(lines, _lookups(feed, lines, batch_id), "left").withColumns(
-            {"order_date": F.when(F.col("is_sale"), F.col("order_date")), "net_revenue": net_revenue()}
-        )
+        contributions = _as_contributions(lines, _lookups(feed, lines, batch_id))
         with Scratch(feed.spark) as scratch:
-            change = fold_in(lines_table, conform(contributions, LINE_REVENUE), _latest_per_line, scratch)
-            draft = lines_table.write(change)
+            draft = per_line.write(fold_in(per_line, contributions, _latest_per_line, scratch))
         # The totals are published first: a repeated batch must still see the months its lines have left.
-        updated = lines_table.preview(draft)
-        changed = stored_rows(lines_table, lines).union(stored_rows(updated, lines)) if batch_id else None
-        restate_months(totals, updated.read().where("order_date is not null"), changed)
-        lines_table.publish(draft)
+        updated = per_line.preview(draft)
+        changed = stored_rows(per_line, lines).union(stored_rows(updated, lines)) if batch_id else None
+        restate_months(per_month, updated.read().where("order_date is not null"), changed)
+        per_line.publish(draft)
 
-    drain(feed.stream("salesorderdetail"), f"{lines_table.path}/checkpoint", apply)
-    return totals.read().drop("line_count").withColumn("avg_ticket", quotient(F.col("revenue"), F.col("orders"), 2))
+    drain(feed.stream("salesorderdetail"), f"{per_line.path}/checkpoint", apply)
+    return per_month.read().drop("line_count").withColumn("avg_ticket", quotient(F.col("revenue"), F.col("orders"), 2))
 
 
 def _lookups(feed: ChangeFeed, lines: DataFrame, batch_id: int) -> Source:
@@ -97,22 +98,39 @@ def _lookups(feed: ChangeFeed, lines: DataFrame, batch_id: int) -> Source:
 
 
 def _as_facts(lines: DataFrame, source: Source) -> DataFrame:
-    """The loadable rows as facts. The id of a salesperson, territory or offer that does not exist becomes null."""
-    sales = facts.with_keys(facts.sales(source, lines), SourceStar(source), *_OPTIONAL_DIMENSIONS)
-    known_ids = sales.withColumns({dimension.id: F.col(dimension.key) for dimension in _OPTIONAL_DIMENSIONS})
-    return conform(facts.with_allocations(facts.with_measures(known_ids)), STREAMED_SALES)
+    """One fact per line with a loadable row. The id of a salesperson, territory or offer that is unknown is null.
+
+    Lines are reduced to their first and last row before any amount is computed, so the costly part
+    of the work is spread evenly however large an order is and however often a row is delivered.
+    """
+    ends = facts.sales(source, lines).groupBy("line_id").agg(
+        F.min_by(F.struct(*_PRICING, *_TIES, *_ORDER_AMOUNTS), EXTRACT_DAY).alias("first"),
+        F.max_by(F.struct(*_PRICING), EXTRACT_DAY).alias("last"),
+    )
+    measured = facts.with_measures(ends.select("line_id", "first", "last.*"))
+    measured = measured.withColumnRenamed(EXTRACT_DAY, "last_extract")
+    allocated = facts.with_allocations(measured.select("line_id", "first.*", F.struct(*_FROM_LAST).alias("last")))
+    tied = facts.with_keys(allocated, SourceStar(source), *_OPTIONAL_DIMENSIONS).withColumns({
+        "first_extract": F.col(EXTRACT_DAY),
+        **{dimension.id: F.col(dimension.key) for dimension in _OPTIONAL_DIMENSIONS},
+        **{name: F.col(f"last.{name}") for name in _FROM_LAST},
+    })
+    return conform(tied, STREAMED_SALES)
 
 
 def _first_ties_last_measures(rows: DataFrame) -> DataFrame:
-    """One row per line: the refreshed measures of its last row and everything else from its first."""
-    from_last = [*facts.REFRESHED_MEASURES, "last_extract"]
-    from_first = [name for name in rows.columns if name not in ("line_id", *from_last)]
-    return (
-        rows.select("line_id", F.struct(*from_first).alias("first"), F.struct(*from_last).alias("last"))
-        .groupBy("line_id")
-        .agg(F.expr("min_by(first, first.first_extract) as first"), F.expr("max_by(last, last.last_extract) as last"))
-        .select("line_id", "first.*", "last.*")
-    )
+    """One fact per line: the refreshed measures of its last row and everything else from its first."""
+    return rows.groupBy("line_id").agg(*[
+        (F.max_by(name, "last_extract") if name in _FROM_LAST else F.min_by(name, "first_extract")).alias(name)
+        for name in rows.drop("line_id").columns
+    ])
+
+
+def _as_contributions(lines: DataFrame, source: Source) -> DataFrame:
+    """What each line's latest row adds to which month."""
+    described = facts.with_sale_details(_latest_per_line(lines), source, "left")
+    counted = {"order_date": F.when(F.col("is_sale"), F.col("order_date")), "net_revenue": net_revenue()}
+    return conform(described.withColumns(counted), LINE_REVENUE)
 
 
 def _latest_per_line(rows: DataFrame) -> DataFrame:

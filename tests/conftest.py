@@ -19,7 +19,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": "-XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=1g",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

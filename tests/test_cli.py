@@ -1,6 +1,6 @@
 import pytest
 
-from starmart.cli import main
+from starmart.cli import ANALYSES, main
 from tests.extracts import customer, line, order, product, write_extracts
 
 
@@ -24,6 +24,7 @@ def test_a_day_of_operations(run, tmp_path):
     assert "fact_sales/data" in run("compact")
     assert "fact_sales" in run("status")
     assert "order_year=2025" in run("export", "--output", tmp_path / "export")
+    assert "200.0000" in run("sql", "select sum(net_revenue) from fact_sales")
     run("summarise")
     run("follow", "feed-health", "--extracts", extracts)
     run("report", "--output", tmp_path / "reports")
@@ -32,6 +33,13 @@ def test_a_day_of_operations(run, tmp_path):
     assert (tmp_path / "audits" / "monthly_reconciliation" / "_SUCCESS").exists()
 
 
+@pytest.mark.parametrize("analysis", ANALYSES)
+def test_every_analysis_runs_on_a_stored_warehouse(spark, loaded_once, tmp_path, analysis):
+    output = str(tmp_path / "result")
+    main(["analyse", analysis, "--warehouse", loaded_once.location, "--at", "2025-07-01", "--output", output])
+    assert not spark.read.parquet(output).isEmpty()
+
+
 def test_a_failed_strict_load_ends_with_an_error(run, tmp_path):
     with pytest.raises(SystemExit, match="not all tables"):
         run("refresh", "--strict", "--extracts", write_extracts(tmp_path, product=[product(name=None)]))

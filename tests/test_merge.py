@@ -1,16 +1,18 @@
 import random
 from dataclasses import replace
 from datetime import date, datetime
+from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.operators.constraints import ConstraintError
 from starmart.operators.merge import commit_unique, insert_absent, stage_batch, upsert
-from starmart.operators.ordering import assign_keys
+from starmart.operators.ordering import assign_keys, with_running_total
 from starmart.operators.versions import STAMP, add_versions, audit_validity, stage_versions, versioned_table
 from starmart.plans.maintenance import compact
 from starmart.storage.schema import Partitioning, TableSpec, conform, fields
-from starmart.storage.table import Table
+from starmart.storage.table import Change, Table
 from tests.compare import tuples
 from tests.frames import frame
 
@@ -97,6 +99,35 @@ def test_a_repeated_id_fails_the_merge_and_changes_nothing(items, merge, max_cor
     assert tuples(items().read()) == [(1, 1, 1, "a", "b")]
 
 
+@pytest.mark.parametrize("max_corrections", [0, 10])
+def test_a_computed_column_builds_on_its_latest_value(items, merge, max_corrections):
+    table = items(max_corrections)
+    for a in "xyz":
+        merge(table, upsert, [(1, 1, a, "seen")], columns=["a"], computed={"b": "concat(b, ' again')"})
+    assert tuples(table.read()) == [(1, 1, 1, "z", "seen again again")]
+
+
+def test_a_repeated_surrogate_key_is_refused(spark, items):
+    with pytest.raises(ConstraintError, match="'key': 7"):
+        commit_unique(items(), Change(frame(spark, "key bigint, id bigint, shelf int", [(7, 1, 1), (7, 2, 1)])))
+
+
+@pytest.mark.parametrize("flags", [(True, True), (False, False)])
+def test_an_id_without_exactly_one_current_version_is_refused(spark, tmp_path, flags):
+    versions = frame(spark, "key bigint, id bigint, is_current boolean", [(n, 1, flag) for n, flag in enumerate(flags)])
+    with pytest.raises(ConstraintError, match="'id': 1"):
+        commit_unique(Table(spark, str(tmp_path), PEOPLE), Change(conform(versions, PEOPLE, datetime(2025, 1, 1))))
+
+
+@pytest.mark.parametrize("rows_per_range", [10_000, 7])
+def test_running_totals_carry_over_from_range_to_range(spark, rows_per_range):
+    rng = random.Random(4)
+    rows = sorted((date.fromordinal(day), rng.randrange(-50, 100)) for day in rng.sample(range(730_000, 740_000), 200))
+    shuffled = frame(spark, "day date, amount bigint", rng.sample(rows, len(rows))).repartition(3)
+    summed = with_running_total(shuffled, "so_far", F.col("amount"), ["day"], rows_per_range=rows_per_range)
+    assert [so_far for *_, so_far in tuples(summed)] == list(accumulate(amount for _, amount in rows))
+
+
 @pytest.mark.parametrize("partitions, rows_per_range", [(1, 10_000), (7, 20)])
 def test_keys_are_consecutive_however_ids_are_spread_or_divided(spark, partitions, rows_per_range):
     ids = [-(2**63), *range(-5, 300), *range(2**62, 2**62 + 40), 2**63 - 1]

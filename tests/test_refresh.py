@@ -4,19 +4,19 @@ from datetime import date, datetime
 
 import pytest
 
-from starmart.audits import drift
+from starmart.audits import drift, lateness
 from starmart.operators.constraints import ConstraintError
 from starmart.operators.marks import INITIAL_MARK
 from starmart.plans import facts, loads, maintenance, model
 from starmart.plans.parking import PARKED_LINES
 from starmart.plans.refresh import refresh
-from starmart.plans.replay import scheduled_run
+from starmart.plans.replay import replay, scheduled_run
 from starmart.plans.source_star import SourceStar
 from starmart.plans.warehouse import Warehouse, violations_log
 from starmart.reports import kpis, summary
 from starmart.schedule import LAST_RUN
 from starmart.sources.changes import changed_since
-from starmart.sources.source import parquet_source
+from starmart.sources.source import Source, SourceError, parquet_source
 from starmart.storage.table import Change, Table
 from tests.compare import rows_of, tuples
 from tests.extracts import customer, delivered, line, order, product, write_extracts
@@ -175,6 +175,38 @@ def test_a_parked_line_survives_a_crash_between_its_release_and_its_load(story,
     assert tuples(warehouse.read(PARKED_LINES), "line_id", "reason", "first_loaded_at") == [(2, "no_product", FEBRUARY)]
 
 
+def test_an_error_is_recorded_and_the_run_can_be_repeated(story, tmp_path):
+    def unreachable(table):
+        raise SourceError(f"{table} is unreachable")
+
+    with pytest.raises(SourceError):
+        scheduled_run(Source(story.spark, unreachable), str(tmp_path), JANUARY, loads=[loads.TERRITORIES])
+    control = Warehouse(story.spark, str(tmp_path)).control
+    assert tuples(control.read(), "status", "message", "mark") == [
+        ("FAILED", "SourceError: salesterritory is unreachable", INITIAL_MARK)
+    ]
+    scheduled_run(story, str(tmp_path), JANUARY, loads=[loads.TERRITORIES])
+    assert tuples(control.read(), "status", "message", "rows_inserted") == [("OK", None, 1)]
+
+
+def test_a_late_tolerant_load_takes_a_line_that_arrives_with_an_old_stamp(story):
+    tolerant = (loads.CALENDAR, loads.PRODUCTS, loads.CUSTOMERS, loads.SALES_WITH_LATE_CHANGES)
+    warehouse = replay(story, tolerant, [JANUARY, FEBRUARY])
+    assert tuples(warehouse.read(model.FACT_SALES), "line_id", "loaded_at") == [(1, JANUARY), (3, FEBRUARY)]
+
+
+def test_a_closed_month_is_restated_by_edits_late_lines_and_late_products(story):
+    assert tuples(lateness.restated_since_close(story)) == [(2025, 1, 3, 1, 350, 100, 250, False)]
+
+
+def test_sql_views_show_updated_facts(loaded):
+    loaded.create_views()
+    result = loaded.spark.sql("""
+        select full_name, month_name, net_revenue, (select count(*) from load_control)
+        from fact_sales join dim_customer using (customer_key) join dim_date using (date_key)""")
+    assert tuples(result) == [("Ana Lima", "Janeiro", 150, 7)]
+
+
 def test_facts_that_refer_to_no_dimension_row_are_refused(loaded):
     table = loaded.table(model.FACT_SALES)
     draft = table.write(Change(table.read().fillna({"salesperson_key": 99})))

@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from starmart.plans.source_star import SourceStar
-from starmart.reports import kpis, publishing
+from starmart.reports import kpis, products, publishing
+from tests.compare import tuples
 from tests.extracts import customer, delivered, line, order, product
 
 TODAY = date(2025, 7, 1)
@@ -86,6 +87,26 @@ def test_seasonality_compares_a_quarter_with_the_same_quarter_of_other_years(sta
     ]
 
 
+def test_abc_classes_start_exactly_at_their_shares_and_keep_ties_together(star_of):
+    star = star_of([(amount, {"productid": n}) for n, amount in enumerate([40, 40, 15, 5, 0, -30], start=1)])
+    assert [row[1:] for row in tuples(products.abc_classes(star))] == [
+        (40, 80, "A"), (40, 80, "A"), (15, 95, "B"), (5, 100, "C"), (0, 100, "C"), (-30, 100, "C"),
+    ]
+
+
+def test_revenue_bridge_separates_volume_price_discount_and_range(star_of):
+    last_year, this_year = {"orderdate": "2023-06-01"}, {"orderdate": "2024-06-01"}
+    star = star_of([
+        (10, {"orderqty": 2, **last_year}),
+        (12, {"orderqty": 5, "unitpricediscount": "0.1", **this_year}),
+        (7, {"productid": 2, **last_year}),
+        (9, {"productid": 3, **this_year}),
+    ])
+    assert [row[1:] for row in tuples(products.revenue_bridge(star))] == [
+        (2023, 0, 0, 0, 0, 27, 0, 27), (2024, 27, 30, 10, -6, 9, -7, 63),
+    ]
+
+
 def test_delivered_files_hold_each_report_in_its_order(awkward_warehouse, tmp_path, configure):
     def descending(value):
         return Decimal("-Infinity") if value is None else -value

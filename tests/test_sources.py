@@ -8,9 +8,9 @@ import pytest
 from starmart.plans import model
 from starmart.plans.refresh import refresh
 from starmart.schedule import FIRST_RUN, LAST_RUN
-from starmart.sources.catalog import EXTRACT_DAY
+from starmart.sources.catalog import EXTRACT_DAY, SOURCE_TABLES
 from starmart.sources.database import REMOTE_COLUMNS, REMOTE_TABLES, Database, database_source
-from starmart.sources.dump import ingest_dump
+from starmart.sources.dump import dump_source, ingest_dump
 from starmart.sources.queries import changed_orders
 from starmart.sources.source import SourceError, parquet_source, table_path
 from starmart.storage.schema import TableSpec, fields
@@ -60,6 +60,20 @@ def test_dump_values_survive_and_malformed_lines_are_set_aside(spark, tmp_path):
     assert tuples(set_aside) == sorted((line.decode(errors="replace"),) for line in malformed)
 
 
+def test_an_archive_of_dumps_is_a_source_unless_a_line_is_malformed(spark, tmp_path):
+    for table in SOURCE_TABLES:
+        (tmp_path / "dumps" / table).mkdir(parents=True)
+    stores = tmp_path / "dumps" / "store"
+    (stores / "a.txt").write_text("8\tAcme\t\\N\t2025-01-02\n8\tAcme Two\t\\N\t2025-01-03\n")
+    source = dump_source(spark, str(tmp_path / "dumps"), str(tmp_path / "tables"))
+    assert tuples(source.latest("store"), "name") == [("Acme Two",)]
+    assert source.rows("person").isEmpty()
+
+    (stores / "b.txt").write_text("9\tcut short\n")
+    with pytest.raises(SourceError, match="store has 1 malformed"):
+        dump_source(spark, str(tmp_path / "dumps"), str(tmp_path / "tables"))
+
+
 def copy_to_database(source):
     """The source's latest state as normalised tables in an embedded database that lives in this process."""
     source.spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
