@@ -92,7 +92,7 @@ def _analyse(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
 
 
 def _sql(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
-    """Show the result of a Spark SQL query over the star and the control table."""
+    """Show the result of a Spark SQL query over the star, the logs and the control table."""
     warehouse.create_views()
     warehouse.spark.sql(arguments.query).show(arguments.rows, truncate=False)
 

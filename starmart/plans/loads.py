@@ -18,7 +18,7 @@ from starmart.operators.versions import STAMP, add_versions, is_versioned, stage
 from starmart.plans import dimensions, facts, model, parking
 from starmart.plans.control import FAILED, ProcessState
 from starmart.plans.dimensions import DROP_REASON
-from starmart.plans.warehouse import Warehouse, run_log, violations_log
+from starmart.plans.warehouse import DROPPED_LINES, Warehouse, violations_log
 from starmart.session import concurrently
 from starmart.sources.catalog import EXTRACT_DAY, MODIFIED
 from starmart.sources.changes import Candidates, ChangeScope
@@ -27,8 +27,6 @@ from starmart.storage.schema import TableSpec, conform
 from starmart.storage.scratch import Scratch
 from starmart.storage.table import Change, Table, TableState
 
-DROPPED_LINES = run_log("fact_sales_dropped", line_id="bigint", order_id="bigint", reason="string")
-
 # What a load needs to know about a taken row besides the table's columns.
 _BOOKKEEPING = {STAMP: "timestamp_ntz", DROP_REASON: "string"}
 # The taken rows that column rules apply to. A missing measure breaks a rule as well as dropping the line.

@@ -22,7 +22,7 @@ from starmart.plans.control import ProcessState
 from starmart.plans.parking import PARKED_LINES
 from starmart.plans.refresh import refresh
 from starmart.plans.replay import empty_warehouse, replay, scheduled_run
-from starmart.plans.warehouse import Warehouse
+from starmart.plans.warehouse import DROPPED_LINES, Warehouse
 from starmart.schedule import FIRST_RUN, LAST_RUN, RUN_TIMES
 from starmart.sources.source import parquet_source
 from starmart.storage.schema import TableSpec, conform
@@ -148,7 +148,8 @@ def fact_allocation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fact_dropped_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The changed order lines that each run could not load, and why."""
-    dropped = replay(parquet_source(spark, sf_dir)).read(loads.DROPPED_LINES)
+    mandatory = (loads.CALENDAR, loads.PRODUCTS, loads.CUSTOMERS)
+    dropped = replay(parquet_source(spark, sf_dir), (*mandatory, loads.SALES)).read(DROPPED_LINES)
     return dropped.selectExpr("date(run_at) as run_date", "line_id", "order_id", "reason")
 
 

@@ -48,6 +48,10 @@ def violations_log(spec: TableSpec) -> TableSpec:
     return run_log(f"{spec.name}_violations", id="bigint", column_name="string", rule="string")
 
 
+DROPPED_LINES = run_log("fact_sales_dropped", line_id="bigint", order_id="bigint", reason="string")
+LOGS = (DROPPED_LINES, *map(violations_log, STAR_TABLES))
+
+
 class Warehouse:
     """A handle on a location. It holds no state of its own: every call looks at what is stored."""
 
@@ -73,9 +77,11 @@ class Warehouse:
         return Snapshot({spec: self.read(spec) for spec in STAR_TABLES})
 
     def create_views(self) -> None:
-        """Let Spark SQL query a snapshot of the star, and the control table, under their own names."""
+        """Let Spark SQL query the star, the logs and the control table as they are now, under their own names."""
         for spec, rows in self.snapshot().tables.items():
             rows.createOrReplaceTempView(spec.name)
+        for spec in LOGS:
+            self.read(spec).createOrReplaceTempView(spec.name)
         self.control.read().createOrReplaceTempView(CONTROL_TABLE)
 
     def log(self, spec: TableSpec, run_at: datetime, findings: DataFrame | None) -> None:

@@ -1,6 +1,6 @@
 """Further cuts of the sales by period, territory, category and product."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import is_weekend
@@ -10,6 +10,9 @@ from starmart.plans.model import DIM_DATE, DIM_PRODUCT, DIM_TERRITORY, FACT_SALE
 from starmart.plans.warehouse import Star
 from starmart.reports.kpis import order_year, orders, revenue, units
 
+# The axes of the cube, with what each adds to `total_level` when it is totalled over.
+_AXES = {"year": 4, "region": 2, "category": 1}
+
 
 def sales_cube(star: Star) -> DataFrame:
     """Sales by year, region and category with every subtotal.
@@ -19,15 +22,34 @@ def sales_cube(star: Star) -> DataFrame:
     """
     sales = lookup(star.read(FACT_SALES), star.read(DIM_PRODUCT).select("product_key", "category"), "product_key")
     sales = lookup(sales, star.read(DIM_TERRITORY).select("territory_key", "region"), "territory_key", "left")
-    # The cube copies its input eight times, so lines are first summed per order.
-    per_order = sales.groupBy(order_year(), "region", "category", "order_id").agg(units(), revenue())
+    per_order = sales.groupBy("order_id", order_year(), "region", "category").agg(units(), revenue())
+
+    # Counting distinct orders inside the cube would shuffle every order eight times. Marking one of its
+    # rows per grouping makes the counts add up, so the cube only sees one row per year, region and category.
+    marks = _first_of_order_marks()
+    sums = (units(), total("revenue").alias("revenue"))
+    finest = per_order.withColumns(marks).groupBy(*_AXES).agg(*sums, *[F.count_if(name).alias(name) for name in marks])
     return (
-        per_order.cube("year", "region", "category")
-        .agg(F.grouping_id().cast("int").alias("total_level"), orders(), units(), total("revenue").alias("revenue"))
-        .select("total_level", "year", "region", "category", "orders", "quantity", "revenue")
+        finest.cube(*_AXES)
+        .agg(F.grouping_id().cast("int").alias("total_level"), F.array(*map(F.sum, marks)).alias("orders"), *sums)
+        .selectExpr("total_level", *_AXES, "orders[total_level] as orders", "quantity", "revenue")
     )
 
 
+def _first_of_order_marks() -> dict[str, Column]:
+    """In order of total_level, whether a row is the first of its order within its group at that level.
+
+    Every grouping is the start of one of the three rotations of the axes, so three sorts are enough.
+    """
+    axes, marks = list(_AXES), {}
+    for rotation in (axes[start:] + axes[:start] for start in range(len(axes))):
+        in_order = Window.partitionBy("order_id").orderBy(*rotation)
+        for kept in range(len(axes) + 1):
+            group = F.struct("order_id", *rotation[:kept])
+            marks[sum(_AXES[axis] for axis in rotation[kept:])] = ~group.eqNullSafe(F.lag(group).over(in_order))
+    return {f"first_at_{level}": marks[level] for level in sorted(marks)}
+
+
 def daily_sales(star: Star) -> DataFrame:
     """Each territory's orders and revenue on every calendar day, with seven-day and year-to-date revenue."""
     sold = star.read(FACT_SALES).groupBy("territory_key", F.col("order_date").alias("date")).agg(orders(), revenue())

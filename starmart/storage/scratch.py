@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.storage.files import locate
+from starmart.storage.files import as_pattern, locate
 
 
 class Scratch:
@@ -37,7 +37,7 @@ class Scratch:
         """Compute rows once and read them back, with no lineage and a size the planner knows."""
         path = self.folder()
         rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(as_pattern(path))
 
 
 def _shared_folder(spark: SparkSession) -> str:

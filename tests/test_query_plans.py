@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from starmart.audits import queries as audits
 from starmart.operators.joins import lookup
 from starmart.operators.temporal import latest_rows
+from starmart.plans import facts
 from starmart.plans import queries as plans
 from starmart.reports import queries as reports
 from starmart.schedule import FIRST_RUN
 from starmart.sources.changes import changed_since
-from starmart.sources.source import parquet_source
+from starmart.sources.source import parquet_source, table_path
+from tests.compare import assert_same_rows, rows_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -52,6 +54,26 @@ def test_the_mark_reaches_the_scan(spark, sample_folder, plan_of):
     assert "GreaterThan(modifieddate,2025-05-01T00:00)" in plan
 
 
+def test_an_archive_in_folders_by_day_is_pruned_to_the_days_seen(spark, awkward_folder, tmp_path, plan_of):
+    flat = parquet_source(spark, awkward_folder)
+    flat.rows("store").write.partitionBy("extractdate").parquet(table_path(tmp_path, "store"))
+    seen = parquet_source(spark, str(tmp_path)).seen_on(FIRST_RUN.date()).latest("store")
+    assert re.search(r"PartitionFilters: .*<= 2025-05-01", plan_of(seen))
+    assert_same_rows(rows_of(seen), rows_of(flat.seen_on(FIRST_RUN.date()).latest("store")))
+
+
+def test_unchanged_lines_are_discarded_without_a_shuffle(spark, sample_folder, scratch, plan_of):
+    everything = parquet_source(spark, sample_folder)
+    candidates = facts.LINE_SCOPE.since(everything, FIRST_RUN, scratch).source.rows("salesorderdetail")
+    assert "hashpartitioning" not in plan_of(candidates)
+    assert 0 < candidates.count() < everything.rows("salesorderdetail").count() / 2
+
+
+def test_the_cube_does_not_multiply_orders(spark, sample_folder, plan_of):
+    (expanded,) = re.findall(r"Expand\nInput .*", plan_of(reports.sales_cube(spark, sample_folder)))
+    assert "order_id" not in expanded
+
+
 def test_reports_read_only_the_tables_and_columns_they_use(spark, sample_folder, plan_of):
     read = " ".join(re.findall(r"ReadSchema: .*", plan_of(reports.kpi_customer_rfm(spark, sample_folder))))
     assert not re.search("emailaddress|postalcode|standardcost|freight|modifieddate", read)

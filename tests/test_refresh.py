@@ -12,7 +12,7 @@ from starmart.plans.parking import PARKED_LINES
 from starmart.plans.refresh import refresh
 from starmart.plans.replay import replay, scheduled_run
 from starmart.plans.source_star import SourceStar
-from starmart.plans.warehouse import Warehouse, violations_log
+from starmart.plans.warehouse import DROPPED_LINES, Warehouse, violations_log
 from starmart.reports import kpis, summary
 from starmart.schedule import LAST_RUN
 from starmart.sources.changes import changed_since
@@ -102,7 +102,7 @@ def test_an_edited_line_gets_new_revenue_but_keeps_ties_discount_and_freight(loa
 
 
 def test_a_dropped_line_is_logged_once_and_not_tried_again(loaded):
-    assert tuples(loaded.read(loads.DROPPED_LINES)) == [(JANUARY, 2, 1, "no_product")]
+    assert tuples(loaded.read(DROPPED_LINES)) == [(JANUARY, 2, 1, "no_product")]
 
 
 def test_facts_on_closed_versions_leave_the_product_reports_only(loaded):
@@ -205,6 +205,7 @@ def test_sql_views_show_updated_facts(loaded):
         select full_name, month_name, net_revenue, (select count(*) from load_control)
         from fact_sales join dim_customer using (customer_key) join dim_date using (date_key)""")
     assert tuples(result) == [("Ana Lima", "Janeiro", 150, 7)]
+    assert tuples(loaded.spark.sql("select reason from fact_sales_dropped")) == [("no_product",)]
 
 
 def test_facts_that_refer_to_no_dimension_row_are_refused(loaded):
