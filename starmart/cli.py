@@ -13,8 +13,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from starmart.audits import drift, source_quality
+from starmart.backfill.star import backfill_warehouse
 from starmart.models import regressions, repeat_purchase, segments, sketches
-from starmart.plans import backfill, loads, maintenance, model
+from starmart.plans import loads, maintenance, model
 from starmart.plans.control import OK
 from starmart.plans.refresh import refresh
 from starmart.plans.warehouse import Star, Warehouse
@@ -142,8 +143,8 @@ def _compact(warehouse: Warehouse, _: argparse.Namespace) -> None:
 
 
 def _backfill(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
-    """Rebuild product, customer and sales history in a new warehouse from the archived extracts."""
-    backfill.backfill_sales(parquet_source(warehouse.spark, arguments.extracts), warehouse)
+    """Fill a new warehouse with what a load on every day of the archived extracts would have left."""
+    backfill_warehouse(parquet_source(warehouse.spark, arguments.extracts), warehouse)
 
 
 def _follow(warehouse: Warehouse, arguments: argparse.Namespace) -> None:

@@ -68,7 +68,14 @@ def daily_as_of(rows: DataFrame, changes: DataFrame, on: str, day: str) -> DataF
     )
 
 
-def as_of(rows: DataFrame, changes: DataFrame, on: str, day: str) -> DataFrame:
-    """`daily_as_of` for any number of rows per key and day. `rows` is scanned twice."""
-    answers = daily_as_of(rows.select(on, day).distinct(), changes, on, day)
-    return lookup(rows, answers, [on, day], "left")
+def as_of(rows: DataFrame, day: str, *histories: DataFrame) -> DataFrame:
+    """`daily_as_of` for any number of rows per key and day, with histories whose first column is their key.
+
+    Each distinct key and day is answered once, which takes a further scan of `rows` per history.
+    """
+    result = rows
+    for changes in histories:
+        on = changes.columns[0]
+        answers = daily_as_of(rows.select(on, day).distinct(), changes, on, day)
+        result = lookup(result, answers, [on, day], "left")
+    return result

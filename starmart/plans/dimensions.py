@@ -17,8 +17,13 @@ DROP_REASON = "drop_reason"
 
 
 def calendar(source: Source) -> DataFrame:
+    """The days that the source's orders need."""
+    return calendar_of(source.latest("salesorderheader"))
+
+
+def calendar_of(headers: DataFrame) -> DataFrame:
     """Every day from 1 January of the first order's year through the day of the last order."""
-    days = source.latest("salesorderheader").agg(
+    days = headers.agg(
         F.sequence(F.trunc(F.min("orderdate").cast("date"), "year"), F.max("orderdate").cast("date")).alias("days")
     )
     day = F.col("date")
@@ -52,7 +57,12 @@ def name_territories(rows: DataFrame, *keep: str) -> DataFrame:
 
 def promotions(source: Source) -> DataFrame:
     """Special offers with their terms."""
-    return source.latest("specialoffer").selectExpr(
+    return name_promotions(source.latest("specialoffer"))
+
+
+def name_promotions(rows: DataFrame, *keep: str) -> DataFrame:
+    """Offer rows under the warehouse's column names."""
+    return rows.selectExpr(
         "specialofferid as promotion_id",
         "description",
         "type as discount_type",
@@ -63,6 +73,7 @@ def promotions(source: Source) -> DataFrame:
         "startdate as starts_at",
         "enddate as ends_at",
         f"modifieddate as {STAMP}",
+        *keep,
     )
 
 
@@ -175,23 +186,23 @@ def describe_customers(rows: DataFrame) -> DataFrame:
 
 def salespeople(source: Source) -> DataFrame:
     """Sales staff who have a person row. Those who are not employees move the mark but are not stored."""
-    staff = (
-        source.latest("salesperson")
-        .withColumnsRenamed({"businessentityid": "personid", "territoryid": "territory_id"})
-        .join(name_people(source.latest("person")), "personid")
-    )
-    return _with_territory(staff, source).selectExpr(
+    staff = source.latest("salesperson").withColumnRenamed("businessentityid", "personid")
+    return _with_territory(describe_salespeople(staff.join(name_people(source.latest("person")), "personid")), source)
+
+
+def describe_salespeople(rows: DataFrame, *keep: str) -> DataFrame:
+    """Salespeople who are joined to their person, under the warehouse's column names."""
+    return rows.selectExpr(
         "personid as salesperson_id",
         "person_name as full_name",
         "jobtitle as job_title",
-        "territory",
-        "region",
-        "country",
+        "territoryid as territory_id",
         "salesquota as quota",
         "bonus",
         "commissionpct as commission_rate",
         f"greatest(modifieddate, person_modified_at) as {STAMP}",
         f"if(isemployee, null, 'not_employee') as {DROP_REASON}",
+        *keep,
     )
 
 

@@ -57,6 +57,11 @@ def as_lines(details: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def as_costs(products: DataFrame, *keep: str) -> DataFrame:
+    """The unit costs in product rows, under the warehouse's column names."""
+    return products.selectExpr("productid as product_id", "standardcost as unit_cost", *keep)
+
+
 def orders(source: Source) -> DataFrame:
     """Each order as it is now. From an archive it also has the day it was `order_extracted_on`."""
     headers = source.latest("salesorderheader")
@@ -75,7 +80,7 @@ def _extract_day(rows: DataFrame, name: str) -> list[str]:
 
 def product_costs(source: Source) -> DataFrame:
     """Each product's cost as the source has it now, which is the cost a line is loaded with."""
-    return source.latest("product").selectExpr("productid as product_id", "standardcost as unit_cost")
+    return as_costs(source.latest("product"))
 
 
 def with_order(line_rows: DataFrame, order_rows: DataFrame) -> DataFrame:
@@ -155,6 +160,15 @@ def with_members(facts: DataFrame, star: Star, *dimensions: TableSpec) -> DataFr
     return facts
 
 
+def stored_facts(star: Star) -> DataFrame:
+    """The facts with the id and version of each dimension row they are tied to, in place of its key."""
+    return with_members(star.read(model.FACT_SALES), star, *model.DIMENSIONS).select(
+        "sale_key", "line_id", "order_id", "order_date", "product_id", "product_version", "customer_id",
+        "customer_version", "salesperson_id", "salesperson_version", "territory_id", "promotion_id",
+        *[field.name for field in (*model.LINE_MEASURES, *model.ALLOCATIONS)], "loaded_at", "updated_at",
+    )
+
+
 def keyed_lines(source: Source, star: Star) -> DataFrame:
     """Every line that has an order, as a fact row or with the first reason why it cannot be one.
 

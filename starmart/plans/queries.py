@@ -17,7 +17,7 @@ from starmart.functions.money import TOTAL, total
 from starmart.operators.joins import lookup, union_all
 from starmart.operators.marks import after
 from starmart.operators.versions import STAMP, is_versioned
-from starmart.plans import backfill, facts, loads, maintenance, model
+from starmart.plans import facts, loads, maintenance, model
 from starmart.plans.control import ProcessState
 from starmart.plans.parking import PARKED_LINES
 from starmart.plans.refresh import refresh
@@ -98,12 +98,7 @@ def dim_salesperson(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fact_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored facts, with the id and version of each dimension row they are tied to."""
-    warehouse = replay(parquet_source(spark, sf_dir))
-    return facts.with_members(warehouse.read(model.FACT_SALES), warehouse, *model.DIMENSIONS).select(
-        "sale_key", "line_id", "order_id", "order_date", "product_id", "product_version", "customer_id",
-        "customer_version", "salesperson_id", "salesperson_version", "territory_id", "promotion_id",
-        *[field.name for field in (*model.LINE_MEASURES, *model.ALLOCATIONS)], "loaded_at", "updated_at",
-    )
+    return facts.stored_facts(replay(parquet_source(spark, sf_dir)))
 
 
 def changed_any(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -180,26 +175,6 @@ def fact_rekey_current(spark: SparkSession, sf_dir: str) -> DataFrame:
     return maintenance.rekey_to_current(replay(parquet_source(spark, sf_dir)))
 
 
-def product_history_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The product versions that a load on every day of the archive would have made."""
-    return backfill.backfill_products(parquet_source(spark, sf_dir), empty_warehouse(spark)).select(
-        "product_id", "version", "loaded_on", "valid_from", "valid_to", "is_current",
-        "product_name", "list_price", "standard_cost",
-    )
-
-
-def customer_history_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The customer versions that a load on every day of the archive would have made."""
-    return backfill.backfill_customers(parquet_source(spark, sf_dir), empty_warehouse(spark)).select(
-        "customer_id", "valid_from", "valid_to", "is_current", "full_name", "customer_type", "territory_id"
-    )
-
-
-def fact_history_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The facts that a load on every day of the archive would have left."""
-    return backfill.backfill_sales(parquet_source(spark, sf_dir), empty_warehouse(spark))
-
-
 def _dimension(spark: SparkSession, sf_dir: str, load: loads.DimensionLoad) -> DataFrame:
     return replay(parquet_source(spark, sf_dir), [load]).read(load.spec).drop(STAMP, "loaded_on")
 
