@@ -70,7 +70,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _refresh(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
     """Load what changed since the last run, or finish a run that was interrupted."""
     processes = (*loads.DIMENSION_LOADS, FACT_LOADS[arguments.facts])
-    with _source(warehouse, arguments) as source:
+    if arguments.database and arguments.facts == "late-changes":
+        raise SystemExit("late changes can only be told from an archive of extracts")
+    fact_mark = warehouse.control.mark(model.FACT_SALES.name) if arguments.facts == "standard" else None
+    with _source(warehouse, arguments, fact_mark) as source:
         refresh(source, warehouse.location, arguments.at, processes, arguments.strict)
     warehouse.control.read().show(truncate=False)
     if any(warehouse.control.state(load.spec.name).status != OK for load in processes):
@@ -154,7 +157,7 @@ def _follow(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
 
 
 @contextmanager
-def _source(warehouse: Warehouse, arguments: argparse.Namespace) -> Iterator[Source]:
+def _source(warehouse: Warehouse, arguments: argparse.Namespace, fact_mark: datetime | None = None) -> Iterator[Source]:
     """The source that the arguments name. A database or dump is read once, into scratch space."""
     spark = warehouse.spark
     with Scratch(spark) as scratch:
@@ -164,7 +167,8 @@ def _source(warehouse: Warehouse, arguments: argparse.Namespace) -> Iterator[Sou
             yield dump_source(spark, arguments.dumps, scratch.folder()).seen_on(arguments.at.date())
         else:
             options = json.loads(arguments.database.read_text())
-            yield stage_source(database_source(Database(spark, options.pop("url"), options)), scratch.folder())
+            database = Database(spark, options.pop("url"), options)
+            yield stage_source(database_source(database, fact_mark), scratch.folder())
 
 
 def _source_options(command: argparse.ArgumentParser) -> None:

@@ -50,7 +50,8 @@ def catch_up_sales(feed: ChangeFeed, location: str) -> DataFrame:
     """Apply the order lines delivered since the last call to the stored facts, and return the facts.
 
     As in the scheduled load, a line's first loadable row fixes its ties and its last one its
-    revenue. Here the extract day says which is which, so late rows are not lost.
+    revenue. Here the extract day says which is which, so late rows are not lost. Orders, products and
+    customers must be delivered first: a row that cannot load when it arrives is not looked at again.
     """
     table = Table(feed.spark, location, STREAMED_SALES).create()
 

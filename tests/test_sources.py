@@ -1,12 +1,16 @@
 import gzip
+import json
 from datetime import date, datetime
 from decimal import Decimal
 from uuid import uuid4
 
 import pytest
 
-from starmart.plans import model
+from starmart.cli import main
+from starmart.operators.marks import after
+from starmart.plans import facts, model
 from starmart.plans.refresh import refresh
+from starmart.plans.warehouse import Warehouse
 from starmart.schedule import FIRST_RUN, LAST_RUN
 from starmart.sources.catalog import EXTRACT_DAY, SOURCE_TABLES
 from starmart.sources.database import REMOTE_COLUMNS, REMOTE_TABLES, Database, database_source
@@ -119,8 +123,17 @@ def test_the_database_does_the_filtering_and_projection(archive, database, capsy
 
 def test_loading_from_the_database_equals_loading_from_the_archive(archive, database, tmp_path):
     earlier = archive.seen_on(date(2025, 5, 1))
+    settings, from_database = tmp_path / "database.json", Warehouse(archive.spark, str(tmp_path / "b"))
     for run_at, seen, live in ((FIRST_RUN, earlier, copy_to_database(earlier)), (LAST_RUN, archive, database)):
         from_archive = refresh(seen, str(tmp_path / "a"), run_at)
-        from_database = refresh(database_source(live), str(tmp_path / "b"), run_at)
-    for spec in (*model.DIMENSIONS, model.FACT_SALES):
+        settings.write_text(json.dumps({"url": live.url}))
+        main(["refresh", "--database", str(settings), "--warehouse", from_database.location, "--at", str(run_at)])
+    for spec in model.STAR_TABLES:
         assert_same_rows(rows_of(from_database.read(spec)), rows_of(from_archive.read(spec)))
+
+
+def test_the_database_hands_over_only_changed_lines_and_those_of_changed_orders(archive, database):
+    lines = facts.lines(archive).join(facts.orders(archive), "order_id", "left")
+    changed = lines.where(after("line_modified_at", FIRST_RUN) | after("order_modified_at", FIRST_RUN))
+    handed_over = database_source(database, fact_mark=FIRST_RUN).rows("salesorderdetail")
+    assert tuples(handed_over, "salesorderdetailid") == tuples(changed, "line_id")
