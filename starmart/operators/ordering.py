@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 ROWS_PER_RANGE = 20_000
 MAX_RANGES = 10_000
+_PROBES_PER_RANGE = 100
 
 
 def with_running_total(
@@ -33,7 +34,7 @@ def with_running_total(
     if ranges <= 1:
         return rows.withColumn(name, F.sum(amount).over(so_far))
 
-    ranged = _with_range(rows, order_by[0], ranges)
+    ranged = _with_range(rows, order_by[0], ranges, row_count)
     offsets = (
         ranged.groupBy("_range")
         .agg(F.sum(amount).alias("_total"))
@@ -63,9 +64,11 @@ def assign_keys(
     return numbered.withColumn(key, F.col(key) + after)
 
 
-def _with_range(rows: DataFrame, column: str, ranges: int) -> DataFrame:
+def _with_range(rows: DataFrame, column: str, ranges: int, row_count: int) -> DataFrame:
+    """Give every row its `_range`. The cuts come from a sample of bounded size and affect only the balance."""
     position = F.unix_date(column) if dict(rows.dtypes)[column] == "date" else F.col(column)
     placed = rows.withColumn("_position", position.cast("double"))
-    cuts = placed.approxQuantile("_position", [n / ranges for n in range(1, ranges)], 0.25 / ranges)
+    probes = placed.sample(fraction=min(1.0, _PROBES_PER_RANGE * ranges / row_count), seed=0)
+    cuts = probes.approxQuantile("_position", [n / ranges for n in range(1, ranges)], 0.25 / ranges)
     splits = [-math.inf, *sorted(set(cuts)), math.inf]
     return Bucketizer(splits=splits, inputCol="_position", outputCol="_range").transform(placed).drop("_position")

@@ -49,27 +49,49 @@ class ChangeScope:
         every run de-duplicate and join whole tables. Here the condition is applied to each table alone
         to find the ids that may have changed. The caller still applies the exact filter afterwards.
         """
-        rows, root_id = source.rows(self.root), SOURCE_TABLES[self.root].id
         if not self.contributors and also is None:
-            return Candidates(source.with_rows({self.root: _recent_deliveries(rows, changed)}))
-
-        suspects = [rows.where(changed)]
-        for table, column in self.contributors.items():
-            suspects.append(among(rows, column, source.rows(table).where(changed).select(SOURCE_TABLES[table].id)))
+            return Candidates(source.with_rows({self.root: _recent_deliveries(source.rows(self.root), changed)}))
+
+        links = {self.root: SOURCE_TABLES[self.root].id, **self.contributors, **self.details}
+        suspects = self.suspects(source, changed, scratch, also)
+        needed = _IdLists(suspects.unpivot([], sorted(set(links.values())), "list", "id"), scratch)
+        cut_down = {
+            table: needed.filter(source.rows(table), SOURCE_TABLES[table].id, column) for table, column in links.items()
+        }
+        return Candidates(source.with_rows(cut_down), needed.ids(links[self.root]))
+
+    def suspects(self, source: Source, changed: Column, scratch: Scratch, also: DataFrame | None = None) -> DataFrame:
+        """The deliveries of `root` that are `changed`, refer to a row that is, or have an id in `also`."""
+        rows = source.rows(self.root)
+        found = [rows.where(changed)]
+        if self.contributors:
+            changed_ids = union_all(
+                source.rows(table).where(changed).selectExpr(f"'{table}' as list", f"{SOURCE_TABLES[table].id} as id")
+                for table in self.contributors
+            )
+            lists = _IdLists(changed_ids, scratch)
+            found += [lists.filter(rows, column, table) for table, column in self.contributors.items()]
         if also is not None:
-            suspects.append(among(rows, root_id, also))
+            found.append(among(rows, SOURCE_TABLES[self.root].id, also))
+        return union_all(found)
+
 
-        # Written out, the ids have a known size, so Spark can plan to filter each scan by them.
-        links = {self.root: root_id, **self.contributors, **self.details}
-        needed = scratch.keep(union_all(suspects).unpivot([], sorted(set(links.values())), "link", "id").distinct())
+class _IdLists:
+    """Named lists of distinct ids, given as rows of `list` and `id`.
+
+    They are written out because Spark cannot guess how few rows pass a filter. Knowing their size, it
+    broadcasts them if it can, or else may build a Bloom filter, instead of shuffling a whole table.
+    """
 
-        def ids_of(table: str) -> DataFrame:
-            return needed.where(f"link = '{links[table]}'").selectExpr(f"id as {SOURCE_TABLES[table].id}")
+    def __init__(self, rows: DataFrame, scratch: Scratch):
+        self._rows = scratch.keep(rows.distinct())
 
-        def cut_down(table: str) -> DataFrame:
-            return lookup(source.rows(table), ids_of(table), SOURCE_TABLES[table].id, "left_semi")
+    def ids(self, name: str) -> DataFrame:
+        return self._rows.where(f"list = '{name}'").select("id")
 
-        return Candidates(source.with_rows({table: cut_down(table) for table in links}), ids_of(self.root))
+    def filter(self, rows: DataFrame, column: str, name: str) -> DataFrame:
+        """The rows whose column holds an id of the named list."""
+        return lookup(rows, self.ids(name).toDF(column), column, "left_semi")
 
 
 def changed_since(source: Source, table: str, mark: datetime | None) -> DataFrame:

@@ -1,17 +1,19 @@
 """Properties of the physical plans that decide whether the jobs hold up on large, skewed data."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.audits import queries as audits
 from starmart.operators.joins import lookup
+from starmart.operators.marks import after
 from starmart.operators.temporal import latest_rows
 from starmart.plans import facts
 from starmart.plans import queries as plans
 from starmart.reports import queries as reports
-from starmart.schedule import FIRST_RUN
+from starmart.schedule import FIRST_RUN, LAST_RUN
 from starmart.sources.changes import changed_since
 from starmart.sources.source import parquet_source, table_path
 from tests.compare import assert_same_rows, rows_of
@@ -62,11 +64,20 @@ def test_an_archive_in_folders_by_day_is_pruned_to_the_days_seen(spark, awkward_
     assert_same_rows(rows_of(seen), rows_of(flat.seen_on(FIRST_RUN.date()).latest("store")))
 
 
-def test_unchanged_lines_are_discarded_without_a_shuffle(spark, sample_folder, scratch, plan_of):
-    everything = parquet_source(spark, sample_folder)
-    candidates = facts.LINE_SCOPE.since(everything, FIRST_RUN, scratch).source.rows("salesorderdetail")
-    assert "hashpartitioning" not in plan_of(candidates)
-    assert 0 < candidates.count() < everything.rows("salesorderdetail").count() / 2
+def test_a_few_changes_are_found_without_shuffling_the_lines(spark, larger_folder, scratch, configure, plan_of):
+    # Room for the ids of one day's changes, but not for the id column of any order table.
+    configure({"spark.sql.autoBroadcastJoinThreshold": "16k"})
+    source, mark = parquet_source(spark, larger_folder), LAST_RUN - timedelta(days=1)
+    suspects = facts.LINE_SCOPE.suspects(source, after("modifieddate", mark), scratch)
+    candidates = facts.LINE_SCOPE.since(source, mark, scratch).source.rows("salesorderdetail")
+    assert "hashpartitioning" not in plan_of(suspects) + plan_of(candidates)
+    assert 0 < candidates.count() < source.rows("salesorderdetail").count() / 10
+
+
+def test_many_changes_still_filter_the_lines_before_their_shuffle(spark, sample_folder, scratch, configure, plan_of):
+    configure(NO_BROADCASTS | {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1k"})
+    candidates = facts.LINE_SCOPE.since(parquet_source(spark, sample_folder), FIRST_RUN, scratch)
+    assert "might_contain" in plan_of(candidates.source.rows("salesorderdetail"))
 
 
 def test_the_cube_does_not_multiply_orders(spark, sample_folder, plan_of):
