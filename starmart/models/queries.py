@@ -1,12 +1,10 @@
 """Ready-made estimates and models over the latest state of a folder of extracts."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starmart.functions.labels import customer_type
 from starmart.models import baskets, identity, regressions, repeat_purchase, segments, sketches
 from starmart.operators.joins import lookup
-from starmart.plans import dimensions, facts
+from starmart.plans import facts
 from starmart.plans.model import FACT_SALES
 from starmart.reports.queries import latest_star
 from starmart.schedule import REPORT_DAY
@@ -60,14 +58,10 @@ def territory_revenue_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def discount_response(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How quantity varies with discount, per subcategory and customer type."""
-    source = parquet_source(spark, sf_dir)
-    types = source.latest("salescustomer").select(
-        F.col("customerid").alias("customer_id"), customer_type(F.col("personid")).alias("customer_type")
-    )
-    sales = lookup(_sales_with_subcategory(source), types, "customer_id")
+    sales = _sales_with_subcategory(parquet_source(spark, sf_dir))
     return regressions.discount_response(sales, "subcategory_id", "customer_type")
 
 
 def _sales_with_subcategory(source: Source) -> DataFrame:
-    subcategories = dimensions.products(source).select("product_id", "subcategory_id").dropna()
-    return lookup(facts.sales(source), subcategories, "product_id")
+    existing = source.rows("productsubcategory").selectExpr("productsubcategoryid as subcategory_id")
+    return lookup(facts.sales(source), existing, "subcategory_id", "left_semi")

@@ -35,6 +35,7 @@ def versioned_table(name: str, fields: tuple[Field, ...], id: str, key: str) ->
 
 
 def is_versioned(spec: TableSpec) -> bool:
+    """Whether a table was declared by `versioned_table`."""
     return spec.partitioning == _BY_CURRENCY
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions import money
+from starmart.functions import labels, money
 from starmart.operators.joins import lookup
 from starmart.operators.versions import STAMP, is_versioned
 from starmart.plans import model
@@ -90,13 +90,16 @@ def with_order(line_rows: DataFrame, order_rows: DataFrame) -> DataFrame:
 
 
 def with_sale_details(line_rows: DataFrame, source: Source, how: str) -> DataFrame:
-    """Add order columns, `unit_cost` and `is_sale` to order lines.
+    """Add to order lines their order's columns, `customer_type`, `unit_cost`, `subcategory_id` and `is_sale`.
 
     A sale is a complete line on a dated order, of an existing product and customer. Stamps play no part.
     """
-    customer_ids = source.latest("salescustomer").selectExpr("customerid as customer_id")
-    placed = lookup(orders(source).where("order_date is not null"), customer_ids, "customer_id", "left_semi")
-    priced = lookup(line_rows, product_costs(source).withColumn("has_product", F.lit(True)), "product_id", how)
+    customers = source.latest("salescustomer").select(
+        F.col("customerid").alias("customer_id"), labels.customer_type(F.col("personid")).alias("customer_type")
+    )
+    products = as_costs(source.latest("product"), "productsubcategoryid as subcategory_id", "true as has_product")
+    placed = lookup(orders(source).where("order_date is not null"), customers, "customer_id")
+    priced = lookup(line_rows, products, "product_id", how)
     is_sale = F.expr(f"{HAS_MEASURES} and has_product is not null and order_date is not null")
     return lookup(priced, placed, "order_id", how).withColumn("is_sale", is_sale).drop("has_product")
 

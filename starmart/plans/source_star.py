@@ -31,6 +31,7 @@ class SourceStar:
     stamped_after: datetime | None = None
 
     def read(self, spec: TableSpec) -> DataFrame:
+        """The rows that the table would hold, derived from the source when they are used."""
         if spec is model.FACT_SALES:
             keys = {dimension.key: F.col(model.natural_id(dimension)) for dimension in model.DIMENSIONS}
             return facts.with_allocations(facts.with_measures(facts.sales(self.source))).withColumns(keys)

@@ -14,8 +14,9 @@ from starmart.plans.warehouse import Star
 
 def customer_sales(star: Star, *attributes: str) -> DataFrame:
     """Sales with the id of their customer, across all its versions, and the given customer attributes."""
-    customers = star.read(DIM_CUSTOMER).select("customer_key", "customer_id", *attributes)
-    return lookup(star.read(FACT_SALES).drop("customer_id"), customers, "customer_key")
+    sales = star.read(FACT_SALES)
+    lacking = [name for name in ("customer_id", *attributes) if name not in sales.columns]
+    return lookup(sales, star.read(DIM_CUSTOMER).select("customer_key", *lacking), "customer_key") if lacking else sales
 
 
 def segment_migration(star: Star, start: date, end: date) -> DataFrame:

@@ -26,6 +26,7 @@ def as_pattern(path: str) -> str:
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a file and not a folder."""
     file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
@@ -58,6 +59,7 @@ class Revisions:
         return int(in_name_order[-1].getPath().getName().removesuffix(".json")) if in_name_order else 0
 
     def read(self, number: int) -> Any:
+        """The document as of a revision."""
         file_system, location = self._locate(number)
         stream = file_system.open(location)
         try:
@@ -66,6 +68,7 @@ class Revisions:
             stream.close()
 
     def write(self, number: int, document: Any) -> None:
+        """Add a revision, unless another writer has taken its number."""
         file_system, location = self._locate(number)
         draft = location.suffix(f".{uuid4().hex}.draft")
         stream = file_system.create(draft, False)

@@ -51,4 +51,5 @@ def _shared_folder(spark: SparkSession) -> str:
 
 @cache
 def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    """For local mode without a configured folder: a new one that lasts as long as this process."""
     return tempfile.TemporaryDirectory(prefix="starmart-", ignore_cleanup_errors=True)
