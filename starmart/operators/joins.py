@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 _EQUALITY = {"bigint": "~{0} = ~{1}", "int": "~{0} = ~{1}", "date": "unix_date({0}) = unix_date({1})"}
 _ANY_EQUALITY = "{0} <=> {1} and {1} is not null"
 
+ROWS_PER_SALT = 1000
+MAX_SALTS = 1024
+MAX_SALTED_KEYS = 10_000
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", where: str | None = None
@@ -30,6 +34,25 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, on: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """An inner or left `lookup` that splits the most frequent keys itself instead of waiting for adaptive execution.
+
+    The rows of such a key are spread by the hash of `spread_by`, and the table's rows for it are repeated
+    for each part. `rows` is scanned twice and should be cheap to read.
+    """
+    frequent = rows.groupBy(on).count().where(F.col("count") > ROWS_PER_SALT)
+    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts")
+    hot = F.broadcast(frequent.orderBy(F.desc("count"), on).limit(MAX_SALTED_KEYS).select(F.col(on).alias("_hot"), salts))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        flagged = side.join(hot, F.col(on).eqNullSafe(F.col("_hot")), "left")
+        return flagged.withColumn("_salt", F.expr(salt)).drop("_hot", "_salts")
+
+    spread = salted(rows, f"pmod(xxhash64(`{spread_by}`), coalesce(_salts, 1))")
+    repeated = salted(table, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
+    return spread.join(repeated, [on, "_salt"], how).drop("_salt")
+
+
 def among(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     """Rows whose column holds one of `ids`, a single column that may repeat."""
     return lookup(rows, ids.toDF(column).distinct(), column, "left_semi")

@@ -34,7 +34,7 @@ def with_running_total(
     if ranges <= 1:
         return rows.withColumn(name, F.sum(amount).over(so_far))
 
-    ranged = _with_range(rows, order_by[0], ranges, row_count)
+    ranged = with_range(rows, order_by[0], ranges, row_count)
     offsets = (
         ranged.groupBy("_range")
         .agg(F.sum(amount).alias("_total"))
@@ -64,7 +64,7 @@ def assign_keys(
     return numbered.withColumn(key, F.col(key) + after)
 
 
-def _with_range(rows: DataFrame, column: str, ranges: int, row_count: int) -> DataFrame:
+def with_range(rows: DataFrame, column: str, ranges: int, row_count: int) -> DataFrame:
     """Give every row its `_range`. The cuts come from a sample of bounded size and affect only the balance."""
     position = F.unix_date(column) if dict(rows.dtypes)[column] == "date" else F.col(column)
     placed = rows.withColumn("_position", position.cast("double"))
