@@ -12,7 +12,6 @@ The hashes are this module's own, so fingerprints from other tools cannot be com
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -60,9 +59,8 @@ def fingerprint(text: bytes) -> str:
 def fingerprint_of(spark: SparkSession, text: Column | str) -> Column:
     """The fingerprint of each text in a column. A null text has that of the empty text, `3::`."""
 
-    def fingerprints(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in columns:
-            yield from (pa.array(map(fingerprint, texts), pa.string()) for _, texts in text_slices(column))
+    def fingerprints(column: pa.Array) -> pa.Array:
+        return pa.array([fingerprint(text) for _, texts in text_slices(column) for text in texts], pa.string())
 
     ship_package(spark)
     return F.arrow_udf(fingerprints, "string")(text)
