@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -19,7 +20,7 @@ def new_folder(spark: SparkSession, path: str) -> str:
         raise FileExistsError(f"{path} is not empty")
     file_system, location = locate(spark, path)
     file_system.mkdirs(location)
-    return file_system.makeQualified(location).toUri().toASCIIString()
+    return file_system.makeQualified(location).toString()
 
 
 def mark_complete(spark: SparkSession, path: str) -> None:
@@ -36,21 +37,26 @@ def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
 
 def open_file(uri: str) -> pa.NativeFile:
     """A file to read at any position."""
-    file_system, path = FileSystem.from_uri(uri)
+    file_system, path = _resolve(uri)
     return file_system.open_input_file(path)
 
 
 def open_stream(uri: str) -> pa.NativeFile:
     """A file to read from start to end, decompressed if its name ends in `.gz`."""
-    file_system, path = FileSystem.from_uri(uri)
+    file_system, path = _resolve(uri)
     return file_system.open_input_stream(path)
 
 
 @contextmanager
 def write_file(uri: str) -> Iterator[pa.NativeFile]:
     """Write a file under a hidden name and then give it its own, so that a lost task leaves no part of it."""
-    file_system, path = FileSystem.from_uri(uri)
+    file_system, path = _resolve(uri)
     draft = f"{path.rpartition('/')[0]}/.{uuid4().hex}.draft"
     with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
         yield stream
     file_system.move(draft, path)
+
+
+def _resolve(uri: str) -> tuple[FileSystem, str]:
+    """Hadoop writes a location without escapes, while Arrow expects them."""
+    return FileSystem.from_uri(quote(uri, safe=":/@"))
