@@ -16,11 +16,11 @@ class Fitting:
     """
 
     rank: int = 8
-    steps: int = 1200
+    steps: int = 800
     batch_size: int = 256
     weight_rate: float = 1.0
     factor_rate: float = 0.05
-    weight_penalty: float = 0.3
+    weight_penalty: float = 0.04
     factor_penalty: float = 3.0
     seed: int = 0
 

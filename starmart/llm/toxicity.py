@@ -2,7 +2,8 @@
 
 Besides a weight, each term has a vector of factors, so the model can learn that two terms are toxic
 together though neither is alone, such as a slur and the name of a group. A text's terms are its words,
-without case and punctuation, and their first few bytes, which stand in for stems.
+without case and punctuation, and their first few bytes, which stand in for stems. A term that a text
+harps on counts as a second term as well.
 """
 
 from __future__ import annotations
@@ -24,11 +25,15 @@ from starmart.llm.words import Words, document_slices, text_slices
 from starmart.storage.scratch import Scratch
 
 TERM_BITS = 40
-STEM_BYTES = (4, 6)
+STEM_BYTES = (3, 4, 5, 6)
 
-# A term is telling if its counts in toxic and other texts differ by this G statistic (p < 0.001).
-MIN_ASSOCIATION = 10.83
+# A text harps on a term that it repeats, and holds at least once in this many words.
+HARPING_WORDS = 150
 
+# A term is telling if its counts in toxic and other texts differ by this G statistic (p < 0.01).
+MIN_ASSOCIATION = 6.63
+
+_TERM_MASK = (1 << TERM_BITS) - 1
 _PUNCTUATION_TO_BLANKS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 # In UTF-8: the general punctuation block, and the signs of Latin-1.
 _WIDE_PUNCTUATION = re.compile(rb"\xe2\x80[\x80-\xbf]|\xc2[\x80-\xbf]")
@@ -85,7 +90,7 @@ def fit_toxicity(
         terms, firsts = np.unique(picked["term"].to_numpy(), return_index=True)
         packed, outcomes = _design(examples, terms)
     # The less a term tells on its own, the more it costs to give it a weight.
-    costs = 4 * MIN_ASSOCIATION / np.clip(picked["association"].to_numpy()[firsts], 2, 100)
+    costs = 100 / np.clip(picked["association"].to_numpy()[firsts], 2, 100)
     return ToxicityModel(terms, FactorizationMachine.fit(packed, outcomes, costs, fitting))
 
 
@@ -104,14 +109,15 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) ->
 
 
 def hashed_terms(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Every occurrence of a term in some texts: the position of its text, and its hash."""
+    """The distinct terms of some texts: the position of the text, and the term's hash."""
     words = Words([_normalised(text) for text in texts])
-    owners, hashes = [words.owners], [words.hashes()]
-    for size in STEM_BYTES:
-        longer = words.lengths > size
-        owners.append(owners[0][longer])
-        hashes.append(~words.hashes(size)[longer])
-    return np.concatenate(owners), (np.concatenate(hashes) >> 64 - TERM_BITS).view(np.int64)
+    marks = words.owners << TERM_BITS
+    found = [(slice(None), words.hashes()), *map(words.stems, STEM_BYTES)]
+    marked, counts = tally(np.concatenate([marks[at] | (own >> 64 - TERM_BITS).view(np.int64) for at, own in found]))
+    repeated = np.flatnonzero(counts > 1)
+    harped_on = repeated[counts[repeated] * HARPING_WORDS >= words.counts[marked[repeated] >> TERM_BITS]]
+    marked = np.concatenate([marked, marked[harped_on] ^ _TERM_MASK])
+    return marked >> TERM_BITS, marked & _TERM_MASK
 
 
 def _normalised(text: bytes) -> bytes:
@@ -132,9 +138,8 @@ def _term_counts(examples: DataFrame, toxic: int, clean: int) -> DataFrame:
     """Each `term` of several texts, with the `texts` that hold it and its `association` with the toxic ones."""
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for rows, texts in document_slices(batches, 4 << 20):
+        for rows, texts in document_slices(batches, 2 << 20):
             owners, hashes = hashed_terms(texts)
-            owners, hashes = np.divmod(tally(owners << TERM_BITS | hashes)[0], 1 << TERM_BITS)
             labelled, found = tally(hashes << 1 | rows["toxic"].to_numpy(zero_copy_only=False)[owners])
             yield pa.record_batch({"term": labelled >> 1, "texts": found, "toxic": found * (labelled & 1)})
 

@@ -65,9 +65,14 @@ class Words:
         """Each word's last byte, or the one `back` places before its end."""
         return self.data[self.starts + self.lengths - back]
 
-    def hashes(self, first_bytes: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or of its `first_bytes`. Words are read eight bytes at a time."""
-        lengths = self.lengths if first_bytes is None else np.minimum(self.lengths, first_bytes)
+    def stems(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which words have more than `size` bytes, at most eight, and a hash of that many of each."""
+        longer = np.flatnonzero(self.lengths > size)
+        return longer, self._read(self.starts[longer], size)
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word. Words are read eight bytes at a time."""
+        lengths = self.lengths
         hashes = self._read(self.starts, lengths) + lengths.view(np.uint64)
         long = np.flatnonzero(lengths > 8)
         further = (lengths[long] - 1) // 8
@@ -76,7 +81,7 @@ class Words:
         hashes[long] += np.add.reduceat(parts, bounds_of(further)[:-1])
         return scramble(hashes)
 
-    def _read(self, positions: np.ndarray, available: np.ndarray) -> np.ndarray:
+    def _read(self, positions: np.ndarray, available: np.ndarray | int) -> np.ndarray:
         eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
         return scramble(eights[positions] & _LOW_BYTES[np.minimum(available, 8)])
 
