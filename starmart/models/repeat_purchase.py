@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date, timedelta
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.storage.scratch import Scratch
 
+# In the units of `recency` and `tenure`, the horizon that is being predicted is always 180 days.
 _FEATURES = {
-    "log_recency": "ln(recency_days)",
-    "years_silent": "recency_days / 365",
+    "log_recency": "ln(recency)",
+    "years_silent": "recency / 365",
     "log_orders": "ln(orders)",
-    "log_tenure": "ln(tenure_days + 30)",
+    "log_tenure": "ln(tenure + 30)",
     "log_recent_orders": "log1p(recent_orders)",
     # How many orders the customer would have placed since the last one, at their usual pace.
-    "log_orders_missed": "log1p(recency_days * orders / (tenure_days - recency_days + 180))",
+    "log_orders_missed": "log1p(recency * orders / (tenure - recency + 180))",
 }
 
+# How far the log odds are taken to fall over one horizon of silence when the history cannot tell.
+_ASSUMED_DECLINE = 2.0
+
 
 def repeat_purchase_scores(sales: DataFrame, cutoff: date, horizon_days: int = 180) -> DataFrame:
     """For customers with a sale before `cutoff`: the probability of another within the horizon, and whether it came.
@@ -28,42 +33,56 @@ def repeat_purchase_scores(sales: DataFrame, cutoff: date, horizon_days: int = 1
     A logistic regression learns from two earlier days whose horizons end before the cutoff: the
     latest such day, and the one a year before the cutoff, which shares its season. So nothing
     ordered from the cutoff on affects a probability, and `bought_again` is a fair test of it.
+
+    A history shorter than two horizons is split in the middle instead, and the model learns on that
+    smaller scale. The shorter it is, the more the result leans on a score that simply falls with recency.
+    That score is all there is when the history shows only one outcome.
     """
-    training_days = {cutoff - timedelta(days=back) for back in (horizon_days, max(horizon_days, 365))}
-    snapshots = Scratch(sales.sparkSession).keep(_snapshots(sales, [cutoff, *sorted(training_days)], horizon_days))
+    scratch = Scratch(sales.sparkSession)
+    orders = scratch.keep(sales.groupBy("customer_id", "order_id").agg(F.min("order_date").alias("order_date")))
+    history_days = max(orders.agg(F.datediff(F.lit(cutoff), F.min("order_date"))).first()[0] or 0, 2)
+    trial_days = min(horizon_days, history_days // 2)
+    horizons = {cutoff - timedelta(days=back): trial_days for back in (trial_days, max(trial_days, 365))}
+
+    snapshots = scratch.keep(_snapshots(orders, horizons | {cutoff: horizon_days}))
+    scale = 180 / F.least("horizon", F.lit(history_days))
+    scaled = snapshots.withColumns({name: F.col(f"{name}_days") * scale for name in ("recency", "tenure")})
     featured = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(
-        snapshots.withColumns({name: F.expr(formula) for name, formula in _FEATURES.items()})
+        scaled.withColumns({name: F.expr(formula) for name, formula in _FEATURES.items()})
     )
     training = featured.where(F.col("day") < cutoff).withColumn("label", F.col("bought_again").cast("double"))
-    scored = _score(training, featured.where(F.col("day") == cutoff))
+    scored = _score(training, featured.where(F.col("day") == cutoff), trust=math.sqrt(trial_days / horizon_days))
     return scored.select("customer_id", "recency_days", "orders", "bought_again", "probability")
 
 
-def _snapshots(sales: DataFrame, days: list[date], horizon_days: int) -> DataFrame:
-    """Each customer's purchase history as of each day, and whether they bought within the horizon after it."""
+def _snapshots(orders: DataFrame, horizons: dict[date, int]) -> DataFrame:
+    """Each customer's purchase history as of each day, and whether they bought within its horizon after it."""
+    days = [F.struct(F.lit(day).alias("day"), F.lit(length).alias("horizon")) for day, length in horizons.items()]
     return (
-        sales.groupBy("customer_id", "order_id")
-        .agg(F.min("order_date").alias("order_date"))
-        .withColumn("day", F.explode(F.lit(days)))
+        orders.select("*", F.inline(F.array(*days)))
         .withColumn("age", F.datediff("day", "order_date"))
-        .groupBy("customer_id", "day")
+        .groupBy("customer_id", "day", "horizon")
         .agg(
             F.expr("min(age) filter (where age > 0) as recency_days"),
             F.expr("max(age) as tenure_days"),
             F.expr("count_if(age > 0) as orders"),
             F.expr("count_if(age between 1 and 365) as recent_orders"),
-            F.bool_or(F.col("age").between(1 - horizon_days, 0)).alias("bought_again"),
+            F.expr("bool_or(age between 1 - horizon and 0) as bought_again"),
         )
         .where("orders > 0")
     )
 
 
-def _score(training: DataFrame, customers: DataFrame) -> DataFrame:
+def _score(training: DataFrame, customers: DataFrame, trust: float) -> DataFrame:
+    """`trust` is the weight of what the training rows show, against the assumption of even odds that decline."""
+
+    def by_recency(log_odds: float) -> Column:
+        return 1 / (1 + F.exp(_ASSUMED_DECLINE * (F.col("recency") / 180 - 0.5) - log_odds))
+
     examples, returned = training.agg(F.count("*"), F.count_if("bought_again")).first()
     if returned in (0, examples):
-        # With a single outcome there is nothing to learn but a smoothed base rate.
-        return customers.withColumn("probability", F.lit((returned + 1) / (examples + 2)))
-    regression = GeneralizedLinearRegression(
-        family="binomial", regParam=1 / examples, tol=1e-3, predictionCol="probability"
-    )
-    return regression.fit(training).transform(customers)
+        seen_odds = math.log((returned + 1) / (examples - returned + 1)) if trust == 1 else 0.0
+        return customers.withColumn("probability", by_recency(seen_odds))
+    regression = GeneralizedLinearRegression(family="binomial", regParam=1 / examples, tol=1e-3)
+    predicted = regression.fit(training).transform(customers)
+    return predicted.withColumn("probability", trust * F.col("prediction") + (1 - trust) * by_recency(0.0))

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 from fractions import Fraction
 from itertools import combinations
 
@@ -195,6 +195,30 @@ def test_later_sales_do_not_affect_repeat_purchase_probabilities(spark, folder):
     assert all(0 <= probability <= 1 for probability in without.values())
 
 
+@pytest.mark.parametrize("history_days", [90, 175, 250])
+def test_repeat_purchase_model_beats_its_baselines_on_a_short_history(spark, history_days):
+    # Simulated customers order at a pace of their own until they leave.
+    rng, rows = np.random.default_rng(0), []
+    for customer in range(2000):
+        day, pace = -rng.uniform(0, history_days), rng.gamma(2, 30)
+        leaves = min(day + rng.exponential(200), 180)
+        while day < leaves:
+            rows.append((customer, len(rows), NEW_YEAR + timedelta(days=day // 1), 1))
+            day += rng.exponential(pace)
+    scores = tuples(repeat_purchase.repeat_purchase_scores(frame(spark, SALE_COLUMNS, rows), NEW_YEAR))
+    _, recency, _, outcome, probability = np.array(scores, dtype=float).T
+    assert 200 <= outcome.sum() <= len(outcome) - 200
+    assert area_under_curve(probability, outcome == 1) >= area_under_curve(-recency, outcome == 1) - 0.02
+    assert np.mean((probability - outcome) ** 2) < outcome.var()
+
+
+def test_without_any_repeat_purchase_the_score_falls_with_recency(spark):
+    sales = frame(spark, SALE_COLUMNS, [(n, n, NEW_YEAR - timedelta(days=n), 1) for n in range(1, 176)])
+    scored = repeat_purchase.repeat_purchase_scores(sales, NEW_YEAR)
+    scores = [score for _, score in tuples(scored, "recency_days", "probability")]
+    assert scores == sorted(set(scores), reverse=True) and np.mean(scores) == pytest.approx(0.5, abs=0.01)
+
+
 @pytest.mark.parametrize("days", [["2024-12-31"], ["2023-01-01"], ["2024-03-01", "2024-03-01", "2024-09-01"]])
 def test_repeat_purchase_copes_with_next_to_no_history(spark, days):
     sales = frame(spark, SALE_COLUMNS, [(n % 2, n, date.fromisoformat(day), 1) for n, day in enumerate(days)])
