@@ -1,3 +1,3 @@
 """Starmart: an incrementally loaded sales warehouse, its reports and its audits, on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -12,6 +12,24 @@ _SUBJECTS = [(table.removeprefix("dim_"),) for table in VERSIONED]
 
 COLUMN_VIOLATIONS = f"WITH {FIRST_LOAD} {VIOLATIONS}"
 
+MISSING_FACT_VALUES = f"""
+WITH {FIRST_LOAD},
+causes AS (
+    SELECT line_id, order_id, reason IS NULL AS is_stored,
+        CASE WHEN order_date IS NULL THEN 'null_input' END AS date_key,
+        CASE WHEN product_id IS NULL THEN 'null_input' WHEN product_version IS NULL THEN 'unmatched' END AS product_key,
+        CASE WHEN customer_id IS NULL THEN 'null_input' WHEN customer_version IS NULL THEN 'unmatched'
+            END AS customer_key,
+        CASE WHEN quantity IS NULL OR unit_price IS NULL THEN 'null_input' WHEN gross_revenue IS NULL THEN 'too_large'
+            END AS gross_revenue,
+        CASE WHEN quantity IS NULL OR unit_price IS NULL OR line_discount IS NULL THEN 'null_input'
+            WHEN net_revenue IS NULL THEN 'too_large' END AS net_revenue
+    FROM fact_sales_taken
+)
+SELECT line_id, order_id, column_name, cause, is_stored
+FROM causes UNPIVOT (cause FOR column_name IN (date_key, product_key, customer_key, gross_revenue, net_revenue))
+"""
+
 REPEATED_IDS = _stacked(
     """SELECT '{0}' AS table_name, {1} AS id, count(*) AS row_count, count(DISTINCT t) AS distinct_rows
     FROM {0} t GROUP BY {1} HAVING count(*) > 1""",

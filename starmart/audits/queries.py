@@ -26,6 +26,11 @@ def check_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     return source_quality.first_load_violations(parquet_source(spark, sf_dir))
 
 
+def check_fact_required(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Mandatory keys and revenues that a full load would leave null, and whether it would store the line anyway."""
+    return source_quality.missing_fact_values(parquet_source(spark, sf_dir))
+
+
 def check_unique(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ids that occur more than once in the raw extracts."""
     return source_quality.repeated_ids(parquet_source(spark, sf_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.money import net_revenue, or_zero
+from starmart.functions.money import MONEY, net_revenue, or_zero
 from starmart.operators.constraints import broken_references, column_violations, duplicate_keys
 from starmart.operators.joins import lookup, union_all
 from starmart.operators.marks import INITIAL_MARK, after
@@ -44,6 +44,34 @@ def first_load_violations(source: Source) -> DataFrame:
     ])
 
 
+def missing_fact_values(source: Source) -> DataFrame:
+    """The mandatory keys and the revenues that would be null in a full load, each with its `cause`.
+
+    A line that lacks an input or a member is dropped. One whose revenue is merely too large `is_stored`
+    with a null in its place, and then counts for nothing in any report.
+    """
+    star = SourceStar(source, stamped_after=INITIAL_MARK)
+    orders = facts.with_keys(facts.orders(source), star, model.DIM_CUSTOMER)
+    lines = facts.with_order(facts.with_keys(facts.lines(source), star, model.DIM_PRODUCT), orders)
+    causes = {
+        "date_key": "when order_date is null then 'null_input'",
+        "product_key": "when product_id is null then 'null_input' when product_key is null then 'unmatched'",
+        "customer_key": "when customer_id is null then 'null_input' when customer_key is null then 'unmatched'",
+        "gross_revenue": "when quantity is null or unit_price is null then 'null_input'"
+        f" when try_cast(quantity * unit_price as {MONEY}) is null then 'too_large'",
+        "net_revenue": f"when not ({facts.HAS_MEASURES}) then 'null_input' when net is null then 'too_large'",
+    }
+    judged = ", ".join(f"struct('{name}' as column_name, case {cause} end as cause)" for name, cause in causes.items())
+    return (
+        lines.where(after(STAMP, INITIAL_MARK))
+        .withColumn("net", net_revenue().try_cast(MONEY))
+        .selectExpr("line_id", "order_id", f"filter(array({judged}), column -> column.cause is not null) as missing")
+        .selectExpr(
+            "line_id", "order_id", "inline(missing)", "forall(missing.cause, cause -> cause = 'too_large') as is_stored"
+        )
+    )
+
+
 def repeated_ids(source: Source) -> DataFrame:
     """Ids that occur more than once in a raw table, and so would fail an upsert.
 

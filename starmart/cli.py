@@ -17,27 +17,23 @@ from starmart.backfill.star import backfill_warehouse
 from starmart.models import regressions, repeat_purchase, segments, sketches
 from starmart.plans import loads, maintenance, model
 from starmart.plans.control import OK
-from starmart.plans.refresh import refresh
+from starmart.plans.refresh import refresh, refresh_from_database
 from starmart.plans.warehouse import Star, Warehouse
-from starmart.reports import breakdowns, customers, products, publishing, summary
+from starmart.reports import breakdowns, commissions, customers, products, publishing, summary
 from starmart.session import build_session
 from starmart.sources.database import Database, database_source
+from starmart.sources.deletions import without_deleted
 from starmart.sources.dump import dump_source
 from starmart.sources.source import Source, parquet_source
 from starmart.sources.staging import stage_source
+from starmart.storage.exports import export
 from starmart.storage.scratch import Scratch
-from starmart.streaming import matching, monitor, price_history, sales
+from starmart.streaming import matching, monitor, price_history, revenue, sales
 from starmart.streaming.feed import ChangeFeed
 
-FACT_LOADS = {
-    "standard": loads.SALES,
-    "retry-dropped": loads.SALES_WITH_RETRY,
-    "late-changes": loads.SALES_WITH_LATE_CHANGES,
-}
-
 STREAMS = {
     "facts": sales.catch_up_sales,
-    "monthly-revenue": sales.follow_monthly_revenue,
+    "monthly-revenue": revenue.follow_monthly_revenue,
     "order-lines": matching.match_order_lines,
     "prices": price_history.follow_price_history,
     "feed-health": monitor.monitor_feed,
@@ -50,6 +46,7 @@ ANALYSES: dict[str, Callable[[Star, date], DataFrame]] = {
     "territory-top-products": lambda star, _: breakdowns.top_products_by_territory(star),
     "abc-classes": lambda star, _: products.abc_classes(star),
     "revenue-bridge": lambda star, _: products.revenue_bridge(star),
+    "commissions": lambda star, _: commissions.monthly_commissions(star),
     "cohorts": lambda star, _: customers.cohort_retention(star),
     "segment-migration": lambda star, day: customers.segment_migration(star, day - timedelta(days=365), day),
     "ticket-percentiles": lambda star, _: sketches.ticket_percentiles(star),
@@ -69,12 +66,16 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _refresh(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
     """Load what changed since the last run, or finish a run that was interrupted."""
-    processes = (*loads.DIMENSION_LOADS, FACT_LOADS[arguments.facts])
-    if arguments.database and arguments.facts == "late-changes":
-        raise SystemExit("late changes can only be told from an archive of extracts")
-    fact_mark = warehouse.control.mark(model.FACT_SALES.name) if arguments.facts == "standard" else None
-    with _source(warehouse, arguments, fact_mark) as source:
-        refresh(source, warehouse.location, arguments.at, processes, arguments.strict)
+    fact_load = loads.SalesLoad(arguments.retry_dropped, arguments.late_changes, arguments.deletions)
+    processes = (*loads.DIMENSION_LOADS, fact_load)
+    if arguments.database:
+        if arguments.late_changes or arguments.deletions:
+            raise SystemExit("late changes and deletions can only be told from an archive of extracts")
+        database = _database(warehouse, arguments)
+        refresh_from_database(database, warehouse.location, arguments.at, arguments.retry_dropped, arguments.strict)
+    else:
+        with _source(warehouse, arguments) as source:
+            refresh(source, warehouse.location, arguments.at, processes, arguments.strict)
     warehouse.control.read().show(truncate=False)
     if any(warehouse.control.state(load.spec.name).status != OK for load in processes):
         raise SystemExit("not all tables were loaded")
@@ -96,9 +97,13 @@ def _analyse(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
 
 
 def _sql(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
-    """Show the result of a Spark SQL query over the star, the logs and the control table."""
+    """Show or write the result of a Spark SQL query over the star, the logs and the control table."""
     warehouse.create_views()
-    warehouse.spark.sql(arguments.query).show(arguments.rows, truncate=False)
+    result = warehouse.spark.sql(arguments.query)
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show(arguments.rows, truncate=False)
 
 
 def _summarise(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
@@ -107,15 +112,17 @@ def _summarise(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
 
 
 def _export(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
-    """Write all sales as one wide table and list its folders."""
-    print(*publishing.export_wide_sales(warehouse.snapshot(), arguments.output).folders(), sep="\n")
+    """Write all sales as one wide table, replacing the last export."""
+    publishing.export_wide_sales(warehouse.snapshot(), arguments.output)
 
 
 def _audit(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
     """Write findings on the source and on how far the warehouse has drifted from it."""
-    with _source(warehouse, arguments) as source:
+    with _source(warehouse, arguments) as delivered:
+        source = without_deleted(delivered) if arguments.deletions else delivered
         findings = {
             "column_violations": source_quality.first_load_violations(source),
+            "missing_fact_values": source_quality.missing_fact_values(source),
             "dangling_ids": source_quality.dangling_ids(source),
             "promotion_misuse": source_quality.promotion_misuse(source),
             "monthly_reconciliation": drift.monthly_reconciliation(source, warehouse),
@@ -125,12 +132,13 @@ def _audit(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
             "version_validity": drift.version_validity(warehouse),
         }
         for name, rows in findings.items():
-            rows.write.parquet(f"{arguments.output}/{name}")
+            export(rows, arguments.output, name)
 
 
 def _repair(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
     """Insert, correct and delete facts until they match the source."""
-    with _source(warehouse, arguments) as source:
+    with _source(warehouse, arguments) as delivered:
+        source = without_deleted(delivered) if arguments.deletions else delivered
         maintenance.repair_sales(source, warehouse, arguments.at).groupBy("action").count().show()
 
 
@@ -140,9 +148,9 @@ def _rekey(warehouse: Warehouse, _: argparse.Namespace) -> None:
 
 
 def _compact(warehouse: Warehouse, _: argparse.Namespace) -> None:
-    """Rewrite the tables for faster reading and list the folders that are no longer used."""
+    """Rewrite the tables for faster reading and list the paths that are no longer used."""
     for spec in model.STAR_TABLES:
-        print(*maintenance.compact(warehouse.table(spec)).superseded_folders(), sep="\n")
+        print(*maintenance.compact(warehouse.table(spec)).superseded_paths(), sep="\n")
 
 
 def _backfill(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
@@ -157,8 +165,10 @@ def _follow(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
 
 
 @contextmanager
-def _source(warehouse: Warehouse, arguments: argparse.Namespace, fact_mark: datetime | None = None) -> Iterator[Source]:
-    """The source that the arguments name. A database or dump is read once, into scratch space."""
+def _source(warehouse: Warehouse, arguments: argparse.Namespace) -> Iterator[Source]:
+    """The whole source that the arguments name. A database or dump is read once, into scratch space."""
+    if arguments.deletions and not arguments.extracts:
+        raise SystemExit("deletions are listed only in an archive of Parquet extracts")
     spark = warehouse.spark
     with Scratch(spark) as scratch:
         if arguments.extracts:
@@ -166,9 +176,12 @@ def _source(warehouse: Warehouse, arguments: argparse.Namespace, fact_mark: date
         elif arguments.dumps:
             yield dump_source(spark, arguments.dumps, scratch.folder()).seen_on(arguments.at.date())
         else:
-            options = json.loads(arguments.database.read_text())
-            database = Database(spark, options.pop("url"), options)
-            yield stage_source(database_source(database, fact_mark), scratch.folder())
+            yield stage_source(database_source(_database(warehouse, arguments)), scratch.folder())
+
+
+def _database(warehouse: Warehouse, arguments: argparse.Namespace) -> Database:
+    options = json.loads(arguments.database.read_text())
+    return Database(warehouse.spark, options.pop("url"), options)
 
 
 def _source_options(command: argparse.ArgumentParser) -> None:
@@ -176,6 +189,7 @@ def _source_options(command: argparse.ArgumentParser) -> None:
     origin.add_argument("--extracts", help="folder of archived Parquet extracts")
     origin.add_argument("--dumps", help="folder with a subfolder of text dump files per table")
     origin.add_argument("--database", type=Path, help="JSON file with a JDBC url and further reader options")
+    command.add_argument("--deletions", action="store_true", help="heed the archive's deleted lines and orders")
 
 
 def _extracts_option(command: argparse.ArgumentParser) -> None:
@@ -211,13 +225,15 @@ def _parser() -> argparse.ArgumentParser:
 
     refreshing = command(_refresh, _source_options, _time_option)
     refreshing.add_argument("--strict", action="store_true", help="fail a table's load on any bad row")
-    refreshing.add_argument("--facts", choices=FACT_LOADS, default="standard", help="which lines the fact load takes")
+    refreshing.add_argument("--retry-dropped", action="store_true", help="park lines that cannot load and try again")
+    refreshing.add_argument("--late-changes", action="store_true", help="also take lines with an old stamp or none")
     command(_status)
     command(_report, _time_option, _output_option)
     command(_analyse, _time_option, _output_option).add_argument("analysis", choices=ANALYSES)
     querying = command(_sql)
     querying.add_argument("query")
     querying.add_argument("--rows", type=int, default=100, help="most rows to show")
+    querying.add_argument("--output", help="new folder to write all rows to instead")
     command(_summarise).add_argument("--rebuild", action="store_true", help="recompute all months")
     command(_export, _output_option)
     command(_audit, _source_options, _time_option, _output_option)

@@ -18,22 +18,34 @@ MAX_SALTED_KEYS = 10_000
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", where: str | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    where: str | None = None,
+    hot: bool = True,
 ) -> DataFrame:
     """Join many rows to a table with few rows per key, on equal keys and any further SQL condition.
 
     Spark broadcasts the table if its size allows. Otherwise adaptive execution spreads a hot key
     over many tasks, but only if the join has shuffles of its own: next to an aggregate on the same
-    key it shares the aggregate's shuffle and stays skewed. So keys are compared in an equivalent
-    form that partitions differently from the bare key, which rules that sharing out.
+    key it shares the aggregate's shuffle and stays skewed. So keys that can be `hot` are compared in
+    an equivalent form that partitions differently from the bare key, which rules that sharing out.
     """
     keys, types = [on] if isinstance(on, str) else list(on), dict(table.dtypes)
     renamed = {key: f"_lookup_{key}" for key in keys}
-    tests = [_EQUALITY.get(types[key], _ANY_EQUALITY).format(f"`{key}`", f"`{renamed[key]}`") for key in keys]
+    forms = [_EQUALITY.get(types[key], _ANY_EQUALITY) if hot else "{0} = {1}" for key in keys]
+    tests = [form.format(f"`{key}`", f"`{renamed[key]}`") for form, key in zip(forms, keys)]
     condition = F.expr(" and ".join([*tests, f"({where})"] if where else tests))
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def optional_lookup(rows: DataFrame, table: DataFrame, on: str, spread_by: str) -> DataFrame:
+    """A left `lookup` on a whole number that many rows lack. Those are spread by `spread_by` and match nothing."""
+    condition = F.expr(f"coalesce(~`{on}`, xxhash64(`{spread_by}`)) = ~_lookup and `{on}` is not null")
+    return rows.join(table.withColumnRenamed(on, "_lookup"), condition, "left").drop("_lookup")
+
+
 def salted_lookup(rows: DataFrame, table: DataFrame, on: str, spread_by: str, how: str = "inner") -> DataFrame:
     """An inner or left `lookup` that splits the most frequent keys itself instead of waiting for adaptive execution.
 
@@ -42,7 +54,8 @@ def salted_lookup(rows: DataFrame, table: DataFrame, on: str, spread_by: str, ho
     """
     frequent = rows.groupBy(on).count().where(F.col("count") > ROWS_PER_SALT)
     salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts")
-    hot = F.broadcast(frequent.orderBy(F.desc("count"), on).limit(MAX_SALTED_KEYS).select(F.col(on).alias("_hot"), salts))
+    hottest = frequent.orderBy(F.desc("count"), on).limit(MAX_SALTED_KEYS)
+    hot = F.broadcast(hottest.select(F.col(on).alias("_hot"), salts))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         flagged = side.join(hot, F.col(on).eqNullSafe(F.col("_hot")), "left")
@@ -53,9 +66,9 @@ def salted_lookup(rows: DataFrame, table: DataFrame, on: str, spread_by: str, ho
     return spread.join(repeated, [on, "_salt"], how).drop("_salt")
 
 
-def among(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+def among(rows: DataFrame, column: str, ids: DataFrame, hot: bool = True) -> DataFrame:
     """Rows whose column holds one of `ids`, a single column that may repeat."""
-    return lookup(rows, ids.toDF(column).distinct(), column, "left_semi")
+    return lookup(rows, ids.toDF(column).distinct(), column, "left_semi", hot=hot)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -1,13 +1,14 @@
 """Merges of a batch into a stored table that holds each id once.
 
 `stage_batch` looks the ids up in the table, a merge function turns that into a `Change`, and
-`commit_unique` writes, audits and publishes it.
+`commit_unique` writes, audits and publishes it. New rows are appended. An update or deletion
+rewrites the files that hold its ids and leaves all others alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
@@ -16,7 +17,7 @@ from starmart.operators.joins import among, lookup, union_all
 from starmart.operators.ordering import assign_keys
 from starmart.storage.schema import RUN_TIME, Field
 from starmart.storage.scratch import Scratch
-from starmart.storage.table import Change, Table, TableState, overlay
+from starmart.storage.table import FILE, Change, Table, TableState
 
 # Both default to the run time. An upsert keeps the first and overwrites the second.
 LOADED_AT = Field("loaded_at", "timestamp_ntz", default=RUN_TIME)
@@ -31,14 +32,14 @@ class Batch:
     """Rows that were computed once and looked up in their table.
 
     `staged` holds all of them and `rows` those to be merged, of which `new` are not in the table
-    and `stored` are, in `partitions`. `totals` holds the aggregates the caller asked for.
+    and `stored` are, in `files`. `totals` holds the aggregates the caller asked for.
     """
 
     staged: DataFrame
     rows: DataFrame
     new: int
     stored: int
-    partitions: list[str]
+    files: list[str]
     totals: Row
 
 
@@ -59,18 +60,19 @@ def stage_batch(
     The lookup reads the table's id column and those to `remember`, in all or the given `partitions`.
     If `ids` lists at least the ids of the rows, the other stored ids are discarded before the join.
     """
-    spec, stored = table.spec, table.read(partitions, corrected=False)
+    spec = table.spec
+    details = ", ".join([f"{FILE} as file", *remember])
+    stored = table.read(partitions).selectExpr(spec.id, f"struct({details}) as {STORED}")
     if ids is not None:
-        stored = lookup(stored, ids.toDF(spec.id), spec.id, "left_semi")
-    details = ", ".join([f"string({spec.partitioning.expression}) as partition", *remember])
-    staged = scratch.keep(rows.join(stored.selectExpr(spec.id, f"struct({details}) as {STORED}"), spec.id, "left"))
+        stored = lookup(stored, ids.toDF(spec.id), spec.id, "left_semi", hot=False)
+    staged = scratch.keep(rows.join(stored, spec.id, "left"))
     found = staged.selectExpr(
         f"count_if(({accept}) and {STORED} is null) as new",
         f"count_if(({accept}) and {STORED} is not null) as stored",
-        f"collect_set({STORED}.partition) filter (where {accept}) as partitions",
+        f"collect_set({STORED}.file) filter (where {accept}) as files",
         *totals,
     ).first()
-    return Batch(staged, staged.where(accept), found.new, found.stored, found.partitions, found)
+    return Batch(staged, staged.where(accept), found.new, found.stored, found.files, found)
 
 
 def insert_absent(table: Table, batch: Batch) -> Change:
@@ -89,10 +91,6 @@ def upsert(
 
     By default every column is overwritten except the keys and `loaded_at`. `computed` sets further
     columns of a matched row by SQL over its stored values. `delete` lists other ids, to be removed.
-
-    New rows are appended. Updates rewrite the partitions that hold them, but a few edits scattered
-    over all of history would then rewrite everything on every run. A table with `max_corrections`
-    therefore keeps updates beside its rows until they outgrow that share of it.
     """
     if not batch.stored and delete is None:
         return insert_absent(table, batch)
@@ -100,15 +98,33 @@ def upsert(
     spec, computed = table.spec, computed or {}
     if columns is None:
         columns = [name for name in spec.columns if name not in (spec.id, spec.key, LOADED_AT.name, *computed)]
+    if delete is None:
+        rewritten = Change(table.read_paths(batch.files), batch.files)
+    else:
+        rewritten = delete_ids(table, delete, also=batch.files)
     updates = batch.rows.where(f"{STORED} is not null").selectExpr(spec.id, *columns)
-    change = Change(_new_rows(table, batch), inserted=batch.new, updated=batch.stored)
-    if delete is None and table.can_correct([*columns, *computed]):
-        return replace(change, corrections=_merged_corrections(table, updates, computed))
+    kept, new = overlay(rewritten.rows, updates, spec.id, computed), _new_rows(table, batch)
+    return Change(kept if new is None else union_all([kept, new]), rewritten.replaces, batch.new, batch.stored)
+
+
+def delete_ids(table: Table, ids: DataFrame, also: Sequence[str] = ()) -> Change:
+    """Rewrite the files that hold any of these ids, and `also` some others, without those rows."""
+    id_column = table.spec.id
+    held = among(table.read().selectExpr(id_column, f"{FILE} as file"), id_column, ids, hot=False)
+    files = sorted({*also, *held.selectExpr("collect_set(file)").first()[0]})
+    return Change(table.read_paths(files).join(ids.toDF(id_column), id_column, "left_anti"), files)
 
-    rewritten = table.partitions if table.state.corrections or delete is not None else batch.partitions
-    stored = table.read(rewritten)
-    kept = overlay(stored if delete is None else stored.join(delete, spec.id, "left_anti"), updates, spec.id, computed)
-    return replace(change, rows=kept if change.rows is None else union_all([kept, change.rows]), replaces=rewritten)
+
+def overlay(
+    rows: DataFrame, updates: DataFrame, id_column: str, computed: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Where `updates` holds a row's id, take its columns from there, nulls included, and `computed` from SQL."""
+    new = {name: f"`_new_{name}`" for name in updates.columns if name != id_column}
+    updates = updates.selectExpr(f"`{id_column}`", "true as _updated", *[f"`{name}` as {new[name]}" for name in new])
+    new.update(computed or {})
+    return rows.join(updates, id_column, "left").selectExpr(
+        *[f"if(_updated, {new[name]}, `{name}`) as `{name}`" if name in new else f"`{name}`" for name in rows.columns]
+    )
 
 
 def fold_in(
@@ -119,7 +135,7 @@ def fold_in(
     The rows hold each id once, and so does what `combine` returns. If it ignores order and repeats,
     as "keep the latest" does, then so does the table.
     """
-    if not table.partitions:
+    if table.is_empty:
         return Change(rows)
     rows = scratch.keep(rows)
     combined = scratch.keep(combine(union_all([stored_rows(table, rows, by), rows])))
@@ -129,7 +145,7 @@ def fold_in(
 def stored_rows(table: Table, rows: DataFrame, by: str | None = None) -> DataFrame:
     """The table's rows that share their id, or the column `by`, with one of the given rows."""
     column = by or table.spec.id
-    return among(table.read(), column, rows.select(column))
+    return among(table.read(), column, rows.select(column), hot=by is not None)
 
 
 def with_new_keys(table: Table, rows: DataFrame, row_count: int) -> DataFrame:
@@ -144,14 +160,11 @@ def audit_keys(table: Table, draft: TableState) -> None:
     In a table that keeps versions, every written id must have exactly one current version. Rows
     that the draft leaves alone are not read again.
     """
-    spec, written, corrected = table.spec, table.rows_added_by(draft), table.corrections_added_by(draft)
-    keys = [] if corrected is None else [corrected.selectExpr(spec.id, "true")]
+    spec, written = table.spec, table.rows_added_by(draft)
     if written is not None:
-        keys.append(written.selectExpr(spec.id, "is_current" if "is_current" in spec.columns else "true"))
-        if spec.key:
-            keys.append(written.selectExpr(spec.key, "true"))
-    if keys:
-        require_none(not_unique(keys), f"{spec.name} would hold a repeated or null key")
+        ids = written.selectExpr(spec.id, "is_current" if "is_current" in spec.columns else "true")
+        keys = [written.selectExpr(spec.key, "true")] if spec.key else []
+        require_none(not_unique([ids, *keys]), f"{spec.name} would hold a repeated or null key")
 
 
 def commit_unique(table: Table, change: Change) -> Table:
@@ -161,13 +174,5 @@ def commit_unique(table: Table, change: Change) -> Table:
     return table.publish(draft)
 
 
-def _merged_corrections(table: Table, updates: DataFrame, computed: Mapping[str, str]) -> DataFrame:
-    """The updates, and the waiting corrections that they do not supersede."""
-    id_column, waiting = table.spec.id, table.corrections()
-    if computed:
-        updates = overlay(stored_rows(table, updates), updates, id_column, computed).select(*updates.columns, *computed)
-    return updates if waiting is None else updates.union(waiting.join(updates, id_column, "left_anti"))
-
-
 def _new_rows(table: Table, batch: Batch) -> DataFrame | None:
     return with_new_keys(table, batch.rows.where(f"{STORED} is null"), batch.new) if batch.new else None

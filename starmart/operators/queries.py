@@ -61,7 +61,6 @@ ORDER_AUDIT = TableSpec(
     "order_audit",
     (*fields(salesorderid="bigint", subtotal=MONEY, modifieddate="timestamp_ntz"), LOADED_AT, UPDATED_AT),
     id="salesorderid",
-    max_corrections=0.1,
 )
 ACCOUNTS = TableSpec(
     "accounts",
@@ -72,7 +71,6 @@ ACCOUNTS = TableSpec(
     ),
     id="customerid",
     key="customer_key",
-    max_corrections=0.1,
 )
 ORDER_LINES = TableSpec(
     "order_lines",
@@ -83,7 +81,6 @@ ORDER_LINES = TableSpec(
         UPDATED_AT,
     ),
     id="salesorderdetailid",
-    max_corrections=0.1,
 )
 PEOPLE = versioned_table(
     "people",

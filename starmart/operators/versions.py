@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import union_all
-from starmart.operators.merge import STORED, Batch, stage_batch, with_new_keys
+from starmart.operators.merge import STORED, Batch, overlay, stage_batch, with_new_keys
 from starmart.storage.schema import RUN_TIME, Field, Partitioning, TableSpec
 from starmart.storage.scratch import Scratch
-from starmart.storage.table import Change, Table, overlay
+from starmart.storage.table import Change, Table
 
 CURRENT = "current"
 STAMP = "source_modified_at"
@@ -71,8 +71,9 @@ def add_versions(table: Table, batch: Batch, day: date) -> Change:
     if not batch.stored:
         return Change(opened, inserted=added)
     replaced = batch.rows.where(f"{STORED} is not null").select(id_column)
-    earlier = overlay(table.read([CURRENT]), replaced, id_column, {"valid_to": f"date'{day}'", "is_current": "false"})
-    return Change(union_all([earlier, opened]), [CURRENT], added, batch.stored)
+    closing = {"valid_to": f"date'{day}'", "is_current": "false"}
+    earlier = overlay(table.read_paths(batch.files), replaced, id_column, closing)
+    return Change(union_all([earlier, opened]), batch.files, added, batch.stored)
 
 
 def chain_versions(rows: DataFrame, id_column: str, start: str) -> DataFrame:

@@ -20,7 +20,7 @@ OK, FAILED, SKIPPED = "OK", "FAILED", "SKIPPED"
 _TIMES = ("last_run_at", "mark")
 _COLUMNS = (
     "process string, last_run_at timestamp_ntz, mark timestamp_ntz, rows_inserted bigint, rows_updated bigint, "
-    "bad_rows bigint, status string, message string"
+    "bad_rows bigint, rows_taken bigint, status string, message string"
 )
 
 
@@ -34,12 +34,14 @@ class ProcessState:
     rows_inserted: int = 0
     rows_updated: int = 0
     bad_rows: int | None = 0
+    rows_taken: int = 0
     status: str = OK
     message: str | None = None
 
     def held_back(self, status: str, message: str, bad_rows: int | None = None) -> ProcessState:
         """The state after a load that wrote nothing."""
-        return replace(self, rows_inserted=0, rows_updated=0, bad_rows=bad_rows, status=status, message=message)
+        nothing = ProcessState(self.process, self.last_run_at, self.mark)
+        return replace(nothing, bad_rows=bad_rows, status=status, message=message)
 
     def to_json(self) -> dict:
         return asdict(self) | {name: getattr(self, name).isoformat() for name in _TIMES}

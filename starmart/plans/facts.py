@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import labels, money
-from starmart.operators.joins import lookup
+from starmart.operators.joins import among, lookup, optional_lookup
 from starmart.operators.versions import STAMP, is_versioned
 from starmart.plans import model
 from starmart.plans.dimensions import DROP_REASON
@@ -15,6 +15,7 @@ from starmart.sources.catalog import EXTRACT_DAY
 from starmart.sources.changes import ChangeScope
 from starmart.sources.source import Source
 from starmart.storage.schema import TableSpec
+from starmart.storage.scratch import Scratch
 
 # A line is reloaded when it or its order changes. A new product cost alone reloads nothing.
 LINE_SCOPE = ChangeScope("salesorderdetail", {"salesorderheader": "salesorderid"}, {"product": "productid"})
@@ -104,10 +105,23 @@ def with_sale_details(line_rows: DataFrame, source: Source, how: str) -> DataFra
     return lookup(priced, placed, "order_id", how).withColumn("is_sale", is_sale).drop("has_product")
 
 
-def sales(source: Source, line_rows: DataFrame | None = None) -> DataFrame:
-    """The sales among the source's latest order lines, or among `line_rows`."""
-    line_rows = lines(source) if line_rows is None else line_rows
-    return with_sale_details(line_rows, source, "inner").where("is_sale").drop("is_sale")
+def named_by(line_rows: DataFrame, source: Source, scratch: Scratch) -> Source:
+    """The source with only the orders, products and customers of a few stored lines, for `with_sale_details`."""
+
+    def cut(table: str, id_column: str, ids: DataFrame) -> DataFrame:
+        return among(source.rows(table), id_column, ids, hot=False)
+
+    headers = scratch.keep(cut("salesorderheader", "salesorderid", line_rows.select("order_id")))
+    return source.with_rows({
+        "salesorderheader": headers,
+        "product": cut("product", "productid", line_rows.select("product_id")),
+        "salescustomer": cut("salescustomer", "customerid", headers.select("customerid")),
+    })
+
+
+def sales(source: Source) -> DataFrame:
+    """The sales among the source's latest order lines."""
+    return with_sale_details(lines(source), source, "inner").where("is_sale").drop("is_sale")
 
 
 def with_measures(rows: DataFrame) -> DataFrame:
@@ -144,12 +158,20 @@ def with_allocations(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: money.pro_rata(F.col(f"order_{name}"), *line) for name in ("freight", "tax")})
 
 
+def join_dimension(rows: DataFrame, dimension: TableSpec, members: DataFrame, on: str) -> DataFrame:
+    """Left-join orders or lines to a dimension. Those without an optional member, often most, are spread evenly."""
+    if dimension in model.OPTIONAL_DIMENSIONS:
+        return optional_lookup(rows, members, on, spread_by="line_id" if "line_id" in rows.columns else "order_id")
+    return lookup(rows, members, on, "left")
+
+
 def with_keys(rows: DataFrame, star: Star, *dimensions: TableSpec) -> DataFrame:
     """Add the surrogate key of each row's current member of the dimensions; null if there is none."""
     for dimension in dimensions:
         members, id_column = star.read(dimension), model.natural_id(dimension)
         current = members.where("is_current") if is_versioned(dimension) else members
-        rows = lookup(rows, current.select(F.col(dimension.id).alias(id_column), dimension.key), id_column, "left")
+        keys = current.select(F.col(dimension.id).alias(id_column), dimension.key)
+        rows = join_dimension(rows, dimension, keys, id_column)
     return rows
 
 
@@ -159,7 +181,7 @@ def with_members(facts: DataFrame, star: Star, *dimensions: TableSpec) -> DataFr
         id_column = model.natural_id(dimension)
         version = [f"version as {model.subject(dimension)}_version"] if is_versioned(dimension) else []
         members = star.read(dimension).selectExpr(dimension.key, f"{dimension.id} as {id_column}", *version)
-        facts = lookup(facts.drop(id_column), members, dimension.key, "left")
+        facts = join_dimension(facts.drop(id_column), dimension, members, dimension.key)
     return facts
 
 

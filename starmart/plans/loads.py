@@ -5,23 +5,25 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.constraints import breaks_a_rule, broken_references, column_violations, require_none
+from starmart.operators.joins import among
 from starmart.operators.marks import INITIAL_MARK, after
 from starmart.operators.merge import STORED, Batch, audit_keys, insert_absent, stage_batch, upsert
 from starmart.operators.versions import STAMP, add_versions, is_versioned, stage_versions
-from starmart.plans import dimensions, facts, model, parking
+from starmart.plans import dimensions, facts, model, parking, removals
 from starmart.plans.control import FAILED, ProcessState
 from starmart.plans.dimensions import DROP_REASON
 from starmart.plans.warehouse import DROPPED_LINES, Warehouse, violations_log
 from starmart.session import concurrently
 from starmart.sources.catalog import EXTRACT_DAY, MODIFIED
 from starmart.sources.changes import Candidates, ChangeScope
+from starmart.sources.deletions import without_deleted
 from starmart.sources.source import Source
 from starmart.storage.schema import TableSpec, conform
 from starmart.storage.scratch import Scratch
@@ -72,7 +74,8 @@ class Load(ABC):
             draft, *_ = concurrently(table.spark, steps)
 
         mark = max(state.mark, batch.totals.newest_stamp or state.mark)
-        done = ProcessState(state.process, run.at, mark, change.inserted, change.updated, batch.totals.bad_rows)
+        counts = change.inserted, change.updated, batch.totals.bad_rows, batch.totals.taken
+        done = ProcessState(state.process, run.at, mark, *counts)
         table.publish(draft, note=done.to_json())
         return done
 
@@ -87,7 +90,7 @@ class Load(ABC):
     def stage(
         self, table: Table, taken: DataFrame, run_at: datetime, scratch: Scratch, ids: DataFrame | None = None
     ) -> Batch:
-        """Stage taken rows and find their newest_stamp and bad_rows.
+        """Stage taken rows and find their newest_stamp, how many were `taken` as changed, and the bad_rows.
 
         They are staged as they are, so that oversized values can be reported. The rows to merge are conformed.
         """
@@ -98,6 +101,7 @@ class Load(ABC):
         )
         totals = [
             f"max({STAMP}) as newest_stamp",
+            f"count({STAMP}) as taken",
             f"count_if({_CHECKED} and {breaks_a_rule(self.spec, present)}) as bad_rows",
         ]
         stage = stage_versions if is_versioned(self.spec) else stage_batch
@@ -148,6 +152,9 @@ class DimensionLoad(Load):
 class CalendarLoad(DimensionLoad):
     """The calendar has no mark: every run adds the days that its orders need and the table lacks."""
 
+    def candidates(self, run: Run, state: ProcessState, scratch: Scratch) -> Candidates:
+        return Candidates(orders_beyond_calendar(run.source, run.warehouse.table(self.spec), scratch))
+
     def take(self, source: Source, run: Run, state: ProcessState) -> DataFrame:
         return self.members(source)
 
@@ -155,14 +162,66 @@ class CalendarLoad(DimensionLoad):
         return insert_absent(table, batch)
 
 
+def orders_beyond_calendar(source: Source, calendar: Table, scratch: Scratch) -> Source:
+    """The source with just the orders that decide which days the stored calendar lacks.
+
+    Normally those are the few that continue it, and no other order is shuffled. Only a calendar with gaps,
+    or an order before it or years after it, makes the missing days depend on all orders.
+    """
+    if calendar.is_empty:
+        return source
+    first, last, days = calendar.read().agg(F.min("date"), F.max("date"), F.count("*")).first()
+    table, outside = "salesorderheader", ~F.col("orderdate").cast("date").between(first, last)
+    suspects = scratch.keep(source.rows(table).where(outside).select("salesorderid"))
+    deliveries = among(source.rows(table), "salesorderid", suspects, hot=False)
+    beyond = scratch.keep(source.with_rows({table: deliveries}).latest(table).where(outside).select("orderdate"))
+    (earliest,) = beyond.agg(F.min("orderdate").cast("date")).first()
+    continues = earliest is None or (last < earliest and earliest.year <= (last + timedelta(days=1)).year)
+    return source.with_rows({table: beyond}) if continues and days == (last - first).days + 1 else source
+
+
+@dataclass(frozen=True)
 class SalesLoad(Load):
-    """The fact. A line that cannot be loaded is logged and still moves the mark, so it is not tried again."""
+    """The fact. By default a line that cannot be loaded is logged and still moves the mark, so it is not tried again.
+
+    With `retry_dropped` such lines are parked, and taken again by every later run until they load. With
+    `late_changes` a run also takes every line or order extracted since the last run, however old or missing
+    its stamp. With `deletions` it first removes the facts of deleted lines and orders, and does not load
+    them again. The options combine; the last two need an archive of extracts.
+    """
+
+    retry_dropped: bool = False
+    late_changes: bool = False
+    deletions: bool = False
 
     spec = model.FACT_SALES
     scope = facts.LINE_SCOPE
 
+    def perform(self, table: Table, run: Run, state: ProcessState) -> ProcessState:
+        if self.deletions:
+            write = partial(self.write_and_audit, run.warehouse, table)
+            removals.remove_deleted_facts(run.source, run.warehouse, table, run.at, write)
+        return super().perform(table, run, state)
+
+    def candidates(self, run: Run, state: ProcessState, scratch: Scratch) -> Candidates:
+        if state.mark == INITIAL_MARK:
+            return Candidates(run.source)
+        changed = after(MODIFIED, state.mark)
+        if self.late_changes:
+            changed |= F.col(EXTRACT_DAY) > state.last_run_at.date()
+        waiting = parking.waiting_lines(run.warehouse, state.last_run_at) if self.retry_dropped else None
+        return self.scope.matching(run.source, changed, scratch, also=waiting)
+
     def take(self, source: Source, run: Run, state: ProcessState) -> DataFrame:
-        return facts.keyed_lines(source, run.warehouse).where(after(STAMP, state.mark))
+        lines = facts.keyed_lines(without_deleted(source) if self.deletions else source, run.warehouse)
+        taken = after(STAMP, state.mark)
+        if self.late_changes:
+            taken |= F.greatest("line_extracted_on", "order_extracted_on") > state.last_run_at.date()
+        if self.retry_dropped:
+            waiting = parking.waiting_lines(run.warehouse, state.last_run_at)
+            lines = lines.join(waiting.withColumn("is_parked", F.lit(True)), "line_id", "left")
+            taken |= F.col("is_parked")
+        return lines.where(taken)
 
     def merge(self, table: Table, batch: Batch, run_at: datetime) -> Change:
         return upsert(table, batch, [*facts.REFRESHED_MEASURES, "updated_at"])
@@ -176,44 +235,11 @@ class SalesLoad(Load):
         concurrently(warehouse.spark, [audit_ties, partial(audit_keys, table, draft)])
 
     def set_aside(self, run: Run, state: ProcessState, taken: DataFrame) -> None:
-        dropped = taken.where(F.isnotnull(DROP_REASON)).withColumnRenamed(DROP_REASON, "reason")
-        run.warehouse.log(DROPPED_LINES, run.at, dropped)
-
-
-class RetryingSalesLoad(SalesLoad):
-    """The fact, with dropped lines parked and taken again by every later run until they load."""
-
-    def candidates(self, run: Run, state: ProcessState, scratch: Scratch) -> Candidates:
-        waiting = parking.waiting_lines(run.warehouse, state.last_run_at)
-        return self.scope.since(run.source, state.mark, scratch, also=waiting)
-
-    def take(self, source: Source, run: Run, state: ProcessState) -> DataFrame:
-        waiting = parking.waiting_lines(run.warehouse, state.last_run_at)
-        return (
-            facts.keyed_lines(source, run.warehouse)
-            .join(waiting.withColumn("is_parked", F.lit(True)), "line_id", "left")
-            .where(after(STAMP, state.mark) | F.col("is_parked"))
-        )
-
-    def set_aside(self, run: Run, state: ProcessState, taken: DataFrame) -> None:
-        parking.park_and_release(run.warehouse, taken, run.at, state.last_run_at)
-
-
-class LateTolerantSalesLoad(SalesLoad):
-    """The fact, also taking every line or order extracted since the last run, however old or missing its stamp.
-
-    This needs an archive of extracts: a live source does not tell when a row arrived.
-    """
-
-    def candidates(self, run: Run, state: ProcessState, scratch: Scratch) -> Candidates:
-        if state.last_run_at == INITIAL_MARK:
-            return Candidates(run.source)
-        arrived = F.col(EXTRACT_DAY) > state.last_run_at.date()
-        return self.scope.matching(run.source, after(MODIFIED, state.mark) | arrived, scratch)
-
-    def take(self, source: Source, run: Run, state: ProcessState) -> DataFrame:
-        arrived = F.greatest("line_extracted_on", "order_extracted_on") > state.last_run_at.date()
-        return facts.keyed_lines(source, run.warehouse).where(after(STAMP, state.mark) | arrived)
+        if self.retry_dropped:
+            parking.park_and_release(run.warehouse, taken, run.at, state.last_run_at)
+        else:
+            dropped = taken.where(F.isnotnull(DROP_REASON)).withColumnRenamed(DROP_REASON, "reason")
+            run.warehouse.log(DROPPED_LINES, run.at, dropped)
 
 
 CALENDAR = CalendarLoad(model.DIM_DATE, dimensions.calendar)
@@ -234,8 +260,8 @@ SALESPEOPLE = DimensionLoad(
     model.DIM_SALESPERSON, dimensions.salespeople, ChangeScope("salesperson", {"person": "businessentityid"})
 )
 SALES = SalesLoad()
-SALES_WITH_RETRY = RetryingSalesLoad()
-SALES_WITH_LATE_CHANGES = LateTolerantSalesLoad()
+SALES_WITH_RETRY = SalesLoad(retry_dropped=True)
+SALES_WITH_LATE_CHANGES = SalesLoad(late_changes=True)
 
 DIMENSION_LOADS = (CALENDAR, TERRITORIES, PROMOTIONS, PRODUCTS, CUSTOMERS, SALESPEOPLE)
 ALL_LOADS = (*DIMENSION_LOADS, SALES)

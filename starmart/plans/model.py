@@ -102,6 +102,7 @@ DIM_SALESPERSON = versioned_table(
 
 DIMENSIONS = (DIM_DATE, DIM_PRODUCT, DIM_CUSTOMER, DIM_SALESPERSON, DIM_TERRITORY, DIM_PROMOTION)
 VERSIONED_DIMENSIONS = (DIM_PRODUCT, DIM_CUSTOMER, DIM_SALESPERSON)
+OPTIONAL_DIMENSIONS = (DIM_SALESPERSON, DIM_TERRITORY, DIM_PROMOTION)
 
 LINE_MEASURES = (
     Field("quantity", "int", required=True),
@@ -124,8 +125,7 @@ FACT_SALES = TableSpec(
     ),
     id="line_id",
     key="sale_key",
-    partitioning=Partitioning("order_year", "year(order_date)"),
-    max_corrections=0.1,
+    partitioning=Partitioning("order_year", "year(order_date)", "int", sorted_by=("order_date",)),
 )
 
 STAR_TABLES = (FACT_SALES, *DIMENSIONS)

@@ -17,7 +17,7 @@ from starmart.functions.money import TOTAL, total
 from starmart.operators.joins import lookup, union_all
 from starmart.operators.marks import after
 from starmart.operators.versions import STAMP, is_versioned
-from starmart.plans import facts, loads, maintenance, model
+from starmart.plans import facts, loads, maintenance, model, removals
 from starmart.plans.control import ProcessState
 from starmart.plans.parking import PARKED_LINES
 from starmart.plans.refresh import refresh
@@ -157,13 +157,22 @@ def fact_retry_dropped(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def fact_late_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The facts of a load that also takes what arrives with an old stamp or none, and so misses no change."""
+    """The facts of a load that also takes the lines and orders that arrive with an old stamp or none.
+
+    The dimensions still pass over late rows, so the sales of a late product or customer are dropped.
+    """
     warehouse = replay(parquet_source(spark, sf_dir), (*loads.DIMENSION_LOADS, loads.SALES_WITH_LATE_CHANGES))
     return warehouse.read(model.FACT_SALES).select(
         "line_id", "order_id", "order_date", "quantity", "net_revenue", "loaded_at", "updated_at"
     )
 
 
+def fact_source_deletes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every fact that a load which heeds deletions ever inserted, and when and why it was removed."""
+    heeding = (*loads.DIMENSION_LOADS, loads.SalesLoad(deletions=True))
+    return removals.fact_lifetimes(replay(parquet_source(spark, sf_dir), heeding))
+
+
 def fact_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bring the loaded fact in line with the source; shows each line inserted, corrected or deleted."""
     source = parquet_source(spark, sf_dir)

@@ -7,11 +7,18 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
+from starmart.operators.marks import INITIAL_MARK
+from starmart.plans import model
 from starmart.plans.control import FAILED, OK, SKIPPED, LoadControl, ProcessState
-from starmart.plans.loads import ALL_LOADS, DimensionLoad, Load, Run
+from starmart.plans.loads import ALL_LOADS, DIMENSION_LOADS, DimensionLoad, Load, Run, SalesLoad
 from starmart.plans.warehouse import Warehouse
 from starmart.session import concurrently
+from starmart.sources.database import Database, database_source
+from starmart.sources.database_changes import Marks, changed_rows
 from starmart.sources.source import Source
+from starmart.sources.staging import stage_source
+from starmart.storage.schema import TableSpec
+from starmart.storage.scratch import Scratch
 from starmart.storage.table import Table
 
 _log = logging.getLogger(__name__)
@@ -58,6 +65,33 @@ def refresh(
     return warehouse
 
 
+def refresh_from_database(
+    database: Database, location: str, run_at: datetime, retry_dropped: bool = False, strict: bool = False
+) -> Warehouse:
+    """A `refresh` from the live database, which hands over only changed rows and the rows they refer to.
+
+    Each table is fetched once, into scratch space, and the marks come from those rows. A first load fetches
+    everything. So does the fact with `retry_dropped`, as the database cannot know which lines are parked.
+    """
+    control = LoadControl(database.spark, location)
+
+    def mark(spec: TableSpec) -> datetime:
+        return control.mark(spec.name) or INITIAL_MARK
+
+    marks = Marks(
+        territories=mark(model.DIM_TERRITORY),
+        offers=mark(model.DIM_PROMOTION),
+        products=mark(model.DIM_PRODUCT),
+        customers=mark(model.DIM_CUSTOMER),
+        salespeople=mark(model.DIM_SALESPERSON),
+        sales=None if retry_dropped else mark(model.FACT_SALES),
+    )
+    is_first = all(mark(spec) == INITIAL_MARK for spec in model.STAR_TABLES)
+    with Scratch(database.spark) as scratch:
+        fetched = stage_source(database_source(database, None if is_first else changed_rows(marks)), scratch.folder())
+        return refresh(fetched, location, run_at, (*DIMENSION_LOADS, SalesLoad(retry_dropped)), strict)
+
+
 def _perform_once(
     load: Load, table: Table, run: Run, on_written: Callable[[ProcessState], None] | None
 ) -> ProcessState:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import union_all
 from starmart.plans.control import CONTROL_TABLE, LoadControl
-from starmart.plans.model import STAR_TABLES
+from starmart.plans.model import DIMENSIONS, FACT_SALES, STAR_TABLES
 from starmart.storage.schema import RUN_TIME, Field, Partitioning, TableSpec, conform, fields
 from starmart.storage.table import Change, Table
 
@@ -49,7 +49,12 @@ def violations_log(spec: TableSpec) -> TableSpec:
 
 
 DROPPED_LINES = run_log("fact_sales_dropped", line_id="bigint", order_id="bigint", reason="string")
-LOGS = (DROPPED_LINES, *map(violations_log, STAR_TABLES))
+REMOVED_FACTS = TableSpec(
+    "fact_sales_removed",
+    (*FACT_SALES.fields, Field("removed_at", "timestamp_ntz", default=RUN_TIME), Field("reason", "string")),
+    id=FACT_SALES.key,
+)
+LOGS = (DROPPED_LINES, REMOVED_FACTS, *map(violations_log, STAR_TABLES))
 
 
 class Warehouse:
@@ -72,9 +77,11 @@ class Warehouse:
         """The whole star as it is now.
 
         The fact is opened first. Loads write it last, so it refers to no dimension row that the
-        snapshot lacks even while one of them is running.
+        snapshot lacks even while one of them is running. It also has the column `order_year`, by
+        which a filter skips the folders of other years.
         """
-        return Snapshot({spec: self.read(spec) for spec in STAR_TABLES})
+        fact = self.table(FACT_SALES).read_with_partition()
+        return Snapshot({FACT_SALES: fact, **{spec: self.read(spec) for spec in DIMENSIONS}})
 
     def create_views(self) -> None:
         """Let Spark SQL query the star, the logs and the control table as they are now, under their own names."""
@@ -86,17 +93,16 @@ class Warehouse:
 
     def log(self, spec: TableSpec, run_at: datetime, findings: DataFrame | None) -> None:
         """Record a run's findings in a `run_log`, replacing those of an earlier attempt at that run."""
-        table, run = self.table(spec), run_at.strftime(_RUN_FORMAT)
+        table = self.table(spec)
+        earlier = table.paths([run_at.strftime(_RUN_FORMAT)])
         if findings is not None:
-            table.commit(Change(conform(findings, spec, run_at), replaces=[run]))
-        elif run in table.partitions:
-            table.commit(Change(replaces=[run]))
+            table.commit(Change(conform(findings, spec, run_at), replaces=earlier))
+        elif earlier:
+            table.commit(Change(replaces=earlier))
 
     def status(self, specs: Sequence[TableSpec] = STAR_TABLES) -> DataFrame:
         """The control rows of these tables, each with the table's row_count."""
-        rows = union_all(
-            self.table(spec).read(corrected=False).selectExpr(f"'{spec.name}' as process") for spec in specs
-        )
+        rows = union_all(self.read(spec).selectExpr(f"'{spec.name}' as process") for spec in specs)
         sizes = rows.groupBy("process").agg(F.count("*").alias("row_count"))
         states = self.control.read().where(F.col("process").isin([spec.name for spec in specs]))
         return states.join(sizes, "process", "left").fillna({"row_count": 0})

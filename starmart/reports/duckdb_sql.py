@@ -238,6 +238,20 @@ FROM summaries WINDOW by_run AS (PARTITION BY year, month ORDER BY run_date)
 QUALIFY (line_count, orders, revenue) IS DISTINCT FROM lag((line_count, orders, revenue)) OVER by_run
 """
 
+_EARNED = f"coalesce(sum({units('net_revenue')} * {units('rate')}), 0)"
+
+MONTHLY_COMMISSIONS = f"""
+WITH {WAREHOUSE},
+rates AS (
+    SELECT salesperson_id, version AS salesperson_version, try_cast(commission_rate AS DECIMAL(5,4)) AS rate
+    FROM dim_salesperson_writes
+)
+SELECT salesperson_id, year(order_date)::INT AS year, month(order_date)::INT AS month,
+    coalesce(sum(net_revenue), 0) AS revenue, coalesce(sum(net_revenue) FILTER (rate IS NULL), 0) AS unrated_revenue,
+    {divide(_EARNED, "100000000", 2)} AS commission
+FROM fact JOIN rates USING (salesperson_id, salesperson_version) GROUP BY ALL
+"""
+
 SEGMENT_MIGRATION = f"""
 WITH {SALES}
 SELECT segment_before, segment_after, count(*) AS customers, coalesce(sum(spent), 0) AS revenue_between

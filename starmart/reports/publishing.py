@@ -8,15 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from starmart.functions.money import MONEY
-from starmart.operators.joins import lookup
-from starmart.plans import model
-from starmart.plans.warehouse import Snapshot, Star, Warehouse
+from starmart.plans import facts, model
+from starmart.plans.warehouse import Star, Warehouse
 from starmart.reports.kpis import order_year, standard_reports
 from starmart.session import concurrently
-from starmart.storage.files import as_pattern
-from starmart.storage.schema import Partitioning, TableSpec, fields
-from starmart.storage.scratch import Scratch
-from starmart.storage.table import Table
+from starmart.storage.exports import export
+from starmart.storage.schema import TableSpec, conform, fields
 
 WIDE_SALES = TableSpec(
     "sales_wide",
@@ -25,7 +22,6 @@ WIDE_SALES = TableSpec(
         customer_name="string", salesperson="string", territory="string", promotion="string",
         quantity="int", net_revenue=MONEY,
     ),
-    partitioning=Partitioning("order_year", "year"),
 )
 
 _LABELS = {
@@ -36,39 +32,28 @@ _LABELS = {
     model.DIM_PROMOTION: ("description as promotion",),
 }
 
-# The fact columns that the standard reports use.
-_REPORTED = (
-    "order_id", "order_date", "product_key", "customer_key", "salesperson_key", "territory_key", "promotion_key",
-    "quantity", "gross_revenue", "net_revenue", "cost", "profit",
-)
-
 
 def run_reports(warehouse: Warehouse, folder: str, as_of: date) -> dict[str, DataFrame]:
-    """Write the ten standard reports to new subfolders and return their written rows by name.
+    """Write the ten standard reports to subfolders, replacing earlier ones, and return their written rows by name.
 
     All reports show the same moment. Each one's part files, in name order, hold its rows in its order.
     """
-    spark, star, reports = warehouse.spark, warehouse.snapshot(), standard_reports(as_of)
+    star, reports = warehouse.snapshot(), standard_reports(as_of)
 
     def deliver(name: str) -> DataFrame:
-        rows = reports[name](star)
-        rows.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(rows.schema).parquet(as_pattern(f"{folder}/{name}"))
+        return export(reports[name](star), folder, name)
 
-    with Scratch(spark) as scratch:
-        if warehouse.table(model.FACT_SALES).state.corrections:
-            # Applying waiting corrections is a join of the whole fact, so it is done once and not ten times.
-            corrected = scratch.keep(star.read(model.FACT_SALES).select(*_REPORTED))
-            star = Snapshot({**star.tables, model.FACT_SALES: corrected})
-        return dict(zip(reports, concurrently(spark, [partial(deliver, name) for name in reports])))
+    return dict(zip(reports, concurrently(warehouse.spark, [partial(deliver, name) for name in reports])))
 
 
-def export_wide_sales(star: Star, location: str) -> Table:
-    """Write all sales with the labels of their dimensions, one folder per order year.
+def export_wide_sales(star: Star, folder: str) -> DataFrame:
+    """Write all sales with the labels of their dimensions to `folder/sales_wide`, one subfolder per order year.
 
-    The export replaces an earlier one at the same location in a single step.
+    Each export replaces the one before it. Returns the written rows.
     """
     rows = star.read(model.FACT_SALES).withColumn("year", order_year())
     for dimension, labels in _LABELS.items():
-        rows = lookup(rows, star.read(dimension).selectExpr(dimension.key, *labels), dimension.key, "left")
-    return Table(rows.sparkSession, location, WIDE_SALES).replace(rows)
+        members = star.read(dimension).selectExpr(dimension.key, *labels)
+        rows = facts.join_dimension(rows, dimension, members, dimension.key)
+    by_year = conform(rows, WIDE_SALES, keep=["year as order_year"])
+    return export(by_year, folder, WIDE_SALES.name, partition_by="order_year").drop("order_year")

@@ -7,7 +7,7 @@ from starmart.functions.money import or_zero
 from starmart.operators.joins import union_all
 from starmart.plans.replay import replay, scheduled_run
 from starmart.plans.source_star import SourceStar
-from starmart.reports import breakdowns, customers, kpis, products, publishing, summary
+from starmart.reports import breakdowns, commissions, customers, kpis, products, publishing, summary
 from starmart.schedule import REPORT_DAY, RUN_TIMES
 from starmart.sources.source import parquet_source
 from starmart.storage.scratch import Scratch
@@ -85,7 +85,12 @@ def kpi_report_run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sales_wide_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All sales as one wide, labelled table, written by order year."""
-    return publishing.export_wide_sales(latest_star(spark, sf_dir), Scratch(spark).folder()).read()
+    return publishing.export_wide_sales(latest_star(spark, sf_dir), Scratch(spark).folder())
+
+
+def salesperson_commissions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each salesperson's monthly commission, from the incrementally loaded warehouse."""
+    return commissions.monthly_commissions(replay(parquet_source(spark, sf_dir)).snapshot())
 
 
 def sales_cube(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,63 +4,97 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import year_and_month
 from starmart.functions.money import TOTAL
 from starmart.operators.joins import lookup, union_all
 from starmart.operators.marks import after
+from starmart.operators.merge import stage_batch, upsert
 from starmart.plans.maintenance import REPAIR_PROCESS
 from starmart.plans.model import FACT_SALES
-from starmart.plans.warehouse import Warehouse
-from starmart.reports.kpis import orders, revenue
+from starmart.plans.warehouse import REMOVED_FACTS, Warehouse
+from starmart.reports.kpis import revenue
 from starmart.storage.schema import TableSpec, fields
+from starmart.storage.scratch import Scratch
 from starmart.storage.table import Table
 
-MONTHLY_SUMMARY = TableSpec(
-    "monthly_summary", fields(year="int", month="int", line_count="bigint", orders="bigint", revenue=TOTAL)
-)
+# All of these add up. `valued_lines` have a revenue; without any, a month's revenue is null and not 0.
+_FIGURES = {"line_count": "bigint", "orders": "bigint", "revenue": TOTAL, "valued_lines": "bigint"}
+_ORDER_MONTH = {"order_month": "string", "order_id": "bigint", "year": "int", "month": "int"}
 
 
-def monthly_totals(sales: DataFrame) -> DataFrame:
-    """Lines, distinct orders and revenue per month."""
-    return sales.groupBy(*year_and_month()).agg(F.count("*").alias("line_count"), orders(), revenue())
+class MonthlyTotals:
+    """Lines, distinct orders and revenue per month, in the table `name`.
 
+    Distinct orders do not add up, so a second table holds what each order contributes to each month.
+    A restatement works out the changed orders again and adds their new figures less the old ones.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, name: str):
+        by_order = TableSpec(f"{name}_orders", fields(**_ORDER_MONTH, **_FIGURES), id="order_month")
+        self._orders = Table(spark, location, by_order)
+        self._months = Table(spark, location, TableSpec(name, fields(year="int", month="int", **_FIGURES)))
+
+    @property
+    def note(self) -> dict:
+        """What the last completed restatement was told to remember."""
+        return self._months.state.note
+
+    def read(self) -> DataFrame:
+        """The months with sales."""
+        return self._months.read().drop("valued_lines")
+
+    def restate(self, sales: DataFrame, changed_orders: DataFrame | None, note: dict) -> None:
+        """Bring the totals in line with the sales: those of the listed order ids, or without a list all.
 
-def restate_months(summary: Table, sales: DataFrame, changed: DataFrame | None, note: dict | None = None) -> Table:
-    """Recompute a monthly summary from the sales: the months of the `changed` rows, or without these all."""
-    if changed is None:
-        return summary.replace(monthly_totals(sales), note)
-    month = F.trunc("order_date", "month")
-    months = changed.agg(F.collect_set(month)).first()[0]
-    if not months:
-        return summary.publish(summary.state, note)
-    # Unlike the test of the month, the plain bound reaches the scan and lets it skip older files.
-    restated = monthly_totals(sales.where((F.col("order_date") >= min(months)) & month.isin(months)))
-    unaffected = summary.read().where(~F.make_date("year", "month", F.lit(1)).isin(months))
-    return summary.replace(unaffected.unionByName(restated), note)
+        `note` must differ whenever the sales do. It tells whether a restatement stopped between its two tables.
+        """
+        if changed_orders is None or self._orders.state.note != self.note:
+            self._orders.replace(_per_order(sales), note)
+            self._months.replace(_per_month(self._orders.read()), note)
+            return
+
+        with Scratch(sales.sparkSession) as scratch:
+            ids = scratch.keep(changed_orders.toDF("order_id").distinct())
+            new = _per_order(lookup(sales, ids, "order_id", "left_semi")).withColumn("sign", F.lit(1))
+            old = lookup(self._orders.read(), ids, "order_id", "left_semi", hot=False).withColumn("sign", F.lit(-1))
+            both = scratch.keep(union_all([new, old]))
+
+            new_or_zero = [F.expr(f"sum(if(sign > 0, {name}, 0)) as {name}") for name in _FIGURES]
+            now = both.groupBy(*_ORDER_MONTH).agg(*new_or_zero)
+            batch = stage_batch(self._orders, now, scratch, ids=both.select("order_month"))
+            self._orders.commit(upsert(self._orders, batch), note)
+            differences = both.withColumns({name: F.expr(f"if(sign > 0, {name}, -{name})") for name in _FIGURES})
+            self._months.replace(_per_month(union_all([self._months.read(), differences])), note)
 
 
 def refresh_monthly_summary(warehouse: Warehouse, rebuild: bool = False) -> DataFrame:
-    """Bring the stored monthly summary up to the last fact load, however many loads it has missed.
+    """Bring the table `monthly_summary` up to the fact, however many loads it has missed.
 
-    Loads never move or remove a fact, so the months of the facts they wrote are all that can have
-    changed. A repair does both, so after one the summary is rebuilt.
+    Loads never move a fact to another order, so the orders of the facts they wrote or removed are all
+    that can have changed. A repair may, so after one the summary is rebuilt.
     """
-    summary, fact = warehouse.table(MONTHLY_SUMMARY), warehouse.table(FACT_SALES)
-    repair = warehouse.control.state(REPAIR_PROCESS)
-    seen, now = summary.state.note, {"load": fact.state.note.get("last_run_at"), "repair": repair and repair.to_json()}
+    totals, fact = MonthlyTotals(warehouse.spark, warehouse.location, "monthly_summary"), warehouse.table(FACT_SALES)
+    repair, seen = warehouse.control.state(REPAIR_PROCESS), totals.note
+    now = {"load": fact.state.note.get("last_run_at"), "repair": repair and repair.to_json(), "fact": fact.revision}
     changed = None
     if not rebuild and seen.get("load") and seen["repair"] == now["repair"]:
-        changed = _written_since(fact, datetime.fromisoformat(seen["load"]))
-    return restate_months(summary, fact.read(), changed, now).read()
+        since = datetime.fromisoformat(seen["load"])
+        written = fact.read().where(after("updated_at", since)).select("order_id")
+        changed = written.union(warehouse.read(REMOVED_FACTS).where(after("removed_at", since)).select("order_id"))
+    totals.restate(fact.read(), changed, now)
+    return totals.read()
+
+
+def _per_order(sales: DataFrame) -> DataFrame:
+    totals = sales.groupBy("order_id", *year_and_month()).agg(
+        F.count("*").alias("line_count"), revenue(), F.count("net_revenue").alias("valued_lines")
+    )
+    return totals.selectExpr("concat_ws('/', order_id, year, month) as order_month", "*", "1L as orders")
 
 
-def _written_since(fact: Table, run_at: datetime) -> DataFrame:
-    """The order dates of the facts that later runs inserted or updated."""
-    rows, corrections, is_recent = fact.read(corrected=False), fact.corrections(), after("updated_at", run_at)
-    written = [rows.where(is_recent)]
-    if corrections is not None and "updated_at" in corrections.columns:
-        written.append(lookup(rows, corrections.where(is_recent).select("line_id"), "line_id", "left_semi"))
-    return union_all(written).select("order_date")
+def _per_month(figures: DataFrame) -> DataFrame:
+    months = figures.groupBy("year", "month").agg(*[F.sum(name).alias(name) for name in _FIGURES])
+    return months.where("line_count > 0").withColumn("revenue", F.expr("if(valued_lines > 0, revenue, null)"))

@@ -60,3 +60,9 @@ _TABLES = (
 
 SOURCE_TABLES = {spec.name: spec for spec in _TABLES}
 HISTORY_TABLES = tuple(spec.name for spec in _TABLES if EXTRACT_DAY in spec.columns)
+
+# An archive may also list the ids that an extract found missing from these tables.
+DELETIONS_OF = {"salesorderdetail": "linedeletion", "salesorderheader": "orderdeletion"}
+ARCHIVED_TABLES = SOURCE_TABLES | {
+    name: _snapshot(name, **{SOURCE_TABLES[table].id: _ID, EXTRACT_DAY: "date"}) for table, name in DELETIONS_OF.items()
+}

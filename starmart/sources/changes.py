@@ -42,6 +42,10 @@ class ChangeScope:
             return Candidates(source)
         return self.matching(source, after(MODIFIED, mark), scratch, also)
 
+    def of_ids(self, source: Source, ids: DataFrame, scratch: Scratch) -> Source:
+        """What is needed to load the rows with these ids, whatever their stamps."""
+        return self.matching(source, F.lit(False), scratch, also=ids).source
+
     def matching(self, source: Source, changed: Column, scratch: Scratch, also: DataFrame | None = None) -> Candidates:
         """What is needed to load the rows of which some delivery, or one of a contributor, is `changed`.
 
@@ -56,7 +60,8 @@ class ChangeScope:
         suspects = self.suspects(source, changed, scratch, also)
         needed = _IdLists(suspects.unpivot([], sorted(set(links.values())), "list", "id"), scratch)
         cut_down = {
-            table: needed.filter(source.rows(table), SOURCE_TABLES[table].id, column) for table, column in links.items()
+            table: needed.filter(source.rows(table), SOURCE_TABLES[table].id, column, hot=False)
+            for table, column in links.items()
         }
         return Candidates(source.with_rows(cut_down), needed.ids(links[self.root]))
 
@@ -72,7 +77,7 @@ class ChangeScope:
             lists = _IdLists(changed_ids, scratch)
             found += [lists.filter(rows, column, table) for table, column in self.contributors.items()]
         if also is not None:
-            found.append(among(rows, SOURCE_TABLES[self.root].id, also))
+            found.append(among(rows, SOURCE_TABLES[self.root].id, also, hot=False))
         return union_all(found)
 
 
@@ -89,9 +94,9 @@ class _IdLists:
     def ids(self, name: str) -> DataFrame:
         return self._rows.where(f"list = '{name}'").select("id")
 
-    def filter(self, rows: DataFrame, column: str, name: str) -> DataFrame:
+    def filter(self, rows: DataFrame, column: str, name: str, hot: bool = True) -> DataFrame:
         """The rows whose column holds an id of the named list."""
-        return lookup(rows, self.ids(name).toDF(column), column, "left_semi")
+        return lookup(rows, self.ids(name).toDF(column), column, "left_semi", hot=hot)
 
 
 def changed_since(source: Source, table: str, mark: datetime | None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.temporal import latest_rows
-from starmart.sources.catalog import EXTRACT_DAY, HISTORY_TABLES, SOURCE_TABLES
+from starmart.sources.catalog import ARCHIVED_TABLES, EXTRACT_DAY, HISTORY_TABLES, SOURCE_TABLES
 
 
 class SourceError(LookupError):
@@ -74,7 +74,7 @@ def parquet_source(spark: SparkSession, folder: str) -> Source:
     """An archive of extracts, read under the declared schemas."""
 
     def open_table(table: str) -> DataFrame:
-        spec, path = SOURCE_TABLES[table], table_path(folder, table)
+        spec, path = ARCHIVED_TABLES[table], table_path(folder, table)
         try:
             found = spark.read.parquet(path).columns
         except AnalysisException as error:

@@ -31,12 +31,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def size_of(spark: SparkSession, path: str) -> int:
-    """The bytes stored in a file, or anywhere under a folder."""
-    file_system, location = locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names directly inside a folder; none if it does not exist."""
     file_system, location = locate(spark, folder)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -41,33 +40,30 @@ def fields(**types: str) -> tuple[Field, ...]:
 
 @dataclass(frozen=True)
 class Partitioning:
-    """How rows are divided into folders. `expression` is SQL giving a short word or number, never null."""
+    """How rows are divided into folders. `expression` is SQL giving a short word or number, never null.
+
+    Each file is `sorted_by` these columns, so that a filter on them skips most of it.
+    """
 
     name: str = "part"
     expression: str = "0"
+    type: str = "string"
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def column(self) -> Column:
         return F.expr(self.expression)
 
-    def depends_on(self, columns: Collection[str]) -> bool:
-        """Whether a change of these columns may move a row to another partition."""
-        return any(word in columns for word in re.findall(r"\w+", self.expression))
-
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's declaration. `id` is its natural key, `key` its generated surrogate key.
-
-    `max_corrections` is the share of its rows whose updates may wait beside it before it is rewritten.
-    """
+    """A table's declaration. `id` is its natural key, `key` its generated surrogate key."""
 
     name: str
     fields: tuple[Field, ...]
     id: str | None = None
     key: str | None = None
     partitioning: Partitioning = Partitioning()
-    max_corrections: float = 0
 
     @property
     def columns(self) -> list[str]:

@@ -1,63 +1,47 @@
-"""Parquet tables that are changed by writing new folders, auditing them and then publishing them.
+"""Parquet tables that are changed by writing new files, auditing them and then publishing them.
 
 Overwriting Parquet in place can leave half a table behind. Here each write goes to a new folder and
-a small state file names the folders that make up the table, so readers see it before or after a
-change and never in between. Nothing is deleted, and a table has one writer at a time.
+a small state file names the paths that make up the table, so readers see it before or after a change
+and never in between. Those paths are plain Parquet and hold the current values. Nothing is deleted,
+and a table has one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+import posixpath
+from collections.abc import Collection, Iterator
 from copy import copy
 from dataclasses import asdict, dataclass, field, replace
-from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.session import concurrently
-from starmart.storage.files import Revisions, as_pattern, child_names, size_of
+from starmart.storage.files import Revisions, as_pattern, child_names
 from starmart.storage.schema import TableSpec, conform
 
+# On rows read from a table: the file that holds them, as `data/write=…/partition=…/name`.
+FILE = "substring_index(_metadata.file_path, '/', -4)"
+
 
 @dataclass(frozen=True)
 class Change:
-    """Rows to add to a table, the partitions they supersede, and what that amounts to.
-
-    `corrections` are ids with new values for some columns. They take the place of the table's
-    earlier corrections, and all corrections lapse when every partition is replaced.
-    """
+    """Rows to add to a table, the folders or files of it that they supersede, and what that amounts to."""
 
     rows: DataFrame | None = None
     replaces: Collection[str] = ()
     inserted: int = 0
     updated: int = 0
-    corrections: DataFrame | None = None
 
 
 @dataclass(frozen=True)
 class TableState:
-    """What a table consists of, the greatest surrogate key it ever gave, and its writer's note."""
+    """The folders and files of a table, the greatest surrogate key it ever gave, and its writer's note."""
 
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    corrections: str | None = None
-    corrected_columns: list[str] = field(default_factory=list)
+    paths: list[str] = field(default_factory=list)
     last_key: int = 0
     note: dict = field(default_factory=dict)
 
 
-def overlay(
-    rows: DataFrame, updates: DataFrame, id_column: str, computed: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Where `updates` holds a row's id, take its columns from there, nulls included, and `computed` from SQL."""
-    new = {name: f"`_new_{name}`" for name in updates.columns if name != id_column}
-    updates = updates.selectExpr(f"`{id_column}`", "true as _updated", *[f"`{name}` as {new[name]}" for name in new])
-    new.update(computed or {})
-    return rows.join(updates, id_column, "left").selectExpr(
-        *[f"if(_updated, {new[name]}, `{name}`) as `{name}`" if name in new else f"`{name}`" for name in rows.columns]
-    )
-
-
 class Table:
     """A stored table as it was when opened, plus the changes published through this object."""
 
@@ -66,57 +50,41 @@ class Table:
         self.spec = spec
         self.path = f"{location}/{spec.name}"
         self._revisions = Revisions(spark, f"{self.path}/state")
-        self._revision = self._revisions.newest()
-        stored = self._revisions.read(self._revision) if self._revision else {"schema": spec.ddl}
+        self.revision = self._revisions.newest()
+        stored = self._revisions.read(self.revision) if self.revision else {"schema": spec.ddl}
         if (schema := stored.pop("schema")) != spec.ddl:
             raise ValueError(f"{self.path} holds ({schema}), not the declared ({spec.ddl})")
         self.state = TableState(**stored)
 
     @property
-    def partitions(self) -> list[str]:
-        return list(self.state.folders)
+    def is_empty(self) -> bool:
+        return not self.state.paths
 
     def create(self) -> Table:
         """Create the table, empty, unless it exists."""
-        return self if self._revision else self.publish(self.state)
-
-    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
-        """The plain Parquet folders that hold the table's rows, or those of some partitions."""
-        wanted = self.partitions if partitions is None else partitions
-        return [f"{self.path}/{folder}" for name in wanted for folder in self.state.folders.get(name, ())]
-
-    def read(self, partitions: Collection[str] | None = None, corrected: bool = True) -> DataFrame:
-        """The rows of all or some partitions. Without `corrected`, updates that still wait are left out."""
-        rows = self._scan(self.folders(partitions))
-        return overlay(rows, self.corrections(), self.spec.id) if corrected and self.state.corrections else rows
-
-    def corrections(self) -> DataFrame | None:
-        """The updates that wait beside the rows and are applied on reading."""
-        if not self.state.corrections:
-            return None
-        return self._scan([f"{self.path}/{self.state.corrections}"]).selectExpr(*self.state.corrected_columns)
-
-    def can_correct(self, columns: Sequence[str]) -> bool:
-        """Whether updates of these columns may wait: they move no row, and the waiting ones are alike and few."""
-        spec, waiting = self.spec, self.state.corrections
-        if not spec.max_corrections or spec.partitioning.depends_on(columns):
-            return False
-        if not waiting:
-            return True
-        allowed = spec.max_corrections * sum(size_of(self.spark, folder) for folder in self.folders())
-        alike = self.state.corrected_columns == [spec.id, *columns]
-        return alike and size_of(self.spark, f"{self.path}/{waiting}") <= allowed
+        return self if self.revision else self.publish(self.state)
+
+    def paths(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The Parquet folders and files of all or some partitions, relative to `path`."""
+        return [path for path in self.state.paths if partitions is None or _partition_of(path) in partitions]
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of all or some partitions."""
+        return self.read_paths(self.paths(partitions))
+
+    def read_paths(self, paths: Collection[str]) -> DataFrame:
+        """The rows in some of the table's folders or files."""
+        return self._scan(paths).drop(self.spec.partitioning.name)
+
+    def read_with_partition(self) -> DataFrame:
+        """All rows with the partition column. A filter on it skips whole folders."""
+        return self._scan(self.paths())
 
     def write(self, change: Change) -> TableState:
         """Write a change's files and return the draft state that `publish` makes visible."""
-        folder = f"data/{self._revision + 1:08d}-{uuid4().hex[:8]}"
-        written, corrections = concurrently(
-            self.spark, [partial(self._write_rows, change, folder), partial(self._write_corrections, change, folder)]
-        )
-        folders = {name: held for name, held in self.state.folders.items() if name not in change.replaces}
-        for name, path in written.items():
-            folders[name] = [*folders.get(name, ()), path]
-        return TableState(folders, *corrections, self.state.last_key + change.inserted, self.state.note)
+        written = [] if change.rows is None else self._write_rows(change.rows)
+        paths = [*self._paths_without(set(change.replaces)), *written]
+        return TableState(paths, self.state.last_key + change.inserted, self.state.note)
 
     def preview(self, draft: TableState) -> Table:
         """The table as it will read once the draft is published."""
@@ -126,18 +94,15 @@ class Table:
 
     def rows_added_by(self, draft: TableState) -> DataFrame | None:
         """The rows of a draft as they were written, to be audited."""
-        added = set(self.preview(draft).folders()) - set(self.folders())
-        return self._scan(sorted(added)) if added else None
-
-    def corrections_added_by(self, draft: TableState) -> DataFrame | None:
-        """The corrections of a draft, if it wrote any."""
-        return self.preview(draft).corrections() if draft.corrections != self.state.corrections else None
+        known = set(self.state.paths)
+        added = [path for path in draft.paths if path not in known and posixpath.dirname(path) not in known]
+        return self.read_paths(added) if added else None
 
     def publish(self, draft: TableState, note: dict | None = None) -> Table:
         """Make a draft visible, together with a note that its writer will find again after a crash."""
         state = draft if note is None else replace(draft, note=note)
-        self._revisions.write(self._revision + 1, {"schema": self.spec.ddl, **asdict(state)})
-        self._revision += 1
+        self._revisions.write(self.revision + 1, {"schema": self.spec.ddl, **asdict(state)})
+        self.revision += 1
         self.state = state
         return self
 
@@ -147,33 +112,43 @@ class Table:
 
     def replace(self, rows: DataFrame, note: dict | None = None) -> Table:
         """Make `rows` the whole content of the table."""
-        return self.commit(Change(rows, replaces=self.partitions), note)
-
-    def superseded_folders(self) -> list[str]:
-        """Folders the table no longer uses, for a retention job to expire between loads."""
-        writes = [f"{self.path}/data/{name}" for name in child_names(self.spark, f"{self.path}/data")]
-        present = {f"{write}/{name}" for write in writes for name in child_names(self.spark, write) if "=" in name}
-        return sorted(present - {*self.folders(), f"{self.path}/{self.state.corrections}"})
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        rows = self.spark.read.schema(self.spec.ddl).parquet(*map(as_pattern, folders), recursiveFileLookup=True)
-        return rows if folders else rows.where("false")
-
-    def _write_rows(self, change: Change, folder: str) -> dict[str, str]:
-        if change.rows is None:
-            return {}
+        return self.commit(Change(rows, replaces=self.paths()), note)
+
+    def superseded_paths(self) -> list[str]:
+        """Folders and files that the table no longer uses, for a retention job to expire between loads."""
+        in_use = set(self.state.paths)
+        partly_used = {posixpath.dirname(path) for path in in_use}
+        folders = [folder for write in self._children("data") for folder in self._children(write)]
+        files = [file for folder in folders if folder in partly_used for file in self._children(folder)]
+        present = sorted({*folders, *files} - partly_used)
+        return [f"{self.path}/{path}" for path in present if path not in in_use]
+
+    def _scan(self, paths: Collection[str]) -> DataFrame:
         layout = self.spec.partitioning
-        rows = conform(change.rows, self.spec).withColumn(layout.name, layout.column)
+        reader = self.spark.read.schema(f"{self.spec.ddl}, write string, {layout.name} {layout.type}")
+        if not paths:
+            return reader.parquet().where("false").drop("write")
+        reader = reader.option("basePath", f"{self.path}/data")
+        return reader.parquet(*[as_pattern(f"{self.path}/{path}") for path in paths]).drop("write")
+
+    def _write_rows(self, rows: DataFrame) -> list[str]:
+        layout, folder = self.spec.partitioning, f"data/write={self.revision + 1:08d}-{uuid4().hex[:8]}"
+        rows = conform(rows, self.spec).withColumn(layout.name, layout.column)
+        if layout.sorted_by:
+            rows = rows.sortWithinPartitions(layout.name, *layout.sorted_by)
         rows.write.partitionBy(layout.name).parquet(f"{self.path}/{folder}")
+        return self._children(folder)
+
+    def _paths_without(self, replaced: set[str]) -> Iterator[str]:
+        """A folder that loses some of its files is from then on named by the others."""
+        losing = {posixpath.dirname(path) for path in replaced}
+        for path in self.state.paths:
+            yield from (kept for kept in (self._children(path) if path in losing else [path]) if kept not in replaced)
+
+    def _children(self, folder: str) -> list[str]:
         names = child_names(self.spark, f"{self.path}/{folder}")
-        return {name.partition("=")[2]: f"{folder}/{name}" for name in sorted(names) if "=" in name}
-
-    def _write_corrections(self, change: Change, folder: str) -> tuple[str | None, list[str]]:
-        if change.corrections is not None:
-            path = f"{folder}-corrections/part=all"
-            columns = change.corrections.columns
-            conform(change.corrections, self.spec.only(columns)).write.parquet(f"{self.path}/{path}")
-            return path, columns
-        if set(change.replaces) >= set(self.partitions):
-            return None, []
-        return self.state.corrections, self.state.corrected_columns
+        return [f"{folder}/{name}" for name in sorted(names) if not name.startswith(("_", "."))]
+
+
+def _partition_of(path: str) -> str:
+    return path.split("/")[2].partition("=")[2]

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import among, lookup, union_all
-from starmart.operators.merge import fold_in
+from starmart.operators.joins import among, optional_lookup, union_all
+from starmart.operators.merge import fold_in, stage_batch, stored_rows, upsert
 from starmart.operators.temporal import latest_rows
 from starmart.plans import facts
 from starmart.sources.catalog import EXTRACT_DAY
 from starmart.storage.schema import TableSpec, fields
 from starmart.storage.scratch import Scratch
-from starmart.storage.table import Table
+from starmart.storage.table import Change, Table
 from starmart.streaming.feed import ChangeFeed, drain
 
 HEADERS = TableSpec(
@@ -20,7 +20,6 @@ HEADERS = TableSpec(
         **{EXTRACT_DAY: "date"},
     ),
     id="order_id",
-    max_corrections=0.1,
 )
 _LINE_FIELDS = fields(
     line_id="bigint", order_id="bigint", quantity="int", line_modified_at="timestamp_ntz", **{EXTRACT_DAY: "date"}
@@ -30,7 +29,6 @@ MATCHES = TableSpec(
     "streamed_order_lines",
     (*_LINE_FIELDS, *fields(matched="boolean", order_date="date", customer_id="bigint", changed_at="timestamp_ntz")),
     id="line_id",
-    max_corrections=0.1,
 )
 
 
@@ -42,22 +40,23 @@ def match_order_lines(feed: ChangeFeed, location: str) -> DataFrame:
     """
     headers, matches = (Table(feed.spark, location, spec).create() for spec in (HEADERS, MATCHES))
 
-    def match(rows: DataFrame) -> DataFrame:
-        lines = latest_rows(rows.select(_LINE_COLUMNS), ["line_id"], EXTRACT_DAY)
-        arrived = headers.read().withColumnRenamed(EXTRACT_DAY, "header_extract")
-        return lookup(lines, arrived, "order_id", "left").withColumns({
-            "matched": F.isnotnull("header_extract"),
-            "changed_at": F.greatest("line_modified_at", "order_modified_at"),
-        })
+    def match_again(new_lines: DataFrame, new_orders: DataFrame, scratch: Scratch) -> Change:
+        """Stored lines and headers are cut down to those that the batch concerns before anything is shuffled."""
+        known = [stored_rows(matches, new_lines), among(matches.read(), "order_id", new_orders)]
+        lines = scratch.keep(_latest_per_line(union_all([new_lines, *known]).select(_LINE_COLUMNS)))
+        theirs = among(headers.read(), "order_id", lines.select("order_id"), hot=False)
+        return upsert(matches, stage_batch(matches, _match(lines, theirs), scratch, ids=lines.select("line_id")))
 
     def apply(batch: DataFrame, _: int) -> None:
         with Scratch(feed.spark) as scratch:
             batch = scratch.keep(batch)
-            new_headers = _latest_per_order(batch.where("line_id is null").select(HEADERS.columns))
+            new_headers = batch.where("line_id is null").select(HEADERS.columns)
             new_lines = batch.where("line_id is not null").select(_LINE_COLUMNS)
-            headers.commit(fold_in(headers, new_headers, _latest_per_order, scratch))
-            affected = among(matches.read(), "order_id", new_headers.select("order_id")).select(_LINE_COLUMNS)
-            matches.commit(fold_in(matches, match(new_lines.union(affected)), match, scratch))
+            headers.commit(fold_in(headers, _latest_per_order(new_headers), _latest_per_order, scratch))
+            if matches.is_empty:
+                matches.commit(Change(_match(_latest_per_line(new_lines), headers.read())))
+            else:
+                matches.commit(match_again(new_lines, new_headers.select("order_id"), scratch))
 
     both = union_all([
         facts.as_orders(feed.stream("salesorderheader"), EXTRACT_DAY).select(HEADERS.columns),
@@ -69,5 +68,17 @@ def match_order_lines(feed: ChangeFeed, location: str) -> DataFrame:
     )
 
 
+def _match(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    arrived = headers.withColumnRenamed(EXTRACT_DAY, "header_extract")
+    return optional_lookup(lines, arrived, "order_id", spread_by="line_id").withColumns({
+        "matched": F.isnotnull("header_extract"),
+        "changed_at": F.greatest("line_modified_at", "order_modified_at"),
+    })
+
+
+def _latest_per_line(rows: DataFrame) -> DataFrame:
+    return latest_rows(rows, ["line_id"], EXTRACT_DAY)
+
+
 def _latest_per_order(rows: DataFrame) -> DataFrame:
     return latest_rows(rows, ["order_id"], EXTRACT_DAY)

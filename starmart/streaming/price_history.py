@@ -19,7 +19,6 @@ PRICE_HISTORY = TableSpec(
         is_current="boolean", product_name="string", list_price=MONEY, standard_cost=MONEY, **{EXTRACT_DAY: "date"},
     ),
     id="version_id",
-    max_corrections=0.1,
 )
 
 

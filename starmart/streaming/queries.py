@@ -2,19 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.schedule import LAST_RUN
 from starmart.storage.scratch import Scratch
-from starmart.streaming import matching, monitor, price_history, sales
+from starmart.streaming import matching, monitor, price_history, revenue, sales
 from starmart.streaming.feed import ChangeFeed
 
 
 def fact_catch_up(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sales facts after every delivered order line has been applied."""
-    return sales.catch_up_sales(ChangeFeed(spark, sf_dir), Scratch(spark).folder())
+    return sales.catch_up_sales(ChangeFeed(spark, sf_dir), Scratch(spark).folder(), LAST_RUN)
 
 
 def stream_monthly_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly orders, revenue and average ticket, kept current as lines arrive and are corrected."""
-    return sales.follow_monthly_revenue(ChangeFeed(spark, sf_dir), Scratch(spark).folder())
+    return revenue.follow_monthly_revenue(ChangeFeed(spark, sf_dir), Scratch(spark).folder())
 
 
 def stream_order_line_match(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,138 +1,131 @@
-"""Facts and monthly revenue kept current from the feed of order lines."""
+"""The warehouse's fact kept current from the feed of order lines."""
+
+from __future__ import annotations
+
+from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.money import TOTAL, net_revenue, quotient
-from starmart.operators.joins import among
-from starmart.operators.merge import fold_in, stored_rows
-from starmart.operators.temporal import latest_rows
-from starmart.plans import facts, model
-from starmart.plans.source_star import SourceStar
-from starmart.reports.summary import MONTHLY_SUMMARY, restate_months
+from starmart.functions.money import MONEY
+from starmart.operators.merge import STORED, fold_in, stage_batch, stored_rows, upsert
+from starmart.plans import facts, maintenance, model
+from starmart.plans.control import ProcessState
+from starmart.plans.loads import SALES
+from starmart.plans.warehouse import Warehouse
 from starmart.sources.catalog import EXTRACT_DAY
 from starmart.sources.source import Source
 from starmart.storage.schema import TableSpec, conform, fields
 from starmart.storage.scratch import Scratch
-from starmart.storage.table import Table
+from starmart.storage.table import Change
 from starmart.streaming.feed import ChangeFeed, drain
 
-STREAMED_SALES = TableSpec(
-    "streamed_sales",
-    (
-        *fields(line_id="bigint", order_id="bigint", order_date="date", product_id="bigint", customer_id="bigint"),
-        *fields(salesperson_id="bigint", territory_id="bigint", promotion_id="bigint"),
-        *model.LINE_MEASURES,
-        *model.ALLOCATIONS,
-        *fields(first_extract="date", last_extract="date"),
-    ),
-    id="line_id",
-    max_corrections=0.1,
+# The extract days of the first and the last row that each line's fact was made from.
+APPLIED_ROWS = TableSpec(
+    "fact_sales_applied", fields(line_id="bigint", first_extract="date", last_extract="date"), id="line_id"
 )
 
-# A line that is not a sale has no order date here. It is kept so that an older delivery cannot revive it.
-LINE_REVENUE = TableSpec(
-    "streamed_line_revenue",
-    fields(line_id="bigint", order_id="bigint", order_date="date", net_revenue=TOTAL, **{EXTRACT_DAY: "date"}),
-    id="line_id",
-    max_corrections=0.1,
+# Complete rows whose order, order date, product or customer has not been delivered yet.
+WAITING_ROWS = TableSpec(
+    "fact_sales_waiting",
+    fields(
+        line_id="bigint", order_id="bigint", product_id="bigint", promotion_id="bigint", quantity="int",
+        unit_price=MONEY, line_discount=MONEY, **{EXTRACT_DAY: "date"},
+    ),
 )
-MONTHLY_REVENUE = TableSpec("streamed_monthly_revenue", MONTHLY_SUMMARY.fields)
 
-_OPTIONAL_DIMENSIONS = (model.DIM_SALESPERSON, model.DIM_TERRITORY, model.DIM_PROMOTION)
 _PRICING = (EXTRACT_DAY, "quantity", "unit_price", "line_discount", "unit_cost")
 _TIES = ("order_id", *map(model.natural_id, model.DIMENSIONS))
 _ORDER_AMOUNTS = ("subtotal", "order_freight", "order_tax")
-_FROM_LAST = (*facts.REFRESHED_MEASURES, "last_extract")
-
-
-def catch_up_sales(feed: ChangeFeed, location: str) -> DataFrame:
-    """Apply the order lines delivered since the last call to the stored facts, and return the facts.
-
-    As in the scheduled load, a line's first loadable row fixes its ties and its last one its
-    revenue. Here the extract day says which is which, so late rows are not lost. Orders, products and
-    customers must be delivered first: a row that cannot load when it arrives is not looked at again.
-    """
-    table = Table(feed.spark, location, STREAMED_SALES).create()
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        lines = facts.as_lines(batch, EXTRACT_DAY)
-        loadable = _as_facts(lines, _lookups(feed, lines, batch_id))
-        with Scratch(feed.spark) as scratch:
-            table.commit(fold_in(table, loadable, _first_ties_last_measures, scratch))
-
-    drain(feed.stream("salesorderdetail"), f"{table.path}/checkpoint", apply)
-    return table.read().drop("first_extract", "last_extract")
+_FROM_FIRST = (
+    "order_id", "order_date", *(dimension.key for dimension in model.DIMENSIONS),
+    "line_discount", "unit_cost", "freight", "tax",
+)
 
 
-def follow_monthly_revenue(feed: ChangeFeed, location: str) -> DataFrame:
-    """Bring stored monthly totals up to date with the delivered order lines, and return them.
+def catch_up_sales(feed: ChangeFeed, location: str, run_at: datetime | None = None) -> DataFrame:
+    """Apply the order lines delivered since the last call to the warehouse's fact, and return the facts.
 
-    A line's later row replaces its contribution or withdraws it. Only the months in which some
-    line changed are added up again, which keeps the count of distinct orders exact.
+    As in the scheduled load, a line's first loadable row fixes its ties and its last one its revenue. Here
+    the extract day says which is which, so late rows are not lost. A row that arrives before its order,
+    product or customer waits, and every call tries it again. Members that the facts need are added to
+    the dimensions, and no mark moves, so scheduled refreshes can go on between calls.
     """
-    per_line = Table(feed.spark, location, LINE_REVENUE).create()
-    per_month = Table(feed.spark, location, MONTHLY_REVENUE).create()
+    warehouse, run_at = Warehouse(feed.spark, location), run_at or datetime.now()
+    waiting = warehouse.table(WAITING_ROWS).create()
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        lines = facts.as_lines(batch, EXTRACT_DAY)
-        contributions = _as_contributions(lines, _lookups(feed, lines, batch_id))
+    def apply(rows: DataFrame, were_waiting: bool) -> None:
         with Scratch(feed.spark) as scratch:
-            draft = per_line.write(fold_in(per_line, contributions, _latest_per_line, scratch))
-        # The totals are published first: a repeated batch must still see the months its lines have left.
-        updated = per_line.preview(draft)
-        changed = stored_rows(per_line, lines).union(stored_rows(updated, lines)) if batch_id else None
-        restate_months(per_month, updated.read().where("order_date is not null"), changed)
-        per_line.publish(draft)
-
-    drain(feed.stream("salesorderdetail"), f"{per_line.path}/checkpoint", apply)
-    return per_month.read().drop("line_count").withColumn("avg_ticket", quotient(F.col("revenue"), F.col("orders"), 2))
-
-
-def _lookups(feed: ChangeFeed, lines: DataFrame, batch_id: int) -> Source:
-    """The other tables as they are now. After the initial backlog, only the orders a batch names are resolved."""
-    source = feed.static()
-    if not batch_id:
-        return source
-    named = among(source.rows("salesorderheader"), "salesorderid", lines.select("order_id"))
-    return source.with_rows({"salesorderheader": named})
+            source = feed.static()
+            if not warehouse.table(APPLIED_ROWS).is_empty:
+                rows = scratch.keep(rows)
+                source = facts.named_by(rows, source, scratch)
+            resolved = scratch.keep(facts.with_sale_details(rows, source, "left"))
+            if not (loadable := resolved.where("is_sale")).isEmpty():
+                _load(_first_and_last(loadable), feed.static(), warehouse, run_at, scratch)
+            elif were_waiting:
+                return
+            waiting.commit(Change(resolved.where("not is_sale").distinct(), waiting.paths() if were_waiting else ()))
+
+    if not waiting.is_empty:
+        apply(waiting.read(), were_waiting=True)
+    complete = facts.as_lines(feed.stream("salesorderdetail"), EXTRACT_DAY).where(facts.HAS_MEASURES)
+    drain(complete, f"{waiting.path}/checkpoint", lambda batch, _: apply(batch, were_waiting=False))
+    amounts = [field.name for field in (*model.LINE_MEASURES, *model.ALLOCATIONS)]
+    return facts.stored_facts(warehouse).select("line_id", *_TIES, *amounts)
+
+
+def _first_and_last(sales: DataFrame) -> DataFrame:
+    """Each line's `first` and `last` row. No amount is computed before this, however often a row is delivered."""
+    return sales.groupBy("line_id").agg(
+        F.min_by(F.struct(*_PRICING, *_TIES, *_ORDER_AMOUNTS), EXTRACT_DAY).alias("first"),
+        F.max_by(F.struct(*_PRICING), EXTRACT_DAY).alias("last"),
+    )
 
 
-def _as_facts(lines: DataFrame, source: Source) -> DataFrame:
-    """One fact per line with a loadable row. The id of a salesperson, territory or offer that is unknown is null.
+def _load(ends: DataFrame, source: Source, warehouse: Warehouse, run_at: datetime, scratch: Scratch) -> None:
+    """Merge lines into the fact and then note their days, so that a batch that stops in between is applied again."""
+    fact, applied = warehouse.table(model.FACT_SALES), warehouse.table(APPLIED_ROWS)
+    ends = scratch.keep(ends)
+    maintenance.add_missing_members(source, warehouse, run_at, needed_by=ends.select("first.*"))
 
-    Lines are reduced to their first and last row before any amount is computed, so the costly part
-    of the work is spread evenly however large an order is and however often a row is delivered.
-    """
-    ends = facts.sales(source, lines).groupBy("line_id").agg(
-        F.min_by(F.struct(*_PRICING, *_TIES, *_ORDER_AMOUNTS), EXTRACT_DAY).alias("first"),
-        F.max_by(F.struct(*_PRICING), EXTRACT_DAY).alias("last"),
+    # A fact that only the scheduled load has written keeps its ties.
+    news = ends.join(stored_rows(applied, ends), "line_id", "left").selectExpr(
+        "line_id",
+        "first",
+        "last",
+        f"coalesce(first.{EXTRACT_DAY} < first_extract, false) as is_earlier",
+        f"coalesce(last.{EXTRACT_DAY} > last_extract, true) as is_later",
     )
-    measured = facts.with_measures(ends.select("line_id", "first", "last.*"))
-    measured = measured.withColumnRenamed(EXTRACT_DAY, "last_extract")
-    allocated = facts.with_allocations(measured.select("line_id", "first.*", F.struct(*_FROM_LAST).alias("last")))
-    tied = facts.with_keys(allocated, SourceStar(source), *_OPTIONAL_DIMENSIONS).withColumns({
-        "first_extract": F.col(EXTRACT_DAY),
-        **{dimension.id: F.col(dimension.key) for dimension in _OPTIONAL_DIMENSIONS},
-        **{name: F.col(f"last.{name}") for name in _FROM_LAST},
+    rows = conform(_as_facts(news, warehouse), fact.spec, run_at, keep=["is_earlier", "is_later"])
+    taken_if = {**dict.fromkeys(_FROM_FIRST, "is_earlier"), **dict.fromkeys(facts.REFRESHED_MEASURES, "is_later")}
+    batch = stage_batch(
+        fact, rows, scratch, accept="is_earlier or is_later", totals=["count_if(is_earlier) as retied"],
+        ids=ends.select("line_id"), remember=list(taken_if),
+    )
+    merged = batch.rows.withColumns({
+        name: F.expr(f"if({STORED} is null or {taken}, {name}, {STORED}.{name})") for name, taken in taken_if.items()
     })
-    return conform(tied, STREAMED_SALES)
-
+    draft = SALES.write_and_audit(warehouse, fact, upsert(fact, replace(batch, rows=merged)))
+    if batch.totals.retied:
+        warehouse.control.record(ProcessState(maintenance.REPAIR_PROCESS, run_at, rows_updated=batch.totals.retied))
+    fact.publish(draft)
 
-def _first_ties_last_measures(rows: DataFrame) -> DataFrame:
-    """One fact per line: the refreshed measures of its last row and everything else from its first."""
-    return rows.groupBy("line_id").agg(*[
-        (F.max_by(name, "last_extract") if name in _FROM_LAST else F.min_by(name, "first_extract")).alias(name)
-        for name in rows.drop("line_id").columns
-    ])
+    days = ends.selectExpr("line_id", f"first.{EXTRACT_DAY} as first_extract", f"last.{EXTRACT_DAY} as last_extract")
+    applied.commit(fold_in(applied, days, _widest_span, scratch))
 
 
-def _as_contributions(lines: DataFrame, source: Source) -> DataFrame:
-    """What each line's latest row adds to which month."""
-    described = facts.with_sale_details(_latest_per_line(lines), source, "left")
-    counted = {"order_date": F.when(F.col("is_sale"), F.col("order_date")), "net_revenue": net_revenue()}
-    return conform(described.withColumns(counted), LINE_REVENUE)
+def _as_facts(ends: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The refreshed measures of each line's last row, and everything else from its first."""
+    others = ends.drop("first", "last").columns
+    measured = facts.with_measures(ends.select(*others, "first", "last.*"))
+    first = measured.select(*others, "first.*", F.struct(*facts.REFRESHED_MEASURES).alias("last"))
+    tied = facts.with_keys(facts.with_allocations(first), warehouse, *model.DIMENSIONS)
+    return tied.withColumns({name: F.col(f"last.{name}") for name in facts.REFRESHED_MEASURES})
 
 
-def _latest_per_line(rows: DataFrame) -> DataFrame:
-    return latest_rows(rows, ["line_id"], EXTRACT_DAY)
+def _widest_span(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("line_id").agg(
+        F.min("first_extract").alias("first_extract"), F.max("last_extract").alias("last_extract")
+    )

@@ -6,19 +6,15 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from starmart.sources.catalog import SOURCE_TABLES
-from starmart.sources.source import table_path
-
 _SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory connection with the folder's source tables as views."""
+    """An in-memory connection with the folder's tables as views."""
     connection = duckdb.connect()
-    for table in SOURCE_TABLES:
-        path = table_path(folder, table)
-        files = f"{path}/*.parquet" if Path(path).is_dir() else path
-        connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+    for path in Path(folder).glob("*.parquet"):
+        files = f"{path}/*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 

@@ -1,13 +1,15 @@
 """Small archives of extracts. All names, contacts and amounts here are made up for the tests."""
 
+import os
 import random
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
+from itertools import count
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from starmart.sources.catalog import SOURCE_TABLES
+from starmart.sources.catalog import ARCHIVED_TABLES
 from starmart.sources.source import table_path
 
 _ARROW_TYPES = {
@@ -30,15 +32,31 @@ def write_table(path, table, rows):
         values = [row.get(field.name) for row in rows]
         return pa.array([parse(str(v)) if parse and v is not None else v for v in values], _ARROW_TYPES[field.type])
 
-    pq.write_table(pa.table({field.name: column(field) for field in SOURCE_TABLES[table].fields}), path)
+    pq.write_table(pa.table({field.name: column(field) for field in ARCHIVED_TABLES[table].fields}), path)
 
 
 def write_extracts(folder, **tables):
-    for table in SOURCE_TABLES:
+    for table in ARCHIVED_TABLES:
         write_table(table_path(folder, table), table, tables.get(table, []))
     return str(folder)
 
 
+class Archive:
+    """A folder of extracts in which some tables start empty and grow file by file."""
+
+    def __init__(self, folder, tables, streamed):
+        folder.mkdir()
+        self.folder = write_extracts(folder, **tables)
+        self._numbers = count()
+        for table in streamed:
+            os.remove(table_path(folder, table))
+            os.mkdir(table_path(folder, table))
+            self.deliver(table, [])
+
+    def deliver(self, table, rows):
+        write_table(f"{table_path(self.folder, table)}/{next(self._numbers)}.parquet", table, rows)
+
+
 def delivered(day="2025-01-02", **columns):
     """A source row extracted on `day` and, unless it says otherwise, stamped on the day before."""
     return {"extractdate": day, "modifieddate": date.fromisoformat(day) - timedelta(days=1), **columns}
@@ -77,7 +95,7 @@ def awkward_tables(seed):
     def history(table, ids, early=False, **columns):
         rows = []
         for id_ in ids:
-            row = {SOURCE_TABLES[table].id: id_} | {name: draw() for name, draw in columns.items()}
+            row = {ARCHIVED_TABLES[table].id: id_} | {name: draw() for name, draw in columns.items()}
             first_days = days[:3] if early and rng.random() < 0.75 else days
             for day in sorted({rng.choice(first_days), *rng.sample(days, rng.choice([0, 0, 1, 2, 5]))}):
                 edits = {name: draw() for name, draw in columns.items() if rng.random() < 0.25}
@@ -147,4 +165,8 @@ def awkward_tables(seed):
             }
             for n in range(70)
         ] * 2,
+        "linedeletion": [
+            {"salesorderdetailid": big + rng.randrange(720), "extractdate": rng.choice(days)} for _ in range(200)
+        ] * 2,
+        "orderdeletion": [{"salesorderid": rng.randrange(1, 160), "extractdate": rng.choice(days)} for _ in range(60)],
     }

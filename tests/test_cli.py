@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 
 from starmart.cli import ANALYSES, main
@@ -23,7 +24,10 @@ def test_a_day_of_operations(run, tmp_path):
     assert run("rekey") == "0 facts moved\n"
     assert "fact_sales/data" in run("compact")
     assert "fact_sales" in run("status")
-    assert "order_year=2025" in run("export", "--output", tmp_path / "export")
+    run("export", "--output", tmp_path / "export")
+    assert (tmp_path / "export" / "sales_wide" / "order_year=2025").is_dir()
+    run("sql", "select explode(sequence(1, 150)) as n from fact_sales", "--output", tmp_path / "result")
+    assert pq.read_table(tmp_path / "result").num_rows == 300
     assert "200.0000" in run("sql", "select sum(net_revenue) from fact_sales")
     run("summarise")
     run("follow", "feed-health", "--extracts", extracts)

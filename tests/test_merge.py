@@ -1,16 +1,22 @@
 import random
-from dataclasses import replace
 from datetime import date, datetime
 from itertools import accumulate
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.constraints import ConstraintError
 from starmart.operators.merge import commit_unique, insert_absent, stage_batch, upsert
 from starmart.operators.ordering import assign_keys, with_running_total
-from starmart.operators.versions import STAMP, add_versions, audit_validity, stage_versions, versioned_table
-from starmart.plans.maintenance import compact
+from starmart.operators.versions import (
+    STAMP,
+    add_versions,
+    audit_validity,
+    compact_versions,
+    stage_versions,
+    versioned_table,
+)
 from starmart.storage.schema import Partitioning, TableSpec, conform, fields
 from starmart.storage.table import Change, Table
 from tests.compare import tuples
@@ -39,7 +45,7 @@ def merge(spark, scratch):
 
 @pytest.fixture
 def items(spark, tmp_path):
-    return lambda max_corrections=0: Table(spark, str(tmp_path), replace(ITEMS, max_corrections=max_corrections))
+    return lambda: Table(spark, str(tmp_path), ITEMS)
 
 
 def test_insert_absent_never_touches_a_stored_row(items, merge):
@@ -53,27 +59,25 @@ def test_insert_absent_never_touches_a_stored_row(items, merge):
 def test_upsert_overwrites_with_nulls_keeps_keys_and_rewrites_only_touched_partitions(items, merge):
     table = items()
     merge(table, upsert, [(1, 1, "a", "b"), (2, 2, "a", "b")])
-    untouched = table.folders(["2"])
+    untouched = table.paths(["2"])
     assert merge(table, upsert, [(1, 3, None, "c")]) == (0, 1)
     assert tuples(table.read()) == [(1, 1, 3, None, "c"), (2, 2, 2, "a", "b")]
-    assert (sorted(table.partitions), table.folders(["2"])) == (["2", "3"], untouched)
+    assert (table.paths(["1"]), table.paths(["2"]), len(table.paths(["3"]))) == ([], untouched, 1)
+
 
+def test_an_update_and_a_deletion_rewrite_only_their_files_and_plain_readers_see_them(spark, items, merge):
+    table = items().commit(Change(spark.range(0, 8, 1, 4).selectExpr("id as key", "id", "1 as shelf", "'old' as a")))
+    before = set(table.read().inputFiles())
+    merge(table, upsert, [(0, 9, "new", "ignored")], columns=["a"], delete=frame(spark, "id bigint", [(7,)]))
+    assert (len(before), len(before & set(table.read().inputFiles())), len(table.superseded_paths())) == (4, 2, 2)
 
-def test_scattered_updates_wait_beside_the_table_until_it_is_compacted(items, merge):
-    table = items(max_corrections=10)
-    merge(table, upsert, [(n, n, "a", "b") for n in (1, 2, 3)])
-    first_written = table.folders()
-    merge(table, upsert, [(1, 9, "x", "ignored"), (2, 9, "x", "ignored")], columns=["a"])
-    merge(table, upsert, [(2, 9, None, "ignored")], columns=["a"])
-    expected = [(1, 1, 1, "x", "b"), (2, 2, 2, None, "b"), (3, 3, 3, "a", "b")]
-    assert (tuples(table.read()), table.folders()) == (expected, first_written)
-    assert tuples(compact(table).read()) == expected
-    assert table.corrections() is None
+    plain = [row for path in table.paths() for row in pq.read_table(f"{table.path}/{path}").to_pylist()]
+    assert sorted((row["id"], row["a"]) for row in plain) == [(0, "new"), *((id_, "old") for id_ in range(1, 7))]
 
 
-@pytest.mark.parametrize("max_corrections", [0, 0.01, 10])
-def test_random_merges_equal_a_dictionary(spark, items, merge, max_corrections):
-    rng, table, expected, keys_given = random.Random(3), items(max_corrections), {}, 0
+@pytest.mark.parametrize("seed", [3, 4])
+def test_random_merges_equal_a_dictionary(spark, items, merge, seed):
+    rng, table, expected, keys_given = random.Random(seed), items(), {}, 0
     merges = [(["a"], 0), (["a"], 0), (["a"], 0), (["b"], 0), (["b"], 0), (["shelf"], 0), (["a"], 0), (["a"], 3)]
     for columns, deletes in merges:
         ids = rng.sample(range(25), 12 + deletes)
@@ -90,18 +94,16 @@ def test_random_merges_equal_a_dictionary(spark, items, merge, max_corrections):
         assert tuples(table.read()) == sorted(tuple(row.values()) for row in expected.values())
 
 
-@pytest.mark.parametrize("max_corrections", [0, 10])
 @pytest.mark.parametrize("bad_id", [1, 2, None], ids=["stored", "new", "null"])
-def test_a_repeated_id_fails_the_merge_and_changes_nothing(items, merge, max_corrections, bad_id):
+def test_a_repeated_id_fails_the_merge_and_changes_nothing(items, merge, bad_id):
     merge(items(), upsert, [(1, 1, "a", "b")])
     with pytest.raises(ConstraintError):
-        merge(items(max_corrections), upsert, [(bad_id, 1, "x", "x"), (bad_id, 1, "y", "y")], columns=["a"])
+        merge(items(), upsert, [(bad_id, 1, "x", "x"), (bad_id, 1, "y", "y")], columns=["a"])
     assert tuples(items().read()) == [(1, 1, 1, "a", "b")]
 
 
-@pytest.mark.parametrize("max_corrections", [0, 10])
-def test_a_computed_column_builds_on_its_latest_value(items, merge, max_corrections):
-    table = items(max_corrections)
+def test_a_computed_column_builds_on_its_latest_value(items, merge):
+    table = items()
     for a in "xyz":
         merge(table, upsert, [(1, 1, a, "seen")], columns=["a"], computed={"b": "concat(b, ' again')"})
     assert tuples(table.read()) == [(1, 1, 1, "z", "seen again again")]
@@ -148,7 +150,7 @@ def test_versions_ignore_replayed_outdated_and_unstamped_changes(spark, scratch,
     apply(1, (1, "a", early), (2, "b", middle), (3, "c", None))
     apply(2, (1, "a", middle), (2, "older", early))
     apply(3, (1, "a", middle))
-    closed = table.folders(["closed"])
+    closed = table.paths(["closed"])
     apply(4, (1, None, late))
     assert tuples(table.read(), "key", "id", "version", "name", "valid_from", "valid_to", "is_current") == [
         (1, 1, 1, "a", date(2025, 1, 1), date(2025, 2, 1), False),
@@ -156,7 +158,18 @@ def test_versions_ignore_replayed_outdated_and_unstamped_changes(spark, scratch,
         (3, 1, 2, "a", date(2025, 2, 1), date(2025, 4, 1), False),
         (4, 1, 3, None, date(2025, 4, 1), None, True),
     ]
-    assert table.folders(["closed"])[:1] == closed
+    assert table.paths(["closed"])[:1] == closed
+
+
+def test_compaction_merges_equal_neighbours_but_not_a_value_that_returns(spark):
+    names = ["a", "a", None, None, None, "a"]
+    rows = [(1, date(2025, 1, day), name) for day, name in enumerate(names, start=1)]
+    compacted = compact_versions(frame(spark, "id int, valid_from date, name string", rows * 2), "id", ["name"])
+    assert tuples(compacted.drop("id")) == [
+        (date(2025, 1, 1), date(2025, 1, 3), False, "a", 2),
+        (date(2025, 1, 3), date(2025, 1, 6), False, None, 3),
+        (date(2025, 1, 6), None, True, "a", 1),
+    ]
 
 
 def test_validity_audit_finds_overlaps_and_wrong_current_flags(spark):

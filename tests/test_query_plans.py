@@ -3,14 +3,16 @@
 import re
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.audits import queries as audits
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, optional_lookup, salted_lookup
 from starmart.operators.marks import after
+from starmart.operators.merge import stored_rows
 from starmart.operators.temporal import latest_rows
-from starmart.plans import facts
+from starmart.plans import facts, model
 from starmart.plans import queries as plans
 from starmart.reports import queries as reports
 from starmart.schedule import FIRST_RUN, LAST_RUN
@@ -46,6 +48,31 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, configure
     assert "skew=true" in plan_of(result)
 
 
+@pytest.mark.parametrize("join, hot_key", [(optional_lookup, "null"), (salted_lookup, "0")])
+def test_the_rows_of_a_null_or_hot_key_are_spread_without_adaptive_execution(spark, configure, join, hot_key):
+    configure(NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(90_000).selectExpr(f"if(id % 3 = 0, id % 1000, {hot_key}) as k", "id")
+    joined = join(rows, spark.range(1000).selectExpr("id as k", "-id as value"), "k", spread_by="id")
+    sizes = joined.where("value <=> -k").groupBy(F.spark_partition_id()).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    assert total == 90_000 and largest < total / 4
+
+
+def test_stored_lines_are_found_by_plain_equality(loaded_once, plan_of):
+    table = loaded_once.table(model.FACT_SALES)
+    assert "~" not in plan_of(stored_rows(table, table.read().limit(3)))
+
+
+def test_a_query_for_one_year_reads_its_folders_only_and_files_are_in_date_order(spark, loaded_once, plan_of):
+    loaded_once.create_views()
+    one_year = spark.sql("select distinct year(order_date) from fact_sales where order_year = 2024")
+    assert re.search(r"PartitionFilters: .*order_year#\d+ = 2024", plan_of(one_year))
+    assert rows_of(one_year) == {(2024,): 1}
+    for file in loaded_once.read(model.FACT_SALES).inputFiles():
+        days = pq.read_table(file)["order_date"].to_pylist()
+        assert days == sorted(days)
+
+
 def test_copies_of_an_id_collapse_before_the_shuffle(spark, sample_folder, plan_of):
     plan = plan_of(parquet_source(spark, sample_folder).latest("salesorderdetail"))
     assert "partial_max_by" in plan and "Window" not in plan

@@ -3,11 +3,13 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from starmart.audits import drift, lateness
+from starmart.audits import drift, lateness, source_quality
 from starmart.operators.constraints import ConstraintError
 from starmart.operators.marks import INITIAL_MARK
-from starmart.plans import facts, loads, maintenance, model
+from starmart.operators.merge import stage_batch, upsert
+from starmart.plans import facts, loads, maintenance, model, removals
 from starmart.plans.parking import PARKED_LINES
 from starmart.plans.refresh import refresh
 from starmart.plans.replay import replay, scheduled_run
@@ -195,6 +197,57 @@ def test_a_late_tolerant_load_takes_a_line_that_arrives_with_an_old_stamp(story)
     assert tuples(warehouse.read(model.FACT_SALES), "line_id", "loaded_at") == [(1, JANUARY), (3, FEBRUARY)]
 
 
+def test_retrying_and_late_tolerance_combine(story):
+    both = loads.SalesLoad(retry_dropped=True, late_changes=True)
+    warehouse = replay(story, (loads.CALENDAR, loads.PRODUCTS, loads.CUSTOMERS, both), [JANUARY, FEBRUARY])
+    loaded_at = dict(tuples(warehouse.read(model.FACT_SALES), "line_id", "loaded_at"))
+    assert loaded_at == {1: JANUARY, 2: FEBRUARY, 3: FEBRUARY}
+
+
+def test_deleted_facts_leave_the_fact_and_the_summary_also_across_a_crash(source_of, tmp_path, monkeypatch):
+    source = source_of(
+        product=[product()], salescustomer=[customer()], salesorderheader=[order(1), order(2, orderdate="2024-12-01")],
+        salesorderdetail=[line(1), line(2), line(3, 2), line(4, 2), line(4, 1, day=SECOND), line(2, day=SECOND)],
+        linedeletion=[{"salesorderdetailid": 2, "extractdate": SECOND}],
+        orderdeletion=[{"salesorderid": 2, "extractdate": SECOND}],
+    )
+    heeding = (loads.CALENDAR, loads.PRODUCTS, loads.CUSTOMERS, loads.SalesLoad(deletions=True))
+    warehouse = scheduled_run(source, str(tmp_path), JANUARY, loads=heeding)
+    assert tuples(summary.refresh_monthly_summary(warehouse)) == [(2024, 12, 2, 1, 200), (2025, 1, 2, 1, 200)]
+
+    def crash(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(removals, "delete_ids", crash)
+        scheduled_run(source, str(tmp_path), FEBRUARY, loads=heeding)
+    scheduled_run(source, str(tmp_path), FEBRUARY, loads=heeding)
+    first, second = JANUARY.date(), FEBRUARY.date()
+    assert tuples(removals.fact_lifetimes(warehouse), "line_id", "loaded_on", "removed_on", "reason") == [
+        (1, first, None, None), (2, first, second, "line"), (3, first, second, "order"),
+        (4, first, second, "order"), (4, second, None, None),
+    ]
+    assert tuples(warehouse.read(model.FACT_SALES), "line_id", "sale_key") == [(1, 1), (4, 5)]
+    assert tuples(summary.refresh_monthly_summary(warehouse)) == [(2025, 1, 2, 1, 200)]
+
+
+def test_a_revenue_too_large_to_store_is_reported(source_of):
+    huge = {"orderqty": 2, "unitprice": 5 * 10**14}
+    lines = [line(1), line(2, **huge), line(3, **huge, unitpricediscount="0.5", productid=9)]
+    source = source_of(
+        product=[product()], salescustomer=[customer()], salesorderheader=[order()], salesorderdetail=lines
+    )
+    assert tuples(source_quality.missing_fact_values(source).drop("order_id")) == [
+        (2, "gross_revenue", "too_large", True), (2, "net_revenue", "too_large", True),
+        (3, "gross_revenue", "too_large", False), (3, "product_key", "unmatched", False),
+    ]
+
+
+def test_a_line_that_arrives_with_the_stamp_of_the_mark_is_reported_as_missed(story):
+    missed = lateness.missed_changes(story, [run_at.date() for run_at in (JANUARY, FEBRUARY, MARCH)])
+    assert tuples(missed) == [(FEBRUARY.date(), 3, 1, datetime(2025, 1, 1), datetime(2025, 1, 1), True)]
+
+
 def test_a_closed_month_is_restated_by_edits_late_lines_and_late_products(story):
     assert tuples(lateness.restated_since_close(story)) == [(2025, 1, 3, 1, 350, 100, 250, False)]
 
@@ -215,6 +268,39 @@ def test_facts_that_refer_to_no_dimension_row_are_refused(loaded):
         loads.SALES.audit(loaded, table, draft)
 
 
+@pytest.mark.parametrize("updated", ["sale_key = 1", "true"])
+def test_an_update_to_a_missing_dimension_row_is_refused_whatever_its_size(awkward_warehouse, scratch, updated):
+    table = awkward_warehouse.table(model.FACT_SALES)
+    batch = stage_batch(table, table.read().where(updated).selectExpr("line_id", "-1L as product_key"), scratch)
+    with pytest.raises(ConstraintError, match="product_key"):
+        loads.SALES.write_and_audit(awkward_warehouse, table, upsert(table, batch, ["product_key"]))
+
+
+def test_repairing_one_line_leaves_the_files_of_other_lines_alone(source_of, tmp_path):
+    def source(quantity):
+        return source_of(
+            product=[product()], salescustomer=[customer()], salesorderdetail=[line(1, orderqty=quantity), line(2, 2)],
+            salesorderheader=[order(1), order(2, orderdate="2024-01-01")],
+        )
+
+    warehouse = refresh(source(1), str(tmp_path), JANUARY)
+    before = warehouse.table(model.FACT_SALES)
+    assert tuples(maintenance.repair_sales(source(2), warehouse, FEBRUARY)) == [(1, "update", 100, 200)]
+    assert set(before.paths()) & set(warehouse.table(model.FACT_SALES).paths()) == set(before.paths(["2024"]))
+
+
+@pytest.mark.parametrize("dates, days", [
+    (["2024-01-10", "2024-01-05", "2025-01-02"], [10, 10, 12]),
+    (["2024-12-31", "2025-01-02", "2025-01-03"], [366, 368, 369]),
+    (["2024-01-10", "2023-01-03", "2023-01-05"], [10, 13, 15]),
+])
+def test_the_calendar_follows_an_only_order_that_keeps_moving(source_of, tmp_path, dates, days):
+    deliveries = [order(day=day, orderdate=moved) for day, moved in zip(("2025-01-02", SECOND, THIRD), dates)]
+    source, runs = source_of(salesorderheader=deliveries), (JANUARY, FEBRUARY, MARCH)
+    calendars = [scheduled_run(source, str(tmp_path), at, loads=[loads.CALENDAR]).read(model.DIM_DATE) for at in runs]
+    assert [calendar.count() for calendar in calendars] == days
+
+
 def test_after_repair_and_rekeying_the_warehouse_agrees_with_the_source(spark, awkward_folder, awkward_warehouse):
     source, warehouse = parquet_source(spark, awkward_folder), awkward_warehouse
     keys_before = dict(tuples(warehouse.read(model.FACT_SALES), "line_id", "sale_key"))
@@ -223,7 +309,8 @@ def test_after_repair_and_rekeying_the_warehouse_agrees_with_the_source(spark, a
     maintenance.repair_sales(source, warehouse, LAST_RUN)
     assert maintenance.repair_actions(source, warehouse).isEmpty()
     assert drift.monthly_reconciliation(source, warehouse).where("not agrees").isEmpty()
-    expected_summary = summary.monthly_totals(SourceStar(source).read(model.FACT_SALES))
+    by_month = SourceStar(source).read(model.FACT_SALES).groupBy(F.year("order_date"), F.month("order_date"))
+    expected_summary = by_month.agg(F.count("*"), kpis.orders(), kpis.revenue())
     assert rows_of(summary.refresh_monthly_summary(warehouse)) == rows_of(expected_summary)
 
     assert not maintenance.rekey_to_current(warehouse).isEmpty()

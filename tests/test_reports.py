@@ -2,13 +2,13 @@
 
 from datetime import date, timedelta
 from decimal import Decimal
-from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
 from starmart.plans.source_star import SourceStar
-from starmart.reports import kpis, products, publishing
+from starmart.reports import breakdowns, kpis, products, publishing
 from tests.compare import tuples
 from tests.extracts import customer, delivered, line, order, product
 
@@ -40,6 +40,58 @@ def test_monthly_change_spans_gaps_and_has_no_percentage_after_zero(star_of):
     ]
 
 
+def test_average_ticket_counts_an_order_once_and_rounds_half_away_from_zero(source_of):
+    lines = [line(1, 1, unitprice="1"), line(2, 1, unitprice="0.5"), line(3, 2, unitprice="0.51"), line(4, 3)]
+    headers = [order(1), order(2, orderdate="2025-01-31 23:59"), order(3, orderdate="2025-02-01"), order(4)]
+    source = source_of(
+        salesorderdetail=lines, salesorderheader=headers, product=[product()], salescustomer=[customer()]
+    )
+    assert [row[1:] for row in tuples(kpis.average_ticket(SourceStar(source)))] == [
+        (1, "Janeiro", 2, Decimal("2.01"), Decimal("1.01")), (2, "Fevereiro", 1, 100, 100),
+    ]
+
+
+def test_territory_shares_leave_out_sales_without_a_territory(star_of):
+    sales = [(100, {"territoryid": 1, "orderqty": 2}), (100, {"territoryid": 2}), (900, {}), (900, {"territoryid": 9})]
+    territories = [delivered(territoryid=n, name=name) for n, name in ((1, "North"), (2, "South"))]
+    star = star_of([*sales, (7, {"territoryid": 2, "orderdate": "2024-12-31"})], salesterritory=territories)
+    assert [tuple(row)[2:] for row in kpis.territory_share(star).collect()] == [
+        ("South", 2024, 1, 1, 7, 100),
+        ("North", 2025, 1, 2, 200, Decimal("66.67")),
+        ("South", 2025, 1, 1, 100, Decimal("33.33")),
+    ]
+
+
+def test_discount_impact_averages_the_offers_rate_over_lines_but_costs_the_lines_own(star_of):
+    terms = [("Sale", "0.1"), ("Sale", "0.2"), ("None", "0")]
+    offers = [delivered(specialofferid=n, description=name, discountpct=rate) for n, (name, rate) in enumerate(terms)]
+    given = [(0, "0.1"), (0, "0.5"), (1, "0"), (2, "0"), (None, "0.9")]
+    star = star_of([(100, {"specialofferid": n, "unitpricediscount": rate}) for n, rate in given], specialoffer=offers)
+    assert [(row.promotion, *row[3:]) for row in kpis.discount_impact(star).collect()] == [
+        ("Sale", Decimal("13.33"), 3, 3, 300, 240, 60), ("None", 0, 1, 1, 100, 100, 0),
+    ]
+
+
+def test_yearly_growth_is_against_the_last_year_with_sales(star_of):
+    amounts = {2021: 300, 2023: 100, 2024: 250}
+    star = star_of([(amount, {"orderdate": f"{year}-06-01"}) for year, amount in amounts.items()])
+    assert tuples(kpis.yoy_growth(star)) == [
+        (2021, 300, None, None, None), (2023, 100, 300, -200, Decimal("-66.67")), (2024, 250, 100, 150, 150),
+    ]
+
+
+def test_the_cube_counts_an_order_of_two_categories_in_each_but_once_in_the_total(source_of):
+    source = source_of(
+        salesorderdetail=[line(1, 1), line(2, 1, productid=2, unitprice=10), line(3, 2, unitprice=1)],
+        salesorderheader=[order(1), order(2)],
+        product=[product(n, productsubcategoryid=n) for n in (1, 2)],
+        productsubcategory=[{"productsubcategoryid": n, "categoryname": ["Pots", "Cups"][n - 1]} for n in (1, 2)],
+        salescustomer=[customer()],
+    )
+    cells = tuples(breakdowns.sales_cube(SourceStar(source)), "category", "orders", "revenue")
+    assert cells == [(None, 2, 111)] * 4 + [("Cups", 1, 10)] * 4 + [("Pots", 2, 101)] * 4
+
+
 def test_top_products_share_ranks_and_cut_ties_by_name(star_of):
     names = ["b", "a", None, "é", "Z", *"stuvwxy"]
     sales = [(50 if n < 2 else 40, {"productid": n}) for n in range(len(names))]
@@ -124,6 +176,8 @@ def test_delivered_files_hold_each_report_in_its_order(awkward_warehouse, tmp_pa
         "kpi_seasonality": lambda row: (row["year"], row["quarter"]),
     }
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    (tmp_path / "reports" / "kpi_seasonality").mkdir(parents=True)
+    (tmp_path / "reports" / "kpi_seasonality" / "left-by-a-failed-run.parquet").touch()
     assert publishing.run_reports(awkward_warehouse, str(tmp_path / "reports"), TODAY).keys() == sort_keys.keys()
     for name, key in sort_keys.items():
         files = sorted((tmp_path / "reports" / name).glob("*.parquet"))
@@ -134,8 +188,8 @@ def test_delivered_files_hold_each_report_in_its_order(awkward_warehouse, tmp_pa
 def test_a_repeated_export_replaces_the_earlier_one(star_of, tmp_path):
     def export(*years):
         star = star_of([(1, {"orderdate": f"{year}-06-01"}) for year in years])
-        table = publishing.export_wide_sales(star, str(tmp_path))
-        return [Path(folder).name for folder in table.folders()], table.read().count()
+        publishing.export_wide_sales(star, str(tmp_path))
+        return duckdb.sql(f"SELECT order_year FROM '{tmp_path}/sales_wide/**/*.parquet' ORDER BY 1").fetchall()
 
-    assert export(2023, 2024, 2024) == (["order_year=2023", "order_year=2024"], 3)
-    assert export(2024) == (["order_year=2024"], 1)
+    assert export(2023, 2024, 2024) == [(2023,), (2024,), (2024,)]
+    assert export(2024) == [(2024,)]

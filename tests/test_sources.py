@@ -8,12 +8,14 @@ import pytest
 
 from starmart.cli import main
 from starmart.operators.marks import after
-from starmart.plans import facts, model
+from starmart.operators.versions import STAMP
+from starmart.plans import dimensions, facts, model
 from starmart.plans.refresh import refresh
 from starmart.plans.warehouse import Warehouse
 from starmart.schedule import FIRST_RUN, LAST_RUN
 from starmart.sources.catalog import EXTRACT_DAY, SOURCE_TABLES
 from starmart.sources.database import REMOTE_COLUMNS, REMOTE_TABLES, Database, database_source
+from starmart.sources.database_changes import Marks, changed_rows
 from starmart.sources.dump import dump_source, ingest_dump
 from starmart.sources.queries import changed_orders
 from starmart.sources.source import SourceError, parquet_source, table_path
@@ -132,8 +134,29 @@ def test_loading_from_the_database_equals_loading_from_the_archive(archive, data
         assert_same_rows(rows_of(from_database.read(spec)), rows_of(from_archive.read(spec)))
 
 
-def test_the_database_hands_over_only_changed_lines_and_those_of_changed_orders(archive, database):
+def test_the_database_hands_over_only_changed_rows_and_those_they_refer_to(archive, database):
+    mark = datetime(2025, 7, 1)
+    fetched = database_source(database, changed_rows(Marks(*[mark] * 6)))
+
+    def ids(rows, column=None):
+        return {row[column or 0] for row in rows.collect()}
+
+    def stamped(table):
+        return ids(archive.latest(table).where(after("modifieddate", mark)))
+
     lines = facts.lines(archive).join(facts.orders(archive), "order_id", "left")
-    changed = lines.where(after("line_modified_at", FIRST_RUN) | after("order_modified_at", FIRST_RUN))
-    handed_over = database_source(database, fact_mark=FIRST_RUN).rows("salesorderdetail")
-    assert tuples(handed_over, "salesorderdetailid") == tuples(changed, "line_id")
+    lines = lines.where(after("line_modified_at", mark) | after("order_modified_at", mark))
+    customers = dimensions.customers(archive).where(after(STAMP, mark))
+    assert tuples(fetched.rows("salesorderdetail"), "salesorderdetailid") == tuples(lines, "line_id")
+    assert tuples(fetched.rows("salescustomer"), "customerid") == tuples(customers, "customer_id")
+    assert ids(fetched.rows("specialoffer")) == stamped("specialoffer")
+    sold = ids(lines, "product_id") & ids(archive.rows("product"))
+    assert ids(fetched.rows("product")) == stamped("product") | sold
+    assert ids(fetched.rows("entityaddress")) <= ids(customers, "customer_id")
+    assert len(ids(fetched.rows("salesorderheader")) - ids(lines, "order_id")) <= 2
+
+
+def test_a_quiet_database_hands_over_just_the_two_orders_that_span_the_calendar(database):
+    fetched = database_source(database, changed_rows(Marks(*[datetime(2030, 1, 1)] * 6)))
+    counts = {table: fetched.rows(table).count() for table in SOURCE_TABLES}
+    assert counts == dict.fromkeys(SOURCE_TABLES, 0) | {"salesorderheader": 2}

@@ -29,11 +29,11 @@ def test_a_new_table_is_empty_and_creating_it_again_keeps_its_rows(spark, locati
 
 def test_replacing_a_partition_leaves_other_partitions_and_earlier_readers_alone(spark, location):
     table = Table(spark, location, NUMBERS).commit(Change(spark.range(4)))
-    before, even, odd = table.read(), table.folders(["0"]), table.folders(["1"])
-    table.commit(Change(spark.range(7, 8), replaces=["1"]))
+    before, even, odd = table.read(), table.paths(["0"]), table.paths(["1"])
+    table.commit(Change(spark.range(7, 8), replaces=odd))
     assert tuples(table.read()) == [(0,), (2,), (7,)]
     assert before.count() == 4
-    assert (table.folders(["0"]), table.superseded_folders()) == (even, odd)
+    assert (table.paths(["0"]), table.superseded_paths()) == (even, [f"{table.path}/{path}" for path in odd])
 
 
 def test_a_write_that_fails_or_is_never_published_is_invisible(spark, location):

@@ -1,47 +1,31 @@
 """Streams give the batch answer whatever the order of arrival and wherever they are interrupted."""
 
-import os
 import random
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starmart.sources.source import table_path
+from starmart.plans.warehouse import Warehouse
+from starmart.reports import kpis
 from starmart.storage.table import Table
-from starmart.streaming import duckdb_sql, matching, monitor, price_history, sales
+from starmart.streaming import duckdb_sql, matching, monitor, price_history, revenue, sales
 from starmart.streaming.feed import ChangeFeed
 from tests.compare import assert_matches_sql, tuples
-from tests.extracts import awkward_tables, customer, line, order, product, write_extracts, write_table
+from tests.extracts import Archive, awkward_tables, customer, line, order, product
 
 LINES, HEADERS = "salesorderdetail", "salesorderheader"
 
 # Each job with its SQL, the tables it streams, and the number of tables it publishes per batch.
 JOBS = {
-    sales.catch_up_sales: (duckdb_sql.CAUGHT_UP_FACTS, [LINES], 1),
-    sales.follow_monthly_revenue: (duckdb_sql.MONTHLY_REVENUE, [LINES], 2),
+    sales.catch_up_sales: (duckdb_sql.CAUGHT_UP_FACTS, [LINES], 3),
+    revenue.follow_monthly_revenue: (duckdb_sql.MONTHLY_REVENUE, [LINES], 3),
     matching.match_order_lines: (duckdb_sql.MATCHED_LINES, [LINES, HEADERS], 2),
     price_history.follow_price_history: (duckdb_sql.PRICE_HISTORY, ["product"], 1),
     monitor.monitor_feed: (duckdb_sql.FEED_HEALTH, [LINES], 2),
 }
 
 
-class Archive:
-    """A folder of extracts in which some tables start empty and grow file by file."""
-
-    def __init__(self, folder, tables, streamed):
-        folder.mkdir()
-        self.folder = write_extracts(folder, **tables)
-        self._numbers = count()
-        for table in streamed:
-            os.remove(table_path(folder, table))
-            os.mkdir(table_path(folder, table))
-            self.deliver(table, [])
-
-    def deliver(self, table, rows):
-        write_table(f"{table_path(self.folder, table)}/{next(self._numbers)}.parquet", table, rows)
-
-
 @pytest.mark.parametrize("job", JOBS)
 def test_shuffled_repeated_and_interrupted_deliveries(spark, tmp_path, monkeypatch, job):
     sql, streamed, publishes = JOBS[job]
@@ -79,6 +63,27 @@ def test_shuffled_repeated_and_interrupted_deliveries(spark, tmp_path, monkeypat
     assert_matches_sql(follow(), sql, archive.folder)
 
 
+def test_lines_wait_for_a_late_order_product_and_customer_and_then_reach_the_reports(spark, tmp_path):
+    archive = Archive(tmp_path / "extracts", {}, [LINES, HEADERS, "product", "salescustomer"])
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+
+    def facts_after(**deliveries):
+        for table, rows in deliveries.items():
+            archive.deliver(table, rows)
+        caught_up = sales.catch_up_sales(ChangeFeed(spark, archive.folder), warehouse.location)
+        assert_matches_sql(caught_up, duckdb_sql.CAUGHT_UP_FACTS, archive.folder)
+        return tuples(caught_up, "line_id", "order_id")
+
+    lines = [line(1, 2), line(1, 1, day="2025-02-01"), line(2, 2), line(3, productid=2), line(4, 3)]
+    known = {HEADERS: [order(1), order(3, customerid=2)], "product": [product()], "salescustomer": [customer()]}
+    assert facts_after(salesorderdetail=lines, **known) == [(1, 1)]
+    assert facts_after(salesorderheader=[order(2, orderdate="2024-06-01")]) == [(1, 2), (2, 2)]
+    assert facts_after(product=[product(2)]) == [(1, 2), (2, 2), (3, 1)]
+    assert facts_after(salescustomer=[customer(2)]) == [(1, 2), (2, 2), (3, 1), (4, 3)]
+    assert warehouse.table(sales.WAITING_ROWS).is_empty
+    assert tuples(kpis.top_products(warehouse), "product_name", "revenue") == [("Product 1", 300), ("Product 2", 100)]
+
+
 def test_a_month_disappears_when_its_last_sale_moves_or_is_withdrawn(spark, tmp_path):
     orders = [order(month, orderdate=f"2025-0{month}-01") for month in (1, 2, 3)]
     tables = {HEADERS: orders, "product": [product()], "salescustomer": [customer()]}
@@ -88,7 +93,7 @@ def test_a_month_disappears_when_its_last_sale_moves_or_is_withdrawn(spark, tmp_
     def months_after(*files):
         for rows in files:
             archive.deliver(LINES, rows)
-        totals = sales.follow_monthly_revenue(feed, str(tmp_path / "tables"))
+        totals = revenue.follow_monthly_revenue(feed, str(tmp_path / "tables"))
         return tuples(totals, "month", "revenue")
 
     assert months_after([line(1, 1), line(2, 2)]) == [(1, 100), (2, 100)]
