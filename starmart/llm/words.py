@@ -62,8 +62,8 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts)
 
     def last_bytes(self, back: int = 1) -> np.ndarray:
-        """Each word's last byte, or the one `back` places before its end."""
-        return self.data[self.starts + self.lengths - back]
+        """Each word's last byte, or the one `back` places before its end; 0 if the word is too short."""
+        return self.data[self.starts + self.lengths - back] * (self.lengths >= back)
 
     def stems(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Which words have more than `size` bytes, at most eight, and a hash of that many of each."""

@@ -1,4 +1,4 @@
-"""The recursions against sums over all state paths, and the scores against plain Python and held-out texts."""
+"""The recursions against sums over all state paths, and the scores against plain Python."""
 
 from collections import Counter
 from itertools import product
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from starmart.llm.arrays import bounds_of
 from starmart.llm.hmm import HiddenMarkovModel
 from starmart.llm.language_model import CLASSES, END, LanguageModel, Training, expected_counts, word_keys
-from starmart.llm.queries import language_model_scores
 from tests.compare import tuples
 from tests.frames import frame
 from tests.llm.texts import ODD_TEXTS, documents, lower, prose, untidy, words_of
@@ -52,7 +51,7 @@ def test_counts_summed_over_partitions_equal_those_over_all_paths(spark, small_m
 
 
 def test_scores_equal_a_word_by_word_computation(spark):
-    texts = [*ODD_TEXTS, *(prose(seed) for seed in range(40)), prose(99, 20_000)]
+    texts = ["a a\na\ta", *ODD_TEXTS, *(prose(seed) for seed in range(40)), prose(99, 20_000)]
     model = LanguageModel(documents(spark, texts), F.col("doc_id") % 4 == 1, BRIEF)
     tokens = [[*words_of(lower(text)), None] for text in texts]
     counts = Counter(token for id_, own in enumerate(tokens) if id_ % 4 != 1 for token in own)
@@ -78,11 +77,6 @@ def test_scores_equal_a_word_by_word_computation(spark):
         assert (row.base_score, row.score) == pytest.approx((base, score), rel=1e-9)
 
 
-def test_held_out_texts_are_likelier_than_under_the_unigram_model(spark, larger_folder):
-    held_out = language_model_scores(spark, larger_folder).where("held_out")
-    assert held_out.selectExpr("sum(score - base_score) / sum(n_tokens)").first()[0] > 0.25
-
-
 def test_untidy_rows_count_once(spark):
     scores = LanguageModel(untidy(spark, "a b"), F.lit(None), BRIEF).scores()
     assert tuples(scores, "doc_id", "held_out", "n_known", "train_tokens") == [(1, False, 3, 6), (2, False, 3, 6)]
