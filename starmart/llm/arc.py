@@ -14,7 +14,10 @@ from typing import BinaryIO
 # The fields of a header line, by version.
 HEADER_FIELDS = {
     1: ("url", "ip_address", "date", "content_type", "length"),
-    2: ("url", "ip_address", "date", "content_type", "result_code", "checksum", "location", "offset", "filename", "length"),
+    2: (
+        "url", "ip_address", "date", "content_type", "result_code", "checksum", "location", "offset", "filename",
+        "length",
+    ),
 }
 
 _VERSION_BLOCK = b"filedesc:"
@@ -78,7 +81,8 @@ def _record(offset: int, line: bytes, names: tuple[str, ...], content: bytes) ->
         raise DamagedArchiveError(f"the header at byte {offset} has {len(values)} fields, not {len(names)}")
     fields = dict(zip(names, values))
     try:
-        date = datetime.fromisoformat("{}{}{}{}-{}{}-{}{}T{}{}:{}{}:{}{}".format(*fields["date"].ljust(14, "0")))
+        # Some crawlers left out the seconds, and some added fractions of them.
+        date = datetime.strptime(fields["date"].ljust(14, "0")[:14], "%Y%m%d%H%M%S")
     except ValueError:
         raise DamagedArchiveError(f"the header at byte {offset} has no valid date") from None
     return ArcRecord(

@@ -60,11 +60,13 @@ def convert_arc_files(
     """
     uri, scratch = new_folder(spark, target), Scratch(spark)
     files = list_files(spark, source, "*.{arc,arc.gz}")
-    captures = scratch.keep(_read_files(files, _list_captures, _CAPTURES).where(F.col("payload_bytes") >= min_revisit_bytes))
+    captures = scratch.keep(_read_files(files, _list_captures, _CAPTURES))
+    captures = captures.where(F.col("payload_bytes") >= min_revisit_bytes)
     earliest = -F.regexp_replace("date", r"\D", "").cast("long")
     ranked = F.struct((earliest if precedence is None else precedence).alias("rank"), "path", "offset", "url", "date")
     originals = captures.groupBy("digest").agg(F.max(ranked).alias("original"), F.count("*").alias("copies"))
-    repeats = salted_lookup(captures.select("digest", "path", "offset"), originals.where("copies > 1"), "digest", "offset")
+    places = captures.select("digest", "path", "offset")
+    repeats = salted_lookup(places, originals.where("copies > 1"), "digest", spread_by="offset")
     revisits = repeats.where("path != original.path or offset != original.offset").select("path", "offset", "original")
 
     def convert(file: pa.Table, repeated: pa.Table) -> pa.Table:
@@ -84,7 +86,7 @@ def read_warc_files(spark: SparkSession, folder: str, payloads: bool = True) ->
     """Every record of the `.warc` and `.warc.gz` files under a folder, with the size of its payload as `stored_bytes`.
 
     A revisit has no payload of its own, and names the `record_id` that has it in `refers_to`. Without
-    `payloads` they are verified but not returned. A record that fails its length or digest raises `DamagedArchiveError`.
+    `payloads` they are verified but not returned. A wrong length or digest raises `DamagedArchiveError`.
     """
     files = list_files(spark, folder, "*.{warc,warc.gz}")
     return _read_files(files, partial(_list_records, payloads=payloads), f"{_RECORDS}, stored_bytes long")

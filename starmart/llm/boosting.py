@@ -69,7 +69,8 @@ def binned(features: Sequence[Column]) -> Column:
 def fit_boosted_trees(examples: DataFrame, boosting: Boosting = Boosting()) -> BoostedTrees:
     """Learn from all rows of `bins` and a boolean `label`. Without examples the probability is a quarter."""
     with Scratch(examples.sparkSession) as scratch:
-        cells = scratch.keep(examples.groupBy("bins").agg(F.count("*").alias("rows"), F.count_if("label").alias("hits")))
+        alike = examples.groupBy("bins")
+        cells = scratch.keep(alike.agg(F.count("*").alias("rows"), F.count_if("label").alias("hits")))
         rows, hits = (total or 0 for total in cells.agg(F.sum("rows"), F.sum("hits")).first())
         model = BoostedTrees(math.log((hits + 0.25) / (rows - hits + 0.75)))
         while len(model.trees) < boosting.trees and (tree := _grow(cells, model, boosting)).splits:
@@ -81,7 +82,10 @@ def _grow(cells: DataFrame, model: BoostedTrees, boosting: Boosting) -> Tree:
     tree, scored = Tree(), cells.withColumn("p", model.probability("bins"))
     for level in range(boosting.depth):
         placed = scored.selectExpr(
-            "bins", f"{tree.sql('bins', None)} as node", "rows * p - hits as gradient", "rows * p * (1 - p) as curvature"
+            "bins",
+            f"{tree.sql('bins', None)} as node",
+            "rows * p - hits as gradient",
+            "rows * p * (1 - p) as curvature",
         )
         histogram = (
             placed.where(F.col("node") >= 1 << level)

@@ -84,7 +84,8 @@ def likeness(left: Column, right: Column) -> Column:
     (left_size, left_fine, left_coarse), (right_size, right_fine, right_coarse) = _parts(left), _parts(right)
 
     def alike(one: Column, other: Column) -> Column:
-        return F.coalesce(1 - F.try_divide(F.levenshtein(one, other), F.greatest(F.length(one), F.length(other))), F.lit(0.0))
+        longer = F.greatest(F.length(one), F.length(other))
+        return F.when(longer > 0, 1 - F.levenshtein(one, other) / longer).otherwise(0.0)
 
     return (
         F.when(left == right, 1.0)
@@ -104,7 +105,8 @@ def compare_pairs(pairs: DataFrame, fingerprints: DataFrame) -> DataFrame:
     pairs = pairs.select("left", "right")
     for side in ("left", "right"):
         pairs = lookup(pairs, known.toDF(side, f"{side}_fingerprint"), side, "left")
-    return pairs.select("left", "right", likeness(F.col("left_fingerprint"), F.col("right_fingerprint")).alias("likeness"))
+    alike = likeness(F.col("left_fingerprint"), F.col("right_fingerprint"))
+    return pairs.select("left", "right", alike.alias("likeness"))
 
 
 def _rolling_hashes(text: bytes) -> np.ndarray:
@@ -119,7 +121,8 @@ def _rolling_hashes(text: bytes) -> np.ndarray:
 
 def _signature(text: bytes, ends: np.ndarray) -> str:
     cuts = [0, *ends.tolist(), len(text)]
-    return bytes([ALPHABET[zlib.crc32(text[start:end]) & 63] for start, end in zip(cuts, cuts[1:]) if start < end]).decode()
+    hashes = [zlib.crc32(text[start:end]) for start, end in zip(cuts, cuts[1:]) if start < end]
+    return bytes([ALPHABET[piece % 64] for piece in hashes]).decode()
 
 
 def _parts(fingerprint: Column) -> tuple[Column, Column, Column]:

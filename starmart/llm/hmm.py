@@ -39,7 +39,8 @@ class HiddenMarkovModel:
     def near_unigram(cls, frequencies: np.ndarray, states: int, seed: int) -> HiddenMarkovModel:
         """A start for training: states that tend to persist, each with its own distortion of the frequencies."""
         emissions = frequencies[:, None] * np.random.default_rng(seed).gamma(2.0, size=(len(frequencies), states))
-        return cls(np.full(states, 1 / states), 0.99 * np.eye(states) + 0.01 / states, emissions / emissions.sum(axis=0))
+        transitions = 0.99 * np.eye(states) + 0.01 / states
+        return cls(np.full(states, 1 / states), transitions, emissions / emissions.sum(axis=0))
 
     @classmethod
     def from_counts(cls, counts: np.ndarray, frequencies: np.ndarray, prior_weight: float) -> HiddenMarkovModel:

@@ -60,7 +60,8 @@ class Route:
             def deal_again(batches: Batches, width: int = width) -> Iterator[pa.RecordBatch]:
                 return self._deal((part for batch in batches for part in _open_each(batch)), width)
 
-            parcels = map_batches(parcels.hint("rebalance", "bucket").sortWithinPartitions("bucket"), deal_again, PARCELS)
+            arrived = parcels.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+            parcels = map_batches(arrived, deal_again, PARCELS)
         return parcels
 
     def _deal(self, postings: Iterable[Postings], width: int) -> Iterator[pa.RecordBatch]:

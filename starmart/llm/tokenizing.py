@@ -73,18 +73,18 @@ class Encoder:
 
     @cached_property
     def _respects_cuts(self) -> bool:
-        whole, _ = self._encode_whole([_PROBE])
+        probe = b" x ".join([_PROBE, *self._special_tokens, b""])
+        whole, _ = self._encode_whole([probe])
         self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
-        if b" " not in self._reserved and np.array_equal(whole, self._encode_by_word([_PROBE])[0]):
+        if np.array_equal(whole, self._encode_by_word([probe])[0]):
             return True
         del self._tokenizer
         return False
 
     @cached_property
-    def _reserved(self) -> bytes:
-        """The strings of the special tokens, which must not be cut."""
+    def _special_tokens(self) -> list[bytes]:
         added = self._tokenizer.get_added_tokens_decoder().values()
-        return "".join(token.content for token in added if token.content != _SEPARATOR).encode()
+        return [token.content.encode() for token in added if token.content != _SEPARATOR]
 
     @cached_property
     def _cuts_between(self) -> np.ndarray:
@@ -92,7 +92,7 @@ class Encoder:
         after, before = np.divmod(np.arange(1 << 16), 256)
         visible = (before > 0x20) & (before < 0x7F)
         letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
-        marks = [byte for byte in b"\n!\"#$%&()*+,-./:;=?@[]" if byte not in self._reserved]
+        marks = list(set(b"\n!\"#$%&()*+,-./:;=?@[]").difference(*self._special_tokens))
         return (visible & (after == 0x20)) | (letter & np.isin(after, marks))
 
     def _encode_whole(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:

@@ -144,14 +144,15 @@ def _term_counts(examples: DataFrame, toxic: int, clean: int) -> DataFrame:
             yield pa.record_batch({"term": labelled >> 1, "texts": found, "toxic": found * (labelled & 1)})
 
     partial = map_batches(examples.select("text", "toxic"), count, "term long, texts long, toxic long")
-    counts = partial.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic")).where("texts > 1")
+    counts = partial.groupBy("term").sum("texts", "toxic").toDF("term", "texts", "toxic").where("texts > 1")
 
     def log_likelihood(hits: Column, trials: int) -> Column:
         return sum(F.when(part > 0, part * F.log(part / trials)).otherwise(0.0) for part in (hits, trials - hits))
 
     in_toxic, in_clean = F.col("toxic"), F.col("texts") - F.col("toxic")
     apart = log_likelihood(in_toxic, toxic) + log_likelihood(in_clean, clean)
-    association = F.when(in_toxic * clean > in_clean * toxic, 2 * (apart - log_likelihood(F.col("texts"), toxic + clean)))
+    together = log_likelihood(F.col("texts"), toxic + clean)
+    association = F.when(in_toxic * clean > in_clean * toxic, 2 * (apart - together))
     return counts.select("term", "texts", association.otherwise(0.0).alias("association"))
 
 

@@ -48,7 +48,8 @@ SECOND = archive(
 def legacy(tmp_path):
     (tmp_path / "old crawl" / "1998").mkdir(parents=True)
     (tmp_path / "old crawl" / "a.arc").write_bytes(FIRST)
-    (tmp_path / "old crawl" / "1998" / "a.arc.gz").write_bytes(gzip.compress(SECOND[:200]) + gzip.compress(SECOND[200:]))
+    members = gzip.compress(SECOND[:200]) + gzip.compress(SECOND[200:])
+    (tmp_path / "old crawl" / "1998" / "a.arc.gz").write_bytes(members)
     return str(tmp_path / "old crawl")
 
 
@@ -111,7 +112,8 @@ def test_broken_framing_is_an_error(data):
 
 def test_a_warc_record_that_was_altered_or_cut_is_an_error():
     whole = warc.format_record({"WARC-Type": "resource", "Note": "folded\r\n\tline"}, b"content")
-    assert [(headers["note"], block) for headers, block in warc.read_records(io.BytesIO(whole))] == [("folded line", b"content")]
+    ((headers, block),) = warc.read_records(io.BytesIO(whole))
+    assert (headers["note"], block) == ("folded line", b"content")
     for damaged in (whole.replace(b"\ncontent", b"\nCONTENT"), whole[:-6], whole[1:]):
         with pytest.raises(DamagedArchiveError):
             list(warc.read_records(io.BytesIO(damaged)))

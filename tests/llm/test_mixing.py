@@ -71,7 +71,8 @@ def test_documents_and_blocks_hold_the_planned_words(mixed):
     in_rows = Counter((row.doc_id, word) for row in rows for word in words_of(row.text))
     parts = [part for block in blocks for part in zip(block.doc_ids, block.texts)]
     assert in_rows == Counter((doc_id, word) for doc_id, text in parts for word in words_of(text))
-    assert Counter(doc_id for doc_id, _ in in_rows.elements()) == +Counter({id_: row.taken for id_, row in usage.items()})
+    planned = Counter({id_: row.taken for id_, row in usage.items() if row.taken})
+    assert Counter(doc_id for doc_id, _ in in_rows.elements()) == planned
 
     whole = [doc for doc in docs.collect() if 0 < usage[doc.doc_id].size <= usage[doc.doc_id].taken]
     assert whole and set(whole) <= set(rows)

@@ -43,7 +43,8 @@ def test_every_token_lies_in_one_piece_and_little_is_padding(spark, monkeypatch)
         rebuilt[piece.doc_id] += ids_of(piece.ids)
     assert rebuilt == dict(enumerate(expected))
     assert sum(map(len, expected)) > 0.98 * 128 * len(checked_sequences(pieces, limits))
-    assert sorted(pack_documents(docs.repartition(3), tokenizer_path(VOCABULARY), 0, limits).collect()) == sorted(pieces)
+    again = pack_documents(docs.repartition(3), tokenizer_path(VOCABULARY), 0, limits)
+    assert sorted(again.collect()) == sorted(pieces)
 
 
 def test_the_dot_product_pairs_pieces_whose_demands_complement_each_other():

@@ -71,7 +71,8 @@ def test_a_corpus_of_one_kind_is_not_split_in_two(spark, filler, kept):
 def test_verdicts_agree_with_labels_that_the_model_never_sees(spark, larger_folder):
     docs = read_table(spark, larger_folder, "documents")
     verdicts = assess_quality(docs)
-    labelled = verdicts.where("not base_failed").drop("quality").join(read_table(spark, larger_folder, "labels"), "doc_id")
+    labels = read_table(spark, larger_folder, "labels")
+    labelled = verdicts.where("not base_failed").drop("quality").join(labels, "doc_id")
     assert labelled.selectExpr("avg(int(int(kept) = quality))").first()[0] > 0.98
     assert tuples(drop_low_quality(docs), "doc_id") == tuples(verdicts.where("kept"), "doc_id")
 

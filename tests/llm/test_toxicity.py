@@ -28,7 +28,8 @@ def test_the_fast_formula_equals_the_sum_over_pairs():
 
 
 def test_case_and_punctuation_do_not_change_the_terms():
-    assert hashed_terms(["“ÉCRASEUR”, you... x!".encode()])[1].tolist() == hashed_terms(["écraseur you x".encode()])[1].tolist()
+    loud, plain = (hashed_terms([text.encode()])[1].tolist() for text in ("“ÉCRASEUR”, you... x!", "écraseur you x"))
+    assert loud == plain
 
 
 def test_an_insult_counts_only_beside_the_group_it_is_aimed_at(spark):
@@ -36,7 +37,8 @@ def test_an_insult_counts_only_beside_the_group_it_is_aimed_at(spark):
     chance = random.Random(0)
     drawn = [(chance.randrange(2), chance.randrange(2)) for _ in range(1200)]
     texts = [
-        f"{prose(seed, 6)} {['grub', 'weed'][insult]} {['zorbs', 'quuls'][group]}" for seed, (insult, group) in enumerate(drawn)
+        f"{prose(seed, 6)} {['grub', 'weed'][insult]} {['zorbs', 'quuls'][group]}"
+        for seed, (insult, group) in enumerate(drawn)
     ]
     docs = documents(spark, texts)
     labels = frame(spark, LABELS, [(id_, int(insult == group)) for id_, (insult, group) in enumerate(drawn)])
@@ -64,7 +66,8 @@ def test_odd_texts_and_untidy_rows_are_scored_by_their_whole_text_alone(spark):
     docs = documents(spark, texts)
     model = fit_toxicity(docs.union(docs).selectExpr("*", "0 as toxic"), frame(spark, LABELS, labels))
 
-    scores = [score for _, score in tuples(score_toxicity(documents(spark, [*ODD_TEXTS, "ka " * 400_000 + "grub"]), model))]
+    odd = documents(spark, [*ODD_TEXTS, "ka " * 400_000 + "grub"])
+    scores = [score for _, score in tuples(score_toxicity(odd, model))]
     assert scores[0] == scores[1] and all(0 < score < 0.3 for score in scores[:-1]) and scores[-1] > 0.9
     assert tuples(drop_toxic(untidy(spark, "kind"), model)) == tuples(untidy(spark, "kind"))
     assert tuples(drop_toxic(untidy(spark, "a grub"), model), "doc_id", "text") == [(2, None), (2, "!")]

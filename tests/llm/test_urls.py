@@ -26,7 +26,10 @@ def test_the_longest_fitting_rule_decides(spark, monkeypatch, broadcast_bytes):
         ("http://A.Example.NET/en/x?q=/de#f", "a.example.net", "/en/x", "example.net/en/", "allow"),
         ("http://example.net/EN/", "example.net", "/EN/", "net/", "block"),
         ("http://badexample.net/en/", "badexample.net", "/en/", "net/", "block"),
-        ("x://example.net/en/a-much-longer-path", "example.net", "/en/a-much-longer-path", "net/en/a-much-longer-path", "block"),
+        (
+            "x://example.net/en/a-much-longer-path", "example.net", "/en/a-much-longer-path",
+            "net/en/a-much-longer-path", "block",
+        ),
         ("http://net/", "net", "/", "net/", "block"),
         ("http://a.net?x=http://b.net/", "a.net", "", None, "allow"),
         ("http://É.planet/\n", "É.planet", "/\n", None, "allow"),
@@ -68,7 +71,8 @@ def test_trees_learn_combined_signs_and_run_without_python(spark):
         url = f"http://{host}.example{'/p' * (chance.randint(1, 2) + 4 * deep)}?a=1{'&b=2' * 3 * tracked}"
         rows.append((number, url, generated or (deep and tracked)))
     pages = frame(spark, f"{PAGES}, blocked boolean", [*rows, (0, None, False), (0, "http://a/", None)]).coalesce(2)
-    judged = judge_urls(pages.where("page_id >= 600"), frame(spark, RULES, []), fit_url_model(pages.where("page_id < 600")))
+    model = fit_url_model(pages.where("page_id < 600"))
+    judged = judge_urls(pages.where("page_id >= 600"), frame(spark, RULES, []), model)
 
     right = sum((verdict == "block") == rows[number][2] for number, verdict in tuples(judged, "page_id", "verdict"))
     assert right >= 294
@@ -80,5 +84,6 @@ def test_untidy_rows_are_each_judged_and_empty_tables_work(spark):
     pages = frame(spark, PAGES, [(None, "x://a.net/"), (1, "x://b/"), (1, "x://b/")])
     pages = pages.selectExpr("*", "1 as host", "2 as bins", "3 as best", "true as blocked")
     rules, model = frame(spark, RULES, [("net", "/", "block")] * 2), fit_url_model(pages.limit(0))
-    assert tuples(judge_urls(pages, rules, model), "page_id", "verdict") == [(None, "block"), (1, "allow"), (1, "allow")]
+    verdicts = tuples(judge_urls(pages, rules, model), "page_id", "verdict")
+    assert verdicts == [(None, "block"), (1, "allow"), (1, "allow")]
     assert judge_urls(pages.limit(0), rules, model).collect() == []
