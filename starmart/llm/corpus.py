@@ -19,6 +19,7 @@ from starmart.storage.scratch import Scratch
 Batches = Iterator[pa.RecordBatch]
 
 _PACKAGE = Path(__file__).resolve().parents[1]
+_GRADES_PER_DOUBLING = 8
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,6 +50,20 @@ def one_row_per_id(rows: DataFrame, id_column: str = "doc_id", prefer: str = "te
     return rows.groupBy(id_column).agg(best.alias("row")).select("row.*")
 
 
+def top_rows(rows: DataFrame, score: Column, tie_break: str, count: int) -> DataFrame:
+    """The `count` rows with the highest score, which is positive. `rows` is scanned twice.
+
+    A plain top-k gathers `count` rows from every partition in one place. Here a histogram first rules out
+    all rows that cannot make it, so little more than `count` are gathered in all.
+    """
+    grade, reached = F.floor(_GRADES_PER_DOUBLING * F.log2(score)), 0
+    for lowest, size in sorted(rows.groupBy(grade).count().collect(), reverse=True):
+        if (reached := reached + size) >= count:
+            rows = rows.where(grade >= lowest)
+            break
+    return rows.orderBy(score.desc(), tie_break).limit(count)
+
+
 def keep_rows(rows: DataFrame, judgement: Column, passes: Callable[[Column], Column]) -> DataFrame:
     """The rows whose judgement passes, with exactly the columns they came with."""
     judged = rows.select(F.struct(*columns_of(rows)).alias("row"), judgement.alias("judgement"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import bounds_of, from_binary, positions_in, ranges, run_sums, slices, tally, to_binary
-from starmart.llm.corpus import Batches, map_batches, one_row_per_id
+from starmart.llm.corpus import Batches, map_batches, one_row_per_id, top_rows
 from starmart.llm.hmm import HiddenMarkovModel
 from starmart.llm.words import Words, document_slices
 from starmart.operators.joins import lookup
@@ -157,7 +157,7 @@ def _count_words(texts: DataFrame) -> DataFrame:
 
 def _choose_vocabulary(word_counts: DataFrame, ends: int, training: Training) -> Vocabulary:
     common = word_counts.where(F.col("count") >= MIN_SYMBOL_COUNT)
-    top = common.orderBy(F.desc("count"), "word").limit(training.frequent_words).toArrow()
+    top = top_rows(common, F.col("count"), "word", training.frequent_words).toArrow()
     words, counts = top["word"].to_numpy(), top["count"].to_numpy()
     class_tokens, class_words = np.zeros((2, CLASSES), np.int64)
     by_class = word_counts.groupBy(F.pmod("word", F.lit(CLASSES))).agg(F.sum("count"), F.count("*"))

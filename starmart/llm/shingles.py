@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import occurrences, positions_in, run_bounds, run_sums, scramble, tally
-from starmart.llm.corpus import Batches, map_batches
+from starmart.llm.corpus import Batches, map_batches, top_rows
 from starmart.llm.postings import PARCELS, POSTINGS_IN_MEMORY, Postings, Route, unpack
 from starmart.llm.words import Words, document_slices, window_hashes
 from starmart.storage.scratch import Scratch
@@ -78,7 +78,7 @@ def describe_sets(docs: DataFrame, width: int, scratch: Scratch) -> tuple[DataFr
 
     found = scratch.keep(map_batches(docs, describe, "doc_id long, size long, digest binary, ngram long, seen long"))
     repeated = found.where("ngram is not null").groupBy("ngram").agg(F.sum("seen").alias("seen"))
-    hot = repeated.where(F.col("seen") >= HOT_FREQUENCY).orderBy(F.desc("seen"), "ngram").limit(MAX_HOT_NGRAMS)
+    hot = top_rows(repeated.where(F.col("seen") >= HOT_FREQUENCY), F.col("seen"), "ngram", MAX_HOT_NGRAMS)
     return found.where("doc_id is not null").select("doc_id", "size", "digest"), hot.toArrow().combine_chunks()
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import from_binary, positions_in, tally, to_binary
-from starmart.llm.corpus import Batches, keep_rows, map_batches, one_row_per_id, ship_package
+from starmart.llm.corpus import Batches, keep_rows, map_batches, one_row_per_id, ship_package, top_rows
 from starmart.llm.factorization import FactorizationMachine, Fitting
 from starmart.llm.words import Words, document_slices, text_slices
 from starmart.storage.scratch import Scratch
@@ -80,7 +80,8 @@ def fit_toxicity(
     known = known.agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic"))
     available = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     with Scratch(spark) as scratch:
-        chosen = scratch.keep(available.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+        luck = 1 / (F.shiftrightunsigned(F.xxhash64("doc_id"), 11) + 1)
+        chosen = scratch.keep(top_rows(scratch.keep(available), luck, "doc_id", max_examples))
         examples = one_row_per_id(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
         toxic, total = chosen.agg(F.count_if("toxic"), F.count("*")).first()
         counts = scratch.keep(_term_counts(examples, toxic, total - toxic))

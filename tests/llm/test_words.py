@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from starmart.llm.corpus import one_row_per_id
+from starmart.llm.corpus import one_row_per_id, top_rows
 from starmart.llm.tokenizing import Encoder, tokenizer_path
 from starmart.llm.words import Words, text_slices
 from tests.compare import tuples
@@ -76,3 +76,9 @@ def test_ids_become_a_key(spark):
     rows = untidy(spark, "text")
     assert one_row_per_id(rows).columns == rows.columns
     assert tuples(one_row_per_id(rows), "doc_id", "text") == [(1, "text"), (2, "text")]
+
+
+@pytest.mark.parametrize("count", [0, 1, 37, 5000])
+def test_top_rows_equal_a_plain_top_k(spark, count):
+    rows = spark.range(0, 1000, 1, 4).selectExpr("id", "1 + 900 div (1 + id % 100) as score")
+    assert top_rows(rows, rows.score, "id", count).collect() == rows.orderBy(-rows.score, "id").take(count)
