@@ -5,21 +5,36 @@ Everything here is built-in Spark SQL, training included: no Python runs on the
 
 from __future__ import annotations
 
+import json
 import string
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.boosting import BoostedTrees, Boosting, binned, fit_boosted_trees
+from starmart.llm.corpus import top_rows
 from starmart.operators.joins import lookup
 
 # A rule list up to this size is broadcast. A larger one is joined by shuffle.
 MAX_BROADCAST_BYTES = 16 << 20
 _BYTES_PER_RULE = 64
 
+# More than there are top-level domains. Any rarer suffix counts as never seen.
+MAX_SUFFIXES = 2000
+
 _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 
 
+@dataclass(frozen=True)
+class UrlModel:
+    """The trees, and for each suffix how many labelled URLs had it and how many of those were blocked."""
+
+    trees: BoostedTrees
+    suffixes: Mapping[str, tuple[int, int]]
+
+
 def host_of(url: Column) -> Column:
     """What follows the first `://` up to `/`, `?`, `#` or the end, with A-Z lower-cased. Empty without `://`."""
     return _lower(_part(url, 1))
@@ -31,9 +46,9 @@ def path_of(url: Column) -> Column:
 
 
 def lexical_features(url: Column, host: Column, path: Column) -> dict[str, Column]:
-    """The numbers that the trees see, none of them null or negative. Ratios and entropies are in hundredths."""
+    """What a URL's spelling shows, in numbers that are not null or negative. Ratios and entropies are in hundredths."""
     url, query = F.coalesce(url, F.lit("")), _part(url, 3)
-    suffix = F.substring_index(host, ".", -1)
+    suffix = _suffix(host)
     extension = F.regexp_extract(F.substring_index(path, "/", -1), r"\.([^.]*+)\z", 1)
     return {
         "length": F.length(url),
@@ -53,19 +68,28 @@ def lexical_features(url: Column, host: Column, path: Column) -> dict[str, Colum
         "parameter_values": _count(query, "="),
         "suffix_length": F.length(suffix),
         "suffix_digit_ratio": _share(suffix, string.digits),
-        "suffix_vowel_ratio": _share(suffix, "aeiou"),
         "domain_length": F.length(F.substring_index(host, ".", -2)),
         "extension_length": F.length(extension),
     }
 
 
-def fit_url_model(labelled: DataFrame, boosting: Boosting = Boosting()) -> BoostedTrees:
+def suffix_statistics(host: Column, suffixes: Mapping[str, tuple[int, int]]) -> dict[str, Column]:
+    """How common the host's suffix was among labelled URLs, and its smoothed percentage of blocked ones."""
+    known = F.from_json(F.lit(json.dumps(suffixes)), "map<string, array<long>>")
+    seen = F.coalesce(F.try_element_at(known, _suffix(host)), F.lit([0, 0]))
+    return {"suffix_count": seen[0], "suffix_blocked": 100 * (seen[1] + 0.5) / (seen[0] + 2)}
+
+
+def fit_url_model(labelled: DataFrame, boosting: Boosting = Boosting()) -> UrlModel:
     """Learn from all rows of `url` and `blocked`. A null label is ignored, and a repeated row counts each time."""
-    parsed = _parsed(labelled.where(F.col("blocked").isNotNull()).select("url", "blocked"))
-    return fit_boosted_trees(parsed.select("bins", F.col("blocked").cast("boolean").alias("label")), boosting)
+    examples = labelled.select("url", F.col("blocked").cast("boolean").alias("label")).dropna(subset=["label"])
+    by_suffix = examples.groupBy(_suffix(host_of(F.col("url"))).alias("suffix"))
+    counted = by_suffix.agg(F.count("*").alias("urls"), F.count_if("label"))
+    suffixes = {row.suffix: row[1:] for row in top_rows(counted, F.col("urls"), "suffix", MAX_SUFFIXES).collect()}
+    return UrlModel(fit_boosted_trees(_parsed(examples, suffixes), boosting), suffixes)
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, model: BoostedTrees, threshold: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, model: UrlModel, threshold: float = 0.5) -> DataFrame:
     """Each page's (`page_id`, `url`) `host`, `path`, fitting `rule`, `verdict` and the model's `block_probability`.
 
     A rule (`host`, `path`, `verdict`) fits its host and all subdomains if the URL's path starts with its own.
@@ -76,15 +100,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, model: BoostedTrees, threshol
     measured whole. Every row is judged, also if it repeats or has no id. Other columns are ignored, and an
     empty table gives an empty result.
     """
-    judged = _with_rule(_parsed(pages.select("page_id", "url")), rules).withColumn("p", model.probability("bins"))
+    parsed = _parsed(pages.select("page_id", "url"), model.suffixes)
+    judged = _with_rule(parsed, rules).withColumn("p", model.trees.probability("bins"))
     learnt = F.when(F.col("p") >= threshold, "block").otherwise("allow")
     verdict = F.coalesce("best.verdict", learnt).alias("verdict")
     return judged.select("page_id", "host", "path", "best.rule", verdict, F.col("p").alias("block_probability"))
 
 
-def _parsed(rows: DataFrame) -> DataFrame:
-    url = F.col("url")
-    features = lexical_features(url, F.col("host"), F.col("path"))
+def _parsed(rows: DataFrame, suffixes: Mapping[str, tuple[int, int]]) -> DataFrame:
+    url, host = F.col("url"), F.col("host")
+    features = lexical_features(url, host, F.col("path")) | suffix_statistics(host, suffixes)
     return rows.withColumns({"host": host_of(url), "path": path_of(url)}).withColumn("bins", binned(features.values()))
 
 
@@ -111,6 +136,11 @@ def _part(url: Column, number: int) -> Column:
     return F.coalesce(F.regexp_extract(url, _HOST_PATH_QUERY, number), F.lit(""))
 
 
+def _suffix(host: Column) -> Column:
+    """The last label of a host, which DNS limits to 63 characters."""
+    return F.right(F.substring_index(host, ".", -1), F.lit(63))
+
+
 def _lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from starmart.llm import urls
 from starmart.llm.boosting import BoostedTrees, Boosting, fit_boosted_trees
-from starmart.llm.urls import fit_url_model, host_of, judge_urls, lexical_features, path_of
+from starmart.llm.urls import UrlModel, fit_url_model, host_of, judge_urls, lexical_features, path_of
 from tests.compare import tuples
 from tests.frames import frame
 
 PAGES, RULES = "page_id long, url string", "host string, path string, verdict string"
-ALLOW_ALL = BoostedTrees(-3.0)
+ALLOW_ALL = UrlModel(BoostedTrees(-3.0), {})
 
 
 @pytest.mark.parametrize("broadcast_bytes", [urls.MAX_BROADCAST_BYTES, 0])
@@ -68,8 +68,9 @@ def test_trees_learn_combined_signs_and_run_without_python(spark):
     for number in range(900):
         generated, deep, tracked = chance.random() < 0.2, chance.random() < 0.5, chance.random() < 0.5
         host = "".join(chance.choices("xqz0123456789" if generated else "aeioulmnrst", k=chance.randint(6, 14)))
-        url = f"http://{host}.example{'/p' * (chance.randint(1, 2) + 4 * deep)}?a=1{'&b=2' * 3 * tracked}"
-        rows.append((number, url, generated or (deep and tracked)))
+        suffix = chance.choice(["example"] * 7 + ["invalid"])
+        url = f"http://{host}.{suffix}{'/p' * (chance.randint(1, 2) + 4 * deep)}?a=1{'&b=2' * 3 * tracked}"
+        rows.append((number, url, generated or (deep and tracked) or suffix == "invalid"))
     pages = frame(spark, f"{PAGES}, blocked boolean", [*rows, (0, None, False), (0, "http://a/", None)]).coalesce(2)
     model = fit_url_model(pages.where("page_id < 600"))
     judged = judge_urls(pages.where("page_id >= 600"), frame(spark, RULES, []), model)
