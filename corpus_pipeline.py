@@ -7,6 +7,8 @@ Every stage takes texts of any length, and gives an empty table for an empty one
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from starmart.llm.packing import pack_documents
 from starmart.llm.quality import drop_low_quality
 from starmart.llm.tokenizing import tokenizer_path
 from starmart.llm.toxicity import drop_toxic
+from starmart.session import build_session
 from starmart.storage.scratch import Scratch
 
 
@@ -69,8 +72,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's `documents` through all stages."""
-    docs, scratch = read_table(spark, sf_dir, "documents"), Scratch(spark)
-    for _, stage in STAGES:
-        docs = scratch.keep(stage(spark, docs, sf_dir))
-    return docs
+    """Take the folder's `documents` through all stages. Only the last one's table stays in scratch space."""
+    *earlier, last = (stage for _, stage in STAGES)
+    docs = read_table(spark, sf_dir, "documents")
+    with Scratch(spark) as working:
+        for stage in earlier:
+            docs = working.keep(stage(spark, docs, sf_dir))
+        return Scratch(spark).keep(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("folder", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.folder).write.parquet(arguments.output)
