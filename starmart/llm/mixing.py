@@ -28,11 +28,11 @@ Weights = Mapping[str | None, float]
 
 MAX_SOURCES = 100_000
 _ORDER_BITS = 36
-_FEISTEL_ROUNDS = 4
+_FEISTEL_STEPS = 4
 
 
 def repeating_weights(*pattern: float) -> Callable[[Sequence[str | None]], Weights]:
-    """Weights that go round `pattern` over the sources in code point order, null last."""
+    """Weights that repeat `pattern` over the sources in code point order, null last."""
     return lambda sources: dict(zip(sources, cycle(pattern)))
 
 
@@ -58,7 +58,7 @@ def permute(indexes: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndar
     while len(todo):
         mask = (np.uint64(1) << half[todo]) - np.uint64(1)
         left, right = values[todo] >> half[todo], values[todo] & mask
-        for step in range(_FEISTEL_ROUNDS):
+        for step in range(_FEISTEL_STEPS):
             left, right = right, left ^ (scramble(scramble(keys[todo] + np.uint64(step)) + right) & mask)
         values[todo] = left << half[todo] | right
         todo = todo[values[todo].astype(np.int64) >= sizes[todo]]
@@ -110,7 +110,8 @@ class Draw:
         sources = np.repeat(np.arange(len(counts)), counts)
         sizes = self.sizes[sources]
         epochs, indexes = np.divmod(ranges(before, counts), self._blocks_for(sizes))
-        keys = scramble(scramble(scramble(np.full(len(sources), self.seed)) + sources.astype(np.uint64)) + scramble(epochs))
+        source_keys = scramble(scramble(np.array([self.seed])) + sources.astype(np.uint64))
+        keys = scramble(source_keys + epochs.astype(np.uint64))
         blocks, whole = indexes.copy(), indexes < sizes // self.block_words
         blocks[whole] = permute(indexes[whole], sizes[whole] // self.block_words, keys[whole])
         still_wanted = np.minimum(self.wanted[sources] - epochs * sizes, sizes) - indexes * self.block_words
@@ -242,7 +243,9 @@ def _slots(shards: DataFrame, draw: Draw) -> DataFrame:
     def fill(batches: Batches) -> Iterator[pa.RecordBatch]:
         return (draw.slots(shard) for batch in batches for shard in batch["id"].to_pylist())
 
-    return map_batches(shards, fill, "shard long, slot long, source_index long, epoch long, block long, length long")
+    slots = map_batches(shards, fill, "shard long, slot long, source_index long, epoch long, block long, length long")
+    # Spark would size the slots by the few shard numbers they are made from, and broadcast them.
+    return slots.hint("merge")
 
 
 def _cut_passages(texts: pa.Array, first_words: pa.Array, word_counts: pa.Array) -> pa.Array:
