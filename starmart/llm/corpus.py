@@ -5,8 +5,9 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
+from contextlib import closing
 from pathlib import Path
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,9 @@ Batches = Iterator[pa.RecordBatch]
 _PACKAGE = Path(__file__).resolve().parents[1]
 _GRADES_PER_DOUBLING = 8
 
+_shipping = Lock()
+_shipped_to: set[str] = set()
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table `name` of a folder."""
@@ -78,22 +82,20 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[pa.RecordBat
 
 def ship_package(spark: SparkSession) -> None:
     """Let the executors' Python workers import this package even where it is not installed."""
-    _ship_once(spark.sparkContext.applicationId, spark.sparkContext)
-
-
-@cache
-def _ship_once(application: str, context) -> None:
-    if not _PACKAGE.is_dir():
-        return
+    context = spark.sparkContext
+    with _shipping:
+        if context.applicationId in _shipped_to or not _PACKAGE.is_dir():
+            return
+        file_system, location = locate(spark, f"{Scratch(spark).folder()}/{_PACKAGE.name}-modules.zip")
+        with closing(file_system.create(location, False)) as stream:
+            stream.write(_zipped_package())
+        context.addPyFile(file_system.makeQualified(location).toUri().toString())
+        _shipped_to.add(context.applicationId)
+
+
+def _zipped_package() -> bytes:
     archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w") as contents:
         for module in sorted(_PACKAGE.rglob("*.py")):
             contents.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    spark = SparkSession.active()
-    file_system, location = locate(spark, f"{Scratch(spark).folder()}/{_PACKAGE.name}-{application}.zip")
-    stream = file_system.create(location, False)
-    try:
-        stream.write(archive.getvalue())
-    finally:
-        stream.close()
-    context.addPyFile(file_system.makeQualified(location).toUri().toString())
+    return archive.getvalue()

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import bounds_of, ranges, run_sums, slices, to_binary
-from starmart.llm.corpus import Batches, map_batches
+from starmart.llm.corpus import Batches, map_batches, ship_package
 from starmart.llm.tokenizing import ENCODE_BYTES, share_encoder
 from starmart.llm.words import document_slices
 
@@ -122,6 +122,7 @@ def pack_pieces(pieces: DataFrame, limits: Limits, pools: int) -> DataFrame:
         packed = pool.drop_columns(["_draw", "_pool"])
         return packed.append_column("sequence_id", pa.array(sequences)).append_column("offset", pa.array(offsets))
 
+    ship_package(pieces.sparkSession)
     schema = ", ".join([*(f"`{name}` {type_}" for name, type_ in pieces.dtypes), "sequence_id long, offset long"])
     dealt = pieces.withColumn("_draw", F.xxhash64(*pieces.columns)).withColumn("_pool", F.pmod("_draw", F.lit(pools)))
     return dealt.groupBy("_pool").applyInArrow(pack, schema)

@@ -50,6 +50,19 @@ def test_counts_summed_over_partitions_equal_those_over_all_paths(spark, small_m
     assert expected_counts(table.repartition(2), small_model, window=10) == pytest.approx(expected)
 
 
+def test_each_iteration_makes_the_training_sequences_likelier():
+    # Two made-up languages that share no symbol.
+    chance, frequencies = np.random.default_rng(0), np.full(6, 1 / 6)
+    symbols = np.concatenate([chance.integers(3, size=50) + 3 * (number % 2) for number in range(40)])
+    bounds, model, per_symbol = bounds_of([50] * 40), HiddenMarkovModel.near_unigram(frequencies, 3, seed=0), []
+    for _ in range(4):
+        per_symbol.append(model.log10_likelihoods(symbols, bounds).sum() / len(symbols))
+        counts = np.zeros((6 + 3 + 1, 3))
+        model.add_expected_counts(counts, symbols, bounds)
+        model = HiddenMarkovModel.from_counts(counts, frequencies, prior_weight=0.01)
+    assert per_symbol == sorted(per_symbol) and per_symbol[-1] == pytest.approx(log10(1 / 3), abs=0.02)
+
+
 def test_scores_equal_a_word_by_word_computation(spark):
     texts = ["a a\na\ta", *ODD_TEXTS, *(prose(seed) for seed in range(40)), prose(99, 20_000)]
     model = LanguageModel(documents(spark, texts), F.col("doc_id") % 4 == 1, BRIEF)
