@@ -45,7 +45,7 @@ class Training:
     """
 
     states: int = 12
-    frequent_words: int = 60_000
+    frequent_words: int = 30_000
     iterations: int = 6
     window: int = 256
     seed: int = 0
@@ -212,9 +212,9 @@ def expected_counts(sequences: DataFrame, model: HiddenMarkovModel, window: int)
                 own = cuts[some.start : some.stop + 1]
                 shared.value.add_expected_counts(counts, symbols[own[0] : own[-1]], own - own[0])
         used = np.flatnonzero(counts.any(axis=1))
-        yield pa.record_batch([used, *counts[used].T], ["row", *columns])
+        yield pa.record_batch([used, *counts[used].T.astype(np.float32)], ["row", *columns])
 
-    partial = map_batches(sequences, count, ", ".join(["row long", *(f"{name} double" for name in columns)]))
+    partial = map_batches(sequences, count, ", ".join(["row long", *(f"{name} float" for name in columns)]))
     summed = partial.groupBy("row").sum(*columns).toArrow()
     shared.unpersist()
     totals = np.zeros(shape)
