@@ -44,14 +44,16 @@ def write_token_files(
     folder: str,
     tokenizer_file: str,
     end_id: int,
-    shard_tokens: int = 1 << 24,
+    shard_tokens: int = 1 << 26,
+    min_shards: int = 64,
     block_tokens: int = 256,
     max_code_length: int = 18,
 ) -> DataFrame:
     """Tokenize documents (`doc_id`, `text`), end each with `end_id` and write them to a new folder.
 
-    A shard holds the documents that start in its `shard_tokens` tokens. The files depend on the rows
-    alone, so a repeated task writes the same bytes. Returns each shard's `path`, `documents`, `tokens` and `bytes`.
+    A shard holds the documents that start in its `shard_tokens` tokens, or in fewer if a small corpus would not
+    otherwise have `min_shards` to write and read side by side. The files depend on the rows alone, so a
+    repeated task writes the same bytes. Returns each shard's `path`, `documents`, `tokens` and `bytes`.
 
     A null or empty text is just `end_id`, and a long text stays whole in one shard. Rows without an id
     are left out, and of rows that share one the greatest text counts. Other columns are ignored. An
@@ -62,7 +64,7 @@ def write_token_files(
     with Scratch(spark) as scratch:
         tokenized, id_type, counts = _tokenize(docs, tokenizer_file, end_id, scratch)
         code = HuffmanCode(limited_lengths(counts, max_code_length))
-        first_ids, first_tokens = _shard_starts(tokenized, shard_tokens)
+        first_ids, first_tokens = _shard_starts(tokenized, min(shard_tokens, counts.sum() // min_shards + 1))
 
         def encode(batches: Batches) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -78,7 +80,8 @@ def write_token_files(
 
         encoded = map_batches(tokenized, encode, "shard long, doc_id long, n_tokens long, code binary, blocks binary")
         in_order = encoded.repartition("shard").sortWithinPartitions("shard", "doc_id")
-        written = Scratch(spark).keep(map_batches(in_order, write, "path string, documents long, tokens long, bytes long"))
+        shards = map_batches(in_order, write, "path string, documents long, tokens long, bytes long")
+        written = Scratch(spark).keep(shards)
     mark_complete(spark, folder)
     return written
 

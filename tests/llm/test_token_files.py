@@ -53,7 +53,7 @@ def test_files_hold_every_document_in_order_and_do_not_depend_on_partitioning(sp
     docs, expected = documents(spark, dict(reversed(list(zip(ids, texts))))), library_ids(VOCABULARY, texts, 2)
     folders = [tmp_path / "one é", tmp_path / "other"]
     for folder, rows in zip(folders, (docs, docs.repartition(3))):
-        write_token_files(rows, str(folder), tokenizer_path(VOCABULARY), 2, shard_tokens=3000, block_tokens=32)
+        write_token_files(rows, str(folder), tokenizer_path(VOCABULARY), 2, 3000, min_shards=1, block_tokens=32)
 
     starts = bounds_of(list(map(len, expected)))
     assert tuples(read_token_files(spark, str(folders[0]))) == [
