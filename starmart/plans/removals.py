@@ -6,7 +6,6 @@ from collections.abc import Callable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup, union_all
 from starmart.operators.marks import INITIAL_MARK
@@ -31,18 +30,12 @@ def remove_deleted_facts(
     record = warehouse.table(REMOVED_FACTS)
     since = date.fromisoformat(record.state.note.get("heeded_on", f"{INITIAL_MARK.date()}"))
     with Scratch(fact.spark) as scratch:
-        lines = scratch.keep(gone_ids(source, "salesorderdetail", since).toDF("line_id"))
-        orders = scratch.keep(gone_ids(source, "salesorderheader", since).toDF("order_id"))
-        of_gone_orders = lookup(fact.read(), orders, "order_id", "left_semi")
-        of_gone_lines = lookup(fact.read(), lines, "line_id", "left_semi", hot=False)
-        removed = union_all([
-            of_gone_orders.withColumn("reason", F.lit("order")),
-            lookup(of_gone_lines, orders, "order_id", "left_anti").withColumn("reason", F.lit("line")),
-        ])
-        batch = stage_batch(record, conform(removed, REMOVED_FACTS, run_at), scratch)
-        if batch.new or batch.stored:
-            commit_unique(record, insert_absent(record, batch))
-            fact.publish(write(delete_ids(fact, batch.rows.select("line_id"))))
+        gone = scratch.keep(_gone_facts(source, fact, since, scratch))
+        if not gone.isEmpty():
+            change = delete_ids(fact, gone.select("line_id"))
+            removed = conform(fact.read_paths(change.replaces).join(gone, "line_id"), REMOVED_FACTS, run_at)
+            commit_unique(record, insert_absent(record, stage_batch(record, removed, scratch)))
+            fact.publish(write(change))
     record.publish(record.state, {"heeded_on": f"{run_at.date()}"})
 
 
@@ -52,3 +45,13 @@ def fact_lifetimes(warehouse: Warehouse) -> DataFrame:
         "line_id", "date(loaded_at) as loaded_on", "order_id", "order_date", "quantity", "net_revenue",
         "date(removed_at) as removed_on", "reason",
     )
+
+
+def _gone_facts(source: Source, fact: Table, since: date, scratch: Scratch) -> DataFrame:
+    """The `line_id` and `reason` of each fact to remove. Only two id columns of the fact are read."""
+    lines = scratch.keep(gone_ids(source, "salesorderdetail", since).toDF("line_id"))
+    orders = scratch.keep(gone_ids(source, "salesorderheader", since).toDF("order_id"))
+    stored = fact.read().select("line_id", "order_id")
+    by_order = lookup(stored, orders, "order_id", "left_semi")
+    by_line = lookup(lookup(stored, lines, "line_id", "left_semi", hot=False), orders, "order_id", "left_anti")
+    return by_order.selectExpr("line_id", "'order' as reason").union(by_line.selectExpr("line_id", "'line'"))

@@ -49,28 +49,31 @@ def catch_up_sales(feed: ChangeFeed, location: str, run_at: datetime | None = No
 
     As in the scheduled load, a line's first loadable row fixes its ties and its last one its revenue. Here
     the extract day says which is which, so late rows are not lost. A row that arrives before its order,
-    product or customer waits, and every call tries it again. Members that the facts need are added to
-    the dimensions, and no mark moves, so scheduled refreshes can go on between calls.
+    product or customer waits, and every call tries it again. The other tables count as they are when it loads.
+
+    Members that the facts need are added to the dimensions. No mark moves, so scheduled refreshes can go
+    on between calls.
     """
     warehouse, run_at = Warehouse(feed.spark, location), run_at or datetime.now()
     waiting = warehouse.table(WAITING_ROWS).create()
 
     def apply(rows: DataFrame, were_waiting: bool) -> None:
         with Scratch(feed.spark) as scratch:
-            source = feed.static()
+            source = named = feed.static()
             if not warehouse.table(APPLIED_ROWS).is_empty:
                 rows = scratch.keep(rows)
-                source = facts.named_by(rows, source, scratch)
-            resolved = scratch.keep(facts.with_sale_details(rows, source, "left"))
+                named = facts.named_by(rows, source, scratch)
+            resolved = scratch.keep(facts.with_sale_details(rows, named, "left"))
             if not (loadable := resolved.where("is_sale")).isEmpty():
-                _load(_first_and_last(loadable), feed.static(), warehouse, run_at, scratch)
+                _load(_first_and_last(loadable), source, warehouse, run_at, scratch)
             elif were_waiting:
                 return
             waiting.commit(Change(resolved.where("not is_sale").distinct(), waiting.paths() if were_waiting else ()))
 
     if not waiting.is_empty:
         apply(waiting.read(), were_waiting=True)
-    complete = facts.as_lines(feed.stream("salesorderdetail"), EXTRACT_DAY).where(facts.HAS_MEASURES)
+    lines = facts.as_lines(feed.stream("salesorderdetail"), EXTRACT_DAY)
+    complete = lines.where(facts.HAS_MEASURES).dropna(subset=["order_id", "product_id"])
     drain(complete, f"{waiting.path}/checkpoint", lambda batch, _: apply(batch, were_waiting=False))
     amounts = [field.name for field in (*model.LINE_MEASURES, *model.ALLOCATIONS)]
     return facts.stored_facts(warehouse).select("line_id", *_TIES, *amounts)

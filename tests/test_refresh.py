@@ -219,7 +219,7 @@ def test_deleted_facts_leave_the_fact_and_the_summary_also_across_a_crash(source
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(removals, "delete_ids", crash)
+        patch.setattr(loads.SalesLoad, "audit", crash)
         scheduled_run(source, str(tmp_path), FEBRUARY, loads=heeding)
     scheduled_run(source, str(tmp_path), FEBRUARY, loads=heeding)
     first, second = JANUARY.date(), FEBRUARY.date()
