@@ -1,4 +1,4 @@
-"""Quality filtering in which rules vote and a learnt posterior decides, so that no single doubt rejects a text."""
+"""Quality filtering in which rules vote and a learnt posterior decides, so that one doubt need not reject a text."""
 
 from __future__ import annotations
 
@@ -46,16 +46,17 @@ class Rule:
 
 RULES = (
     Rule("few_symbols", "n_symbols", "n_words", good=0.02, bad=0.1),
-    Rule("mostly_letters", "n_letters", "word_chars", good=0.92, bad=0.8),
-    Rule("few_capitals", "n_capitals", "n_letters", good=0.1, bad=0.4),
-    Rule("few_digits", "n_digits", "word_chars", good=0.05, bad=0.3),
-    Rule("plain_words", "n_plain_words", "n_words", good=0.85, bad=0.7),
+    Rule("mostly_letters", "n_letters", "word_chars", good=0.92, bad=0.75, min_denominator=150),
+    Rule("few_capitals", "n_capitals", "n_letters", good=0.1, bad=0.4, min_denominator=50),
+    Rule("few_digits", "n_digits", "word_chars", good=0.05, bad=0.3, min_denominator=150),
+    Rule("plain_words", "n_plain_words", "n_words", good=0.85, bad=0.7, min_denominator=20),
     Rule("short_words", "word_chars", "n_words", good=6.5, bad=7.5, min_denominator=20),
-    Rule("has_stop_words", "n_stop_words", "n_words", good=0.12, bad=0.05, min_denominator=30),
+    Rule("has_stop_words", "n_stop_words", "n_words", good=0.12, bad=0.05, min_denominator=50),
     Rule("has_sentences", "n_sentence_ends", "n_words", good=0.03, bad=0.01, min_denominator=30),
     Rule("distinct_lines", "n_dup_lines", "n_lines", good=0.1, bad=0.3, min_denominator=4),
     Rule("distinct_passages", "n_repeat_words", "n_words", good=0.05, bad=0.2),
     Rule("few_echoes", "n_echoes", "n_words", good=0.05, bad=0.3),
+    Rule("varied_words", "n_single_words", "n_words", good=0.2, bad=0.02),
 )
 
 

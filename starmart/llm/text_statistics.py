@@ -28,6 +28,7 @@ STATISTICS = {
     "n_sentence_ends": "plain words that end in a full stop, question mark or exclamation mark",
     "n_stop_words": "words that are stop words",
     "n_echoes": "words that equal the word before them",
+    "n_single_words": "words that occur just once",
 }
 
 SYMBOLS = b"#*$%&|<>"
@@ -102,6 +103,7 @@ def _word_counts(texts: Sequence[bytes], stop_hashes: np.ndarray) -> dict[str, n
         "n_sentence_ends": run_sums(plain & _ENDS_SENTENCE[last], words.bounds),
         "n_stop_words": run_sums(positions_in(hashes, stop_hashes) >= 0, words.bounds),
         "n_echoes": run_sums(echoes, words.bounds),
+        "n_single_words": run_sums(occurrences(hashes + owners.view(np.uint64)) == 1, words.bounds),
     }
 
 

@@ -44,7 +44,7 @@ def test_planted_documents_go_at_their_stage_and_clean_ones_reach_the_end(spark,
 
 
 @pytest.mark.parametrize(
-    "name, rows", [("quality", 6), ("toxicity", 16), ("near_duplicates", 10), ("mixing", 8), ("packing", 16)]
+    "name, rows", [("quality", 7), ("toxicity", 16), ("near_duplicates", 10), ("mixing", 8), ("packing", 16)]
 )
 def test_each_stage_takes_odd_texts_and_untidy_rows(spark, sample_folder, name, rows):
     odd = documents(spark, dict(enumerate(ODD_TEXTS, 10)), [None] * len(ODD_TEXTS))

@@ -62,6 +62,12 @@ def test_one_failed_rule_is_forgiven_and_junk_is_not(spark):
     assert [row.kept for row in verdicts] == [True] * 101 + [False] * 10
 
 
+def test_a_short_text_is_not_rejected_for_a_number_in_it(spark):
+    # The telephone number is made up.
+    texts = ["Call the shop on +1 (555) 555-0100 or 555-0199 and ask.", *(prose(seed) for seed in range(300))]
+    assert drop_low_quality(documents(spark, texts)).count() == 301
+
+
 @pytest.mark.parametrize("filler, kept", [(" ", 50), ("$$$ ", 0)])
 def test_a_corpus_of_one_kind_is_not_split_in_two(spark, filler, kept):
     texts = [prose(seed, 12 + 9 * seed).replace(" ", filler) for seed in range(50)]
