@@ -56,7 +56,9 @@ class JaccardJoin:
 
     def links(self) -> DataFrame:
         """Every link between two representatives, `left` < `right`, with their `overlap` and `similarity`."""
-        return self._verified(self._pairs_across_groups(self._prefixes().withColumn("group", F.col("doc_id"))))
+        pairs = self._pairs_across_groups(self._prefixes().withColumn("group", F.col("doc_id")))
+        similarity = "overlap / (size + other_size - overlap) as similarity"
+        return self._overlaps(pairs).selectExpr("left", "right", "overlap", similarity)
 
     def link_counts(self) -> DataFrame:
         """For each `doc_id`, the number of other documents it links with, `n_links`."""
@@ -100,7 +102,8 @@ class JaccardJoin:
         rank = "shiftleft(bigint(rarity * 1e9), 32) + pmod(xxhash64(doc_id), 4294967296)"
         ranked = prefixes.selectExpr("key", "doc_id", f"{rank} as rank")
         hubs = ranked.groupBy("key").agg(F.min_by("doc_id", "rank").alias("hub"), F.min("rank").alias("hub_rank"))
-        chosen = lookup(ranked.drop("rank"), hubs, "key").groupBy("doc_id").agg(F.min_by("hub", "hub_rank"))
+        offered = salted_lookup(ranked.drop("rank"), hubs, "key", spread_by="doc_id")
+        chosen = offered.groupBy("doc_id").agg(F.min_by("hub", "hub_rank"))
         return chosen.toDF("left", "right").where("left != right")
 
     def _pairs_across_groups(self, prefixes: DataFrame) -> DataFrame:
@@ -112,13 +115,14 @@ class JaccardJoin:
         """
         sizes = prefixes.groupBy("key", "group").count()
         largest = sizes.groupBy("key").agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
-        outsiders = lookup(prefixes, largest, "key", where="group != largest")
+        compared = salted_lookup(prefixes, largest, "key", spread_by="doc_id")
+        outsiders = self._scratch.keep(compared.where("group != largest"))
         others = prefixes.selectExpr(
             "key", "size as other_size", "remaining as other_remaining", "doc_id as other", "group as other_group"
         )
         shape = ["key", "other_size", "other_remaining"]
         may_link = self._reaches_threshold("least(remaining, other_remaining)")
-        wanted = lookup(outsiders, others.select(shape).distinct(), "key", where=may_link)
+        wanted = salted_lookup(outsiders, others.select(shape).distinct(), "key", spread_by="doc_id").where(may_link)
         pairs = lookup(wanted.select(*shape, "doc_id", "group"), others, shape, where="group != other_group")
         return pairs.selectExpr("least(doc_id, other) as left", "greatest(doc_id, other) as right").distinct()
 
@@ -128,13 +132,10 @@ class JaccardJoin:
         other = self._segments.selectExpr("doc_id as right", "fragment", "size as other_size", "keys as other_keys")
         side_by_side = lookup(lookup(pairs, own, "left"), other, ["right", "fragment"])
         partial_overlap = F.size(F.array_intersect("keys", "other_keys"))
-        summed = side_by_side.groupBy("left", "right", "size", "other_size").agg(F.sum(partial_overlap).alias("overlap"))
+        per_pair = side_by_side.groupBy("left", "right", "size", "other_size")
+        summed = per_pair.agg(F.sum(partial_overlap).alias("overlap"))
         return summed.where(self._reaches_threshold("overlap"))
 
-    def _verified(self, pairs: DataFrame) -> DataFrame:
-        similarity = "overlap / (size + other_size - overlap) as similarity"
-        return self._overlaps(pairs).selectExpr("left", "right", "overlap", similarity)
-
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """`JaccardJoin.components`, keeping nothing but the result in scratch space."""
@@ -144,6 +145,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep the document with the lowest id of each component, with all its columns. Odd rows: see `JaccardJoin`."""
-    first = near_duplicate_groups(docs, width, threshold).where("doc_id = component_id").select("doc_id")
+    groups = near_duplicate_groups(docs, width, threshold)
+    # Written out, so that Spark knows whether they are few enough to leave the texts unshuffled.
+    later = Scratch(docs.sparkSession).keep(groups.where("doc_id != component_id").select("doc_id"))
     docs = one_row_per_id(docs)
-    return docs.join(first, docs["doc_id"] == first["doc_id"], "left_semi")
+    return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
