@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Sequence
 from functools import cached_property
 from itertools import chain
@@ -12,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from starmart.llm.arrays import bounds_of, from_binary, positions_in, to_binary
 
@@ -20,13 +21,12 @@ from starmart.llm.arrays import bounds_of, from_binary, positions_in, to_binary
 TOKEN_TYPE = "<u4"
 
 # The text to hand an encoder at a time, and the most it remembers of words and their ids.
-ENCODE_BYTES = 1 << 22
+ENCODE_BYTES = 8 << 20
 MEMORY_BYTES = 48 << 20
 
-# Stands between words that are tokenized in one call. No word holds it, since texts are cut at such a blank.
-_SEPARATOR = "< >"
-_WORDS_PER_CALL = 64
-_PROBE = "It's 12.5%,  we'll  say: é ü.\n\nDon't\tSTOP x1 (a-b) \n end ".encode()
+# The blank and the Latin and Cyrillic letters, which no normaliser treats differently according to their neighbours.
+_PLAIN_CHARACTERS = [" ", *filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x250), *range(0x400, 0x460)]))]
+_PROBE = "It's 12.5%,  we'll  say: é ü.\n\nDon't\tSTOP x1 (a-b) \n camelCase,\nÉté. end ".encode()
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -43,8 +43,9 @@ class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, several times faster.
 
     Texts are cut where byte-level and word-level tokenizers always end a token. Most of the resulting
-    words have been seen before and are looked up; the library tokenizes the rest. A tokenizer that
-    does not respect those cuts on a probe text is given whole texts instead.
+    words have been seen before and are looked up. The library tokenizes the rest, and is handed those
+    of plain letters ready for its model. A tokenizer for which this changes the ids of a probe text is
+    given whole texts instead.
     """
 
     def __init__(self, definition: str, memory_bytes: int = MEMORY_BYTES):
@@ -56,7 +57,7 @@ class Encoder:
     @cached_property
     def vocabulary_size(self) -> int:
         """One more than the greatest id."""
-        return max(Tokenizer.from_str(self._definition).get_vocab().values()) + 1
+        return max(self._tokenizer.get_vocab().values()) + 1
 
     def encode(self, texts: Sequence[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and the bounds of each text's ids."""
@@ -74,40 +75,48 @@ class Encoder:
     @cached_property
     def _respects_cuts(self) -> bool:
         probe = b" x ".join([_PROBE, *self._special_tokens, b""])
-        whole, _ = self._encode_whole([probe])
-        self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
-        if np.array_equal(whole, self._encode_by_word([probe])[0]):
-            return True
-        del self._tokenizer
-        return False
+        return np.array_equal(self._encode_whole([probe])[0], self._encode_by_word([probe])[0])
 
     @cached_property
     def _special_tokens(self) -> list[bytes]:
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        return [token.content.encode() for token in added if token.content != _SEPARATOR]
+        return [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
 
     @cached_property
-    def _cuts_between(self) -> np.ndarray:
-        """Whether to cut between two bytes, indexed by the pair as a little-endian number."""
-        after, before = np.divmod(np.arange(1 << 16), 256)
-        visible = (before > 0x20) & (before < 0x7F)
-        letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
-        marks = list(set(b"\n!\"#$%&()*+,-./:;=?@[]").difference(*self._special_tokens))
-        return (visible & (after == 0x20)) | (letter & np.isin(after, marks))
+    def _spelling(self) -> dict[int, str]:
+        """How the model gets to see a blank before a word, and each plain letter within one."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        spelling = {}
+        for character in _PLAIN_CHARACTERS if splitter else ():
+            word = f"{character}a"
+            parts = splitter.pre_tokenize_str(normalizer.normalize_str(word) if normalizer else word)
+            if len(parts) == 1:
+                spelling[ord(character)] = parts[0][0].removesuffix("a")
+        return spelling
+
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        """Whether a word starts at each byte but the two of padding on either side."""
+        far, before, here, after = data[:-3], data[1:-2], data[2:-1], data[3:]
+        # A blank starts a word unless it may lie within white space. Bytes C3 to E0 begin U+00C0 to U+0FFF.
+        cuts = (here == 0x20) & (_is_visible(before) | _is_visible(after) | _within(after, 0xC3, 0xE0))
+        cuts |= _is_visible(far) & (before == 0x0A) & _is_letter(here)
+        # Of U+00C0 to U+00FF, all but the signs for times and divided by are letters.
+        after_letter = _is_letter(before) | ((far == 0xC3) & (before | 0x20 != 0xB7))
+        for mark in set(b"\n!,.:;?)#$%&*").difference(*self._special_tokens):
+            cuts |= after_letter & (here == mark)
+        return cuts
 
     def _encode_whole(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [self._tokenize(text) for text in texts]
-        return np.fromiter(chain.from_iterable(ids), TOKEN_TYPE), bounds_of([len(own) for own in ids])
+        return _flattened([self._tokenize(text.decode(errors="replace")) for text in texts])
 
     def _encode_by_word(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         text_bounds = bounds_of([len(text) for text in texts])
-        data = np.frombuffer(b"".join([b"\0", *texts, b"\0\0"]), np.uint8)
-        cuts = self._cuts_between[np.ndarray(len(data) - 2, "<u2", data, strides=(1,))]
-        # A blank also starts a word if what follows cannot be white space: visible ASCII, or U+00C0 to U+0FFF.
-        cuts |= (data[1:-1] == 0x20) & ((data[2:] - 0x21 < 0x7F - 0x21) | (data[2:] - 0xC3 <= 0xE0 - 0xC3))
+        data = np.frombuffer(b"".join([b"\0\0", *texts, b"\0\0"]), np.uint8)
+        cuts = self._cuts(data)
+        # Next to the end of a text, the rules have looked into its neighbour.
+        cuts[np.clip(text_bounds[:, None] + [-1, 1], 0, text_bounds[-1])] = False
         cuts[text_bounds] = True
         word_bounds = np.flatnonzero(cuts)
-        words = to_binary(data[1:-2], word_bounds).dictionary_encode()
+        words = to_binary(data[2:-2], word_bounds).dictionary_encode()
         ids, id_bounds = from_binary(self._ids_of(words.dictionary).take(words.indices), TOKEN_TYPE)
         return ids, id_bounds[np.searchsorted(word_bounds, text_bounds)]
 
@@ -125,12 +134,29 @@ class Encoder:
         return ids.take(np.argsort(np.concatenate([wanted[found], np.flatnonzero(is_new)])))
 
     def _tokenize_each(self, words: list[bytes]) -> pa.Array:
-        calls = (words[start : start + _WORDS_PER_CALL] for start in range(0, len(words), _WORDS_PER_CALL))
-        joined = (_SEPARATOR.encode().join([*call, b""]) for call in calls)
-        ids = np.fromiter(chain.from_iterable(map(self._tokenize, joined)), TOKEN_TYPE)
-        separators = ids == self._tokenizer.token_to_id(_SEPARATOR)
-        ends = np.flatnonzero(separators) - np.arange(len(words))
-        return to_binary(ids[~separators], np.concatenate([[0], ends]))
-
-    def _tokenize(self, text: bytes) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)[0].ids
+        spelling, tokens_of = self._spelling, self._tokenizer.model.tokenize
+        letters = "".join(map(chr, spelling)).strip()
+        is_plain = re.compile(f" ?[{letters}]+" if ord(" ") in spelling else "(?!)").fullmatch
+        return to_binary(*_flattened([
+            [token.id for token in tokens_of(word.translate(spelling))] if is_plain(word) else self._tokenize(word)
+            for word in (word.decode(errors="replace") for word in words)
+        ]))
+
+    def _tokenize(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _flattened(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.fromiter(chain.from_iterable(ids), TOKEN_TYPE), bounds_of(list(map(len, ids)))
+
+
+def _within(data: np.ndarray, first: int, last: int) -> np.ndarray:
+    return data - first <= last - first
+
+
+def _is_visible(data: np.ndarray) -> np.ndarray:
+    return _within(data, ord("!"), ord("~"))
+
+
+def _is_letter(data: np.ndarray) -> np.ndarray:
+    return _within(data | 0x20, ord("a"), ord("z"))

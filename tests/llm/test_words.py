@@ -17,7 +17,8 @@ from tests.compare import tuples
 from tests.llm.texts import ODD_TEXTS, untidy, words_of
 
 FRAGMENTS = [
-    *"ab Z9'.,<>|\n\t\r\x00é\u0301\u00a0\u0085\u2003\u3000Σİ日", "'s", "'ll", "  ", "< >", "<|endoftext|>", "abcdefgh",
+    *"ab Z9'.,<>|\n\t\r\x00é\u0301\u00a0\u0085\u2003\u3000Σİ日×Яß",
+    "'s", "'ll", "  ", "< >", "<|endoftext|>", "abcdefgh",
 ]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text(), min_size=1, max_size=5)
 
