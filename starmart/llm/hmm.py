@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import astuple, dataclass
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 
@@ -20,11 +23,10 @@ class _Lockstep:
         lengths = np.diff(bounds)
         ranks = np.argsort(np.argsort(-lengths, kind="stable"))
         running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-        step_bounds = bounds_of(running)
-        self.places = step_bounds[ranges(0, lengths)] + np.repeat(ranks, lengths)
-        self.symbols = np.empty_like(symbols)
+        self.bounds = bounds_of(running)
+        self.places = self.bounds[ranges(0, lengths)] + np.repeat(ranks, lengths)
+        self.symbols = np.empty(len(symbols), np.intp)
         self.symbols[self.places] = symbols
-        self.starts, self.stops = step_bounds[:-1].tolist(), step_bounds[1:].tolist()
 
 
 @dataclass(frozen=True)
@@ -58,36 +60,40 @@ class HiddenMarkovModel:
         probability, so no length underflows.
         """
         steps = _Lockstep(symbols, bounds)
-        return run_sums(np.log10(self._forward(steps))[steps.places], bounds)
+        scales = np.empty(len(symbols))
+        for step, _, _, scale in self._forward(steps):
+            scales[step] = scale
+        return run_sums(np.log10(scales)[steps.places], bounds)
 
     def add_expected_counts(self, counts: np.ndarray, symbols: np.ndarray, bounds: np.ndarray) -> None:
         """The expectation step. `counts` has a row per symbol, then one per state left, then one for first states."""
-        steps, states = _Lockstep(symbols, bounds), len(self.initial)
-        posteriors = np.empty((len(symbols), states))
-        scales = self._forward(steps, posteriors)
-
-        moves, ahead = np.zeros((states, states)), np.empty((0, states))
-        for start, stop in zip(reversed(steps.starts), reversed(steps.stops)):
-            going_on, backward = posteriors[start : start + len(ahead)], ahead @ self.transitions.T
-            moves += going_on.T @ ahead
-            going_on *= backward
-            ahead = self.emissions.take(steps.symbols[start:stop], axis=0)
-            ahead /= scales[start:stop, None]
-            ahead[: len(backward)] *= backward
-
-        cells = (steps.symbols.astype(np.intp) * states)[:, None] + np.arange(states)
-        counts += np.bincount(cells.ravel(), posteriors.ravel(), counts.size).reshape(counts.shape)
+        steps, states, model = _Lockstep(symbols, bounds), len(self.initial), self._in_single_precision
+        posteriors = np.empty((states, len(symbols)), np.float32)
+        moves, ahead = np.zeros((states, states)), posteriors[:, :0]
+        for step, forward, emitted, scale in reversed(list(model._forward(steps))):
+            going_on, backward = slice(ahead.shape[1]), model.transitions @ ahead
+            moves += forward[:, going_on] @ ahead.T
+            forward[:, going_on] *= backward
+            posteriors[:, step] = forward
+            ahead = emitted / scale
+            ahead[:, going_on] *= backward
+
+        for state, weights in enumerate(posteriors):
+            counts[:, state] += np.bincount(steps.symbols, weights, len(counts))
         counts[-states - 1 : -1] += moves * self.transitions
-        counts[-1] += posteriors[: steps.stops[0]].sum(axis=0)
-
-    def _forward(self, steps: _Lockstep, record: np.ndarray | None = None) -> np.ndarray:
-        scales, ones = np.empty(len(steps.symbols)), np.ones(len(self.initial))
-        predicted = self.initial[None, :]
-        for start, stop in zip(steps.starts, steps.stops):
-            forward = self.emissions.take(steps.symbols[start:stop], axis=0)
-            forward *= predicted[: stop - start]
-            forward /= np.matmul(forward, ones, out=scales[start:stop])[:, None]
-            predicted = forward @ self.transitions
-            if record is not None:
-                record[start:stop] = forward
-        return scales
+        counts[-1] += posteriors[:, : steps.bounds[1]].sum(axis=1)
+
+    @cached_property
+    def _in_single_precision(self) -> HiddenMarkovModel:
+        return HiddenMarkovModel(*(np.ascontiguousarray(part, np.float32) for part in astuple(self)))
+
+    def _forward(self, steps: _Lockstep) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+        """Each step, with its scaled forward variables and emission probabilities, a row per state, and its scales."""
+        predicted = self.initial[:, None]
+        for start, stop in pairwise(steps.bounds):
+            emitted = self.emissions.take(steps.symbols[start:stop], axis=0).T.copy()
+            forward = emitted * predicted[:, : stop - start]
+            scale = forward.sum(axis=0)
+            forward /= scale
+            predicted = self.transitions.T @ forward
+            yield slice(start, stop), forward, emitted, scale

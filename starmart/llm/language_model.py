@@ -204,7 +204,7 @@ def expected_counts(sequences: DataFrame, model: HiddenMarkovModel, window: int)
     shared = sequences.sparkSession.sparkContext.broadcast(model)
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(shape)
+        counts = np.zeros(shape, order="F")
         for _, symbols, bounds in _sequences(batches, _TOKENS_TO_SCORE):
             windows = -(-np.diff(bounds) // window)
             cuts = np.append(np.repeat(bounds[:-1], windows) + window * ranges(0, windows), len(symbols))
