@@ -68,7 +68,7 @@ def run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def positions_in(values, known) -> np.ndarray:
     """For each value its position among the `known` values, or -1."""
-    return pc.index_in(values, value_set=pa.array(known)).fill_null(-1).to_numpy(zero_copy_only=False, writable=True)
+    return pc.index_in(values, value_set=pa.array(known)).fill_null(-1).to_numpy()
 
 
 def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:

@@ -21,8 +21,9 @@ from starmart.llm.arrays import bounds_of, from_binary, positions_in, to_binary
 TOKEN_TYPE = "<u4"
 
 # The text to hand an encoder at a time, and the most it remembers of words and their ids.
-ENCODE_BYTES = 8 << 20
+ENCODE_BYTES = 4 << 20
 MEMORY_BYTES = 48 << 20
+_WORDS_AT_A_TIME = 4096
 
 # The blank and the Latin and Cyrillic letters, which no normaliser treats differently according to their neighbours.
 _PLAIN_CHARACTERS = [" ", *filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x250), *range(0x400, 0x460)]))]
@@ -50,9 +51,9 @@ class Encoder:
 
     def __init__(self, definition: str, memory_bytes: int = MEMORY_BYTES):
         self._definition = definition
-        self._memory_bytes = memory_bytes
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.binary())
+        self._room = memory_bytes
+        self._words: list[pa.Array] = []
+        self._ids: list[pa.Array] = []
 
     @cached_property
     def vocabulary_size(self) -> int:
@@ -122,16 +123,19 @@ class Encoder:
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words. New ones are remembered while there is room."""
-        wanted = positions_in(self._words, words)
-        found = np.flatnonzero(wanted >= 0)
+        wanted = positions_in(pa.chunked_array(self._words, pa.binary()), words)
+        known = pa.chunked_array(self._ids, pa.binary()).filter(wanted >= 0)
         is_new = np.ones(len(words), bool)
-        is_new[wanted[found]] = False
-        new = words.filter(is_new)
-        new_ids = self._tokenize_each(new.to_pylist())
-        ids = pa.concat_arrays([self._ids.take(found), new_ids])
-        if self._words.nbytes + self._ids.nbytes < self._memory_bytes:
-            self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, new_ids])
-        return ids.take(np.argsort(np.concatenate([wanted[found], np.flatnonzero(is_new)])))
+        is_new[wanted[wanted >= 0]] = False
+        new, new_ids = words.filter(is_new), [pa.array([], pa.binary())]
+        for start in range(0, len(new), _WORDS_AT_A_TIME):
+            new_ids.append(self._tokenize_each(new.slice(start, _WORDS_AT_A_TIME).to_pylist()))
+        if len(new) and self._room > 0:
+            self._words.append(new)
+            self._ids.append(pa.concat_arrays(new_ids))
+            self._room -= new.nbytes + self._ids[-1].nbytes
+        order = np.argsort(np.concatenate([wanted[wanted >= 0], np.flatnonzero(is_new)]))
+        return pa.concat_arrays([*known.chunks, *new_ids]).take(order)
 
     def _tokenize_each(self, words: list[bytes]) -> pa.Array:
         spelling, tokens_of = self._spelling, self._tokenizer.model.tokenize
