@@ -2,13 +2,13 @@
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number
 of passes grows with the logarithm of a chain's length and the number of edges never grows. Each
-step is an aggregate and a lookup, so no node's neighbours are gathered in one place.
+step is an aggregate and a salted lookup, so no node's neighbours are gathered in one place.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import lookup
+from starmart.operators.joins import salted_lookup
 from starmart.storage.scratch import Scratch
 
 
@@ -31,12 +31,13 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _attach_higher_neighbours(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge to that end's own lowest neighbour."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    return lookup(edges, lowest, "root", "left").selectExpr("node", "coalesce(lowest, root) as root").distinct()
+    with_lowest = salted_lookup(edges, lowest, "root", spread_by="node", how="left")
+    return with_lowest.selectExpr("node", "coalesce(lowest, root) as root").distinct()
 
 
 def _attach_lower_neighbours(edges: DataFrame) -> DataFrame:
     """Leave each node tied to its lowest neighbour only, and tie its other lower neighbours to that one."""
-    with_lowest = lookup(edges, _lowest_neighbours(edges), "node")
+    with_lowest = salted_lookup(edges, _lowest_neighbours(edges), "node", spread_by="root")
     return with_lowest.selectExpr("if(root = lowest, node, root) as node", "lowest as root").distinct()
 
 

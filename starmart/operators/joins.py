@@ -46,24 +46,33 @@ def optional_lookup(rows: DataFrame, table: DataFrame, on: str, spread_by: str)
     return rows.join(table.withColumnRenamed(on, "_lookup"), condition, "left").drop("_lookup")
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, on: str, spread_by: str, how: str = "inner") -> DataFrame:
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    counted: DataFrame | None = None,
+) -> DataFrame:
     """An inner or left `lookup` that splits the most frequent keys itself instead of waiting for adaptive execution.
 
     The rows of such a key are spread by the hash of `spread_by`, and the table's rows for it are repeated
-    for each part. `rows` is scanned twice and should be cheap to read.
+    for each part. Of several key columns the first decides what is frequent. It is counted in a second scan of
+    `rows`, or in `counted` if that is cheaper to read. The counts steer the balance only, never the result.
     """
-    frequent = rows.groupBy(on).count().where(F.col("count") > ROWS_PER_SALT)
+    key, *further_keys = [on] if isinstance(on, str) else on
+    frequent = (rows if counted is None else counted).groupBy(key).count().where(F.col("count") > ROWS_PER_SALT)
     salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts")
-    hottest = frequent.orderBy(F.desc("count"), on).limit(MAX_SALTED_KEYS)
-    hot = F.broadcast(hottest.select(F.col(on).alias("_hot"), salts))
+    hottest = frequent.orderBy(F.desc("count"), key).limit(MAX_SALTED_KEYS)
+    hot = F.broadcast(hottest.select(F.col(key).alias("_hot"), salts))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        flagged = side.join(hot, F.col(on).eqNullSafe(F.col("_hot")), "left")
+        flagged = side.join(hot, F.col(key).eqNullSafe(F.col("_hot")), "left")
         return flagged.withColumn("_salt", F.expr(salt)).drop("_hot", "_salts")
 
     spread = salted(rows, f"pmod(xxhash64(`{spread_by}`), coalesce(_salts, 1))")
     repeated = salted(table, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
-    return spread.join(repeated, [on, "_salt"], how).drop("_salt")
+    return spread.join(repeated, [key, *further_keys, "_salt"], how).drop("_salt")
 
 
 def among(rows: DataFrame, column: str, ids: DataFrame, hot: bool = True) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.audits import queries as audits
+from starmart.operators.components import connected_components
 from starmart.operators.joins import lookup, optional_lookup, salted_lookup
 from starmart.operators.marks import after
 from starmart.operators.merge import stored_rows
@@ -58,6 +59,24 @@ def test_the_rows_of_a_null_or_hot_key_are_spread_without_adaptive_execution(spa
     assert total == 90_000 and largest < total / 4
 
 
+def test_a_compound_key_is_salted_by_the_counts_of_another_table(spark, configure):
+    configure(NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"})
+    keys = spark.range(45_000).selectExpr("if(id % 3 = 0, id % 1000, 0) as k", "id")
+    rows = keys.selectExpr("*", "explode(array(0, 1, 2)) as part")
+    table = spark.range(2000).selectExpr("id div 2 as k", "int(id % 2) as part", "id as value")
+    joined = salted_lookup(rows, table, ["k", "part"], spread_by="id", counted=keys)
+    sizes = joined.where("value = 2 * k + part").groupBy(F.spark_partition_id()).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    assert total == joined.count() == 90_000 and largest < total / 4
+
+
+def test_a_hub_with_thousands_of_neighbours_joins_them_all(spark, scratch):
+    edges = spark.range(1, 6000).selectExpr("id", "if(id < 5000, 2500, id - id % 2)")
+    roots = connected_components(edges, scratch)
+    expected = {(node, 1) for node in range(2, 5000)} | {(node, node - 1) for node in range(5001, 6000, 2)}
+    assert rows_of(roots) == dict.fromkeys(expected, 1)
+
+
 def test_stored_lines_are_found_by_plain_equality(loaded_once, plan_of):
     table = loaded_once.table(model.FACT_SALES)
     assert "~" not in plan_of(stored_rows(table, table.read().limit(3)))
