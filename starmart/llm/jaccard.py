@@ -45,7 +45,7 @@ class JaccardJoin:
             filled.groupBy("digest", "size").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         )
         named = classes.select("digest", F.col("doc_id").alias("representative"), "copies")
-        self.members = (
+        self.members = self._scratch.keep(
             salted_lookup(filled, named, "digest", spread_by="doc_id")
             .select("doc_id", F.col("size").alias("n_shingles"), "representative", "copies")
             .union(sets.where("size = 0").select("doc_id", "size", "doc_id", F.lit(1)))
@@ -63,10 +63,11 @@ class JaccardJoin:
     def link_counts(self) -> DataFrame:
         """For each `doc_id`, the number of other documents it links with, `n_links`."""
         classes = self.members.where("doc_id = representative").select(F.col("doc_id").alias("other"), "copies")
-        ends = self.links().selectExpr("stack(2, left, right, right, left) as (representative, other)")
-        outside = lookup(ends, classes, "other").groupBy("representative").agg(F.sum("copies").alias("outside"))
-        counted = lookup(self.members, outside, "representative", "left")
-        return counted.selectExpr("doc_id", "copies - 1 + coalesce(outside, 0) as n_links")
+        links = self._scratch.keep(self.links().select("left", "right"))
+        ends = links.selectExpr("stack(2, left, right, right, left) as (representative, other)")
+        partners = salted_lookup(ends, classes, "other", spread_by="representative")
+        outside = partners.groupBy("representative").agg(F.sum("copies").alias("outside"))
+        return self._for_members(outside).selectExpr("doc_id", "copies - 1 + coalesce(outside, 0) as n_links")
 
     def components(self) -> DataFrame:
         """For each `doc_id` its `n_shingles`, `representative` and `component_id`, the lowest id that links lead to.
@@ -82,10 +83,14 @@ class JaccardJoin:
         bridges = self._overlaps(self._pairs_across_groups(self._scratch.keep(grouped))).select("left", "right")
 
         roots = connected_components(spokes.union(bridges), self._scratch).toDF("representative", "root")
-        return lookup(self.members, roots, "representative", "left").select(
+        return self._for_members(roots).select(
             "doc_id", "n_shingles", F.coalesce("root", "representative").alias("component_id"), "representative"
         )
 
+    def _for_members(self, per_class: DataFrame) -> DataFrame:
+        """Give each member what is known about its `representative`, if anything."""
+        return salted_lookup(self.members, per_class, "representative", spread_by="doc_id", how="left")
+
     def _prefixes(self) -> DataFrame:
         """The keys of each set that could be the first one it shares with a linked set."""
         needed = f"remaining * {self._threshold.denominator} >= size * {self._threshold.numerator}"
@@ -127,10 +132,15 @@ class JaccardJoin:
         return pairs.selectExpr("least(doc_id, other) as left", "greatest(doc_id, other) as right").distinct()
 
     def _overlaps(self, pairs: DataFrame) -> DataFrame:
-        """Count each pair's overlap in every fragment, sum the counts and keep the pairs that link."""
+        """Count each pair's overlap in every fragment, sum the counts and keep the pairs that link.
+
+        The pairs of a set with many partners, such as a hub, are spread by the partner.
+        """
+        pairs = self._scratch.keep(pairs)
         own = self._segments.selectExpr("doc_id as left", "fragment", "size", "keys")
         other = self._segments.selectExpr("doc_id as right", "fragment", "size as other_size", "keys as other_keys")
-        side_by_side = lookup(lookup(pairs, own, "left"), other, ["right", "fragment"])
+        one_side = salted_lookup(pairs, own, "left", spread_by="right")
+        side_by_side = salted_lookup(one_side, other, ["right", "fragment"], spread_by="left", counted=pairs)
         partial_overlap = F.size(F.array_intersect("keys", "other_keys"))
         per_pair = side_by_side.groupBy("left", "right", "size", "other_size")
         summed = per_pair.agg(F.sum(partial_overlap).alias("overlap"))

@@ -11,6 +11,7 @@ import pytest
 from starmart.llm import shingles
 from starmart.llm.jaccard import JaccardJoin, drop_near_duplicates, near_duplicate_groups
 from starmart.llm.postings import Postings, Route, unpack
+from starmart.operators import joins
 from tests.compare import tuples
 from tests.llm.texts import ODD_TEXTS, documents, edited, lower, prose, untidy, words_of
 
@@ -55,6 +56,7 @@ def corpus():
 @pytest.mark.parametrize("width, threshold, hot_frequency", [(4, 0.85, 1000), (5, 0.8, 20)])
 def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch, corpus, width, threshold, hot_frequency):
     monkeypatch.setattr(shingles, "HOT_FREQUENCY", hot_frequency)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", hot_frequency)
     sets = {id_: shingle_set(text, width) for id_, text in corpus.items()}
     links = all_links(sets, threshold)
     join = JaccardJoin(documents(spark, corpus), width, threshold)
