@@ -20,7 +20,7 @@ from starmart.llm.arrays import bounds_of, from_binary, positions_in, ranges, ru
 from starmart.llm.corpus import Batches, map_batches, one_row_per_id, top_rows
 from starmart.llm.hmm import HiddenMarkovModel
 from starmart.llm.words import Words, document_slices
-from starmart.operators.joins import lookup
+from starmart.operators.joins import salted_lookup
 from starmart.storage.scratch import Scratch
 
 CLASS_BITS = 8
@@ -95,8 +95,10 @@ class LanguageModel:
         `score` is the model's. `base_score` is that of an add-one unigram model, for comparison.
         """
         tokens, distinct = self.vocabulary.tokens, self.vocabulary.distinct_tokens
-        rare = self._encoded.select("doc_id", F.explode("rare_words").alias("word"))
-        known = lookup(rare, self._word_counts, "word").groupBy("doc_id").agg(
+        rare = self._encoded.select("doc_id", "held_out", F.explode("rare_words").alias("word"))
+        # A word that is frequent in training is a symbol, so only held-out texts can make a rare word hot.
+        found = salted_lookup(rare, self._word_counts, "word", spread_by="doc_id", counted=rare.where("held_out"))
+        known = found.groupBy("doc_id").agg(
             F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts")
         )
         both = self._score_symbols().join(known, "doc_id", "left").fillna(0, ["rare_known", "rare_log_counts"])

@@ -90,6 +90,13 @@ def test_scores_equal_a_word_by_word_computation(spark):
         assert (row.base_score, row.score) == pytest.approx((base, score), rel=1e-9)
 
 
+def test_a_rare_word_that_floods_the_held_out_texts_is_counted_each_time(spark):
+    texts = ["seldom seen", *["seldom " * 500] * 20]
+    scores = LanguageModel(documents(spark, texts), F.col("doc_id") > 0, BRIEF).scores().where("held_out")
+    # Training has three tokens, all distinct, so each has the probability 2 / 7.
+    assert tuples(scores, "n_known", "base_score") == [(501, pytest.approx(501 * log10(2 / 7)))] * 20
+
+
 def test_untidy_rows_count_once(spark):
     scores = LanguageModel(untidy(spark, "a b"), F.lit(None), BRIEF).scores()
     assert tuples(scores, "doc_id", "held_out", "n_known", "train_tokens") == [(1, False, 3, 6), (2, False, 3, 6)]
