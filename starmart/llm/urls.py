@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from starmart.llm.boosting import BoostedTrees, Boosting, binned, fit_boosted_trees
 from starmart.llm.corpus import top_rows
-from starmart.operators.joins import lookup
+from starmart.operators.joins import salted_lookup
 
-# A rule list up to this size is broadcast. A larger one is joined by shuffle.
+# A rule list up to this size is broadcast. A larger one is joined by shuffle, with hot hosts salted.
 MAX_BROADCAST_BYTES = 16 << 20
 _BYTES_PER_RULE = 64
 
@@ -123,10 +123,15 @@ def _with_rule(pages: DataFrame, rules: DataFrame) -> DataFrame:
     by_host = rules.groupBy("labels", "suffix").agg(F.collect_set(ranked).alias("rules"))
 
     fitting = F.expr("array_max(filter(rules, r -> startswith(path, r.path)))")
+    hosts = pages.select("host")
     for depth in sorted(depths) or [1]:
         own = by_host.where(F.col("labels") == depth).drop("labels")
-        own = F.broadcast(own) if (size or 0) <= MAX_BROADCAST_BYTES else own
-        joined = lookup(pages.withColumn("suffix", F.substring_index("host", ".", -depth)), own, "suffix", "left")
+        suffix = F.substring_index("host", ".", -depth).alias("suffix")
+        keyed = pages.select("*", suffix)
+        if (size or 0) <= MAX_BROADCAST_BYTES:
+            joined = keyed.join(F.broadcast(own), "suffix", "left")
+        else:
+            joined = salted_lookup(keyed, own, "suffix", spread_by="page_id", how="left", counted=hosts.select(suffix))
         best = F.greatest("best", fitting) if "best" in pages.columns else fitting
         pages = joined.withColumn("best", best).drop("suffix", "rules")
     return pages

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.llm import urls
 from starmart.llm.boosting import BoostedTrees, Boosting, fit_boosted_trees
 from starmart.llm.urls import UrlModel, fit_url_model, host_of, judge_urls, lexical_features, path_of
+from starmart.operators import joins
 from tests.compare import tuples
 from tests.frames import frame
 
@@ -44,6 +45,17 @@ def test_the_longest_fitting_rule_decides(spark, monkeypatch, broadcast_bytes):
     assert tuples(judged.drop("block_probability")) == [(number, *case[1:]) for number, case in enumerate(cases)]
 
 
+def test_a_hot_host_is_spread_when_the_rules_are_too_many_to_broadcast(spark, monkeypatch, configure):
+    monkeypatch.setattr(urls, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    pages = spark.range(3000).selectExpr("id as page_id", "'http://' || if(id % 3 = 0, id, 1) || '.example/' as url")
+    judged = judge_urls(pages, frame(spark, RULES, [("1.example", "/", "block")]), ALLOW_ALL)
+    per_task = judged.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("verdict") == "block").alias("blocked"))
+    largest, total = per_task.agg(F.max("blocked"), F.sum("blocked")).first()
+    assert total == 2000 and largest < total / 4
+
+
 def test_features_of_a_worked_example(spark):
     url = F.lit("ab://a-1a.co/x/y.html?k=1&v#z")
     features = lexical_features(url, host_of(url), path_of(url))
