@@ -67,7 +67,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _refresh(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
     """Load what changed since the last run, or finish a run that was interrupted."""
     fact_load = loads.SalesLoad(arguments.retry_dropped, arguments.late_changes, arguments.deletions)
-    processes = (*loads.DIMENSION_LOADS, fact_load)
+    processes = loads.with_dimensions(fact_load)
     if arguments.database:
         if arguments.late_changes or arguments.deletions:
             raise SystemExit("late changes and deletions can only be told from an archive of extracts")
@@ -226,7 +226,7 @@ def _parser() -> argparse.ArgumentParser:
     refreshing = command(_refresh, _source_options, _time_option)
     refreshing.add_argument("--strict", action="store_true", help="fail a table's load on any bad row")
     refreshing.add_argument("--retry-dropped", action="store_true", help="park lines that cannot load and try again")
-    refreshing.add_argument("--late-changes", action="store_true", help="also take lines with an old stamp or none")
+    refreshing.add_argument("--late-changes", action="store_true", help="also take rows with an old stamp or none")
     command(_status)
     command(_report, _time_option, _output_option)
     command(_analyse, _time_option, _output_option).add_argument("analysis", choices=ANALYSES)

@@ -47,15 +47,25 @@ def stage_versions(
     accept: str = "true",
     totals: Sequence[str] = (),
     ids: DataFrame | None = None,
+    by_content: bool = False,
 ) -> Batch:
     """`stage_batch` for a versioned table.
 
     A row is accepted only if its stamp is later than that of its id's current version, so replayed
     and outdated changes do no harm. Attributes are not compared: a newer stamp is a new version.
+
+    `by_content` is for rows known to be the source's latest. It also accepts one with an old stamp or
+    none, if its id is new or it differs from the current version in an attribute.
     """
-    newer = f"({accept}) and {STAMP} is not null and ({STORED} is null or {STAMP} > {STORED}.{STAMP})"
+    reasons, remember = [f"{STAMP} is not null and coalesce({STAMP} > {STORED}.{STAMP}, true)"], ["version", STAMP]
+    if by_content:
+        for field in table.spec.only(rows.columns).fields:
+            if field not in _VERSION_FIELDS:
+                remember.append(f"`{field.name}`")
+                reasons.append(f"not try_cast(`{field.name}` as {field.type}) <=> {STORED}.`{field.name}`")
+    accept = f"({accept}) and ({' or '.join(reasons)})"
     return stage_batch(
-        table, rows, scratch, accept=newer, totals=totals, ids=ids, partitions=[CURRENT], remember=["version", STAMP]
+        table, rows, scratch, accept=accept, totals=totals, ids=ids, partitions=[CURRENT], remember=remember
     )
 
 

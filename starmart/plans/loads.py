@@ -50,6 +50,7 @@ class Load(ABC):
 
     spec: TableSpec
     scope: ChangeScope | None
+    late_changes: bool
 
     def perform(self, table: Table, run: Run, state: ProcessState) -> ProcessState:
         """Load the table and return the control row to record.
@@ -81,7 +82,16 @@ class Load(ABC):
 
     def candidates(self, run: Run, state: ProcessState, scratch: Scratch) -> Candidates:
         """The part of the source this run has to look at. Without a scope that is all of it."""
-        return self.scope.since(run.source, state.mark, scratch) if self.scope else Candidates(run.source)
+        if self.scope is None or state.mark == INITIAL_MARK:
+            return Candidates(run.source)
+        changed = after(MODIFIED, state.mark)
+        if self.late_changes:
+            changed |= F.col(EXTRACT_DAY) > state.last_run_at.date()
+        return self.scope.matching(run.source, changed, scratch, also=self.waiting_ids(run, state))
+
+    def waiting_ids(self, run: Run, state: ProcessState) -> DataFrame | None:
+        """The ids that earlier runs left for this one to try again, changed or not."""
+        return None
 
     @abstractmethod
     def take(self, source: Source, run: Run, state: ProcessState) -> DataFrame:
@@ -104,7 +114,7 @@ class Load(ABC):
             f"count({STAMP}) as taken",
             f"count_if({_CHECKED} and {breaks_a_rule(self.spec, present)}) as bad_rows",
         ]
-        stage = stage_versions if is_versioned(self.spec) else stage_batch
+        stage = partial(stage_versions, by_content=self.late_changes) if is_versioned(self.spec) else stage_batch
         batch = stage(table, rows, scratch, accept=f"{DROP_REASON} is null", totals=totals, ids=ids)
         return replace(batch, rows=conform(batch.rows, self.spec, run_at, keep=[STORED]))
 
@@ -133,15 +143,21 @@ class Load(ABC):
 
 @dataclass(frozen=True)
 class DimensionLoad(Load):
-    """A dimension whose changed members get a new version or, if it keeps none, are overwritten."""
+    """A dimension whose changed members get a new version or, if it keeps none, are overwritten.
+
+    With `late_changes` a run also takes the members extracted since the last run with an old stamp or none,
+    or all members if there is no scope. Such a member gets a version only if it is new or an attribute differs.
+    """
 
     spec: TableSpec
     members: Callable[[Source], DataFrame]
     scope: ChangeScope | None = None
     overwritten: Sequence[str] | None = None
+    late_changes: bool = False
 
     def take(self, source: Source, run: Run, state: ProcessState) -> DataFrame:
-        return self.members(source).where(after(STAMP, state.mark))
+        members = self.members(source)
+        return members if self.late_changes else members.where(after(STAMP, state.mark))
 
     def merge(self, table: Table, batch: Batch, run_at: datetime) -> Change:
         if is_versioned(self.spec):
@@ -203,14 +219,8 @@ class SalesLoad(Load):
             removals.remove_deleted_facts(run.source, run.warehouse, table, run.at, write)
         return super().perform(table, run, state)
 
-    def candidates(self, run: Run, state: ProcessState, scratch: Scratch) -> Candidates:
-        if state.mark == INITIAL_MARK:
-            return Candidates(run.source)
-        changed = after(MODIFIED, state.mark)
-        if self.late_changes:
-            changed |= F.col(EXTRACT_DAY) > state.last_run_at.date()
-        waiting = parking.waiting_lines(run.warehouse, state.last_run_at) if self.retry_dropped else None
-        return self.scope.matching(run.source, changed, scratch, also=waiting)
+    def waiting_ids(self, run: Run, state: ProcessState) -> DataFrame | None:
+        return parking.waiting_lines(run.warehouse, state.last_run_at) if self.retry_dropped else None
 
     def take(self, source: Source, run: Run, state: ProcessState) -> DataFrame:
         lines = facts.keyed_lines(without_deleted(source) if self.deletions else source, run.warehouse)
@@ -218,8 +228,7 @@ class SalesLoad(Load):
         if self.late_changes:
             taken |= F.greatest("line_extracted_on", "order_extracted_on") > state.last_run_at.date()
         if self.retry_dropped:
-            waiting = parking.waiting_lines(run.warehouse, state.last_run_at)
-            lines = lines.join(waiting.withColumn("is_parked", F.lit(True)), "line_id", "left")
+            lines = lines.join(self.waiting_ids(run, state).withColumn("is_parked", F.lit(True)), "line_id", "left")
             taken |= F.col("is_parked")
         return lines.where(taken)
 
@@ -265,3 +274,8 @@ SALES_WITH_LATE_CHANGES = SalesLoad(late_changes=True)
 
 DIMENSION_LOADS = (CALENDAR, TERRITORIES, PROMOTIONS, PRODUCTS, CUSTOMERS, SALESPEOPLE)
 ALL_LOADS = (*DIMENSION_LOADS, SALES)
+
+
+def with_dimensions(sales: SalesLoad) -> tuple[Load, ...]:
+    """All loads for a fact load with options. If it takes late changes, so do the dimensions it refers to."""
+    return (*(replace(load, late_changes=sales.late_changes) for load in DIMENSION_LOADS), sales)

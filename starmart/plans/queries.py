@@ -159,7 +159,8 @@ def fact_retry_dropped(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fact_late_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The facts of a load that also takes the lines and orders that arrive with an old stamp or none.
 
-    The dimensions still pass over late rows, so the sales of a late product or customer are dropped.
+    The dimensions are loaded plainly here, so the sales of a late product or customer are dropped.
+    `loads.with_dimensions` gives the loads that take those too.
     """
     warehouse = replay(parquet_source(spark, sf_dir), (*loads.DIMENSION_LOADS, loads.SALES_WITH_LATE_CHANGES))
     return warehouse.read(model.FACT_SALES).select(

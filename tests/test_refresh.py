@@ -204,6 +204,30 @@ def test_retrying_and_late_tolerance_combine(story):
     assert loaded_at == {1: JANUARY, 2: FEBRUARY, 3: FEBRUARY}
 
 
+def test_late_products_and_customers_are_loaded_with_their_sales(source_of):
+    old = "2024-06-01"
+    source = source_of(
+        product=[
+            product(1), product(1, day=SECOND, modifieddate=old, standardcost=70),
+            product(2, day=SECOND, modifieddate=None), product(2, day=THIRD),
+            product(3, standardcost="1.2345"), product(3, day=SECOND, modifieddate=old, standardcost="1.2345"),
+        ],
+        salescustomer=[customer(1), customer(2, day=SECOND, modifieddate=old)],
+        salesterritory=[delivered(territoryid=1, name="North"), delivered(SECOND, territoryid=2, modifieddate=None)],
+        salesorderheader=[order(1), order(2, day=SECOND, customerid=2, territoryid=2)],
+        salesorderdetail=[line(1), line(2, 2, day=SECOND, productid=2)],
+    )
+    warehouse = replay(source, loads.with_dimensions(loads.SALES_WITH_LATE_CHANGES), [JANUARY, FEBRUARY])
+    ties = tuples(facts.stored_facts(warehouse), "line_id", "product_id", "customer_id", "territory_id")
+    assert ties == [(1, 1, 1, None), (2, 2, 2, 2)]
+
+    # A plain run goes on from a version without a stamp. Product 3 was only delivered again.
+    warehouse = scheduled_run(source, warehouse.location, MARCH, loads=[loads.PRODUCTS])
+    assert tuples(warehouse.read(model.DIM_PRODUCT), "product_id", "version", "is_current") == [
+        (1, 1, False), (1, 2, True), (2, 1, False), (2, 2, True), (3, 1, True),
+    ]
+
+
 def test_deleted_facts_leave_the_fact_and_the_summary_also_across_a_crash(source_of, tmp_path, monkeypatch):
     source = source_of(
         product=[product()], salescustomer=[customer()], salesorderheader=[order(1), order(2, orderdate="2024-12-01")],
