@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -94,3 +96,11 @@ def from_binary(column: pa.Array, dtype: str) -> tuple[np.ndarray, np.ndarray]:
     bounds = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
     values = np.frombuffer(data[bounds[0] : bounds[-1]] if data else b"", dtype)
     return values, (bounds - bounds[0]) // values.itemsize
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker would otherwise keep the most that each allocator ever held."""
+    pa.default_memory_pool().release_unused()
+    # Numpy and the tokenizers use the C library's heap, which only glibc can be asked to trim.
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.arrays import release_memory
 from starmart.sources.source import table_path
 from starmart.storage.files import as_pattern, locate
 from starmart.storage.scratch import Scratch
@@ -75,9 +76,14 @@ def keep_rows(rows: DataFrame, judgement: Column, passes: Callable[[Column], Col
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
-    """`mapInArrow` for functions that use this package."""
+    """`mapInArrow` for functions that use this package. Each task leaves its worker lean for the next."""
+
+    def work_and_release(batches: Batches) -> Batches:
+        yield from work(batches)
+        release_memory()
+
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(work_and_release, schema)
 
 
 def ship_package(spark: SparkSession) -> None:

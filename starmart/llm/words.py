@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starmart.llm.arrays import bounds_of, ranges, scramble, slices
+from starmart.llm.arrays import bounds_of, ranges, release_memory, scramble, slices
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -29,6 +29,7 @@ def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tupl
     sizes = pc.binary_length(column).fill_null(0).to_numpy()
     for rows in slices(sizes + _BYTES_PER_ROW, max_bytes):
         yield rows, [text or b"" for text in column[rows].cast(pa.large_binary()).to_pylist()]
+    release_memory()
 
 
 def document_slices(
