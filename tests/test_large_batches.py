@@ -2,10 +2,12 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from starmart.operators import merge
+from starmart.plans import model
 from starmart.storage.schema import TableSpec, fields
 from starmart.storage.table import Change, Table
 from tests.compare import tuples
@@ -53,3 +55,8 @@ def test_edits_too_large_for_one_broadcast_are_written_in_parts_and_published_on
     assert (len(change.more_rows), len(change.replaces), notes.revision) == (3, 5, revision + 1)
     kept = [(id_, texts.get(id_, "old"), -id_) for id_ in range(60) if id_ not in range(39, 42)]
     assert tuples(notes.read()) == [*kept, (60, "added", None)]
+
+
+def test_the_files_of_the_fact_are_tightly_compressed(loaded_once):
+    files = loaded_once.read(model.FACT_SALES).inputFiles()
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
