@@ -6,11 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from starmart.backfill.star import backfill_warehouse
 from starmart.operators import merge
 from starmart.plans import model
+from starmart.plans.replay import empty_warehouse
 from starmart.storage.schema import TableSpec, fields
 from starmart.storage.table import Change, Table
 from tests.compare import tuples
+from tests.extracts import customer, line, order, product
 from tests.frames import frame
 
 NOTES = TableSpec("notes", fields(id="bigint", text="string", untouched="bigint"), id="id")
@@ -38,6 +41,13 @@ def notes(spark, tmp_path):
     return Table(spark, str(tmp_path), NOTES).commit(Change(rows))
 
 
+@pytest.fixture
+def one_sale(source_of):
+    return source_of(
+        product=[product()], salescustomer=[customer()], salesorderheader=[order(1)], salesorderdetail=[line(1, 1)]
+    )
+
+
 def test_an_upsert_does_not_shuffle_the_stored_rows(spark, notes, scratch, shuffled_columns):
     batch = merge.stage_batch(notes, spark.range(0, 60, 10).selectExpr("id", "'new' as text"), scratch)
     merge.commit_unique(notes, merge.upsert(notes, batch, ["text"], delete=spark.range(59, 70)))
@@ -60,3 +70,10 @@ def test_edits_too_large_for_one_broadcast_are_written_in_parts_and_published_on
 def test_the_files_of_the_fact_are_tightly_compressed(loaded_once):
     files = loaded_once.read(model.FACT_SALES).inputFiles()
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_a_backfill_finds_the_keys_of_an_order_without_shuffling_its_lines(spark, one_sale, shuffled_columns):
+    warehouse = empty_warehouse(spark)
+    backfill_warehouse(one_sale, warehouse)
+    assert warehouse.read(model.FACT_SALES).count() == 1
+    assert not any({"line_id", "salesperson_id"} <= columns for columns in shuffled_columns)
