@@ -9,7 +9,8 @@ from pyspark.sql import DataFrameWriter
 from starmart.backfill.star import backfill_warehouse
 from starmart.operators import merge
 from starmart.plans import model
-from starmart.plans.replay import empty_warehouse
+from starmart.plans.replay import empty_warehouse, replay
+from starmart.schedule import LAST_RUN
 from starmart.storage.schema import TableSpec, fields
 from starmart.storage.table import Change, Table
 from tests.compare import tuples
@@ -77,3 +78,9 @@ def test_a_backfill_finds_the_keys_of_an_order_without_shuffling_its_lines(spark
     backfill_warehouse(one_sale, warehouse)
     assert warehouse.read(model.FACT_SALES).count() == 1
     assert not any({"line_id", "salesperson_id"} <= columns for columns in shuffled_columns)
+
+
+def test_a_load_shuffles_lines_without_their_amounts_and_joins_their_order_last(one_sale, shuffled_columns):
+    warehouse = replay(one_sale, run_times=[LAST_RUN])
+    assert warehouse.read(model.FACT_SALES).where("profit is not null").count() == 1
+    assert not any("profit" in columns or {"product_id", "subtotal"} <= columns for columns in shuffled_columns)
