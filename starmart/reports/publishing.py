@@ -11,7 +11,7 @@ from starmart.functions.money import MONEY
 from starmart.plans import facts, model
 from starmart.plans.warehouse import Star, Warehouse
 from starmart.reports.kpis import order_year, standard_reports
-from starmart.session import concurrently
+from starmart.session import bounded_tasks, concurrently
 from starmart.storage.exports import export
 from starmart.storage.schema import TableSpec, conform, fields
 
@@ -43,7 +43,8 @@ def run_reports(warehouse: Warehouse, folder: str, as_of: date) -> dict[str, Dat
     def deliver(name: str) -> DataFrame:
         return export(reports[name](star), folder, name)
 
-    return dict(zip(reports, concurrently(warehouse.spark, [partial(deliver, name) for name in reports])))
+    with bounded_tasks(warehouse.spark, star.read(model.FACT_SALES).count()):
+        return dict(zip(reports, concurrently(warehouse.spark, [partial(deliver, name) for name in reports])))
 
 
 def export_wide_sales(star: Star, folder: str) -> DataFrame:

@@ -11,7 +11,8 @@ from starmart.backfill.star import backfill_warehouse
 from starmart.operators import merge
 from starmart.plans import model
 from starmart.plans.replay import empty_warehouse, replay
-from starmart.schedule import LAST_RUN
+from starmart.reports.publishing import run_reports
+from starmart.schedule import LAST_RUN, REPORT_DAY
 from starmart.storage.schema import TableSpec, fields
 from starmart.storage.table import Change, Table
 from tests.compare import tuples
@@ -121,3 +122,8 @@ def test_more_rows_make_more_tasks_and_the_callers_settings_stand(spark):
         assert spark.conf.get(SPLIT_SIZE) == "1g"
         raise InterruptedError
     assert spark.conf.getAll == before
+
+
+def test_reports_run_in_small_tasks(spark, scratch, split_sizes):
+    run_reports(empty_warehouse(spark), scratch.folder(), REPORT_DAY)
+    assert split_sizes == {"16m"}
