@@ -2,7 +2,7 @@
 
 `stage_batch` looks the ids up in the table, a merge function turns that into a `Change`, and
 `commit_unique` writes, audits and publishes it. New rows are appended. An update or deletion
-rewrites the files that hold its ids and leaves all others alone. An upsert sends its edits to those
+rewrites the files that hold its ids and leaves all others alone. The edits are sent to those
 files, so the many rows that merely share a file with an edited one are not shuffled.
 """
 
@@ -124,11 +124,11 @@ def upsert(
     return Change(union_all(first) if first else None, replaced, batch.new, batch.stored, parts[1:])
 
 
-def delete_ids(table: Table, ids: DataFrame, also: Sequence[str] = ()) -> Change:
-    """Rewrite the files that hold any of these ids, and `also` some others, without those rows."""
-    id_column = table.spec.id
-    files = sorted({*also, *_located(table, ids).selectExpr("collect_set(_file)").first()[0]})
-    return Change(table.read_paths(files).join(ids.toDF(id_column), id_column, "left_anti"), files)
+def delete_ids(table: Table, ids: DataFrame, scratch: Scratch) -> Change:
+    """Rewrite the files that hold any of these ids without those rows."""
+    writes = _edits_by_write(scratch.keep(_located(table, ids)), scratch)
+    parts = [table.read_paths(files).join(theirs, table.spec.id, "left_anti") for files, theirs in writes]
+    return Change(parts[0] if parts else None, [file for files, _ in writes for file in files], more_rows=parts[1:])
 
 
 def overlay(

@@ -32,8 +32,8 @@ def remove_deleted_facts(
     with Scratch(fact.spark) as scratch:
         gone = scratch.keep(_gone_facts(source, fact, since, scratch))
         if not gone.isEmpty():
-            change = delete_ids(fact, gone.select("line_id"))
-            removed = conform(fact.read_paths(change.replaces).join(gone, "line_id"), REMOVED_FACTS, run_at)
+            change = delete_ids(fact, gone.select("line_id"), scratch)
+            removed = conform(_with_reasons(fact.read_paths(change.replaces), gone), REMOVED_FACTS, run_at)
             commit_unique(record, insert_absent(record, stage_batch(record, removed, scratch)))
             fact.publish(write(change))
     record.publish(record.state, {"heeded_on": f"{run_at.date()}"})
@@ -47,6 +47,11 @@ def fact_lifetimes(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _with_reasons(facts: DataFrame, gone: DataFrame) -> DataFrame:
+    """The facts that are gone. Spark builds a Bloom filter for a join only from a side with a condition."""
+    return facts.join(gone.where("reason in ('order', 'line')"), "line_id")
+
+
 def _gone_facts(source: Source, fact: Table, since: date, scratch: Scratch) -> DataFrame:
     """The `line_id` and `reason` of each fact to remove. Only two id columns of the fact are read."""
     lines = scratch.keep(gone_ids(source, "salesorderdetail", since).toDF("line_id"))

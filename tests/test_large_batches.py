@@ -127,3 +127,10 @@ def test_more_rows_make_more_tasks_and_the_callers_settings_stand(spark):
 def test_reports_run_in_small_tasks(spark, scratch, split_sizes):
     run_reports(empty_warehouse(spark), scratch.folder(), REPORT_DAY)
     assert split_sizes == {"16m"}
+
+
+def test_a_deletion_does_not_shuffle_the_rows_that_stay(spark, notes, scratch, shuffled_columns):
+    notes.commit(merge.delete_ids(notes, spark.range(0, 100, 7), scratch))
+    notes.commit(merge.delete_ids(notes, spark.range(100, 105), scratch))
+    assert tuples(notes.read()) == [(id_, "old", -id_) for id_ in range(60) if id_ % 7]
+    assert shuffled_columns and not any("untouched" in columns for columns in shuffled_columns)
