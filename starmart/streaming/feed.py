@@ -32,6 +32,10 @@ class ChangeFeed:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(path)
 
+    def row_count(self, table: str) -> int:
+        """How many rows of a table have been delivered so far."""
+        return self.spark.read.schema(SOURCE_TABLES[table].ddl).parquet(table_path(self.folder, table)).count()
+
     def static(self) -> Source:
         """The tables as they are now, for lookups."""
         return parquet_source(self.spark, self.folder)

@@ -14,6 +14,7 @@ from starmart.plans import facts, maintenance, model
 from starmart.plans.control import ProcessState
 from starmart.plans.loads import SALES
 from starmart.plans.warehouse import Warehouse
+from starmart.session import bounded_tasks
 from starmart.sources.catalog import EXTRACT_DAY
 from starmart.sources.source import Source
 from starmart.storage.schema import TableSpec, conform, fields
@@ -35,9 +36,8 @@ WAITING_ROWS = TableSpec(
     ),
 )
 
-_PRICING = (EXTRACT_DAY, "quantity", "unit_price", "line_discount", "unit_cost")
+_PRICING = (EXTRACT_DAY, *facts.PRICING)
 _TIES = ("order_id", *map(model.natural_id, model.DIMENSIONS))
-_ORDER_AMOUNTS = ("subtotal", "order_freight", "order_tax")
 _FROM_FIRST = (
     "order_id", "order_date", *(dimension.key for dimension in model.DIMENSIONS),
     "line_discount", "unit_cost", "freight", "tax",
@@ -58,7 +58,7 @@ def catch_up_sales(feed: ChangeFeed, location: str, run_at: datetime | None = No
     waiting = warehouse.table(WAITING_ROWS).create()
 
     def apply(rows: DataFrame, were_waiting: bool) -> None:
-        with Scratch(feed.spark) as scratch:
+        with Scratch(feed.spark, model.LINE_COMPRESSION) as scratch:
             source = named = feed.static()
             if not warehouse.table(APPLIED_ROWS).is_empty:
                 rows = scratch.keep(rows)
@@ -70,11 +70,12 @@ def catch_up_sales(feed: ChangeFeed, location: str, run_at: datetime | None = No
                 return
             waiting.commit(Change(resolved.where("not is_sale").distinct(), waiting.paths() if were_waiting else ()))
 
-    if not waiting.is_empty:
-        apply(waiting.read(), were_waiting=True)
-    lines = facts.as_lines(feed.stream("salesorderdetail"), EXTRACT_DAY)
-    complete = lines.where(facts.HAS_MEASURES).dropna(subset=["order_id", "product_id"])
-    drain(complete, f"{waiting.path}/checkpoint", lambda batch, _: apply(batch, were_waiting=False))
+    with bounded_tasks(feed.spark, feed.row_count("salesorderdetail")):
+        if not waiting.is_empty:
+            apply(waiting.read(), were_waiting=True)
+        lines = facts.as_lines(feed.stream("salesorderdetail"), EXTRACT_DAY)
+        complete = lines.where(facts.HAS_MEASURES).dropna(subset=["order_id", "product_id"])
+        drain(complete, f"{waiting.path}/checkpoint", lambda batch, _: apply(batch, were_waiting=False))
     amounts = [field.name for field in (*model.LINE_MEASURES, *model.ALLOCATIONS)]
     return facts.stored_facts(warehouse).select("line_id", *_TIES, *amounts)
 
@@ -82,7 +83,7 @@ def catch_up_sales(feed: ChangeFeed, location: str, run_at: datetime | None = No
 def _first_and_last(sales: DataFrame) -> DataFrame:
     """Each line's `first` and `last` row. No amount is computed before this, however often a row is delivered."""
     return sales.groupBy("line_id").agg(
-        F.min_by(F.struct(*_PRICING, *_TIES, *_ORDER_AMOUNTS), EXTRACT_DAY).alias("first"),
+        F.min_by(F.struct(*_PRICING, *_TIES, *facts.ORDER_AMOUNTS), EXTRACT_DAY).alias("first"),
         F.max_by(F.struct(*_PRICING), EXTRACT_DAY).alias("last"),
     )
 
@@ -122,10 +123,7 @@ def _load(ends: DataFrame, source: Source, warehouse: Warehouse, run_at: datetim
 def _as_facts(ends: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The refreshed measures of each line's last row, and everything else from its first."""
     others = ends.drop("first", "last").columns
-    measured = facts.with_measures(ends.select(*others, "first", "last.*"))
-    first = measured.select(*others, "first.*", F.struct(*facts.REFRESHED_MEASURES).alias("last"))
-    tied = facts.with_keys(facts.with_allocations(first), warehouse, *model.DIMENSIONS)
-    return tied.withColumns({name: F.col(f"last.{name}") for name in facts.REFRESHED_MEASURES})
+    return facts.as_last_loaded(facts.with_keys(ends.select(*others, "first.*", "last"), warehouse, *model.DIMENSIONS))
 
 
 def _widest_span(rows: DataFrame) -> DataFrame:

@@ -15,8 +15,10 @@ from starmart.reports.publishing import run_reports
 from starmart.schedule import LAST_RUN, REPORT_DAY
 from starmart.storage.schema import TableSpec, fields
 from starmart.storage.table import Change, Table
+from starmart.streaming.feed import ChangeFeed
+from starmart.streaming.sales import catch_up_sales
 from tests.compare import tuples
-from tests.extracts import customer, line, order, product
+from tests.extracts import Archive, customer, line, order, product
 from tests.frames import frame
 
 NOTES = TableSpec("notes", fields(id="bigint", text="string", untouched="bigint"), id="id")
@@ -134,3 +136,12 @@ def test_a_deletion_does_not_shuffle_the_rows_that_stay(spark, notes, scratch, s
     notes.commit(merge.delete_ids(notes, spark.range(100, 105), scratch))
     assert tuples(notes.read()) == [(id_, "old", -id_) for id_ in range(60) if id_ % 7]
     assert shuffled_columns and not any("untouched" in columns for columns in shuffled_columns)
+
+
+def test_a_catch_up_finds_the_keys_before_it_computes_the_amounts(spark, tmp_path, shuffled_columns, split_sizes):
+    static = {"product": [product()], "salescustomer": [customer()], "salesorderheader": [order(1)]}
+    archive = Archive(tmp_path / "extracts", static, ["salesorderdetail"])
+    archive.deliver("salesorderdetail", [line(1, 1)])
+    assert catch_up_sales(ChangeFeed(spark, archive.folder), str(tmp_path / "tables")).count() == 1
+    assert not any({"freight", "customer_id"} <= columns for columns in shuffled_columns)
+    assert split_sizes == {"16m"}
