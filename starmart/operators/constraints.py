@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import union_all
+from starmart.session import task_count
 from starmart.storage.schema import TableSpec, conform
 
 _EXAMPLES_SHOWN = 5
@@ -46,8 +47,15 @@ def split_by_fit(rows: DataFrame, spec: TableSpec, run_at: datetime) -> tuple[Da
 
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys held by several rows, with their row_count and how many of those rows differ."""
-    copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    """Keys held by several rows, with their row_count and how many of those rows differ.
+
+    Keys compress so well that Spark would give one task many millions of them, so the rows are counted first
+    and dealt to tasks by number. Copies are added up per input partition before the rows of a key meet.
+    """
+    tasks = task_count(rows.sparkSession, rows.count())
+    spread = rows.withColumn("_origin", F.spark_partition_id()).repartition(tasks, *rows.columns, "_origin")
+    counted = spread.groupBy(*spread.columns).agg(F.count("*").alias("_copies")).drop("_origin")
+    copies = counted.repartition(tasks, *keys).groupBy(*rows.columns).agg(F.sum("_copies").alias("_copies"))
     return (
         copies.groupBy(*keys)
         .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))

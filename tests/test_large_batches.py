@@ -5,10 +5,12 @@ import re
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from starmart import session
 from starmart.backfill.star import backfill_warehouse
 from starmart.operators import merge
+from starmart.operators.constraints import duplicate_keys
 from starmart.plans import model
 from starmart.plans.replay import empty_warehouse, replay
 from starmart.reports.publishing import run_reports
@@ -145,3 +147,11 @@ def test_a_catch_up_finds_the_keys_before_it_computes_the_amounts(spark, tmp_pat
     assert catch_up_sales(ChangeFeed(spark, archive.folder), str(tmp_path / "tables")).count() == 1
     assert not any({"freight", "customer_id"} <= columns for columns in shuffled_columns)
     assert split_sizes == {"16m"}
+
+
+def test_repeated_keys_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 300)
+    rows = spark.range(0, 9000, 1, 4).selectExpr("id % 3000 as key", "id div 6000 as day")
+    found = duplicate_keys(rows, ["key"])
+    assert tuples(found) == [(key, 3, 2) for key in range(3000)]
+    assert found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 200
