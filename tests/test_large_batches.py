@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starmart import session
+from starmart.backfill.sales import backfill_sales
 from starmart.backfill.star import backfill_warehouse
 from starmart.operators import merge
 from starmart.operators.constraints import duplicate_keys
@@ -155,3 +156,8 @@ def test_repeated_keys_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
     found = duplicate_keys(rows, ["key"])
     assert tuples(found) == [(key, 3, 2) for key in range(3000)]
     assert found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 200
+
+
+def test_the_sales_history_is_rebuilt_in_small_tasks(spark, one_sale, split_sizes):
+    assert backfill_sales(one_sale, empty_warehouse(spark)).count() == 1
+    assert split_sizes == {"16m"}
