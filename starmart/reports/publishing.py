@@ -57,4 +57,5 @@ def export_wide_sales(star: Star, folder: str) -> DataFrame:
         members = star.read(dimension).selectExpr(dimension.key, *labels)
         rows = facts.join_dimension(rows, dimension, members, dimension.key)
     by_year = conform(rows, WIDE_SALES, keep=["year as order_year"])
-    return export(by_year, folder, WIDE_SALES.name, partition_by="order_year").drop("order_year")
+    with bounded_tasks(rows.sparkSession):
+        return export(by_year, folder, WIDE_SALES.name, partition_by="order_year").drop("order_year")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import or_zero
 from starmart.operators.joins import union_all
+from starmart.plans.facts import tasks_sized_for
 from starmart.plans.replay import replay, scheduled_run
 from starmart.plans.source_star import SourceStar
 from starmart.reports import breakdowns, commissions, customers, kpis, products, publishing, summary
@@ -85,7 +86,9 @@ def kpi_report_run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sales_wide_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All sales as one wide, labelled table, written by order year."""
-    return publishing.export_wide_sales(latest_star(spark, sf_dir), Scratch(spark).folder())
+    star = latest_star(spark, sf_dir)
+    with tasks_sized_for(star.source):
+        return publishing.export_wide_sales(star, Scratch(spark).folder())
 
 
 def salesperson_commissions(spark: SparkSession, sf_dir: str) -> DataFrame:

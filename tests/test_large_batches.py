@@ -14,7 +14,8 @@ from starmart.operators import merge
 from starmart.operators.constraints import duplicate_keys
 from starmart.plans import model
 from starmart.plans.replay import empty_warehouse, replay
-from starmart.reports.publishing import run_reports
+from starmart.plans.source_star import SourceStar
+from starmart.reports.publishing import export_wide_sales, run_reports
 from starmart.schedule import LAST_RUN, REPORT_DAY
 from starmart.storage.schema import TableSpec, fields
 from starmart.storage.table import Change, Table
@@ -161,3 +162,8 @@ def test_repeated_keys_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
 def test_the_sales_history_is_rebuilt_in_small_tasks(spark, one_sale, split_sizes):
     assert backfill_sales(one_sale, empty_warehouse(spark)).count() == 1
     assert split_sizes == {"16m"}
+
+
+def test_the_wide_export_runs_in_small_tasks(one_sale, scratch, split_sizes):
+    assert export_wide_sales(SourceStar(one_sale), scratch.folder()).count() == 1
+    assert split_sizes == {"16m"}
