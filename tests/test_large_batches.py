@@ -96,8 +96,9 @@ def test_edits_too_large_for_one_broadcast_are_written_in_parts_and_published_on
     assert tuples(notes.read()) == [*kept, (60, "added", None)]
 
 
-def test_the_files_of_the_fact_are_tightly_compressed(loaded_once):
-    files = loaded_once.read(model.FACT_SALES).inputFiles()
+def test_the_files_of_the_fact_are_tightly_compressed(spark, tmp_path):
+    sale = spark.sql("select 1L as line_id, date'2025-01-01' as order_date, null as loaded_at, null as updated_at")
+    files = Table(spark, str(tmp_path), model.FACT_SALES).commit(Change(sale)).read().inputFiles()
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
 
 
