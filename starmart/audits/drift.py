@@ -13,7 +13,8 @@ from starmart.operators.joins import union_all
 from starmart.operators.versions import audit_validity
 from starmart.plans import dimensions, facts, model
 from starmart.plans.warehouse import Warehouse
-from starmart.sources.source import Source
+from starmart.sources.source import SiftedSource, Source
+from starmart.storage.scratch import Scratch
 
 
 def compare_months(sides: Mapping[str, DataFrame]) -> DataFrame:
@@ -34,8 +35,9 @@ def compare_months(sides: Mapping[str, DataFrame]) -> DataFrame:
 
 def monthly_reconciliation(source: Source, warehouse: Warehouse) -> DataFrame:
     """Lines and revenue per month in the source and in the fact, and whether they agree."""
-    sales = facts.sales(source).withColumn("net_revenue", net_revenue())
-    return compare_months({"source": sales, "fact": warehouse.read(model.FACT_SALES)})
+    with facts.tasks_sized_for(source), Scratch(source.spark) as scratch:
+        sales = facts.sales(SiftedSource(source, scratch)).withColumn("net_revenue", net_revenue())
+        return Scratch(source.spark).keep(compare_months({"source": sales, "fact": warehouse.read(model.FACT_SALES)}))
 
 
 def self_contradicting_facts(warehouse: Warehouse) -> DataFrame:

@@ -9,12 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.bitmaps import MAYBE_LISTED, flag_listed
 from starmart.operators.joins import lookup, union_all
+from starmart.storage.scratch import Scratch
 
 # The open ends of a span, as SQL. They lie outside the years 1 to 9999, so no real day equals them.
 FOREVER = "date'+99999-01-01'"
 _ALWAYS = "date'-99999-01-01'"
 
+# Fewer rows are shuffled sooner than searched for repeats.
+MIN_SIFTED_ROWS = 50_000
+
 
 def latest_rows(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
     """For each key, the row that is greatest in `order`. Rows that tie must be copies.
@@ -26,6 +31,19 @@ def latest_rows(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*[F.expr(f"max_by(`{name}`, `{order}`) as `{name}`") for name in others])
 
 
+def sifted_latest_rows(rows: DataFrame, keys: list[str], order: str, scratch: Scratch) -> DataFrame:
+    """`latest_rows` for a stored table in which most keys occur once. Most of those rows are not shuffled.
+
+    The keys alone are counted first, and the result reads the repeated ones from `scratch`.
+    """
+    if rows.count() < MIN_SIFTED_ROWS:
+        return latest_rows(rows, keys, order)
+    repeated = scratch.keep(rows.groupBy(*keys).count().where("count > 1").select(*keys))
+    flagged, contested = flag_listed(rows, repeated), F.col(MAYBE_LISTED) | F.isnull(order)
+    decided = latest_rows(flagged.where(contested).drop(MAYBE_LISTED), keys, order)
+    return decided.unionByName(flagged.where(~contested).drop(MAYBE_LISTED))
+
+
 def spans(rows: DataFrame, id_column: str, day: str) -> DataFrame:
     """Turn deliveries into spans. Rows equal in id and day must be copies."""
     following = F.lead("seen_from").over(Window.partitionBy(id_column).orderBy("seen_from"))

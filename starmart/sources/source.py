@@ -10,8 +10,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.temporal import latest_rows
+from starmart.operators.temporal import latest_rows, sifted_latest_rows
 from starmart.sources.catalog import ARCHIVED_TABLES, EXTRACT_DAY, HISTORY_TABLES, SOURCE_TABLES
+from starmart.storage.scratch import Scratch
 
 
 class SourceError(LookupError):
@@ -58,6 +59,23 @@ class Source:
         return Source(self.spark, lambda table: replacements[table] if table in replacements else self.rows(table))
 
 
+class SiftedSource(Source):
+    """A source for jobs that read all orders and lines: it spares those delivered only once a shuffle.
+
+    What `latest` returns can be read for as long as `scratch` lasts.
+    """
+
+    def __init__(self, source: Source, scratch: Scratch):
+        super().__init__(source.spark, source.rows)
+        self._scratch = scratch
+
+    def latest(self, table: str) -> DataFrame:
+        rows = self.rows(table)
+        if table in ("salesorderdetail", "salesorderheader") and EXTRACT_DAY in rows.columns:
+            return sifted_latest_rows(rows, [SOURCE_TABLES[table].id], EXTRACT_DAY, self._scratch)
+        return super().latest(table)
+
+
 def table_path(folder: str, table: str) -> str:
     """Where an archive keeps a table: one Parquet file, or a folder of them."""
     return f"{folder}/{table}.parquet"
