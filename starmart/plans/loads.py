@@ -24,7 +24,7 @@ from starmart.session import concurrently
 from starmart.sources.catalog import EXTRACT_DAY, MODIFIED
 from starmart.sources.changes import Candidates, ChangeScope
 from starmart.sources.deletions import without_deleted
-from starmart.sources.source import Source
+from starmart.sources.source import SiftedSource, Source
 from starmart.storage.schema import TableSpec, conform
 from starmart.storage.scratch import Scratch
 from starmart.storage.table import Change, Table, TableState
@@ -224,6 +224,11 @@ class SalesLoad(Load):
                 removals.remove_deleted_facts(run.source, run.warehouse, table, run.at, write)
             return super().perform(table, run, state)
 
+    def candidates(self, run: Run, state: ProcessState, scratch: Scratch) -> Candidates:
+        if state.mark == INITIAL_MARK:
+            return Candidates(SiftedSource(run.source, scratch))
+        return super().candidates(run, state, scratch)
+
     def waiting_ids(self, run: Run, state: ProcessState) -> DataFrame | None:
         return parking.waiting_lines(run.warehouse, state.last_run_at) if self.retry_dropped else None
 

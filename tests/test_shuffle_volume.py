@@ -5,8 +5,9 @@ from pyspark.sql import DataFrameWriter
 
 from starmart.audits import drift
 from starmart.operators import bitmaps, temporal
-from starmart.plans.replay import replay
-from starmart.schedule import FIRST_RUN
+from starmart.plans import loads, model
+from starmart.plans.replay import replay, scheduled_run
+from starmart.schedule import FIRST_RUN, LAST_RUN
 from starmart.sources.source import parquet_source
 from tests.compare import rows_of
 from tests.extracts import customer, line, order, product, write_extracts
@@ -95,3 +96,12 @@ def test_a_reconciliation_compares_only_the_deliveries_of_repeated_lines(source,
     months, shuffles = shuffles_of(lambda: drift.monthly_reconciliation(source, first_loaded).collect())
     assert months == [(2025, 1, ORDERS, ORDERS, 100 * ORDERS + 200, 100 * ORDERS, 200, False)]
     assert most_rows(shuffles, "salesorderdetailid", wider_than=2) < ORDERS / 5
+
+
+def test_a_first_load_compares_only_the_deliveries_of_repeated_lines_and_orders(source, shuffles_of):
+    warehouse = replay(source, loads.DIMENSION_LOADS, [LAST_RUN])
+    sales = [loads.SALES_WITH_LATE_CHANGES]
+    _, shuffles = shuffles_of(lambda: scheduled_run(source, warehouse.location, LAST_RUN, loads=sales))
+    assert rows_of(warehouse.read(model.FACT_SALES).select("quantity")) == {(1,): ORDERS - 1, (3,): 1}
+    assert most_rows(shuffles, "salesorderdetailid", wider_than=2) < ORDERS / 5
+    assert most_rows(shuffles, "salesorderid", wider_than=2) < ORDERS / 5
