@@ -41,3 +41,8 @@ def flag_listed(rows: DataFrame, ids: DataFrame) -> DataFrame:
         .join(F.broadcast(bitmap), "_slot", "left")
         .select(*rows.columns, F.expr(f"(coalesce(_taken, 0) & {BIT}) != 0").alias(MAYBE_LISTED))
     )
+
+
+def maybe_listed(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows that `flag_listed` flags, so that an exact join to `ids` has few others to shuffle."""
+    return flag_listed(rows, ids).where(MAYBE_LISTED).drop(MAYBE_LISTED)

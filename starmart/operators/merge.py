@@ -67,7 +67,7 @@ def stage_batch(
 
     `accept` is a SQL condition on the rows to merge and `totals` are SQL aggregates over all rows.
     The lookup reads the table's id column and those to `remember`, in all or the given `partitions`.
-    If `ids` lists at least the ids of the rows, the other stored ids are discarded before the join.
+    If `ids` lists at least the stored ids among the rows, the others are discarded before the join.
     """
     spec = table.spec
     details = ", ".join([f"{FILE} as file", *remember])

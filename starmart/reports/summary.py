@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import year_and_month
 from starmart.functions.money import TOTAL
+from starmart.operators.bitmaps import maybe_listed
 from starmart.operators.joins import lookup, union_all
 from starmart.operators.marks import after
 from starmart.operators.merge import stage_batch, upsert
 from starmart.plans.maintenance import REPAIR_PROCESS
-from starmart.plans.model import FACT_SALES
+from starmart.plans.model import FACT_SALES, LINE_COMPRESSION
 from starmart.plans.warehouse import REMOVED_FACTS, Warehouse
 from starmart.reports.kpis import revenue
+from starmart.session import bounded_tasks
 from starmart.storage.schema import TableSpec, fields
 from starmart.storage.scratch import Scratch
 from starmart.storage.table import Table
@@ -33,7 +35,9 @@ class MonthlyTotals:
     """
 
     def __init__(self, spark: SparkSession, location: str, name: str):
-        by_order = TableSpec(f"{name}_orders", fields(**_ORDER_MONTH, **_FIGURES), id="order_month")
+        by_order = TableSpec(
+            f"{name}_orders", fields(**_ORDER_MONTH, **_FIGURES), id="order_month", compression=LINE_COMPRESSION
+        )
         self._orders = Table(spark, location, by_order)
         self._months = Table(spark, location, TableSpec(name, fields(year="int", month="int", **_FIGURES)))
 
@@ -58,13 +62,14 @@ class MonthlyTotals:
 
         with Scratch(sales.sparkSession) as scratch:
             ids = scratch.keep(changed_orders.toDF("order_id").distinct())
-            new = _per_order(lookup(sales, ids, "order_id", "left_semi")).withColumn("sign", F.lit(1))
-            old = lookup(self._orders.read(), ids, "order_id", "left_semi", hot=False).withColumn("sign", F.lit(-1))
+            lines, stored = maybe_listed(sales, ids), maybe_listed(self._orders.read(), ids)
+            new = _per_order(lookup(lines, ids, "order_id", "left_semi")).withColumn("sign", F.lit(1))
+            old = lookup(stored, ids, "order_id", "left_semi", hot=False).withColumn("sign", F.lit(-1))
             both = scratch.keep(union_all([new, old]))
 
             new_or_zero = [F.expr(f"sum(if(sign > 0, {name}, 0)) as {name}") for name in _FIGURES]
             now = both.groupBy(*_ORDER_MONTH).agg(*new_or_zero)
-            batch = stage_batch(self._orders, now, scratch, ids=both.select("order_month"))
+            batch = stage_batch(self._orders, now, scratch, ids=both.where("sign < 0").select("order_month"))
             self._orders.commit(upsert(self._orders, batch), note)
             differences = both.withColumns({name: F.expr(f"if(sign > 0, {name}, -{name})") for name in _FIGURES})
             self._months.replace(_per_month(union_all([self._months.read(), differences])), note)
@@ -84,7 +89,8 @@ def refresh_monthly_summary(warehouse: Warehouse, rebuild: bool = False) -> Data
         since = datetime.fromisoformat(seen["load"])
         written = fact.read().where(after("updated_at", since)).select("order_id")
         changed = written.union(warehouse.read(REMOVED_FACTS).where(after("removed_at", since)).select("order_id"))
-    totals.restate(fact.read(), changed, now)
+    with bounded_tasks(warehouse.spark, fact.read().count()):
+        totals.restate(fact.read(), changed, now)
     return totals.read()
 
 

@@ -1,5 +1,7 @@
 """Rows that a step only has to pass on, count or rule out do not go through its shuffles."""
 
+import shutil
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -7,9 +9,11 @@ from starmart.audits import drift
 from starmart.operators import bitmaps, temporal
 from starmart.plans import loads, model
 from starmart.plans.replay import replay, scheduled_run
+from starmart.plans.warehouse import Warehouse
+from starmart.reports.summary import refresh_monthly_summary
 from starmart.schedule import FIRST_RUN, LAST_RUN
 from starmart.sources.source import parquet_source
-from tests.compare import rows_of
+from tests.compare import rows_of, tuples
 from tests.extracts import customer, line, order, product, write_extracts
 from tests.test_small_batches import shuffle_sizes
 
@@ -35,6 +39,12 @@ def first_loaded(source):
     return replay(source, run_times=[FIRST_RUN])
 
 
+@pytest.fixture
+def warehouse(spark, first_loaded, tmp_path):
+    """A private copy of the warehouse after the first run."""
+    return Warehouse(spark, str(shutil.copytree(first_loaded.location.removeprefix("file:"), tmp_path / "warehouse")))
+
+
 def shuffles_in(plan):
     """The column names and the row count of each shuffle of an executed plan."""
     kind = plan.getClass().getSimpleName()
@@ -105,3 +115,13 @@ def test_a_first_load_compares_only_the_deliveries_of_repeated_lines_and_orders(
     assert rows_of(warehouse.read(model.FACT_SALES).select("quantity")) == {(1,): ORDERS - 1, (3,): 1}
     assert most_rows(shuffles, "salesorderdetailid", wider_than=2) < ORDERS / 5
     assert most_rows(shuffles, "salesorderid", wider_than=2) < ORDERS / 5
+
+
+def test_the_summary_shuffles_few_unchanged_orders_even_if_the_changed_are_not_broadcast(
+    source, warehouse, shuffles_of
+):
+    refresh_monthly_summary(warehouse)
+    scheduled_run(source, warehouse.location, LAST_RUN, loads=[loads.SALES])
+    months, shuffles = shuffles_of(lambda: refresh_monthly_summary(warehouse))
+    assert tuples(months) == [(2025, 1, ORDERS, ORDERS, 100 * ORDERS + 200)]
+    assert most_rows(shuffles, "order_id") < ORDERS / 5
