@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.bitmaps import BIT, in_blocks
 from starmart.operators.joins import union_all
 from starmart.session import task_count
 from starmart.storage.schema import TableSpec, conform
@@ -79,6 +80,21 @@ def not_unique(keys: Sequence[DataFrame]) -> DataFrame:
     )
 
 
+def all_unique(keys: Sequence[DataFrame]) -> bool:
+    """Whether `not_unique` would find nothing. Neighbouring keys share a row, so far less is shuffled.
+
+    A block of keys is in order if each of its keys is held and it has no more holders than keys.
+    """
+    columns = list(dict.fromkeys(rows.columns[0] for rows in keys))
+    blocks = union_all(in_blocks(rows.toDF(rows.columns[0], "_holds"), rows.columns[0]) for rows in keys)
+    counted = blocks.groupBy(*columns).agg(
+        F.bit_or(BIT).alias("_present"),
+        F.bit_or(F.when(F.col("_holds"), F.col(BIT))).alias("_held"),
+        F.count_if("_holds").alias("_holders"),
+    )
+    return counted.where("(_held = _present and _holders = bit_count(_present)) is not true").count() == 0
+
+
 def broken_references(rows: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
     """Non-null values that their target lacks: column_name, missing_id, row_count.
 

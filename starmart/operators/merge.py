@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from starmart.operators.constraints import not_unique, require_none
+from starmart.operators.constraints import all_unique, not_unique, require_none
 from starmart.operators.joins import among, lookup, union_all
 from starmart.operators.ordering import assign_keys
 from starmart.storage.schema import RUN_TIME, Field
@@ -180,7 +180,8 @@ def audit_keys(table: Table, draft: TableState) -> None:
     if written is not None:
         ids = written.selectExpr(spec.id, "is_current" if "is_current" in spec.columns else "true")
         keys = [written.selectExpr(spec.key, "true")] if spec.key else []
-        require_none(not_unique([ids, *keys]), f"{spec.name} would hold a repeated or null key")
+        if not all_unique([ids, *keys]):
+            require_none(not_unique([ids, *keys]), f"{spec.name} would hold a repeated or null key")
 
 
 def commit_unique(table: Table, change: Change) -> Table:

@@ -6,15 +6,17 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from starmart.audits import drift
-from starmart.operators import bitmaps, temporal
+from starmart.operators import bitmaps, constraints, merge, temporal
 from starmart.plans import loads, model
 from starmart.plans.replay import replay, scheduled_run
 from starmart.plans.warehouse import Warehouse
 from starmart.reports.summary import refresh_monthly_summary
 from starmart.schedule import FIRST_RUN, LAST_RUN
 from starmart.sources.source import parquet_source
+from starmart.storage.table import TableState
 from tests.compare import rows_of, tuples
 from tests.extracts import customer, line, order, product, write_extracts
+from tests.frames import frame
 from tests.test_small_batches import shuffle_sizes
 
 ORDERS = 3000
@@ -80,6 +82,7 @@ def shuffles_of(spark, configure, monkeypatch):
             patch.setattr(temporal, "MIN_SIFTED_ROWS", 0)
             patch.setattr(DataFrameWriter, "parquet", measured_write)
             patch.setattr(frame_class, "collect", measured_collect)
+            patch.setattr(frame_class, "count", lambda rows: rows.groupBy().count().collect()[0][0])
             return job(), shuffles
 
     return measure
@@ -125,3 +128,23 @@ def test_the_summary_shuffles_few_unchanged_orders_even_if_the_changed_are_not_b
     months, shuffles = shuffles_of(lambda: refresh_monthly_summary(warehouse))
     assert tuples(months) == [(2025, 1, ORDERS, ORDERS, 100 * ORDERS + 200)]
     assert most_rows(shuffles, "order_id") < ORDERS / 5
+
+
+def test_the_key_audit_shuffles_no_row_per_fact(first_loaded, shuffles_of):
+    table = first_loaded.table(model.FACT_SALES)
+    _, shuffles = shuffles_of(lambda: merge.audit_keys(table.preview(TableState()), table.state))
+    assert most_rows(shuffles, "line_id") < ORDERS / 5
+
+
+@pytest.mark.parametrize("extra, unique", [
+    ((63, False), True), ((63, True), False), ((-1, True), False), ((-(2**63), True), False),
+    ((5, False), False), ((500, None), False), ((None, True), False),
+])
+def test_keys_checked_in_blocks_get_the_verdict_of_keys_checked_singly(spark, extra, unique):
+    held = [(id_, True) for id_ in (-(2**63), -65, -64, -1, 0, 31, 32, 63, 64, 2**63 - 1)]
+    keys = [frame(spark, "id bigint, holds boolean", [*held, extra])]
+    assert constraints.all_unique(keys) == constraints.not_unique(keys).isEmpty() == unique
+
+
+def test_a_key_held_twice_does_not_make_up_for_a_neighbour_without_a_holder(spark):
+    assert not constraints.all_unique([frame(spark, "id bigint, holds boolean", [(1, True), (1, True), (2, False)])])
