@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import year_and_month
 from starmart.functions.money import MONEY, net_revenue, or_zero, percentage, total
+from starmart.operators.bitmaps import MAYBE_LISTED, flag_listed
 from starmart.operators.joins import union_all
 from starmart.operators.versions import audit_validity
 from starmart.plans import dimensions, facts, model
@@ -59,21 +60,29 @@ def self_contradicting_facts(warehouse: Warehouse) -> DataFrame:
 
 
 def revenue_on_closed_versions(warehouse: Warehouse) -> DataFrame:
-    """Per versioned dimension and year, the revenue that reports of current versions leave out."""
+    """Per versioned dimension and year, the revenue that reports of current versions leave out.
+
+    Loads verify that every tie leads to a version, so only facts whose version may be closed are summed per version.
+    """
     ties = ", ".join(f"'{spec.name}', {spec.key}" for spec in model.VERSIONED_DIMENSIONS)
-    per_version = (
+    tied = (
         warehouse.read(model.FACT_SALES)
         .selectExpr("order_date", "net_revenue", f"stack(3, {ties}) as (dimension, key)")
-        .groupBy("dimension", "key", F.year("order_date").alias("year"))
-        .agg(F.count("*").alias("lines"), F.sum("net_revenue").alias("revenue"))
+        .where("key is not null")
     )
-    versions = union_all(
+    closed = ~F.col("is_current")
+    closed_versions = union_all(
         warehouse.read(spec).selectExpr(f"'{spec.name}' as dimension", f"{spec.key} as key", "is_current")
         for spec in model.VERSIONED_DIMENSIONS
+    ).where(closed)
+    per_version = (
+        flag_listed(tied, closed_versions.drop("is_current"))
+        .withColumn("key", F.when(F.col(MAYBE_LISTED), F.col("key")))
+        .groupBy("dimension", "key", F.year("order_date").alias("year"))
+        .agg(F.count("*").alias("lines"), F.sum("net_revenue").alias("revenue"))
     )
-    closed = ~F.col("is_current")
     return (
-        per_version.join(versions, ["dimension", "key"])
+        per_version.join(closed_versions, ["dimension", "key"], "left")
         .groupBy("dimension", "year")
         .agg(
             F.sum("lines").alias("line_count"),

@@ -148,3 +148,11 @@ def test_keys_checked_in_blocks_get_the_verdict_of_keys_checked_singly(spark, ex
 
 def test_a_key_held_twice_does_not_make_up_for_a_neighbour_without_a_holder(spark):
     assert not constraints.all_unique([frame(spark, "id bigint, holds boolean", [(1, True), (1, True), (2, False)])])
+
+
+def test_revenue_on_current_versions_is_not_shuffled_per_version(source, warehouse, shuffles_of):
+    scheduled_run(source, warehouse.location, LAST_RUN, loads=[loads.PRODUCTS])
+    found, shuffles = shuffles_of(lambda: drift.revenue_on_closed_versions(warehouse).drop("closed_pct").collect())
+    totals = (2025, ORDERS, 100 * ORDERS)
+    assert sorted(found) == [("dim_customer", *totals, 0, 0), ("dim_product", *totals, 1, 100)]
+    assert most_rows(shuffles, "key") < ORDERS / 5
