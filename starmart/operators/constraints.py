@@ -102,26 +102,37 @@ def broken_references(rows: DataFrame, targets: Mapping[str, DataFrame]) -> Data
     values are counted before the join, so a popular id arrives there as a single row.
     """
     columns = list(targets)
-    used = (
-        rows.select(F.posexplode(F.array(*columns)).alias("position", "missing_id"))
-        .where("missing_id is not null")
-        .groupBy("position", "missing_id")
-        .agg(F.count("*").alias("row_count"))
-    )
-    valid = union_all(
-        ids.selectExpr(f"{position} as position", f"`{ids.columns[0]}` as missing_id")
-        for position, ids in enumerate(targets.values())
-    )
+    references, valid = _references_and_targets(rows, targets)
+    used = references.groupBy("position", "missing_id").agg(F.count("*").alias("row_count"))
     missing = used.join(valid, ["position", "missing_id"], "left_anti")
     return missing.select(F.get(F.lit(columns), "position").alias("column_name"), "missing_id", "row_count")
 
 
+def all_keys_found(rows: DataFrame, targets: Mapping[str, DataFrame]) -> bool:
+    """Whether `broken_references` would find nothing among bigint keys. Neighbouring keys are shuffled as one row."""
+    used, valid = (
+        in_blocks(side, "missing_id").groupBy("position", "missing_id").agg(F.bit_or(BIT).alias(name))
+        for side, name in zip(_references_and_targets(rows, targets), ("used", "valid"))
+    )
+    return used.join(valid, ["position", "missing_id"], "left").where("(used & ~coalesce(valid, 0)) != 0").count() == 0
+
+
 def require_none(findings: DataFrame, problem: str) -> None:
     """Raise, showing the first few findings, if there are any."""
     if examples := findings.orderBy(*findings.columns).take(_EXAMPLES_SHOWN):
         raise ConstraintError(f"{problem}, for example {[row.asDict() for row in examples]}")
 
 
+def _references_and_targets(rows: DataFrame, targets: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The non-null ids that the rows use and the valid ids, each with the position of its referring column."""
+    used = rows.select(F.posexplode(F.array(*targets)).alias("position", "missing_id"))
+    valid = union_all(
+        ids.selectExpr(f"{position} as position", f"`{ids.columns[0]}` as missing_id")
+        for position, ids in enumerate(targets.values())
+    )
+    return used.where("missing_id is not null"), valid
+
+
 def _rules(spec: TableSpec, columns: Collection[str]) -> Iterator[tuple[str, str, str]]:
     """Column, rule name and the SQL test for breaking it, for the rules on the given columns."""
     for field in spec.only(columns).fields:

@@ -11,7 +11,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.constraints import breaks_a_rule, broken_references, column_violations, require_none
+from starmart.operators.constraints import (
+    all_keys_found,
+    breaks_a_rule,
+    broken_references,
+    column_violations,
+    require_none,
+)
 from starmart.operators.joins import among
 from starmart.operators.marks import INITIAL_MARK, after
 from starmart.operators.merge import STORED, Batch, audit_keys, insert_absent, stage_batch, upsert
@@ -260,7 +266,8 @@ class SalesLoad(Load):
         def audit_ties() -> None:
             if (written := table.rows_added_by(draft)) is not None:
                 keys = {spec.key: warehouse.read(spec).select(spec.key) for spec in model.DIMENSIONS}
-                require_none(broken_references(written, keys), "fact_sales would refer to missing dimension rows")
+                if not all_keys_found(written, keys):
+                    require_none(broken_references(written, keys), "fact_sales would refer to missing dimension rows")
 
         concurrently(warehouse.spark, [audit_ties, partial(audit_keys, table, draft)])
 

@@ -156,3 +156,16 @@ def test_revenue_on_current_versions_is_not_shuffled_per_version(source, warehou
     totals = (2025, ORDERS, 100 * ORDERS)
     assert sorted(found) == [("dim_customer", *totals, 0, 0), ("dim_product", *totals, 1, 100)]
     assert most_rows(shuffles, "key") < ORDERS / 5
+
+
+def test_the_reference_audit_shuffles_no_row_per_dimension_member(first_loaded, shuffles_of):
+    table, load = first_loaded.table(model.FACT_SALES), loads.SALES_WITH_RETRY
+    _, shuffles = shuffles_of(lambda: load.audit(first_loaded, table.preview(TableState()), table.state))
+    assert most_rows(shuffles, "missing_id") < ORDERS / 5
+
+
+@pytest.mark.parametrize("key, found", [(63, True), (None, True), (62, False), (64, False), (-1, False), (127, False)])
+def test_a_missing_key_is_found_next_to_valid_ones_and_to_those_of_another_column(spark, key, found):
+    rows = frame(spark, "a bigint, b bigint", [(1, 62), (key, None)])
+    targets = {"a": spark.range(1, 126, 2), "b": spark.range(0, 126, 2)}
+    assert constraints.all_keys_found(rows, targets) == constraints.broken_references(rows, targets).isEmpty() == found
