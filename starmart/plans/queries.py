@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.money import TOTAL, total
+from starmart.operators.bitmaps import BIT, in_blocks
 from starmart.operators.joins import lookup, union_all
 from starmart.operators.marks import after
 from starmart.operators.versions import STAMP, is_versioned
@@ -199,10 +200,11 @@ def _stop_after(spec: TableSpec, written: ProcessState) -> None:
 
 
 def _contents(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
-    return warehouse.read(spec).agg(
-        F.lit(spec.name).alias("process"),
+    blocks = in_blocks(warehouse.read(spec), spec.id).groupBy(spec.id).agg(
         F.count("*").alias("row_count"),
-        F.count_distinct(spec.id).alias("id_count"),
+        F.bit_count(F.bit_or(BIT)).alias("id_count"),
         (F.count_if("is_current") if is_versioned(spec) else F.count("*")).alias("current_rows"),
         (total("net_revenue") if spec is model.FACT_SALES else F.lit(None).cast(TOTAL)).alias("net_revenue"),
     )
+    counts = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("row_count", "id_count", "current_rows")]
+    return blocks.agg(F.lit(spec.name).alias("process"), *counts, total("net_revenue").alias("net_revenue"))

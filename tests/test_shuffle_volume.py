@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from starmart.audits import drift
 from starmart.operators import bitmaps, constraints, merge, temporal
-from starmart.plans import loads, model
+from starmart.plans import loads, model, queries
 from starmart.plans.replay import replay, scheduled_run
 from starmart.plans.warehouse import Warehouse
 from starmart.reports.summary import refresh_monthly_summary
@@ -169,3 +169,9 @@ def test_a_missing_key_is_found_next_to_valid_ones_and_to_those_of_another_colum
     rows = frame(spark, "a bigint, b bigint", [(1, 62), (key, None)])
     targets = {"a": spark.range(1, 126, 2), "b": spark.range(0, 126, 2)}
     assert constraints.all_keys_found(rows, targets) == constraints.broken_references(rows, targets).isEmpty() == found
+
+
+def test_stored_ids_are_counted_without_shuffling_a_row_per_fact(first_loaded, shuffles_of):
+    contents, shuffles = shuffles_of(lambda: queries._contents(first_loaded, model.FACT_SALES).collect())
+    assert contents == [("fact_sales", ORDERS, ORDERS, ORDERS, 100 * ORDERS)]
+    assert most_rows(shuffles, "line_id") < ORDERS / 5
