@@ -28,7 +28,7 @@ from starmart.plans.dimensions import DROP_REASON
 from starmart.plans.warehouse import DROPPED_LINES, Warehouse, violations_log
 from starmart.session import concurrently
 from starmart.sources.catalog import EXTRACT_DAY, MODIFIED
-from starmart.sources.changes import Candidates, ChangeScope
+from starmart.sources.changes import Candidates, ChangeScope, recent_deliveries
 from starmart.sources.deletions import without_deleted
 from starmart.sources.source import SiftedSource, Source
 from starmart.storage.schema import TableSpec, conform
@@ -198,7 +198,7 @@ def orders_beyond_calendar(source: Source, calendar: Table, scratch: Scratch) ->
     first, last, days = calendar.read().agg(F.min("date"), F.max("date"), F.count("*")).first()
     table, outside = "salesorderheader", ~F.col("orderdate").cast("date").between(first, last)
     suspects = scratch.keep(source.rows(table).where(outside).select("salesorderid"))
-    deliveries = among(source.rows(table), "salesorderid", suspects, hot=False)
+    deliveries = among(recent_deliveries(source.rows(table), outside), "salesorderid", suspects, hot=False)
     beyond = scratch.keep(source.with_rows({table: deliveries}).latest(table).where(outside).select("orderdate"))
     (earliest,) = beyond.agg(F.min("orderdate").cast("date")).first()
     continues = earliest is None or (last < earliest and earliest.year <= (last + timedelta(days=1)).year)

@@ -54,7 +54,7 @@ class ChangeScope:
         to find the ids that may have changed. The caller still applies the exact filter afterwards.
         """
         if not self.contributors and also is None:
-            return Candidates(source.with_rows({self.root: _recent_deliveries(source.rows(self.root), changed)}))
+            return Candidates(source.with_rows({self.root: recent_deliveries(source.rows(self.root), changed)}))
 
         links = {self.root: SOURCE_TABLES[self.root].id, **self.contributors, **self.details}
         suspects = self.suspects(source, changed, scratch, also)
@@ -104,10 +104,10 @@ def changed_since(source: Source, table: str, mark: datetime | None) -> DataFram
     if mark is None:
         return source.latest(table).where("false")
     changed = after(MODIFIED, mark)
-    return source.with_rows({table: _recent_deliveries(source.rows(table), changed)}).latest(table).where(changed)
+    return source.with_rows({table: recent_deliveries(source.rows(table), changed)}).latest(table).where(changed)
 
 
-def _recent_deliveries(rows: DataFrame, changed: Column) -> DataFrame:
+def recent_deliveries(rows: DataFrame, changed: Column) -> DataFrame:
     """The changed rows, and every delivery late enough to supersede one of them."""
     if EXTRACT_DAY not in rows.columns:
         return rows.where(changed)

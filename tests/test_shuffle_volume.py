@@ -1,6 +1,7 @@
 """Rows that a step only has to pass on, count or rule out do not go through its shuffles."""
 
 import shutil
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -175,3 +176,9 @@ def test_stored_ids_are_counted_without_shuffling_a_row_per_fact(first_loaded, s
     contents, shuffles = shuffles_of(lambda: queries._contents(first_loaded, model.FACT_SALES).collect())
     assert contents == [("fact_sales", ORDERS, ORDERS, ORDERS, 100 * ORDERS)]
     assert most_rows(shuffles, "line_id") < ORDERS / 5
+
+
+def test_the_calendar_is_extended_without_shuffling_older_orders(source, warehouse, shuffles_of):
+    _, shuffles = shuffles_of(lambda: scheduled_run(source, warehouse.location, LAST_RUN, loads=[loads.CALENDAR]))
+    assert tuples(warehouse.read(model.DIM_DATE).selectExpr("max(date)", "count(*)")) == [(date(2025, 5, 19), 139)]
+    assert most_rows(shuffles, "salesorderid") < ORDERS / 5
