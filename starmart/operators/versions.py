@@ -31,7 +31,7 @@ _VERSION_FIELDS = (
 
 def versioned_table(name: str, fields: tuple[Field, ...], id: str, key: str) -> TableSpec:
     """Declare a table with the given columns plus those that describe a version."""
-    return TableSpec(name, (*fields, *_VERSION_FIELDS), id, key, _BY_CURRENCY)
+    return TableSpec(name, (*fields, *_VERSION_FIELDS), id, key, _BY_CURRENCY, compression="zstd")
 
 
 def is_versioned(spec: TableSpec) -> bool:

@@ -120,12 +120,12 @@ def customers(source: Source) -> DataFrame:
     """Accounts with their name, contact, territory and address.
 
     Only the account, its person and its store signal a change: an edited contact, address or
-    territory shows up with the customer's next version.
+    territory shows up with the customer's next version. The person is joined last, as it adds the most text.
     """
     accounts = with_address(source.latest("salescustomer"), source).withColumnRenamed("territoryid", "territory_id")
     people = with_contacts(name_people(source.latest("person")), source)
-    rows = lookup(accounts, people, "personid", "left")
-    rows = lookup(rows, name_stores(source.latest("store")), "storeid", "left")
+    rows = lookup(accounts, name_stores(source.latest("store")), "storeid", "left")
+    rows = lookup(rows, people, "personid", "left")
     return describe_customers(_with_territory(rows, source))
 
 

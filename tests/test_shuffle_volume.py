@@ -3,6 +3,7 @@
 import shutil
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -182,3 +183,10 @@ def test_the_calendar_is_extended_without_shuffling_older_orders(source, warehou
     _, shuffles = shuffles_of(lambda: scheduled_run(source, warehouse.location, LAST_RUN, loads=[loads.CALENDAR]))
     assert tuples(warehouse.read(model.DIM_DATE).selectExpr("max(date)", "count(*)")) == [(date(2025, 5, 19), 139)]
     assert most_rows(shuffles, "salesorderid") < ORDERS / 5
+
+
+def test_customers_get_their_contacts_last_and_versions_are_tightly_compressed(source, shuffles_of):
+    warehouse, shuffles = shuffles_of(lambda: replay(source, [loads.CUSTOMERS], [FIRST_RUN]))
+    assert shuffles and not any({"storeid", "email"} <= columns for columns, _ in shuffles)
+    files = warehouse.read(model.DIM_CUSTOMER).inputFiles()
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
