@@ -17,7 +17,7 @@ from starmart.schedule import FIRST_RUN, LAST_RUN
 from starmart.sources.source import parquet_source
 from starmart.storage.table import TableState
 from tests.compare import rows_of, tuples
-from tests.extracts import customer, line, order, product, write_extracts
+from tests.extracts import customer, delivered, line, order, product, write_extracts
 from tests.frames import frame
 from tests.test_small_batches import shuffle_sizes
 
@@ -185,7 +185,14 @@ def test_the_calendar_is_extended_without_shuffling_older_orders(source, warehou
     assert most_rows(shuffles, "salesorderid") < ORDERS / 5
 
 
-def test_customers_get_their_contacts_last_and_versions_are_tightly_compressed(source, shuffles_of):
+def test_customers_get_their_contacts_last_and_versions_are_tightly_compressed(source_of, shuffles_of):
+    # The names and the address are made up for the test.
+    source = source_of(
+        salescustomer=[delivered(customerid=1, personid=2, storeid=3)],
+        person=[delivered(businessentityid=2, firstname="Ana", lastname="Lima")],
+        store=[delivered(businessentityid=3, name="Corner Shop")],
+        personcontact=[{"businessentityid": 2, "emailaddress": "ana@example.com"}],
+    )
     warehouse, shuffles = shuffles_of(lambda: replay(source, [loads.CUSTOMERS], [FIRST_RUN]))
     assert shuffles and not any({"storeid", "email"} <= columns for columns, _ in shuffles)
     files = warehouse.read(model.DIM_CUSTOMER).inputFiles()
